@@ -1,0 +1,29 @@
+"""Safe quoting of configured values and names in Spark SQL text."""
+
+import re
+from collections.abc import Iterable, Mapping
+
+# Quotes and backslashes end or alter a literal, and "$" starts a variable substitution.
+_UNSAFE = re.compile(r"['\\$\x00-\x1f]")
+
+
+def literal(text: str) -> str:
+    """A string literal that stands for exactly ``text``."""
+    return "'" + _UNSAFE.sub(lambda found: f"\\u{ord(found.group()):04x}", text) + "'"
+
+
+def quoted(name: str) -> str:
+    """An identifier for one column or field, even if its name holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_in(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` equals one of ``texts``, of which there may be none."""
+    listed = ", ".join(map(literal, texts))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def switch(value: str, branches: Mapping[str, str]) -> str:
+    """The expression that ``branches`` holds for the text in ``value``, or null for any other text."""
+    cases = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in branches.items())
+    return f"CASE {value} {cases} END"
