@@ -1,0 +1,285 @@
+"""The command line: ``recordflow JOB CONFIG.json``. Each job's docstring lists the settings that it reads."""
+
+import argparse
+import importlib
+import json
+import logging
+import signal
+import threading
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from recordflow.config import Config, ConfigError, one_of, required
+from recordflow.jobs import mapping
+from recordflow.jobs.catalog import store_catalog
+from recordflow.jobs.event_store import EventStore, stamp_events
+from recordflow.jobs.ingest import Ingestion
+from recordflow.jobs.line_cache import StoredCache, enrich_from_cache
+from recordflow.jobs.positions import Positions
+from recordflow.jobs.reference_store import ReferenceStore, export_hashes, export_json
+from recordflow.models.fails import train_fail_model
+from recordflow.operators.search import SearchFilter, search
+from recordflow.session import build_session
+from recordflow.sources.inputs import stream_input
+from recordflow.sources.workspace import scratch_scope, write_parquet
+from recordflow.streaming.events import OrderStates, PublisherActivity, StampedEvents, start_landing
+from recordflow.streaming.inbox import InboxWatcher
+from recordflow.streaming.mapping import start_mapping
+from recordflow.streaming.pointers import LivePointers
+from recordflow.streaming.trades import TradeTable, start_enrichment, start_scoring
+
+logger = logging.getLogger(__name__)
+
+
+class _Run:
+    """One run of a job: its session, and its settings, which ``run["name"]`` insists on."""
+
+    def __init__(self, spark: SparkSession, config: Config):
+        self.spark = spark
+        self.config = config
+
+    def __getitem__(self, key: str):
+        return required(self.config, key)
+
+    def table(self, key: str = "input") -> DataFrame:
+        return self.spark.read.parquet(self[key])
+
+    def ingestion(self) -> Ingestion:
+        return Ingestion.from_config(self.spark, self.config)
+
+    def reference_data(self) -> ReferenceStore:
+        return ReferenceStore(self.spark, self["reference_data"])
+
+    def stream(self, table: str, start: Callable[..., StreamingQuery], *arguments) -> None:
+        rows = stream_input(self.spark, self["input"], table)
+        query = start(rows, *arguments, self["checkpoint"], bool(self.config.get("catch_up")))
+        _run_until_signalled(query, query.stop)
+
+
+def _run_until_signalled(query: StreamingQuery, stop: Callable[[], None]) -> None:
+    signalled = threading.Event()
+    before = {each: signal.signal(each, lambda *_: signalled.set()) for each in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not signalled.is_set() and not query.awaitTermination(1):
+            continue
+    finally:
+        stop()
+        for each, handler in before.items():
+            signal.signal(each, handler)
+
+
+def _log_dispositions(ledger: DataFrame) -> None:
+    logger.info("Files ingested so far: %s", dict(ledger.groupBy("disposition").count().collect()))
+
+
+def _ingest(run: _Run) -> None:
+    """Ingest the files waiting in the inboxes (sources, root, store, [max_files])."""
+    _log_dispositions(run.ingestion().run_backlog())
+
+
+def _watch(run: _Run) -> None:
+    """Ingest files as they arrive, until interrupted (as ingest, and checkpoint)."""
+    watcher = InboxWatcher(run.ingestion(), run["checkpoint"])
+    _run_until_signalled(watcher.query, watcher.stop)
+
+
+def _retry(run: _Run) -> None:
+    """Publish the files whose upload failed (as ingest)."""
+    _log_dispositions(run.ingestion().retry_failed())
+
+
+def _load_positions(run: _Run) -> None:
+    """Load newly published position files into a typed table (as ingest, and reference_data, output)."""
+    ingestion, positions = run.ingestion(), Positions(run.spark, run["output"])
+    positions.load(ingestion, positions.not_loaded(ingestion.ledger()), run.reference_data().lines())
+
+
+def _extract(run: _Run) -> None:
+    """Copy a table in full or cut down (input, output, mode, [criteria])."""
+    mapping.extract(run.table(), run.config, run["output"])
+
+
+def _map(run: _Run) -> None:
+    """Reshape a table by rules (input, output, mappings, [id], [strict], [log with run_id])."""
+    if "log" in run.config:
+        mapping.log_mapping(run.table(), run.config, run["log"], run["run_id"])
+    mapping.map_records(run.table(), run.config, run["output"])
+
+
+def _chain(run: _Run) -> None:
+    """Filter a table and pass it through processors (input, output, mode, [criteria], processors)."""
+    mapping.run_chain(run.table(), run.config, run["output"])
+
+
+def _merge(run: _Run) -> None:
+    """Keep the newest processed record per key (as chain, and key, version)."""
+    mapping.LatestRecords(run.spark, run["output"], run["key"], run["version"]).merge(run.table(), run.config)
+
+
+def _build_catalog(run: _Run) -> None:
+    """Flatten index mappings into the field catalog (input, output)."""
+    store_catalog(run.table(), run["output"])
+
+
+def _search(run: _Run) -> None:
+    """Store the records that meet typed filters (input, output, index_mappings, index_name, filters)."""
+    filters = [SearchFilter(required(f, "path"), f.get("raw_value"), f.get("comparison")) for f in run["filters"]]
+    write_parquet(search(run.table(), run.table("index_mappings"), run["index_name"], filters), run["output"])
+
+
+def _build_reference_data(run: _Run) -> None:
+    """Build lines, records and pointers from instrument sheets (input, reference_data)."""
+    run.reference_data().build(run.table())
+
+
+def _export_reference_data(run: _Run) -> None:
+    """Export the canonical records as cache rows and as JSON documents (reference_data, output)."""
+    records = run.reference_data().records()
+    export_hashes(records, f"{run['output']}/hashes")
+    export_json(records, f"{run['output']}/documents")
+
+
+def _sync_cache(run: _Run) -> None:
+    """Bring a stored copy of the line cache up to date (reference_data, output, [input: a dump to start from])."""
+    cache = StoredCache(run.spark, run["output"])
+    if "input" in run.config:
+        cache.load(run.table())
+    cache.synchronise(run.reference_data().lines())
+
+
+def _enrich(run: _Run) -> None:
+    """Resolve the security of each trade (input, output, reference_data)."""
+    write_parquet(run.reference_data().enrich(run.table().distinct()), run["output"])
+
+
+def _enrich_from_cache(run: _Run) -> None:
+    """Expand trades to their cached trading lines (input, output, cache)."""
+    enrich_from_cache(run.table(), run.table("cache"), run["output"])
+
+
+def _stamp(run: _Run) -> None:
+    """Give events hybrid-logical-clock IDs (input, output)."""
+    stamp_events(run.table(), run["output"])
+
+
+def _load_events(run: _Run) -> None:
+    """Add queue deliveries to an event store (input, output)."""
+    EventStore(run.spark, run["output"]).load(run.table())
+
+
+def _train_fail_model(run: _Run) -> None:
+    """Learn from settled trades which ones fail (input, model)."""
+    train_fail_model(run.table()).save(run["model"])
+
+
+def _stream_map(run: _Run) -> None:
+    """Reshape arriving customer records (mappings)."""
+    run.stream("customer_records", start_mapping, run.config, run["output"])
+
+
+def _stream_pointers(run: _Run) -> None:
+    """Keep reverse pointers current as sheets arrive."""
+    run.stream("instrument_sheet", LivePointers(run.spark, run["output"]).start)
+
+
+def _stream_enrich(run: _Run) -> None:
+    """Resolve the security of arriving trades (reference_data)."""
+    run.stream("trade_feed", start_enrichment, run.reference_data(), TradeTable(run.spark, run["output"]))
+
+
+def _stream_score(run: _Run) -> None:
+    """Give arriving trades their chance of failing (model)."""
+    run.stream("trade_feed", start_scoring, run["model"], TradeTable(run.spark, run["output"]))
+
+
+def _stream_stamp(run: _Run) -> None:
+    """Give arriving events hybrid-logical-clock IDs."""
+    run.stream("publisher_events", StampedEvents(run.spark, run["output"]).start)
+
+
+def _stream_events(run: _Run) -> None:
+    """Land arriving deliveries in an event store."""
+    run.stream("queue_deliveries", start_landing, EventStore(run.spark, run["output"]))
+
+
+def _stream_orders(run: _Run) -> None:
+    """Keep each order's latest state."""
+    run.stream("queue_deliveries", OrderStates(run.spark, run["output"]).start)
+
+
+def _stream_activity(run: _Run) -> None:
+    """Keep hourly counts per publisher."""
+    run.stream("queue_deliveries", PublisherActivity(run.spark, run["output"]).start)
+
+
+def _query(run: _Run) -> None:
+    """Store the result of a ready-made query, such as events.clock_skew_report (query, data, output)."""
+    module, _, name = run["query"].rpartition(".")
+    try:
+        query = getattr(importlib.import_module(f"recordflow.plans.{module}"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ConfigError(f"Unknown query '{run['query']}'") from error
+    write_parquet(query(run.spark, run["data"]), run["output"])
+
+
+_JOBS: dict[str, Callable[[_Run], None]] = {
+    "ingest": _ingest,
+    "watch": _watch,
+    "retry": _retry,
+    "load-positions": _load_positions,
+    "extract": _extract,
+    "map": _map,
+    "chain": _chain,
+    "merge": _merge,
+    "build-catalog": _build_catalog,
+    "search": _search,
+    "build-reference-data": _build_reference_data,
+    "export-reference-data": _export_reference_data,
+    "sync-cache": _sync_cache,
+    "enrich": _enrich,
+    "enrich-from-cache": _enrich_from_cache,
+    "stamp": _stamp,
+    "load-events": _load_events,
+    "train-fail-model": _train_fail_model,
+    "query": _query,
+    "stream-map": _stream_map,
+    "stream-pointers": _stream_pointers,
+    "stream-enrich": _stream_enrich,
+    "stream-score": _stream_score,
+    "stream-stamp": _stream_stamp,
+    "stream-events": _stream_events,
+    "stream-orders": _stream_orders,
+    "stream-activity": _stream_activity,
+}
+
+
+def run_job(spark: SparkSession, job: str, config: Config) -> None:
+    """Run a job to its end and remove its intermediate data."""
+    with scratch_scope(spark):
+        _JOBS[one_of(job, _JOBS, "job")](_Run(spark, config))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    jobs = "\n".join(f"  {name:22} {job.__doc__}" for name, job in _JOBS.items())
+    parser = argparse.ArgumentParser(
+        prog="recordflow",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog=f"jobs and their settings:\n{jobs}\n\nEvery stream-* job also reads input, output, checkpoint, [catch_up].",
+    )
+    parser.add_argument("job", choices=_JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("config", type=Path, help="a JSON file with the job's settings")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit supplies one")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("recordflow").setLevel(logging.INFO)
+    try:
+        config = json.loads(options.config.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        parser.error(f"Can't read {options.config}: {error}")
+    try:
+        run_job(build_session(options.master), options.job, config)
+    except ConfigError as error:
+        parser.error(str(error))

@@ -22,26 +22,27 @@ def exact_bigint(text: str) -> str:
 
 def is_below(text: str, bound: float) -> str:
     """Whether well-formed decimal text is less than ``bound``."""
-    return _lies_beyond(text, "<", bound)
+    return _lies_beyond(text, f"startswith({text}, '-')", -bound)
 
 
 def is_above(text: str, bound: float) -> str:
     """Whether well-formed decimal text is greater than ``bound``."""
-    return _lies_beyond(text, ">", bound)
-
-
-def _lies_beyond(text: str, operator: str, bound: float) -> str:
-    """Doubles decide unless they tie. Then the digits do, aligned at the point and compared as text."""
-    value, limit = f"double({text})", f"double('{bound}')"
-    if not math.isfinite(bound):
-        return f"(0D {operator} {limit})"
-    whole, _, fraction = format(Decimal(str(abs(bound))), "f").partition(".")
-    digits = (
-        f"concat(lpad(trim(LEADING '-0' FROM substring_index({text}, '.', 1)), {len(whole) + 1}, '0'),"
-        f" trim(TRAILING '0' FROM split_part({text}, '.', 2)))"
-    )
-    away_from_zero = bound == 0 or (bound > 0) == (operator == ">")
-    on_tie = f"{digits} {'>' if away_from_zero else '<'} '0{whole}{fraction.rstrip('0')}'"
-    if bound == 0:
-        on_tie += f" AND startswith({text}, '-') = {operator == '<'}"
-    return f"if({value} = {limit}, {on_tie}, {value} {operator} {limit})"
+    return _lies_beyond(text, f"NOT startswith({text}, '-')", bound)
+
+
+def _lies_beyond(text: str, points_outward: str, distance: float) -> str:
+    """Whether the number passes a bound that lies ``distance`` from zero, measured in the direction being tested.
+
+    The digits are aligned at the point and compared as text, which is exact at any length. Most numbers never get that
+    far, because their sign settles it or they are too short to reach the bound.
+    """
+    if not math.isfinite(distance):
+        return str(distance < 0)
+    whole, _, fraction = format(Decimal(str(abs(distance))), "f").partition(".")
+    whole, fraction = whole.lstrip("0"), fraction.rstrip("0")
+    own_whole = f"trim(LEADING '-0' FROM substring_index({text}, '.', 1))"
+    own = f"struct(length({own_whole}), {own_whole}, trim(TRAILING '0' FROM split_part({text}, '.', 2)))"
+    limit = f"struct({len(whole)}, '{whole}', '{fraction}')"
+    if distance >= 0:
+        return f"({points_outward} AND octet_length({text}) >= {len(whole)} AND {own} > {limit})"
+    return f"({points_outward} OR abs(double({text})) <= {float(-distance)}D AND {own} < {limit})"

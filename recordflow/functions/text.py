@@ -13,8 +13,9 @@ def trimmed(text: str) -> str:
 
 
 def is_blank(text: str) -> str:
-    """Whether ``text`` is null, empty or only white space."""
-    return f"(coalesce(trim(LEADING {literal(WHITE_SPACE)} FROM {text}), '') = '')"
+    """Whether ``text`` is null, empty or only white space. All white space sorts below "!", so most text skips the trim."""
+    only_space = f"trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = ''"
+    return f"({text} IS NULL OR {text} = '' OR {text} < '!' AND {only_space})"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -36,5 +37,10 @@ def split_at(text: str, delimiter: str) -> str:
 
 def csv_line(cells: str) -> str:
     """An array of cells as one CSV line. Only cells that hold a comma or a double quote are quoted."""
-    cell = """if(contains(cell, ',') OR contains(cell, '"'), concat('"', replace(cell, '"', '""'), '"'), cell)"""
-    return f"array_join(transform({cells}, cell -> {cell}), ',')"
+
+    def needs_quotes(text: str) -> str:
+        return f"""(contains({text}, ',') OR contains({text}, '"'))"""
+
+    cell = f"""if({needs_quotes("cell")}, concat('"', replace(cell, '"', '""'), '"'), cell)"""
+    any_cell = needs_quotes(f"concat_ws('', {cells})")
+    return f"concat_ws(',', if({any_cell}, transform({cells}, cell -> {cell}), {cells}))"

@@ -45,9 +45,10 @@ from recordflow.sources.workspace import materialize, scratch_scope, write_parqu
 
 logger = logging.getLogger(__name__)
 
-FILE_SCHEMA = "file_id bigint, source_name string, file_name string, modified_at timestamp_ntz"
-LEDGER_SCHEMA = f"""
-    {FILE_SCHEMA}, byte_count bigint, business_date date, reasons string, clean_rows bigint, invalid_rows bigint,
+_FILE_COLUMNS = ("file_id", "source_name", "file_name", "modified_at")
+_FILE_SCHEMA = "file_id bigint, source_name string, file_name string, modified_at timestamp_ntz"
+_LEDGER_SCHEMA = f"""
+    {_FILE_SCHEMA}, byte_count bigint, business_date date, reasons string, clean_rows bigint, invalid_rows bigint,
     disposition string, object_key string, upload_attempts int, upload_error string"""
 
 # A file's ID is its batch's number followed by this many bits for its place in the batch.
@@ -102,6 +103,7 @@ class Ingestion:
 
     def ingest(self, waiting: DataFrame) -> int:
         """Ingest the oldest candidates among ``waiting`` as one batch, and say how many were claimed."""
+        self._resume()
         with scratch_scope(self.spark):
             batch = self._last_batch() + 1
             oldest = candidates(waiting, self.sources).orderBy("modified_at", "file_name").limit(self.max_files)
@@ -113,12 +115,18 @@ class Ingestion:
         return claimed
 
     def retry_failed(self) -> DataFrame:
-        """Recover the files archived as failed, publish them and refile them. Other files and objects are untouched."""
+        """Recover the files archived as failed, publish them and refile them, and return the ledger.
+
+        Objects that are already published stay untouched, so a failed file that has since been sent again is left out.
+        """
         self.prepare()
         with scratch_scope(self.spark):
-            failed = materialize(self.ledger().where("disposition = 'failed'"))
+            valid = self.ledger().where("disposition != 'rejected'")
+            keyed = valid.withColumn("object_key", F.expr(per_source(self.sources, FeedSource.object_key)))
+            newest = last_per_key(keyed, ["source_name", "file_name", "object_key"], ["file_id"])
+            failed = materialize(newest.where("disposition = 'failed'"))
             if not failed.isEmpty():
-                files = failed.select("file_id", "source_name", "file_name", "modified_at", "byte_count", "upload_attempts")
+                files = failed.select(*_FILE_COLUMNS, "byte_count", "upload_attempts")
                 archives = failed.selectExpr("file_id", f"{self.outputs.archive_path('disposition')} AS path")
                 self._ledger.upsert(self._process(files, fetch_lines(archives, "gzip")))
         # Taken from the ledger, so that this also catches up after a retry that stopped half way.
@@ -131,7 +139,7 @@ class Ingestion:
 
     def ledger(self) -> DataFrame:
         """One row per ingested file. Its ``disposition`` is accepted, rejected, or failed if the upload did."""
-        return self._ledger.read() if self._ledger.exists() else self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self._ledger.read() if self._ledger.exists() else self.spark.createDataFrame([], _LEDGER_SCHEMA)
 
     def inspect_archives(self) -> DataFrame:
         """The ledger, with the lines, bytes and SHA-256 that each file's archive unpacks to."""
@@ -166,7 +174,7 @@ class Ingestion:
     def _complete(self, batch: int) -> None:
         folder, label = self._batch_folder(batch), f"batch-{batch}"
         if not self._ledger.has(label):
-            claim = self.spark.read.schema(FILE_SCHEMA).parquet(f"{folder}/claim")
+            claim = self.spark.read.schema(_FILE_SCHEMA).parquet(f"{folder}/claim")
             files, lines = receive(claim, self.inboxes, f"{folder}/files")
             self._ledger.upsert(self._process(files.withColumn("upload_attempts", F.lit(0)), lines), label)
 
@@ -195,7 +203,10 @@ class Ingestion:
         store = self.store
         published = for_each_file(uploads, lambda file: _publish(store, file), "upload_error string")
         return published.selectExpr(
-            *("file_id", "source_name", "file_name", "modified_at", "byte_count", "business_date", "reasons"),
+            *_FILE_COLUMNS,
+            "byte_count",
+            "business_date",
+            "reasons",
             "clean_rows",
             "if(accepted, data_rows - clean_rows, 0) AS invalid_rows",
             "CASE WHEN NOT accepted THEN 'rejected' WHEN upload_error IS NULL THEN 'accepted' ELSE 'failed' END"

@@ -80,6 +80,13 @@ class Positions:
             # Each object also gets a row of its own, so that even one without positions replaces its earlier load.
             self._table.upsert(typed.join(origins, "file_id").unionByName(origins, allowMissingColumns=True))
 
+    def not_loaded(self, files: DataFrame) -> DataFrame:
+        """Those of the ledger rows ``files`` that are newer than what is stored for their object."""
+        if not self._table.exists():
+            return files
+        loaded = self._table.read().where("row_no IS NULL").selectExpr("object_key", "file_id AS loaded_id")
+        return files.join(loaded, "object_key", "left").where("coalesce(file_id > loaded_id, true)").drop("loaded_id")
+
     def read(self) -> DataFrame:
         """The positions from the latest load of every object."""
         return self._table.read().where("row_no IS NOT NULL")

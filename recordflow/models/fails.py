@@ -16,14 +16,15 @@ INPUTS = ("counterparty", "desk", "side", "quantity", "traded_at", "settle_date"
 
 _HOURS_LATE = f"({epoch_millis('received_at')} - {epoch_millis('traded_at')}) / 3600000"
 
-# Texts are treated as categories; a null or unseen one adds nothing to the score.
+# Texts are treated as categories; a null or unseen one adds nothing to the score. Every feature takes few values, so
+# training can run on the counts of their combinations instead of on the trades.
 _FEATURES = {
     "_counterparty": "counterparty",
     "_desk": "desk",
     "_side": "side",
     "_days_to_settle": "string(datediff(settle_date, date(traded_at)))",
     "_lateness": f"CASE WHEN {_HOURS_LATE} < 1 THEN 'prompt' WHEN {_HOURS_LATE} >= 1 THEN 'late' END",
-    "_size": "coalesce(log1p(abs(double(quantity))), 0D)",
+    "_size": "coalesce(rint(2 * log1p(abs(double(quantity)))) / 2, 0D)",
     "_size_unknown": "quantity IS NULL",
 }
 
@@ -42,15 +43,17 @@ def train_fail_model(feed: DataFrame) -> PipelineModel:
     """Learn from the feed's trades whose ``settle_failed`` is known."""
     spark = feed.sparkSession
     with scratch_scope(spark):
-        settled = feed.where("settle_failed IS NOT NULL")
-        examples = materialize(distinct_trades(settled, *INPUTS, "double(settle_failed) AS label"))
+        settled = distinct_trades(feed.where("settle_failed IS NOT NULL"), *INPUTS, "double(settle_failed) AS label")
         # One blank example of each outcome keeps probabilities off 0 and 1 even if history shows only one, or nothing.
         prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label")
+        trades = _with_features(settled.unionByName(prior, allowMissingColumns=True))
+        examples = materialize(trades.groupBy(*_FEATURES, "label").count())
+        penalty = _PRIOR_PRECISION / examples.agg(F.sum("count")).first()[0]
         stages = [
             FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_SLOTS),
-            LogisticRegression(regParam=_PRIOR_PRECISION / (examples.count() + 2), standardization=False, tol=1e-4),
+            LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3),
         ]
-        return Pipeline(stages=stages).fit(_with_features(examples.unionByName(prior, allowMissingColumns=True)))
+        return Pipeline(stages=stages).fit(examples)
 
 
 def with_fail_probability(trades: DataFrame, model: PipelineModel) -> DataFrame:

@@ -63,11 +63,11 @@ def _with_own_pattern(confirmations: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def _by_pattern(rows: DataFrame, patterns: Sequence[int], *keep: str) -> DataFrame:
-    """A row per pattern whose fields are all known, with just those fields' values in the struct ``shared``."""
+    """A row per pattern whose fields are all known, with a 64-bit hash of just those fields' values as ``shared``."""
     known = " AND ".join(f"(pattern & {bit} = 0 OR {field} IS NOT NULL)" for field, bit in _BITS.items())
-    values = ", ".join(f"if(pattern & {bit} = 0, NULL, {field}) AS {field}" for field, bit in _BITS.items())
+    values = ", ".join(f"if(pattern & {bit} = 0, NULL, {field})" for field, bit in _BITS.items())
     spread = rows.selectExpr("*", f"explode(array({', '.join(map(str, patterns))})) AS pattern")
-    return spread.where(known).selectExpr(*keep, "pattern", f"struct({values}) AS shared")
+    return spread.where(known).selectExpr(*keep, "pattern", f"xxhash64({values}) AS shared")
 
 
 def _odds(examples: Mapping[int, int], patterns: Sequence[int], found: DataFrame, trades: DataFrame) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import event_ids
-from recordflow.functions.times import epoch_micros, epoch_millis
-from recordflow.operators.keyed import first_per_key, last_per_key
+from recordflow.functions.times import epoch_millis
+from recordflow.operators.keyed import first_per_key
 from recordflow.operators.ordered import Running, with_position, with_running
 
 LOWEST_PRIORITY = 15
@@ -64,8 +64,7 @@ def in_priority_order(deliveries: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def latest_per_order(deliveries: DataFrame) -> DataFrame:
     """For each ``order_ref``, the earliest delivery of its greatest ID."""
-    # The bitwise complement reverses the order of whole numbers without overflowing.
-    return last_per_key(deliveries, ["order_ref"], ["hlc_id", f"~{epoch_micros('delivered_at')}", "~delivery_id"])
+    return first_per_key(deliveries, ["order_ref"], ["hlc_id DESC", "delivered_at", "delivery_id"])
 
 
 def with_replay_counts(events: DataFrame, replays: DataFrame) -> DataFrame:

@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.sql import quoted
+from recordflow.sources.workspace import materialize
 
+SLICE_ROWS = 50_000
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that sorts lowest by the SQL expressions in ``order``."""
-    return _one_per_key(rows, key, order, "min_by")
+_MAX_SALTED_KEYS = 10_000
+_MAX_SLICES = 10_000
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that sorts highest by the SQL expressions in ``order``."""
-    return _one_per_key(rows, key, order, "max_by")
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by ``order``, which lists the terms of a SQL ``ORDER BY``.
+
+    Spark turns a limit on a row number into a group limit that also runs before the shuffle. Every task thus picks its
+    own winner, and a hot key sends one row per task.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    """Every task picks its own winner before the shuffle, so a hot key sends one row per task."""
-    others = ", ".join(quoted(column) for column in rows.columns if column not in key)
-    winner = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS _winner")
-    columns = (quoted(column) if column in key else f"_winner.{quoted(column)}" for column in rows.columns)
-    return rows.groupBy(*key).agg(winner).selectExpr(*columns)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is highest in the ``order`` columns."""
+    return first_per_key(rows, key, [f"{quoted(column)} DESC" for column in order])
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,6 +39,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(key), how)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` that may have many rows per key, salting the hot keys by ``row_id``.
+
+    Adaptive execution weighs a join by its input, so it overlooks a key whose output is large only through fan-out.
+    The hottest keys are therefore sliced here, which bounds what is broadcast; any others are left to it.
+    """
+    slices = F.expr(f"least(count(*) div {SLICE_ROWS} + 1, {_MAX_SLICES}) AS _slices")
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(slices)
+    hot = materialize(sizes.where("_slices > 1").orderBy(F.desc("_slices"), key).limit(_MAX_SALTED_KEYS))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sliced = side.join(F.broadcast(hot), key, "left").fillna({"_slices": 1})
+        return sliced.withColumn("_salt", F.expr(salt)).drop("_slices")
+
+    left = salted(rows, f"pmod(xxhash64({row_id}), _slices)")
+    return left.join(salted(table, "explode(sequence(0, _slices - 1))"), [key, "_salt"], "left").drop("_salt")
+
+
 def newest_version(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """All rows of each key's highest ``version``."""
     newest = rows.groupBy(*key).agg(F.max(version).alias(version))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.sql import is_in
 from recordflow.functions.text import is_blank
-from recordflow.operators.keyed import look_up
+from recordflow.operators.keyed import fan_out, look_up
 from recordflow.operators.records import ALT_SCHEMES, identifiers, listings, owners
 
 # The schemes in which a trade may name its security, each with its column in the trading lines.
@@ -75,7 +75,8 @@ def with_listing(trades: DataFrame, lines: DataFrame) -> DataFrame:
 
 def expand_to_lines(trades: DataFrame, lines: DataFrame, scheme: str = "alt_a") -> DataFrame:
     """A row per trade and trading line that has the trade's ID in ``scheme``. A trade without any keeps one row."""
-    return look_up(trades, lines.withColumnRenamed(SCHEME_COLUMNS[scheme], "instrument_ref"), ["instrument_ref"])
+    keyed = lines.withColumn("instrument_ref", F.col(SCHEME_COLUMNS[scheme]))
+    return fan_out(trades, keyed, "instrument_ref", row_id="trade_id")
 
 
 def unresolved_identifiers(feed: DataFrame, lines: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -87,8 +88,11 @@ def unresolved_identifiers(feed: DataFrame, lines: DataFrame, sheets: DataFrame)
         F.max("received_at").alias("last_received"),
     )
     ever_listed = identifiers(sheets, SCHEME_COLUMNS).distinct().withColumn("listed", F.lit(True))
-    known = ever_listed.join(security_index(lines), ["scheme", "alt_id"], "left").withColumnsRenamed(_AS_TRADE_REF)
-    unresolved = usage.join(known, _TRADE_REF, "left").where("entity_id IS NULL")
+    unresolved = (
+        usage.join(security_index(lines).withColumnsRenamed(_AS_TRADE_REF), _TRADE_REF, "left")
+        .where("entity_id IS NULL")
+        .join(ever_listed.withColumnsRenamed(_AS_TRADE_REF), _TRADE_REF, "left")
+    )
     cause = "CASE WHEN entity_count > 1 THEN 'ambiguous' WHEN listed THEN 'retired' ELSE 'unknown' END AS cause"
     return unresolved.selectExpr(*_TRADE_REF, cause, "trade_count", "first_received", "last_received")
 

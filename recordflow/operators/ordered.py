@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from recordflow.functions.sql import quoted
 from recordflow.sources.workspace import materialize
 
-STRETCH_ROWS = 1 << 17
+STRETCH_ROWS = 1 << 15
+
+_MAX_LISTED_GROUPS = 1000
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits and holds the partition above them.
 _ROW_BITS = 33
@@ -63,7 +65,7 @@ def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str
     """Add or replace a column for each of ``values``, running through every ``group`` in order of ``position``.
 
     ``position`` must be a non-null whole number that is unique within its group, which is what bounds a stretch. Use
-    ``with_position`` first for any other order. ``rows`` is read twice, so it should be cheap to compute.
+    ``with_position`` first for any other order. ``rows`` is read more than once, so it should be cheap to compute.
     """
     kept = [quoted(column) for column in rows.columns if column not in values]
     stretches = rows.selectExpr(
@@ -71,24 +73,34 @@ def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str
         f"{position} div {STRETCH_ROWS} AS _stretch",
         *(f"{running.value} AS {name}" for name, running in values.items()),
     )
+    if (divided := _divided_groups(stretches, group)) is not None:
+        # A carried row has no position, so it sorts to the head of the stretch that it is passed to.
+        stretches = stretches.unionByName(_carried(divided, group, position, values), allowMissingColumns=True)
+    within = f"PARTITION BY {group}, _stretch ORDER BY {position} NULLS FIRST"
+    results = (
+        f"{running.over(name, within, '1 PRECEDING' if running.earlier_only else 'CURRENT ROW')} AS {name}"
+        for name, running in values.items()
+    )
+    return stretches.selectExpr(*kept, *results).where(f"{position} IS NOT NULL")
+
+
+def _divided_groups(stretches: DataFrame, group: str) -> DataFrame | None:
+    """At least the rows of all groups with several stretches, or None if there are no such groups."""
+    spans = stretches.groupBy(group).agg(F.expr("min(_stretch) < max(_stretch) AS divided"))
+    divided = [row[group] for row in spans.where("divided").take(_MAX_LISTED_GROUPS)]
+    if len(divided) == _MAX_LISTED_GROUPS or None in divided:
+        return stretches
+    return stretches.where(F.col(group).isin(divided)) if divided else None
+
+
+def _carried(stretches: DataFrame, group: str, position: str, values: Mapping[str, Running]) -> DataFrame:
+    """For each stretch but a group's first, one row with the running values of all stretches before it."""
     totals = stretches.groupBy(group, "_stretch").agg(
         *(F.expr(f"{running.total(name, position)} AS {name}") for name, running in values.items())
     )
     across = f"PARTITION BY {group} ORDER BY _stretch"
-    carried = totals.selectExpr(
+    return totals.selectExpr(
         group,
         f"lead(_stretch) OVER ({across}) AS _stretch",
         *(f"{running.over(name, across)} AS {name}" for name, running in values.items()),
     ).where("_stretch IS NOT NULL")
-
-    # A carried row has no position, so it sorts to the head of the stretch that it was passed to.
-    within = f"PARTITION BY {group}, _stretch ORDER BY {position} NULLS FIRST"
-    results = (
-        f"{running.over(name, within, '1 PRECEDING' if running.earlier_only else 'CURRENT ROW')} AS {name}"
-        for name, running in values.items()
-    )
-    return (
-        stretches.unionByName(carried, allowMissingColumns=True)
-        .selectExpr(*kept, *results)
-        .where(f"{position} IS NOT NULL")
-    )

@@ -67,11 +67,6 @@ def _messages(source: FeedSource) -> str:
     return f"array({', '.join(f'map({entries})' for entries in maps)})"
 
 
-def _with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a column through a one-element generator. Spark would copy a plain one into every filter that uses it."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     """Add each data row's ``cells``, their error ``codes`` and whether it is ``valid``.
 
@@ -80,7 +75,12 @@ def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     fails, and a blank cell that isn't required passes.
     """
     cells = per_source(sources, lambda source: split_at("line_text", source.column_delimiter))
-    coded = _with_computed_once(_with_computed_once(rows, "cells", cells), "codes", per_source(sources, _codes))
+    # Both columns come out of one-element generators, since Spark would copy a plain expression into each filter on it.
+    split = rows.selectExpr("*", f"explode(array({cells})) AS cells")
+    # The lambda keeps the checks out of whole-stage code, where they would make one method too long for the JVM to
+    # compile. On their own they are generated as many short methods and run more than twice as fast.
+    boxed = split.selectExpr("*", f"if(exists(cells, cell -> true), array({per_source(sources, _codes)}), NULL) AS codes")
+    coded = boxed.withColumn("codes", F.explode_outer("codes"))
     return coded.withColumn("valid", F.expr("array_max(codes) IS NULL"))
 
 

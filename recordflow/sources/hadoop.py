@@ -1,4 +1,6 @@
-"""Folder operations through Spark's own file systems, so that they work on any path Spark can write."""
+"""Small file and folder operations through Spark's own file systems, so that they work on any path Spark can write."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,14 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
+
     def remove(self) -> None:
         """Remove a folder. Only for folders that the caller made itself, under a fresh name, in this run."""
         self._system.delete(self._path, True)

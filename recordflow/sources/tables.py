@@ -5,6 +5,7 @@ marker there. A ``part`` adds to the table and a ``full`` commit stands for ever
 or deleted, so readers are never disturbed. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable
@@ -35,7 +36,6 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -53,10 +53,9 @@ class Table:
         """The table's rows now, or just after the write labelled ``as_of``. Later writes don't change the result."""
         return self._scan(self._require_live(as_of)).drop("commit")
 
-    def added_by(self, label: str, schema: str) -> DataFrame:
-        """The columns in ``schema`` of the rows that the write with this label stored."""
-        rows = self.spark.read.schema(schema).parquet(self._require_live(label)[-1].folder)
-        return rows.select(*StructType.fromDDL(schema).names)
+    def added_by(self, label: str) -> DataFrame:
+        """Only the rows that the write with this label stored."""
+        return self._scan(self._require_live(label)[-1:]).drop("commit")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Repeating a finished write's ``label`` does nothing, which makes a replayed batch harmless."""
@@ -81,16 +80,19 @@ class Table:
         if not _LABEL.fullmatch(label):
             raise ConfigError(f"A label may hold only letters, digits, dots, dashes and underscores: '{label}'")
         number = max((commit.number for commit in self._attempts()), default=0) + 1
+        self._schema_file(number).write_text(rows.schema.json())
         self._write(rows, f"{self.path}/commit={number:010d}-{kind}-{label}")
-        self._schema = rows.schema
+
+    def _schema_file(self, number: int) -> HadoopPath:
+        """Where a commit's schema is noted; an empty commit may have no Parquet file to tell it."""
+        return HadoopPath(self.spark, f"{self.path}/_schemas/{number:010d}.json")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
+        schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].number).read_text()))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits))
 
     def _attempts(self) -> list[_Commit]:
@@ -170,7 +172,7 @@ class DatedTable(Table):
         return rows.join(stored.select(self._key), self._key, "left_anti").select(*rows.columns)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives quiet dates one file each and splits a busy date over many tasks.
-        arranged = rows.hint("rebalance", self._date).sortWithinPartitions(self._date, self._key)
+        # Ranges spread a busy date over many tasks, and give each file a narrow span of keys for readers to skip by.
+        arranged = rows.repartitionByRange(self._date, self._key).sortWithinPartitions(self._date, self._key)
         writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(self._date).parquet(folder)

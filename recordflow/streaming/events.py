@@ -38,7 +38,7 @@ class StampedEvents:
             fresh = self._events.unseen(events.withColumn("clock_date", F.to_date("clock_time")))
             self._events.append(stamp(fresh, clocks), label)
         # The clocks follow from what was stored, so they come out the same if a stop fell between the two writes.
-        latest = self._events.added_by(label, "publisher_code string, hlc_ms bigint, counter int")
+        latest = self._events.added_by(label).select("publisher_code", "hlc_ms", "counter")
         self._clocks.replace(last_clocks(latest if clocks is None else latest.union(clocks)), label)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
@@ -73,3 +74,24 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def sheets(spark: SparkSession, rows_by_sheet: dict[int, list[tuple]]) -> DataFrame:
+    """Instrument sheets from rows of entity_id, isin, alt_a, alt_b and line_id, of which the last may be left out."""
+    columns = ("sheet_id", "row_no", "entity_id", "isin", "alt_a", "alt_b", "line_id")
+    numbered = ((sheet, number, *row) for sheet, rows in rows_by_sheet.items() for number, row in enumerate(rows, 1))
+    return table(spark, "instrument_sheet", [dict(zip(columns, row)) for row in numbered])
+
+
+def at_millis(millis: float) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
+
+def event_id(millis: int, counter: int = 0, publisher: str = "000A") -> str:
+    return f"{millis:012X}-{counter:04X}-{publisher}-{'0' * 12}"
+
+
+def delivery(delivery_id: int, hlc_id: str | None, at: int = 0, **columns) -> dict:
+    """A row of the queue's deliveries, delivered ``at`` an epoch millisecond."""
+    usual = {"broker": "mq", "channel": "live", "delivered_at": at_millis(at)}
+    return {"delivery_id": delivery_id, "hlc_id": hlc_id, **usual, **columns}

@@ -1,0 +1,66 @@
+import gzip
+import random
+
+import pytest
+
+from recordflow.sources.files import move_file, whole_file
+from recordflow.sources.object_store import ObjectStore
+from recordflow.sources.text_files import gzip_files, read_lines, write_lines
+from tests.helpers import rows_of, spark_settings, table
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    lines = ["" if number % 7 == 0 else f"é{number}" * (number % 90) for number in range(400)] + ["no line feed"]
+    (tmp_path / "1").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "2").write_bytes(b"a\r\n\r\nb\r\n")
+    (tmp_path / "3").touch()
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
+        found = rows_of(read_lines(spark, str(tmp_path)))
+    assert found == [(1, *line) for line in enumerate(lines, 1)] + [(2, 1, "a"), (2, 2, ""), (2, 3, "b")]
+
+
+def test_a_file_written_in_pieces_is_whole_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.text_files.PIECE_LINES", 16)
+    rows = [(1, position, f" é{position} " * (position % 3)) for position in range(200)] + [(2, 5, "only"), (9, 1, "stray")]
+    lines = table(spark, "file int, position bigint, text string", random.Random(3).sample(rows, len(rows)))
+    names = {1: "_long: 100%.csv", 2: "short.csv", 3: "empty.csv"}
+    targets = table(spark, "file int, path string", [(file, f"file:{tmp_path}/{name}") for file, name in names.items()])
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        written = write_lines(lines, targets, ["file"], str(tmp_path))
+    assert rows_of(written, "file", "line_count") == [(1, 200), (2, 1), (3, 0)]
+    assert {path.name: path.read_text(encoding="utf-8") for path in tmp_path.iterdir()} == {
+        names[1]: "".join(f"{text}\n" for _, _, text in rows[:200]),
+        names[2]: "only\n",
+        names[3]: "",
+    }
+
+
+def test_gzip_pieces_unpack_to_the_original_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.text_files.PIECE_BYTES", 100)
+    originals = {size: random.Random(size).randbytes(size) for size in (0, 1, 100, 101, 2500)}
+    for size, contents in originals.items():
+        (tmp_path / str(size)).write_bytes(contents)
+    rows = [(f"{tmp_path}/{size}", size, f"{tmp_path}/packed/{size}.gz") for size in originals]
+    gzip_files(table(spark, "original string, byte_count bigint, path string", rows), str(tmp_path))
+    assert {size: gzip.decompress((tmp_path / f"packed/{size}.gz").read_bytes()) for size in originals} == originals
+
+
+def test_a_failed_write_leaves_nothing(tmp_path):
+    with pytest.raises(ConnectionError), whole_file(f"{tmp_path}/object") as output:
+        output.write(b"half")
+        raise ConnectionError
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_move_can_be_repeated(tmp_path):
+    (tmp_path / "a").write_text("contents")
+    for _ in range(2):
+        move_file(f"{tmp_path}/a", f"{tmp_path}/moved/b")
+    assert (tmp_path / "moved/b").read_text() == "contents"
+    with pytest.raises(FileNotFoundError):
+        move_file(f"{tmp_path}/a", f"{tmp_path}/elsewhere")
+
+
+def test_no_key_leads_out_of_the_store(tmp_path):
+    with pytest.raises(PermissionError):
+        ObjectStore(f"{tmp_path}/store").put(__file__, "a/../../outside", {})
