@@ -1,6 +1,6 @@
-"""``python -m recordflow``; this file can also be handed to ``spark-submit``."""
+"""The entry point for ``python -m recordflow`` and ``spark-submit``."""
 
-from recordflow.cli import main
+from recordflow.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -1,5 +1 @@
-"""Row-level expressions, all made of Spark's built-in functions.
-
-Except in ``transforms``, they take and return Spark SQL text, ready for ``selectExpr``, ``where`` and ``F.expr``.
-A rule set with hundreds of checks then reaches the JVM in one call instead of thousands.
-"""
+"""Row-level expressions from Columns to Columns. All but ``index_mappings`` are made of Spark's built-in functions."""

@@ -5,6 +5,9 @@ counter, the publisher's code and a tie-breaker. Every field has a fixed width,
 Tie-breakers are derived from the event's key instead of drawn at random, so a retried task gives the same IDs.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from recordflow.config import ConfigError
 from recordflow.functions.text import matches
 from recordflow.functions.times import from_epoch_millis
@@ -13,71 +16,65 @@ PUBLISHER_CODE = "[0-9A-F]{4}"
 HLC_ID = "[0-9A-F]{12}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}"
 MAX_MILLIS = 2**48 - 1
 
-# The digits that Spark writes in base 32, and Crockford's alphabet, which ULIDs use.
-_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+# Crockford's base-32 alphabet, in which ULIDs are written.
 ULID_DIGITS = "0123456789ABCDEFGHJKMNPQRSTVWXYZ"
 
 
-def _checked(value: str, largest: int, what: str) -> str:
-    message = f"concat('The {what} ', coalesce(string({value}), 'null'), ' overflows its ID field (0 to {largest})')"
-    return f"if({value} >= 0 AND {value} <= {largest}, {value}, raise_error({message}))"
-
-
-def hex_field(value: str, width: int, what: str) -> str:
-    """A number as ``width`` hex digits. One that doesn't fit stops the job, since a cut field would sort wrongly."""
-    return f"lpad(hex({_checked(value, 16**width - 1, what)}), {width}, '0')"
-
-
-def hlc_id(millis: str, counter: str, publisher: str, key: str) -> str:
+def hlc_id(millis: Column, counter: Column, publisher: Column, key: Column) -> Column:
     """The ID of the event with this clock state, publisher code and unique key."""
-    refusal = f"raise_error(concat('The publisher code ', coalesce({publisher}, 'null'), ' is not 4 hex digits'))"
-    fields = [
-        hex_field(millis, 12, "time"),
-        hex_field(counter, 4, "counter"),
-        f"if({matches(publisher, PUBLISHER_CODE)}, {publisher}, {refusal})",
-        f"lpad(hex(shiftrightunsigned(xxhash64({key}), 16)), 12, '0')",
-    ]
-    return f"concat_ws('-', {', '.join(fields)})"
+    refusal = F.raise_error(F.format_string("The publisher code %s is not 4 hex digits", publisher))
+    return F.concat_ws(
+        "-",
+        _hex_field(millis, 12, "time"),
+        _hex_field(counter, 4, "counter"),
+        F.when(matches(publisher, PUBLISHER_CODE), publisher).otherwise(refusal),
+        F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(key), 16)), 12, "0"),
+    )
 
 
-def is_well_formed(event_id: str) -> str:
+def is_well_formed(event_id: Column) -> Column:
     """Whether text is an ID and nothing more; never null. The decoders below need this to hold."""
-    return f"coalesce({matches(event_id, HLC_ID)}, false)"
+    return matches(event_id, HLC_ID).eqNullSafe(True)
 
 
-def id_millis(event_id: str) -> str:
+def id_millis(event_id: Column) -> Column:
     """The ID's time in epoch milliseconds."""
-    return f"bigint(conv(left({event_id}, 12), 16, 10))"
+    return F.conv(event_id.substr(1, 12), 16, 10).cast("bigint")
 
 
-def id_time(event_id: str) -> str:
+def id_time(event_id: Column) -> Column:
     """The ID's time."""
     return from_epoch_millis(id_millis(event_id))
 
 
-def id_counter(event_id: str) -> str:
+def id_date(event_id: Column) -> Column:
+    """The UTC day of the ID's time."""
+    return id_time(event_id).cast("date")
+
+
+def id_counter(event_id: Column) -> Column:
     """The ID's logical counter."""
-    return f"int(conv(substr({event_id}, 14, 4), 16, 10))"
+    return F.conv(event_id.substr(14, 4), 16, 10).cast("int")
 
 
-def id_publisher(event_id: str) -> str:
+def id_publisher(event_id: Column) -> Column:
     """The code of the publisher that issued the ID."""
-    return f"substr({event_id}, 19, 4)"
+    return event_id.substr(19, 4)
 
 
-def id_prefix(event_id: str) -> str:
+def id_prefix(event_id: Column) -> Column:
     """The ID without its tie-breaker."""
-    return f"left({event_id}, 22)"
+    return event_id.substr(1, 22)
 
 
-def id_tie_breaker(event_id: str) -> str:
+def id_tie_breaker(event_id: Column) -> Column:
     """The ID's last field."""
-    return f"substr({event_id}, 24, 12)"
+    return event_id.substr(24, 12)
 
 
-def with_priority(event_id: str, priority: str) -> str:
+def with_priority(event_id: Column, priority: Column) -> Column:
     """The ID with a rank from 0 to 15 as its publisher's first digit, where it settles ties in time and counter."""
-    return f"overlay({event_id} PLACING {hex_field(priority, 1, 'priority')} FROM 19)"
+    return F.overlay(event_id, _hex_field(priority, 1, "priority"), 19)
 
 
 def id_bounds(start_millis: int, end_millis: int) -> tuple[str, str]:
@@ -87,14 +84,30 @@ def id_bounds(start_millis: int, end_millis: int) -> tuple[str, str]:
     return f"{start_millis:012X}-0000-0000-{'0' * 12}", f"{end_millis:012X}-FFFF-FFFF-{'F' * 12}"
 
 
-def derived_publisher_code(data_center: str, host: str) -> str:
+def derived_publisher_code(data_center: Column, host: Column) -> Column:
     """A publisher code that needs no registry: the data center's number, then 12 bits of a hash of the host name."""
-    return f"concat({hex_field(data_center, 1, 'data center number')}, upper(left(md5({host}), 3)))"
+    return F.concat(_hex_field(data_center, 1, "data center number"), F.hex(F.unhex(F.md5(host))).substr(1, 3))
 
 
-def ulid(millis: str, key: str) -> str:
+def ulid(millis: Column, key: Column) -> Column:
     """A ULID whose last 80 bits are 16 bits of hash and the whole 64-bit ``key``, so distinct keys never collide."""
-    high = f"shiftleft(xxhash64({key}) & 65535, 4) | shiftrightunsigned(bigint({key}), 60)"
-    fields = [(_checked(millis, MAX_MILLIS, "time"), 10), (high, 4), (f"{key} & {2**60 - 1}", 12)]
-    digits = ", ".join(f"lpad(conv(string({value}), 10, 32), {width}, '0')" for value, width in fields)
-    return f"translate(concat({digits}), '{_BASE32_DIGITS}', '{ULID_DIGITS}')"
+    key = key.cast("bigint")
+    hash_and_top_of_key = F.shiftleft(F.xxhash64(key), 4).bitwiseOR(F.shiftrightunsigned(key, 60))
+    return F.concat(_base32(_checked(millis, MAX_MILLIS, "time"), 10), _base32(hash_and_top_of_key, 4), _base32(key, 12))
+
+
+def _base32(value: Column, width: int) -> Column:
+    """The last ``width`` digits of a number in the ULID alphabet."""
+    alphabet, five_bits = F.split(F.lit(ULID_DIGITS), ""), F.lit(31)
+    places = (F.shiftright(value, 5 * place).bitwiseAND(five_bits) for place in reversed(range(width)))
+    return F.concat(*(F.get(alphabet, digit) for digit in places))
+
+
+def _hex_field(value: Column, width: int, what: str) -> Column:
+    return F.lpad(F.hex(_checked(value, 16**width - 1, what)), width, "0")
+
+
+def _checked(value: Column, largest: int, what: str) -> Column:
+    """A value that doesn't fit its field stops the job, since a cut field would sort wrongly."""
+    message = F.format_string(f"The {what} %s overflows its ID field (0 to {largest})", value)
+    return F.when(value.between(0, largest), value).otherwise(F.raise_error(message))

@@ -1,48 +1,61 @@
-"""Exact handling of numbers that arrive as text and may have more digits than any numeric type."""
+"""Exact arithmetic, above all on numbers that arrive as text and may have more digits than any numeric type."""
 
 import math
+import operator
 from decimal import Decimal
+from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from recordflow.functions.columns import any_of
 from recordflow.functions.text import matches
 
 INTEGER = "-?[0-9]+"
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
+# No finite double has more digits before its point.
+_WHOLE_DIGITS = 309
+
+
+def div(dividend: Column, divisor: Any) -> Column:
+    """Whole-number division toward zero, which unlike ``/`` never goes through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def exact_decimal(text: str, precision: int, scale: int) -> str:
+
+def exact_decimal(text: Column, precision: int, scale: int) -> Column:
     """Decimal text as ``decimal(precision, scale)``, or null if that type would have to round or overflow."""
     fits = matches(text, rf"-?[0-9]+(?:\.[0-9]{{0,{scale}}}0*)?")
-    return f"if({fits}, try_cast({text} AS decimal({precision}, {scale})), NULL)"
+    return F.when(fits, text.try_cast(f"decimal({precision}, {scale})"))
 
 
-def exact_bigint(text: str) -> str:
+def exact_bigint(text: Column) -> Column:
     """Decimal text as a ``bigint``, or null if it isn't a whole number of that size."""
-    return f"try_cast({exact_decimal(text, 19, 0)} AS bigint)"
+    return exact_decimal(text, 19, 0).try_cast("bigint")
 
 
-def is_below(text: str, bound: float) -> str:
-    """Whether well-formed decimal text is less than ``bound``."""
-    return _lies_beyond(text, f"startswith({text}, '-')", -bound)
+def is_outside(text: Column, lowest: float | None, highest: float | None) -> Column:
+    """Whether well-formed decimal text lies below ``lowest`` or above ``highest``; a bound of None doesn't apply.
 
+    Comparing as doubles is right unless the text rounds to the bound itself. Its digits decide in that case, so the
+    answer is exact at any length.
+    """
+    rounded, negative, digits = text.try_cast("double"), text.startswith("-"), _aligned_digits(text)
 
-def is_above(text: str, bound: float) -> str:
-    """Whether well-formed decimal text is greater than ``bound``."""
-    return _lies_beyond(text, f"NOT startswith({text}, '-')", bound)
+    def passes(bound: float, beyond) -> Column:
+        if not math.isfinite(bound):
+            return F.lit(beyond(0, bound))
+        whole, _, fraction = format(Decimal(str(abs(bound))), "f").partition(".")
+        limit = whole.zfill(_WHOLE_DIGITS) + fraction.rstrip("0")
+        by_digits = F.when(negative, beyond(limit, digits)).otherwise(beyond(digits, limit))
+        return F.when(rounded == bound, by_digits).otherwise(beyond(rounded, bound))
 
+    bounds = [(lowest, operator.lt), (highest, operator.gt)]
+    return any_of(passes(float(bound), beyond) for bound, beyond in bounds if bound is not None)
 
-def _lies_beyond(text: str, points_outward: str, distance: float) -> str:
-    """Whether the number passes a bound that lies ``distance`` from zero, measured in the direction being tested.
 
-    The digits are aligned at the point and compared as text, which is exact at any length. Most numbers never get that
-    far, because their sign settles it or they are too short to reach the bound.
-    """
-    if not math.isfinite(distance):
-        return str(distance < 0)
-    whole, _, fraction = format(Decimal(str(abs(distance))), "f").partition(".")
-    whole, fraction = whole.lstrip("0"), fraction.rstrip("0")
-    own_whole = f"trim(LEADING '-0' FROM substring_index({text}, '.', 1))"
-    own = f"struct(length({own_whole}), {own_whole}, trim(TRAILING '0' FROM split_part({text}, '.', 2)))"
-    limit = f"struct({len(whole)}, '{whole}', '{fraction}')"
-    if distance >= 0:
-        return f"({points_outward} AND octet_length({text}) >= {len(whole)} AND {own} > {limit})"
-    return f"({points_outward} OR abs(double({text})) <= {float(-distance)}D AND {own} < {limit})"
+def _aligned_digits(text: Column) -> Column:
+    """The digits without sign and point, padded so that text order is the order of absolute values."""
+    whole = F.ltrim(F.substring_index(text, ".", 1), F.lit("-0"))
+    fraction = F.regexp_extract(text, r"\.([0-9]*[1-9])", 1)
+    return F.concat(F.lpad(whole, _WHOLE_DIGITS, "0"), fraction)

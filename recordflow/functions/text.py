@@ -2,45 +2,56 @@
 
 import re
 
-from recordflow.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: Column) -> Column:
     """``text`` without outer white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: str) -> str:
-    """Whether ``text`` is null, empty or only white space. All white space sorts below "!", so most text skips the trim."""
-    only_space = f"trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = ''"
-    return f"({text} IS NULL OR {text} = '' OR {text} < '!' AND {only_space})"
+def is_filled(text: Column) -> Column:
+    """Whether ``text`` holds anything but white space; null for null, which filters and ``when`` take as false."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) > ""
 
 
-def matches(text: str, pattern: str) -> str:
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is null, empty or only white space."""
+    return ~is_filled(text).eqNullSafe(True)
+
+
+def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``. Unlike with ``$``, a final line break isn't excused."""
-    whole = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(whole)})"
+    return text.rlike(_whole(pattern))
 
 
-def captured(text: str, pattern: str) -> str:
-    """The first group of ``pattern`` where it matches the whole of ``text``, else null."""
-    whole = rf"\A(?:{pattern})\z"
-    return f"nullif(regexp_extract({text}, {literal(whole)}, 1), '')"
+def captured(text: Column, pattern: str) -> Column:
+    """The first group of ``pattern`` where it matches the whole of ``text``, else an empty string."""
+    return F.regexp_extract(text, _whole(pattern), 1)
 
 
-def split_at(text: str, delimiter: str) -> str:
+def split_at(text: Column, delimiter: str) -> Column:
     """``text`` split at every occurrence of a literal delimiter, keeping empty pieces."""
-    return f"split({text}, {literal(re.escape(delimiter))}, -1)"
+    return F.split(text, re.escape(delimiter))
 
 
-def csv_line(cells: str) -> str:
+def csv_line(cells: Column) -> Column:
     """An array of cells as one CSV line. Only cells that hold a comma or a double quote are quoted."""
 
-    def needs_quotes(text: str) -> str:
-        return f"""(contains({text}, ',') OR contains({text}, '"'))"""
+    def needs_quotes(text: Column) -> Column:
+        return text.contains(",") | text.contains('"')
+
+    def written(cell: Column) -> Column:
+        quote = F.lit('"')
+        return F.when(needs_quotes(cell), F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)).otherwise(cell)
+
+    # Few rows need any quotes, and testing a row as a whole is much cheaper than going through its cells.
+    any_quotes = needs_quotes(F.concat_ws("", cells))
+    return F.concat_ws(",", F.when(any_quotes, F.transform(cells, written)).otherwise(cells))
+
 
-    cell = f"""if({needs_quotes("cell")}, concat('"', replace(cell, '"', '""'), '"'), cell)"""
-    any_cell = needs_quotes(f"concat_ws('', {cells})")
-    return f"concat_ws(',', if({any_cell}, transform({cells}, cell -> {cell}), {cells}))"
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"

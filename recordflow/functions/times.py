@@ -1,35 +1,45 @@
 """Date and time expressions. Times are UTC without zone, and no result depends on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from recordflow.functions.numbers import div
 from recordflow.functions.text import matches
 
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+EPOCH = datetime(1970, 1, 1)
+MILLISECOND = timedelta(milliseconds=1)
+
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+def as_utc(time: datetime) -> datetime:
+    """A Python time as UTC without zone. One that has no zone is taken to be UTC already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def epoch_micros(time: str) -> str:
-    """A time as epoch microseconds."""
-    return f"(({time} - {_EPOCH}) div INTERVAL '0.000001' SECOND)"
+def time_literal(time: datetime) -> Column:
+    """A constant time. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
-def epoch_millis(time: str) -> str:
-    """A time rounded down to epoch milliseconds, also before 1970."""
-    micros = epoch_micros(time)
-    return f"(({micros} - pmod({micros}, 1000)) div 1000)"
+def epoch_millis(time: Column) -> Column:
+    """A time rounded down to epoch milliseconds. Counting from the year 1 makes that hold before 1970 too."""
+    return div(time - time_literal(datetime.min), MILLISECOND) - (EPOCH - datetime.min) // MILLISECOND
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds as a time."""
-    return f"({_EPOCH} + {millis} * INTERVAL '0.001' SECOND)"
+    return time_literal(EPOCH) + millis * F.lit(MILLISECOND)
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """A real date written exactly as YYYY-MM-DD, else null."""
-    return f"if({matches(text, ISO_DATE)} AND {text} >= '0001', try_cast({text} AS date), NULL)"
+    return F.when(matches(text, f"(?!0000){ISO_DATE}"), text.try_cast("date"))
 
 
-def ordinal_date(digits: str) -> str:
-    """Seven digits, a year and a day of that year, as a date. Null if the year has no such day."""
-    year, day = f"int(left({digits}, 4))", f"int(right({digits}, 3))"
-    date = f"date_add(make_date({year}, 1, 1), {day} - 1)"
-    return f"if({year} > 0 AND year({date}) = {year}, {date}, NULL)"
+def ordinal_date(digits: Column) -> Column:
+    """Seven digits, a year and a day of that year, as a date. Null if they are missing or the year has no such day."""
+    year, day = digits.substr(1, 4).try_cast("int"), digits.substr(5, 3).try_cast("int")
+    date = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
+    return F.when((year > 0) & (F.year(date) == year), date)

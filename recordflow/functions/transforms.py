@@ -1,95 +1,20 @@
-"""The constants and transforms that a mapping rule can ask for, as built-in Spark expressions.
+"""The transforms that a mapping rule can ask for, as built-in Spark expressions.
 
 Arguments are checked when a rule is read, and those that depend on a column's type when the plan is built. A bad
 configuration therefore fails before any row is processed.
 """
 
-import math
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from decimal import Context, Decimal, Inexact, InvalidOperation
 from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.config import ConfigError, one_of
-from recordflow.functions.text import WHITE_SPACE
-
-# The type names that a constant may carry.
-CONSTANT_TYPES = {
-    "string": T.StringType(),
-    "int": T.IntegerType(),
-    "integer": T.IntegerType(),
-    "long": T.LongType(),
-    "double": T.DoubleType(),
-    "float": T.FloatType(),
-    "boolean": T.BooleanType(),
-    "bool": T.BooleanType(),
-}
-
-_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
-
-
-def _whole_number(text: str, bits: int = 32) -> int:
-    if not re.fullmatch("[+-]?[0-9]+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
-        raise ValueError(f"'{text}' is not a whole number of {bits} bits")
-    return int(text)
-
-
-def _number(text: str) -> float:
-    if "_" in text or not text.isascii() or not math.isfinite(value := float(text)):
-        raise ValueError(f"'{text}' is not a finite number")
-    return value
-
-
-def _divisor(text: str) -> float:
-    if (value := _number(text)) == 0:
-        raise ValueError("the divisor is zero")
-    return value
-
-
-def _typed_value(text: str, data_type: T.DataType) -> Any:
-    match data_type:
-        case T.StringType() | T.NullType():
-            return text
-        case T.IntegralType():
-            return _whole_number(text, _INTEGER_BITS[data_type])
-        case T.DoubleType() | T.FloatType() if text in ("NaN", "Infinity", "-Infinity"):
-            return float(text)
-        case T.DoubleType():
-            return _number(text)
-        case T.FloatType() if abs(_number(text)) <= float(np.finfo(np.float32).max):
-            return _number(text)
-        case T.DecimalType(precision=precision, scale=scale) if Decimal(text).is_finite():
-            exactly = Context(prec=precision, traps=[Inexact, InvalidOperation])
-            return Decimal(text).quantize(Decimal(1).scaleb(-scale), context=exactly)
-        case T.BooleanType() if text.lower() in ("true", "false"):
-            return text.lower() == "true"
-        case T.DateType():
-            return date.fromisoformat(text).isoformat()
-        case T.TimestampNTZType() | T.TimestampType():
-            time = datetime.fromisoformat(text)
-            return (time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)).isoformat()
-    raise ValueError(text)
-
-
-def typed_value(text: str, data_type: T.DataType) -> Any:
-    """``text`` as a value that casts to ``data_type`` without loss."""
-    try:
-        return _typed_value(text, data_type)
-    except (ValueError, ArithmeticError) as error:
-        raise ConfigError(f"The value '{text}' doesn't fit type {data_type.simpleString()}") from error
-
-
-def typed_literal(text: str, data_type: T.DataType) -> Column:
-    """``text`` as a constant of ``data_type``."""
-    value = F.lit(typed_value(text, data_type))
-    return value if data_type == T.NullType() else value.cast(data_type)
+from recordflow.functions.constants import INTEGER_BITS, finite_number, typed_literal, whole_number
+from recordflow.functions.text import WHITE_SPACE, trimmed
 
 
 class Source(NamedTuple):
@@ -107,9 +32,15 @@ class Source(NamedTuple):
         return self.column if isinstance(self.data_type, T.NumericType) else self.as_double()
 
 
+def _divisor(text: str) -> float:
+    if (value := finite_number(text)) == 0:
+        raise ValueError("the divisor is zero")
+    return value
+
+
 def _absolute(source: Source) -> Column:
     """The most negative whole number of a type has no positive counterpart, and gives null."""
-    if bits := _INTEGER_BITS.get(source.data_type):
+    if bits := INTEGER_BITS.get(source.data_type):
         return F.when(source.column >= 1 - 2 ** (bits - 1), F.abs(source.column))
     return F.abs(source.as_number())
 
@@ -130,7 +61,7 @@ def _format_wall_time(time: Column, pattern: str) -> Column:
     ``date_format`` goes through the session's zone, which shifts the hour that daylight saving skips. Only such rows
     take the slower way through the JSON writer, which knows no zone.
     """
-    exists_in_zone = time.cast("timestamp_ltz").cast("string") == time.cast("string")
+    exists_in_zone = time.cast("timestamp_ltz").cast("timestamp_ntz") == time
     document = F.to_json(F.struct(time.alias("time")), {"timestampNTZFormat": pattern})
     return F.when(exists_in_zone, F.date_format(time, pattern)).otherwise(F.get_json_object(document, "$.time"))
 
@@ -168,6 +99,7 @@ class _Signature:
     reads_source: bool = True
 
     def convert(self, arguments: Sequence[str]) -> tuple:
+        """Check the number of arguments and convert each. A transform that takes none ignores any."""
         if not self.parameters or (self.optional and not arguments):
             return ()
         if self.min_fields is not None and len(arguments) > self.min_fields:
@@ -181,16 +113,16 @@ class _Signature:
 _SIGNATURES = {
     "tolowercase": _Signature(lambda source: F.lower(source.column)),
     "touppercase": _Signature(lambda source: F.upper(source.column)),
-    "trim": _Signature(lambda source: F.btrim(source.column, F.lit(WHITE_SPACE))),
+    "trim": _Signature(lambda source: trimmed(source.column)),
     "removespaces": _Signature(lambda source: F.regexp_replace(source.column, f"[{WHITE_SPACE}]+", "")),
-    "substring": _Signature(lambda source, *span: F.substring(source.column, *span), (_whole_number, _whole_number)),
+    "substring": _Signature(lambda source, *span: F.substring(source.column, *span), (whole_number, whole_number)),
     "replace": _Signature(lambda source, old, new: F.regexp_replace(source.column, old, new), (str, str)),
     "concat": _Signature(_join_fields, (str,), min_fields=1, reads_source=False),
-    "multiply": _Signature(lambda source, factor: source.as_double() * factor, (_number,)),
+    "multiply": _Signature(lambda source, factor: source.as_double() * factor, (finite_number,)),
     "divide": _Signature(lambda source, divisor: source.as_double() / divisor, (_divisor,)),
-    "add": _Signature(lambda source, amount: source.as_double() + amount, (_number,)),
-    "subtract": _Signature(lambda source, amount: source.as_double() - amount, (_number,)),
-    "round": _Signature(lambda source, places: F.round(source.as_number(), places), (_whole_number,)),
+    "add": _Signature(lambda source, amount: source.as_double() + amount, (finite_number,)),
+    "subtract": _Signature(lambda source, amount: source.as_double() - amount, (finite_number,)),
+    "round": _Signature(lambda source, places: F.round(source.as_number(), places), (whole_number,)),
     "abs": _Signature(_absolute),
     "dateformat": _Signature(_format_time, (str,), free_text=True),
     "todate": _Signature(_parse_date, (str,), free_text=True, optional=True),

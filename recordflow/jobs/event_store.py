@@ -1,14 +1,15 @@
 """Stamping events, and the event store, which holds each delivered event once and is read by ID range."""
 
 import re
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import ConfigError
 from recordflow.functions import event_ids
+from recordflow.functions.times import EPOCH, MILLISECOND, as_utc
 from recordflow.operators.clock import stamp
 from recordflow.operators.deliveries import first_deliveries, malformed, well_formed
 from recordflow.operators.keyed import first_per_key
@@ -21,11 +22,6 @@ def stamp_events(events: DataFrame, output: str) -> DataFrame:
     return write_parquet(stamp(events), output)
 
 
-def _epoch_millis(time: datetime) -> int:
-    instant = time if time.tzinfo else time.replace(tzinfo=UTC)
-    return (instant - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
-
-
 class EventStore:
     """Events in a folder per day of their ID's time, sorted by ID.
 
@@ -42,13 +38,10 @@ class EventStore:
 
         Stored events never change, so replays, backfills and repeats of an interrupted load are all safe.
         """
-        decoded = well_formed(deliveries).selectExpr(
-            "*",
-            f"{event_ids.id_publisher('hlc_id')} AS publisher_code",
-            f"{event_ids.id_time('hlc_id')} AS event_time",
-            f"date({event_ids.id_time('hlc_id')}) AS event_date",
-        )
-        self.events.append(first_deliveries(self.events.unseen(decoded)), label)
+        hlc_id = F.col("hlc_id")
+        dated = well_formed(deliveries).withColumn("event_date", event_ids.id_date(hlc_id))
+        decoded = {"publisher_code": event_ids.id_publisher(hlc_id), "event_time": event_ids.id_time(hlc_id)}
+        self.events.append(first_deliveries(self.events.unseen(dated)).withColumns(decoded), label)
         self.set_aside.upsert(malformed(deliveries), label)
 
     def read(
@@ -60,12 +53,16 @@ class EventStore:
         """
         events = self.events.read()
         if start is not None or end is not None:
-            first = 0 if start is None else _epoch_millis(start)
-            last = event_ids.MAX_MILLIS if end is None else _epoch_millis(end)
-            days = F.unix_date("event_date").between(*(timedelta(milliseconds=each).days for each in (first, last)))
-            events = events.where(days & F.col("hlc_id").between(*event_ids.id_bounds(first, last)))
+            events = events.where(_in_range(start, end))
         if publisher is not None:
             if not re.fullmatch(event_ids.PUBLISHER_CODE, publisher):
                 raise ConfigError(f"A publisher code has four upper-case hex digits: '{publisher}'")
             events = events.where(F.col("publisher_code") == publisher)
         return events
+
+
+def _in_range(start: datetime | None, end: datetime | None) -> Column:
+    first = 0 if start is None else (as_utc(start) - EPOCH) // MILLISECOND
+    last = event_ids.MAX_MILLIS if end is None else (as_utc(end) - EPOCH) // MILLISECOND
+    on_its_days = F.unix_date("event_date").between((first * MILLISECOND).days, (last * MILLISECOND).days)
+    return on_its_days & F.col("hlc_id").between(*event_ids.id_bounds(first, last))

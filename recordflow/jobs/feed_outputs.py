@@ -1,21 +1,20 @@
-"""The files that checking a feed leaves behind: clean CSVs, error TSVs and reject reports."""
+"""The files that checking a feed leaves behind: clean CSVs, error TSVs, reject reports and archives."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from recordflow.functions.sql import is_in, literal, switch
+from recordflow.functions.columns import switch
 from recordflow.functions.text import csv_line
 from recordflow.sources.feeds import FeedSource, per_source
-from recordflow.sources.text_files import write_lines
+from recordflow.sources.files import for_each_file, run, write_file
+from recordflow.sources.named_files import write_lines
 
 # Each kind of output, which is also its folder's name, and its extension.
-EXTENSIONS = {"clean": ".csv", "errors": ".tsv", "reject": ".jsonl"}
-
-# The modification time tells a file from an earlier one of the same name, whose outputs must survive it.
-_STEM = "concat(replace(file_name, '/', '%2F'), '.', translate(string(modified_at), ' -:', 'T'))"
+_EXTENSIONS = {"clean": "csv", "errors": "tsv", "reject": "jsonl"}
 
 
 @dataclass(frozen=True)
@@ -25,53 +24,54 @@ class FeedOutputs:
     sources: Sequence[FeedSource]
     root: str
 
-    def output_path(self, kind: str) -> str:
-        """The expression for the path of a file's output, given an expression for its kind."""
-        extension = switch(kind, {name: literal(extension) for name, extension in EXTENSIONS.items()})
-        return f"concat({self._folder('output')}, '/', {kind}, '/', {_STEM}, {extension})"
-
-    def archive_path(self, disposition: str) -> str:
-        """The expression for the path of a file's gzip copy, given an expression for its disposition."""
-        return f"concat({self._folder('archive')}, '/', {disposition}, '/', {_STEM}, '.gz')"
+    def output_path(self, kind: Column) -> Column:
+        """Where a file's output of this kind lies."""
+        return F.format_string("%s/%s/%s.%s", self._folder("output"), kind, self._stem, switch(kind, _EXTENSIONS))
 
-    def header_lines(self) -> str:
-        """The expression for the number of lines that precede the rows in a file's clean CSV."""
-        return per_source(self.sources, lambda source: str(int(source.clean_header)))
+    def archive_path(self, disposition: Column) -> Column:
+        """Where a file's gzip copy lies when it has this disposition."""
+        return F.format_string("%s/%s/%s.gz", self._folder("archive"), disposition, self._stem)
 
-    def write(
-        self, verdicts: DataFrame, outcomes: DataFrame | None = None, kinds: Sequence[str] = tuple(EXTENSIONS)
+    def write_rows(
+        self, verdicts: DataFrame, checked: DataFrame, kinds: Sequence[str] = ("clean", "errors")
     ) -> DataFrame:
-        """Write the outputs of the given kinds in one pass, and return their ``file_id``, ``kind`` and ``line_count``.
+        """Write each accepted file's ``checked`` rows to its clean CSV and errors TSV, even if those stay empty.
 
-        Every accepted file gets a clean CSV and an errors TSV from its row ``outcomes``, even if they are empty. Every
-        rejected file gets a report with a JSON line per failed check.
+        Returns each output's ``file_id``, ``kind``, ``path`` and ``line_count``, which leaves out the column names.
         """
-        wanted = is_in("kind", kinds)
-        texts = [self._column_names(verdicts), _report_lines(verdicts)]
-        if outcomes is not None:
-            texts.append(self._row_lines(outcomes))
-        due = verdicts.selectExpr("*", "explode(if(accepted, array('clean', 'errors'), array('reject'))) AS kind")
-        targets = due.where(wanted).selectExpr("file_id", "kind", f"{self.output_path('kind')} AS path")
-        return write_lines(reduce(DataFrame.union, texts).where(wanted), targets, ["file_id", "kind"], self.root)
-
-    def _folder(self, kind: str) -> str:
-        return per_source(self.sources, lambda source: literal(source.folder(self.root, kind)))
-
-    def _column_names(self, verdicts: DataFrame) -> DataFrame:
-        names = per_source(self.sources, lambda source: f"array({', '.join(map(literal, source.expected_columns))})")
-        headed = verdicts.where(f"accepted AND {self.header_lines()} = 1")
-        return headed.selectExpr("file_id", "'clean' AS kind", "0L AS position", f"{csv_line(names)} AS text")
-
-    def _row_lines(self, outcomes: DataFrame) -> DataFrame:
-        slots = 1 + max(len(source.expected_columns) for source in self.sources)
-        return outcomes.selectExpr(
+        valid, kind = F.col("valid"), F.col("kind")
+        error_line = F.format_string("%d\t%d\t%s\t%s", "row_no", "col_index", "code", "message")
+        slots_per_row = 1 + max(len(source.expected_columns) for source in self.sources)
+        lines = checked.select(
             "file_id",
-            "if(valid, 'clean', 'errors') AS kind",
-            f"if(valid, row_no, row_no * {slots} + col_index) AS position",
-            r"if(valid, csv_line, concat_ws('\t', string(row_no), string(col_index), code, message)) AS text",
+            "stretch",
+            F.when(valid, "clean").otherwise("errors").alias("kind"),
+            (F.col("row_no") * slots_per_row + F.coalesce("col_index", F.lit(0))).alias("position"),
+            F.when(valid, F.col("csv_line")).otherwise(error_line).alias("text"),
+        )
+        due = verdicts.where("accepted").withColumn("kind", F.explode(F.lit(list(kinds))))
+        heading = F.when(kind == "clean", self._column_names())
+        targets = due.select("file_id", kind, self.output_path(kind).alias("path"), heading.alias("heading"))
+        return write_lines(lines, targets)
+
+    def write_reject_reports(self, verdicts: DataFrame) -> None:
+        """Write a report for each rejected file, with a JSON line per failed check."""
+        entries = F.transform("failed_checks", lambda check: F.concat(F.to_json(check), F.lit("\n")))
+        reports = verdicts.where("NOT accepted").select(
+            self.output_path(F.lit("reject")).alias("path"), F.array_join(entries, "").alias("report")
         )
+        run(for_each_file(reports, "path", lambda file: write_file(file["path"], file["report"].encode())))
+
+    @cached_property
+    def _stem(self) -> Column:
+        """A file's name with its modification time, so that the outputs of an earlier file of that name survive."""
+        name = F.regexp_replace("file_name", "/", "%2F")
+        return F.concat_ws(".", name, F.translate(F.col("modified_at").cast("string"), " -:", "T"))
 
+    def _folder(self, kind: str) -> Column:
+        return per_source(self.sources, lambda source: source.folder(self.root, kind))
 
-def _report_lines(verdicts: DataFrame) -> DataFrame:
-    checks = verdicts.selectExpr("file_id", "posexplode(failed_checks) AS (position, failed)")
-    return checks.selectExpr("file_id", "'reject' AS kind", "bigint(position) AS position", "to_json(failed) AS text")
+    def _column_names(self) -> Column:
+        """The first line of a clean CSV; null where the source wants none."""
+        names = per_source(self.sources, lambda each: F.lit(list(each.expected_columns)) if each.clean_header else None)
+        return F.when(names.isNotNull(), F.concat(csv_line(names.cast("array<string>")), F.lit("\n")))

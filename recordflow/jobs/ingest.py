@@ -2,67 +2,61 @@
 
 Work goes in numbered batches, each through the same steps:
 
-1. Record the oldest waiting files as the batch's claim, then move them from the inboxes to ``_received/<batch>``.
+1. Claim the oldest waiting files, and move them from the inboxes to ``_received/<batch>``.
 2. Check frames and rows, and write clean CSVs, error TSVs and reject reports.
 3. Publish the clean CSVs, and record each file's outcome in the ledger.
 4. Archive each original under that outcome, and mark the batch as done.
 
 Moving a file is what takes it exactly once. Every later step can be repeated, so a run starts by finishing the batch
-that an interrupted one left. Received files are never deleted; expire them once their batch is marked done. Only one
-process may ingest under a root at a time, and senders must put a file into the inbox whole, as by renaming it.
+that an interrupted one left. Received files are kept. Only one process may ingest under a root at a time, and senders
+must put a file into the inbox whole, as by renaming it.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import Config, ConfigError, required
-from recordflow.functions.sql import literal
 from recordflow.jobs.feed_outputs import FeedOutputs
+from recordflow.jobs.receiving import FILE_COLUMNS, FILE_SCHEMA, Batch
 from recordflow.operators.framing import candidates, data_rows, file_verdicts
 from recordflow.operators.keyed import last_per_key
-from recordflow.operators.row_checks import check_rows, row_outcomes
-from recordflow.sources.feeds import FeedSource, per_source
-from recordflow.sources.files import (
-    MEASURES,
-    copy_files,
-    for_each_file,
-    make_folder,
-    measure_file,
-    move_file,
-    run,
-    size_of,
-)
+from recordflow.operators.row_checks import check_rows
+from recordflow.sources.feeds import FOLDER_KINDS, FeedSource, object_key, per_source
+from recordflow.sources.files import for_each_file, make_folder, move_file, run, size_of
 from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.inbox import list_inboxes
+from recordflow.sources.named_files import gzip_files
 from recordflow.sources.object_store import ObjectStore
 from recordflow.sources.tables import UpsertTable
-from recordflow.sources.text_files import fetch_lines, gzip_files, read_lines
-from recordflow.sources.workspace import materialize, scratch_scope, write_parquet
+from recordflow.sources.text_files import read_lines, working_copies
+from recordflow.sources.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-_FILE_COLUMNS = ("file_id", "source_name", "file_name", "modified_at")
-_FILE_SCHEMA = "file_id bigint, source_name string, file_name string, modified_at timestamp_ntz"
+DEFAULT_MAX_FILES = 100_000
+
 _LEDGER_SCHEMA = f"""
-    {_FILE_SCHEMA}, byte_count bigint, business_date date, reasons string, clean_rows bigint, invalid_rows bigint,
+    {FILE_SCHEMA}, byte_count bigint, business_date date, reasons string, clean_rows bigint, invalid_rows bigint,
     disposition string, object_key string, upload_attempts int, upload_error string"""
 
-# A file's ID is its batch's number followed by this many bits for its place in the batch.
-_PLACE_BITS = 32
-
 
 class Ingestion:
     """Ingests the feeds of ``sources`` under ``root``, at most ``max_files`` at a time, and publishes to ``store``.
 
-    The root and all of the sources' folders must be on one file system; the store may be anywhere.
+    The root and the sources' inboxes must be on one file system; the other folders and the store may be anywhere.
     """
 
     def __init__(
-        self, spark: SparkSession, sources: Sequence[FeedSource], root: str, store: ObjectStore, max_files: int = 100_000
+        self,
+        spark: SparkSession,
+        sources: Sequence[FeedSource],
+        root: str,
+        store: ObjectStore,
+        max_files: int = DEFAULT_MAX_FILES,
     ):
         if not 0 < max_files < 2**31:
             raise ConfigError("The setting 'max_files' must be a positive number")
@@ -73,26 +67,15 @@ class Ingestion:
         self.max_files = max_files
         self.inboxes = {source.source_name: source.folder(self.root, "inbox") for source in sources}
         self.outputs = FeedOutputs(sources, self.root)
-        self._ledger = UpsertTable(spark, f"{self.root}/_ledger", lambda rows: last_per_key(rows, ["file_id"], ["commit"]))
+        latest_entries = partial(last_per_key, key=["file_id"], order=["commit"])
+        self._ledger = UpsertTable(spark, f"{self.root}/_ledger", latest_entries)
 
     @classmethod
     def from_config(cls, spark: SparkSession, config: Config) -> "Ingestion":
         """Read ``sources``, ``root``, ``store`` and the optional ``max_files``."""
         sources = [FeedSource.from_config(source) for source in required(config, "sources")]
         store = ObjectStore(HadoopPath(spark, required(config, "store")).qualified())
-        limits = {"max_files": config["max_files"]} if "max_files" in config else {}
-        return cls(spark, sources, required(config, "root"), store, **limits)
-
-    def prepare(self) -> None:
-        """Create the folders that are missing and finish an interrupted batch."""
-        for source in self.sources:
-            for kind in ("inbox", "output", "archive"):
-                make_folder(source.folder(self.root, kind))
-        self._resume()
-
-    def waiting(self) -> DataFrame:
-        """The files now in the inboxes, candidates or not."""
-        return list_inboxes(self.spark, self.inboxes)
+        return cls(spark, sources, required(config, "root"), store, config.get("max_files", DEFAULT_MAX_FILES))
 
     def run_backlog(self) -> DataFrame:
         """Ingest every waiting candidate, oldest first, and return the ledger."""
@@ -101,17 +84,25 @@ class Ingestion:
             logger.info("The batch was full; looking for more files")
         return self.ledger()
 
+    def prepare(self) -> None:
+        """Create the folders that are missing and finish an interrupted batch."""
+        for source in self.sources:
+            for kind in FOLDER_KINDS:
+                make_folder(source.folder(self.root, kind))
+        self._finish_latest_batch()
+
+    def waiting(self) -> DataFrame:
+        """The candidates that are now in the inboxes."""
+        return candidates(list_inboxes(self.spark, self.inboxes), self.sources)
+
     def ingest(self, waiting: DataFrame) -> int:
-        """Ingest the oldest candidates among ``waiting`` as one batch, and say how many were claimed."""
-        self._resume()
+        """Ingest the oldest of the ``waiting`` candidates as one batch, and say how many were claimed."""
+        batch = self._finish_latest_batch().next()
         with scratch_scope(self.spark):
-            batch = self._last_batch() + 1
-            oldest = candidates(waiting, self.sources).orderBy("modified_at", "file_name").limit(self.max_files)
-            file_id = f"{batch << _PLACE_BITS} + monotonically_increasing_id() AS file_id"
-            claim = materialize(oldest.coalesce(1).selectExpr(file_id, "source_name", "file_name", "modified_at"))
-            if claimed := claim.count():
-                write_parquet(claim, f"{self._batch_folder(batch)}/claim")
-                self._complete(batch)
+            claimed = batch.claim(waiting, self.max_files)
+        if claimed:
+            logger.info("Ingesting %d files as %s", claimed, batch.label)
+            self._complete(batch)
         return claimed
 
     def retry_failed(self) -> DataFrame:
@@ -121,122 +112,79 @@ class Ingestion:
         """
         self.prepare()
         with scratch_scope(self.spark):
-            valid = self.ledger().where("disposition != 'rejected'")
-            keyed = valid.withColumn("object_key", F.expr(per_source(self.sources, FeedSource.object_key)))
-            newest = last_per_key(keyed, ["source_name", "file_name", "object_key"], ["file_id"])
-            failed = materialize(newest.where("disposition = 'failed'"))
+            valid = self.ledger().where("disposition != 'rejected'").withColumn("object_key", object_key(self.sources))
+            newest = last_per_key(valid, ["source_name", "file_name", "object_key"], ["file_id"])
+            failed = newest.where("disposition = 'failed'").select(*FILE_COLUMNS, "byte_count", "upload_attempts")
+            failed = materialize(failed)
             if not failed.isEmpty():
-                files = failed.select(*_FILE_COLUMNS, "byte_count", "upload_attempts")
-                archives = failed.selectExpr("file_id", f"{self.outputs.archive_path('disposition')} AS path")
-                self._ledger.upsert(self._process(files, fetch_lines(archives, "gzip")))
-        # Taken from the ledger, so that this also catches up after a retry that stopped half way.
-        refiled = self.ledger().where("upload_attempts > 1 AND disposition != 'failed'")
-        moves = refiled.selectExpr(
-            self.outputs.archive_path("'failed'") + " AS old", self.outputs.archive_path("disposition") + " AS new"
-        )
-        run(for_each_file(moves, _refile))
+                archives = failed.withColumn("path", self.outputs.archive_path(F.lit("failed")))
+                lines = read_lines(self.spark, working_copies(archives, "gzip"))
+                self._ledger.upsert(self._publish(self._validate(failed, lines)))
+        self._refile_retried()
         return self.ledger()
 
     def ledger(self) -> DataFrame:
         """One row per ingested file. Its ``disposition`` is accepted, rejected, or failed if the upload did."""
         return self._ledger.read() if self._ledger.exists() else self.spark.createDataFrame([], _LEDGER_SCHEMA)
 
-    def inspect_archives(self) -> DataFrame:
-        """The ledger, with the lines, bytes and SHA-256 that each file's archive unpacks to."""
-        archives = self.ledger().withColumn("path", F.expr(self.outputs.archive_path("disposition")))
-        return for_each_file(archives.drop("byte_count"), lambda file: measure_file(file["path"], "gzip"), MEASURES)
-
-    def inspect_objects(self) -> DataFrame:
-        """The ledger's published files, with the lines, bytes, SHA-256 and ``tags`` that the store holds for each."""
-        store = self.store
-
-        def inspect(file: dict) -> dict:
-            key = file["object_key"]
-            return {**measure_file(store.path_of(key)), "tags": store.tags_of(key)}
-
-        published = self.ledger().where("disposition = 'accepted'")
-        return for_each_file(published.drop("byte_count"), inspect, f"{MEASURES}, tags map<string, string>")
-
-    def _batch_folder(self, batch: int) -> str:
-        return f"{self.root}/_received/{batch:010d}"
+    def _finish_latest_batch(self) -> Batch:
+        batch = Batch.latest(self.spark, f"{self.root}/_received")
+        if batch.was_interrupted():
+            logger.warning("Finishing the interrupted %s", batch.label)
+            self._complete(batch)
+        return batch
 
-    def _last_batch(self) -> int:
-        return max(map(int, filter(str.isdigit, HadoopPath(self.spark, f"{self.root}/_received").children())), default=0)
-
-    def _resume(self) -> None:
-        batch = self._last_batch()
-        folder = self._batch_folder(batch)
-        if size_of(f"{folder}/claim/_SUCCESS") is not None and size_of(f"{folder}/_DONE") is None:
-            logger.warning("Finishing the interrupted batch %d", batch)
+    def _complete(self, batch: Batch) -> None:
+        if not self._ledger.has(batch.label):
             with scratch_scope(self.spark):
-                self._complete(batch)
-
-    def _complete(self, batch: int) -> None:
-        folder, label = self._batch_folder(batch), f"batch-{batch}"
-        if not self._ledger.has(label):
-            claim = self.spark.read.schema(_FILE_SCHEMA).parquet(f"{folder}/claim")
-            files, lines = receive(claim, self.inboxes, f"{folder}/files")
-            self._ledger.upsert(self._process(files.withColumn("upload_attempts", F.lit(0)), lines), label)
-
-        in_batch = F.col("file_id").between(batch << _PLACE_BITS, ((batch + 1) << _PLACE_BITS) - 1)
-        originals = self._ledger.read().where(in_batch).selectExpr(
-            f"concat({literal(folder)}, '/files/', file_id) AS original",
+                files = batch.receive(self.inboxes).withColumn("upload_attempts", F.lit(0))
+                self._ledger.upsert(self._publish(self._validate(files, batch.lines())), batch.label)
+        originals = self._ledger.added_by(batch.label).select(
+            F.concat(F.lit(f"{batch.files_folder}/"), "file_id").alias("original"),
             "byte_count",
-            f"{self.outputs.archive_path('disposition')} AS path",
+            self.outputs.archive_path(F.col("disposition")).alias("path"),
         )
-        gzip_files(originals, self.root)
-        copy_files([], f"{folder}/_DONE")
-        logger.info("Ingested batch %d", batch)
+        gzip_files(originals)
+        batch.mark_done()
 
-    def _process(self, files: DataFrame, lines: DataFrame) -> DataFrame:
-        """Check the files and write their outputs. Computing the returned ledger rows publishes them."""
+    def _validate(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """Check the files and write their outputs. Returns the verdicts with their ``clean_rows`` and CSV ``path``."""
         verdicts = materialize(file_verdicts(files, lines, self.sources))
-        checked = check_rows(data_rows(verdicts, lines), self.sources)
-        written = self.outputs.write(verdicts, row_outcomes(checked, self.sources))
-        uploads = verdicts.drop("failed_checks").join(written.where("kind = 'clean'"), "file_id", "left")
-        uploads = uploads.selectExpr(
-            "*",
-            f"{per_source(self.sources, FeedSource.object_key)} AS object_key",
-            f"{per_source(self.sources, lambda source: str(source.tagging))} AS tagging",
-            f"if(accepted, line_count - {self.outputs.header_lines()}, 0) AS clean_rows",
+        self.outputs.write_reject_reports(verdicts)
+        written = self.outputs.write_rows(verdicts, check_rows(data_rows(verdicts, lines), self.sources))
+        clean = written.where("kind = 'clean'").select("file_id", "path", F.col("line_count").alias("clean_rows"))
+        return verdicts.drop("failed_checks").join(clean, "file_id", "left").fillna({"clean_rows": 0})
+
+    def _publish(self, validated: DataFrame) -> DataFrame:
+        """The files' ledger rows. Computing the row of an accepted file uploads its clean CSV."""
+        uploads = validated.withColumns(
+            {"object_key": object_key(self.sources), "tagging": per_source(self.sources, lambda source: source.tagging)}
         )
-        store = self.store
-        published = for_each_file(uploads, lambda file: _publish(store, file), "upload_error string")
-        return published.selectExpr(
-            *_FILE_COLUMNS,
+        accepted, uploaded, attempts = F.col("accepted"), F.isnull("upload_error"), F.col("upload_attempts")
+        return for_each_file(uploads, "file_id", partial(_upload, self.store), "upload_error string").select(
+            *FILE_COLUMNS,
             "byte_count",
             "business_date",
             "reasons",
             "clean_rows",
-            "if(accepted, data_rows - clean_rows, 0) AS invalid_rows",
-            "CASE WHEN NOT accepted THEN 'rejected' WHEN upload_error IS NULL THEN 'accepted' ELSE 'failed' END"
-            " AS disposition",
-            "if(accepted AND upload_error IS NULL, object_key, NULL) AS object_key",
-            "upload_attempts + int(accepted OR upload_attempts > 0) AS upload_attempts",
+            F.when(accepted, F.col("data_rows") - F.col("clean_rows")).otherwise(0).alias("invalid_rows"),
+            F.when(~accepted, "rejected").when(uploaded, "accepted").otherwise("failed").alias("disposition"),
+            F.when(accepted & uploaded, F.col("object_key")).alias("object_key"),
+            F.when(accepted | (attempts > 0), attempts + 1).otherwise(0).alias("upload_attempts"),
             "upload_error",
         )
 
-
-def receive(claim: DataFrame, inboxes: Mapping[str, str], folder: str) -> tuple[DataFrame, DataFrame]:
-    """Move claimed files out of their inboxes into ``folder``; return them with their ``byte_count``, and their lines.
-
-    A file that was withdrawn since it was listed is left out.
-    """
-
-    def take(file: dict) -> dict:
-        target = f"{folder}/{file['file_id']}"
-        # If the target exists, whatever now has that name in the inbox is a new file for a later batch.
-        if size_of(target) is None:
-            with suppress(FileNotFoundError):
-                move_file(f"{inboxes[file['source_name']]}/{file['file_name']}", target)
-        return {"byte_count": size_of(target)}
-
-    make_folder(folder)
-    files = materialize(for_each_file(claim, take, "byte_count bigint").where("byte_count IS NOT NULL"))
-    return files, read_lines(claim.sparkSession, folder)
+    def _refile_retried(self) -> None:
+        """Move archives out of ``failed``. Going by the ledger also catches up after a retry that stopped half way."""
+        retried = self.ledger().where("upload_attempts > 1 AND disposition != 'failed'")
+        moves = retried.select(
+            self.outputs.archive_path(F.lit("failed")).alias("old"),
+            self.outputs.archive_path(F.col("disposition")).alias("new"),
+        )
+        run(for_each_file(moves, "old", _refile))
 
 
-def _publish(store: ObjectStore, file: dict) -> dict | None:
+def _upload(store: ObjectStore, file: dict) -> dict | None:
     if not file["accepted"]:
         return None
     tags = {"outType": "clean", "source": file["source_name"]} if file["tagging"] else {}

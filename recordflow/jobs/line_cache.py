@@ -3,10 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.operators.cache import fetch_hashes, line_changes, line_index
-from recordflow.operators.keyed import last_per_key, look_up
-from recordflow.operators.lookups import distinct_trades, expand_to_lines
+from recordflow.operators.keyed import last_per_key, listed_in
+from recordflow.operators.lookups import expand_to_lines
 from recordflow.sources.tables import Table, UpsertTable
 from recordflow.sources.workspace import write_parquet
 
@@ -15,8 +16,9 @@ class StoredCache:
     """A stored copy of the cache, with the change set of its latest synchronisation."""
 
     def __init__(self, spark: SparkSession, path: str):
-        latest = partial(last_per_key, key=["cache_key", "field_name"], order=["commit"])
-        self._fields = UpsertTable(spark, f"{path}/hashes", lambda rows: latest(rows).where("field_value IS NOT NULL"))
+        # A deleted field is stored with a null value, which hides its earlier values.
+        latest_values = partial(last_per_key, key=["cache_key", "field_name"], order=["commit"])
+        self._fields = UpsertTable(spark, f"{path}/hashes", latest_values)
         self._changes = Table(spark, f"{path}/changes")
 
     def load(self, dump: DataFrame) -> None:
@@ -25,13 +27,13 @@ class StoredCache:
 
     def read(self) -> DataFrame:
         """Every cached field."""
-        return self._fields.read()
+        return self._fields.read().where("field_value IS NOT NULL")
 
     def synchronise(self, lines: DataFrame) -> DataFrame:
         """Bring the cached trading lines to ``lines``, writing only the fields that differ, and return the changes."""
         self._changes.replace(line_changes(self.read(), lines))
         changes = self._changes.read()
-        self._fields.upsert(changes.selectExpr("cache_key", "field_name", "new_value AS field_value"))
+        self._fields.upsert(changes.select("cache_key", "field_name", F.col("new_value").alias("field_value")))
         return changes
 
 
@@ -40,7 +42,6 @@ def enrich_from_cache(feed: DataFrame, cache: DataFrame, output: str) -> DataFra
 
     The feed's distinct IDs go through the reverse index first, so only the hashes that some trade needs are fetched.
     """
-    feed = feed.where("id_scheme = 'alt_a'")
-    wanted = feed.selectExpr("instrument_ref AS alt_a").distinct()
-    keys = look_up(line_index(cache), wanted, ["alt_a"], "left_semi")
-    return write_parquet(expand_to_lines(distinct_trades(feed, "instrument_ref"), fetch_hashes(cache, keys)), output)
+    wanted = feed.where("id_scheme = 'alt_a'").select(F.col("instrument_ref").alias("alt_a")).distinct()
+    hashes = fetch_hashes(cache, listed_in(line_index(cache), wanted))
+    return write_parquet(expand_to_lines(feed, hashes), output)

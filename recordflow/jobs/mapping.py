@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import Config, required
+from recordflow.operators.audit import audit_mapping
 from recordflow.operators.cutoffs import RunMode
 from recordflow.operators.keyed import last_per_key
 from recordflow.operators.mapping import Mapper
@@ -59,8 +60,8 @@ def run_chain(rows: DataFrame, config: Config, output: str) -> DataFrame:
 def log_mapping(rows: DataFrame, config: Config, log_path: str, run_id: str) -> DataFrame:
     """Add a mapper's audit of ``rows`` to the log table, once per ``run_id``, and return that run's entries."""
     log = Table(rows.sparkSession, log_path)
-    log.append(Mapper.from_config(config).audit(rows).withColumn("run_id", F.lit(run_id)), run_id)
-    return log.read().where(F.col("run_id") == run_id)
+    log.append(audit_mapping(rows, Mapper.from_config(config)).withColumn("run_id", F.lit(run_id)), run_id)
+    return log.added_by(run_id)
 
 
 class LatestRecords:

@@ -1,92 +1,50 @@
 """From published position files to a typed table whose rows name their security and trace back to their line."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import literal, quoted
 from recordflow.jobs.ingest import Ingestion
-from recordflow.operators.keyed import last_per_key, newest_version
-from recordflow.operators.lookups import with_listing
-from recordflow.operators.ordered import Running, with_running
-from recordflow.sources.feeds import FeedSource, source_named
+from recordflow.jobs.published import published_files, read_published
+from recordflow.operators.keyed import highest_versions, listed_in
+from recordflow.operators.lookups import with_market
+from recordflow.operators.positions import as_listing_refs, typed_positions
 from recordflow.sources.tables import UpsertTable
-from recordflow.sources.text_files import fetch_lines
-from recordflow.sources.workspace import materialize, scratch_scope
-
-
-def read_published(ingestion: Ingestion, files: DataFrame, source: FeedSource) -> DataFrame:
-    """The rows of the objects that ledger rows ``files`` name: ``file_id``, ``row_no`` and a text column per cell."""
-    # Objects and error lists are fetched together, told apart by the sign of their ID.
-    paths = files.selectExpr(
-        f"""stack(2,
-            file_id, concat({literal(ingestion.store.root)}, '/', object_key),
-            -file_id, if(invalid_rows > 0, {ingestion.outputs.output_path("'errors'")}, NULL)) AS (file_id, path)"""
-    )
-    lines = fetch_lines(paths.where("path IS NOT NULL"))
-    header_lines = int(source.clean_header)
-    clean = lines.where(f"file_id > 0 AND line_no > {header_lines}")
-    errors = lines.where("file_id < 0")
-    rows = _with_original_numbers(
-        clean.selectExpr("file_id", f"line_no - {header_lines} AS clean_no", "line_text"),
-        errors.selectExpr("-file_id AS file_id", r"try_cast(substring_index(line_text, '\t', 1) AS bigint) AS row_no"),
-    )
-    columns = list(map(quoted, source.expected_columns))
-    cells = F.from_csv("line_text", ", ".join(f"{column} string" for column in columns), {"escape": '"'})
-    return rows.withColumn("cells", cells).selectExpr(
-        "file_id", "row_no", *(f"coalesce(cells.{column}, '') AS {column}" for column in columns)
-    )
-
-
-def _with_original_numbers(clean: DataFrame, invalid: DataFrame) -> DataFrame:
-    """A clean CSV holds no row numbers. A row's is its place there plus the invalid rows that came before it."""
-    counted = with_running(invalid.distinct(), "file_id", "row_no", {"dropped": Running("sum", "1L")})
-    # Clean rows take the even slots, and each run of invalid rows the odd slot before the next clean row.
-    gaps = counted.groupBy("file_id", F.expr("2 * (row_no - dropped) + 1 AS slot")).agg(F.expr("max(dropped) AS dropped"))
-    slots = clean.withColumn("slot", F.expr("2 * clean_no")).unionByName(materialize(gaps), allowMissingColumns=True)
-    merged = with_running(slots, "file_id", "slot", {"dropped": Running("max", "dropped")})
-    return merged.where("clean_no IS NOT NULL").withColumn("row_no", F.expr("clean_no + coalesce(dropped, 0)"))
+from recordflow.sources.workspace import scratch_scope
 
 
 class Positions:
-    """The stored positions, kept per published object so that loading a file again replaces its rows."""
+    """The stored positions, kept per published object so that loading a file again replaces its rows.
+
+    Each object also has a row without ``row_no``, so that even one without positions replaces its earlier load.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, partial(newest_version, key=["object_key"], version="commit"))
+        self._table = UpsertTable(spark, path, _latest_loads)
 
     def load(self, ingestion: Ingestion, files: DataFrame, lines: DataFrame, source_name: str = "positions") -> None:
         """Load the source's published files among the ledger rows ``files``, resolving listings against ``lines``.
 
-        A number that is blank or too large for its type becomes null, as do the entity and market of an unknown or
-        ambiguous listing.
+        The entity and market of an unknown or ambiguous listing are null.
         """
         with scratch_scope(ingestion.spark):
-            published = files.where(f"source_name = {literal(source_name)} AND disposition = 'accepted'")
-            objects = materialize(last_per_key(published, ["object_key"], ["file_id"]))
-            cells = read_published(ingestion, objects, source_named(ingestion.sources, source_name))
-            listed = with_listing(cells.selectExpr("*", "'alt_a' AS id_scheme", "alt_a AS instrument_ref"), lines)
-            typed = listed.selectExpr(
-                "file_id",
-                "row_no",
-                "account",
-                "alt_a",
-                "try_cast(quantity AS bigint) AS quantity",
-                "try_cast(market_value AS decimal(18, 2)) AS market_value",
-                "listing.entity_id",
-                "listing.market_code",
-            )
+            objects = published_files(files, source_name)
+            typed = typed_positions(read_published(ingestion, objects, source_name))
+            resolved = with_market(as_listing_refs(typed), lines).select(*typed.columns, "entity_id", "market_code")
             origins = objects.select("file_id", "source_name", "file_name", "object_key", "business_date")
-            # Each object also gets a row of its own, so that even one without positions replaces its earlier load.
-            self._table.upsert(typed.join(origins, "file_id").unionByName(origins, allowMissingColumns=True))
+            self._table.upsert(resolved.join(origins, "file_id").unionByName(origins, allowMissingColumns=True))
 
     def not_loaded(self, files: DataFrame) -> DataFrame:
         """Those of the ledger rows ``files`` that are newer than what is stored for their object."""
         if not self._table.exists():
             return files
-        loaded = self._table.read().where("row_no IS NULL").selectExpr("object_key", "file_id AS loaded_id")
-        return files.join(loaded, "object_key", "left").where("coalesce(file_id > loaded_id, true)").drop("loaded_id")
+        loaded = self._table.read().where("row_no IS NULL").select("object_key", F.col("file_id").alias("loaded_id"))
+        compared = files.join(loaded, "object_key", "left")
+        return compared.where("loaded_id IS NULL OR file_id > loaded_id").drop("loaded_id")
 
     def read(self) -> DataFrame:
         """The positions from the latest load of every object."""
         return self._table.read().where("row_no IS NOT NULL")
+
+
+def _latest_loads(rows: DataFrame) -> DataFrame:
+    return listed_in(rows, highest_versions(rows.where("row_no IS NULL"), ["object_key"], "commit"))

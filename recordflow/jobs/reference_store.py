@@ -3,10 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordflow.operators import lookups
-from recordflow.operators.records import as_hash_rows, as_json_documents, full_records, reverse_pointers
-from recordflow.operators.sheets import stated_lines, without_superseded
+from recordflow.operators.exports import as_hash_rows, as_json_documents
+from recordflow.operators.lookups import with_entity
+from recordflow.operators.records import full_records, reverse_pointers
+from recordflow.operators.sheets import current_lines, without_superseded
 from recordflow.sources.tables import Table, UpsertTable
 from recordflow.sources.workspace import write_parquet
 
@@ -22,7 +24,7 @@ class ReferenceStore:
     def build(self, sheets: DataFrame) -> None:
         """Replace the store with what ``sheets`` say. Readers see the old build until the last table is written."""
         build = uuid.uuid4().hex
-        self._lines.replace(without_superseded(stated_lines(sheets)), build)
+        self._lines.replace(current_lines(sheets), build)
         lines = self._lines.read(as_of=build)
         self._records.replace(full_records(lines), build)
         self._pointers.replace(reverse_pointers(lines), build)
@@ -43,9 +45,11 @@ class ReferenceStore:
         """Add ``status``, ``entity_id``, ``isin`` and ``cusip`` to trades of any ID scheme."""
         build = self._pointers.last_label()
         records = self._records.read(as_of=build).select("entity_id", "isin", "cusip")
-        own_ids = records.selectExpr("'entity' AS scheme", "entity_id AS alt_id", "entity_id", "1L AS entity_count")
+        own_ids = records.select("entity_id").withColumns(
+            {"scheme": F.lit("entity"), "alt_id": F.col("entity_id"), "entity_count": F.lit(1)}
+        )
         index = self._pointers.read(as_of=build).select(*own_ids.columns).union(own_ids)
-        return lookups.enrich(trades, index, records)
+        return with_entity(trades, index, records)
 
 
 class TradingLines(UpsertTable):
@@ -59,7 +63,7 @@ class TradingLines(UpsertTable):
 
         The sheet's number decides what is current, so neither the order of loads nor repeating one matters.
         """
-        self.upsert(without_superseded(stated_lines(sheets)))
+        self.upsert(current_lines(sheets))
 
 
 def export_hashes(records: DataFrame, output: str) -> DataFrame:

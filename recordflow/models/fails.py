@@ -1,62 +1,68 @@
 """The probability that a trade fails to settle, by logistic regression on what is known when it is received."""
 
+import logging
+from datetime import timedelta
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import epoch_millis
 from recordflow.operators.lookups import distinct_trades
 from recordflow.sources.workspace import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # The columns of a trade that the model reads.
 INPUTS = ("counterparty", "desk", "side", "quantity", "traded_at", "settle_date", "received_at")
 
-_HOURS_LATE = f"({epoch_millis('received_at')} - {epoch_millis('traded_at')}) / 3600000"
-
-# Texts are treated as categories; a null or unseen one adds nothing to the score. Every feature takes few values, so
-# training can run on the counts of their combinations instead of on the trades.
-_FEATURES = {
-    "_counterparty": "counterparty",
-    "_desk": "desk",
-    "_side": "side",
-    "_days_to_settle": "string(datediff(settle_date, date(traded_at)))",
-    "_lateness": f"CASE WHEN {_HOURS_LATE} < 1 THEN 'prompt' WHEN {_HOURS_LATE} >= 1 THEN 'late' END",
-    "_size": "coalesce(rint(2 * log1p(abs(double(quantity)))) / 2, 0D)",
-    "_size_unknown": "quantity IS NULL",
-}
-
 # Hashing keeps the model at a fixed size however many counterparties there are.
 _HASH_SLOTS = 1 << 16
 
 # The inverse variance of the prior on every weight. It pulls counterparties with little history toward the average.
 _PRIOR_PRECISION = 2.0
 
-
-def _with_features(trades: DataFrame) -> DataFrame:
-    return trades.selectExpr("*", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
+_LATE_AFTER = timedelta(hours=1)
 
 
 def train_fail_model(feed: DataFrame) -> PipelineModel:
     """Learn from the feed's trades whose ``settle_failed`` is known."""
-    spark = feed.sparkSession
+    spark, features = feed.sparkSession, _features()
+    label = F.col("settle_failed").cast("double").alias("label")
+    settled = distinct_trades(feed.where("settle_failed IS NOT NULL"), *INPUTS, label)
+    # One blank example of each outcome keeps probabilities off 0 and 1 even if history shows only one, or nothing.
+    prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    trades = settled.unionByName(prior, allowMissingColumns=True).withColumns(features)
     with scratch_scope(spark):
-        settled = distinct_trades(feed.where("settle_failed IS NOT NULL"), *INPUTS, "double(settle_failed) AS label")
-        # One blank example of each outcome keeps probabilities off 0 and 1 even if history shows only one, or nothing.
-        prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label")
-        trades = _with_features(settled.unionByName(prior, allowMissingColumns=True))
-        examples = materialize(trades.groupBy(*_FEATURES, "label").count())
-        penalty = _PRIOR_PRECISION / examples.agg(F.sum("count")).first()[0]
-        stages = [
-            FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_SLOTS),
-            LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3),
-        ]
-        return Pipeline(stages=stages).fit(examples)
+        examples = materialize(trades.groupBy(*features, "label").count())
+        trade_count = examples.agg(F.sum("count")).first()[0]
+        logger.info("Training the fail model on %d examples", trade_count)
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
+        penalty = _PRIOR_PRECISION / trade_count
+        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3)
+        return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def with_fail_probability(trades: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``fail_probability``, which depends only on the model and the trade's own ``INPUTS``."""
-    scored = model.transform(_with_features(trades))
+    scored = model.transform(trades.withColumns(_features()))
     return scored.select(*trades.columns, vector_to_array(F.col("probability"))[1].alias("fail_probability"))
+
+
+def _features() -> dict[str, Column]:
+    """Texts and flags are treated as categories; a null or unseen one adds nothing to the score.
+
+    Every feature takes few values, so training can run on the counts of their combinations instead of on the trades.
+    """
+    log_size = F.log1p(F.abs(F.col("quantity").cast("double")))
+    return {
+        "_counterparty": F.col("counterparty"),
+        "_desk": F.col("desk"),
+        "_side": F.col("side"),
+        "_days_to_settle": F.datediff("settle_date", F.to_date("traded_at")).cast("string"),
+        "_late": F.col("received_at") - F.col("traded_at") >= F.lit(_LATE_AFTER),
+        "_size": F.coalesce(F.rint(2 * log_size) / 2, F.lit(0.0)),
+        "_size_unknown": F.isnull("quantity"),
+    }

@@ -8,11 +8,13 @@ Pairs are never formed. Trades are counted per pattern and values, and a confirm
 every candidate is weighed even where thousands of trades look alike.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.columns import all_of, names_where, switch
 from recordflow.operators.keyed import look_up
 from recordflow.operators.lookups import distinct_trades
 from recordflow.sources.workspace import materialize
@@ -23,6 +25,10 @@ _BITS = {field: 1 << index for index, field in enumerate(FIELDS)}
 _ALL_FIELDS = sum(_BITS.values())
 # Besides agreement on all fields or all but one, a pattern is used if this share of the true partners shows it.
 _MIN_PATTERN_SHARE = 0.005
+# Added to every count, so that what was never seen is unlikely instead of impossible.
+_SMOOTHING = 0.5
+
+_CONFIRMATION = ["file_id", "row_no"]
 
 
 def match_confirmations(feed: DataFrame, confirmations: DataFrame, min_confidence: float = 0.9) -> DataFrame:
@@ -31,76 +37,101 @@ def match_confirmations(feed: DataFrame, confirmations: DataFrame, min_confidenc
     ``status`` is matched from ``min_confidence`` upward, review below it, and unmatched if no trade comes close.
     ``equal_candidates`` counts the trades that are just as likely, of which the lowest ID is given.
     """
+    confirmations = materialize(confirmations.select(*_CONFIRMATION, "trade_id", *FIELDS))
     named = confirmations.select("trade_id").distinct().withColumn("confirmed", F.lit(True))
     trades = materialize(distinct_trades(feed, *FIELDS).join(named, "trade_id", "left").fillna({"confirmed": False}))
     compared = materialize(_with_own_pattern(confirmations, trades))
-    examples = dict(compared.where("own_pattern IS NOT NULL").groupBy("own_pattern").count().collect())
-    common = {pattern for pattern, count in examples.items() if count >= _MIN_PATTERN_SHARE * sum(examples.values())}
-    patterns = sorted({_ALL_FIELDS, *(_ALL_FIELDS - bit for bit in _BITS.values()), *common} - {0})
-
-    alike = _by_pattern(trades, patterns, "trade_id", "confirmed").groupBy("pattern", "shared", "confirmed")
-    groups = alike.agg(F.expr("count(*) AS size"), F.expr("min(trade_id) AS trade_id"))
-    probes = _by_pattern(compared, patterns, "file_id", "row_no", "own_pattern")
-    found = materialize(look_up(probes, groups, ["pattern", "shared"], "inner").drop("shared"))
-
-    odds = _odds(examples, patterns, found, trades)
-    candidates = (
-        found.where("own_pattern IS NULL")
-        .groupBy("file_id", "row_no")
-        .agg(F.expr(f"sort_array(collect_list(struct({odds} AS odds, pattern, confirmed, size, trade_id)), false) AS ranked"))
-    )
-    orphans = compared.where("own_pattern IS NULL").selectExpr("file_id", "row_no", "trade_id AS stated_trade_id")
-    return _decide(orphans.join(candidates, ["file_id", "row_no"], "left"), min_confidence)
+
+    examples = _totals(compared.where("own_pattern IS NOT NULL"), "own_pattern")
+    found = materialize(_lookalikes(compared, trades, _useful_patterns(examples)))
+    odds = _evidence(examples, found, trade_count=trades.count()) * _prior(examples, _totals(trades, "confirmed"))
+
+    # A confirmation finds at most two groups of lookalikes per pattern, so these lists are short.
+    group = F.struct(odds.alias("odds"), "pattern", "confirmed", "size", "trade_id")
+    candidates = found.where("own_pattern IS NULL").groupBy(*_CONFIRMATION).agg(F.collect_list(group).alias("groups"))
+    orphans = compared.where("own_pattern IS NULL").select(*_CONFIRMATION, F.col("trade_id").alias("stated_trade_id"))
+    return _decide(orphans.join(candidates, _CONFIRMATION, "left"), min_confidence)
+
+
+def _lacks(pattern: Column, field: str) -> Column:
+    return pattern.bitwiseAND(_BITS[field]) == 0
+
+
+def _totals(rows: DataFrame, key: str, weight: str | None = None) -> Counter:
+    """The number of rows, or their total ``weight``, for each of the few values that ``key`` can take."""
+    total = F.sum(weight) if weight else F.count("*")
+    return Counter(dict(rows.groupBy(key).agg(total).collect()))
 
 
 def _with_own_pattern(confirmations: DataFrame, trades: DataFrame) -> DataFrame:
     """Add the pattern between each confirmation and the trade that it names; null if it names none."""
-    booked = trades.selectExpr("trade_id", f"struct({', '.join(FIELDS)}) AS booked")
-    agreement = " + ".join(f"if({field} = booked.{field}, {bit}, 0)" for field, bit in _BITS.items())
-    return confirmations.join(booked, "trade_id", "left").selectExpr(
-        "file_id", "row_no", "trade_id", *FIELDS, f"if(booked IS NULL, NULL, {agreement}) AS own_pattern"
-    )
+    booked = trades.select("trade_id", F.struct(*FIELDS).alias("booked"))
+    agreement = sum(F.when(F.col(field) == F.col("booked")[field], bit).otherwise(0) for field, bit in _BITS.items())
+    paired = confirmations.join(booked, "trade_id", "left")
+    return paired.withColumn("own_pattern", F.when(F.isnotnull("booked"), agreement)).drop("booked")
+
+
+def _useful_patterns(examples: Counter) -> list[int]:
+    common = {pattern for pattern, count in examples.items() if count >= _MIN_PATTERN_SHARE * examples.total()}
+    return sorted({_ALL_FIELDS, *(_ALL_FIELDS - bit for bit in _BITS.values()), *common} - {0})
+
+
+def _lookalikes(confirmations: DataFrame, trades: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Per confirmation and pattern, the ``size`` and lowest ID of the confirmed and unconfirmed trades that fit."""
+    alike = _by_pattern(trades, patterns, "trade_id", "confirmed").groupBy("shared", "pattern", "confirmed")
+    groups = alike.agg(F.count("*").alias("size"), F.min("trade_id").alias("trade_id"))
+    probes = _by_pattern(confirmations, patterns, *_CONFIRMATION, "own_pattern")
+    return look_up(probes, groups, ["shared", "pattern"], "inner").drop("shared")
 
 
 def _by_pattern(rows: DataFrame, patterns: Sequence[int], *keep: str) -> DataFrame:
     """A row per pattern whose fields are all known, with a 64-bit hash of just those fields' values as ``shared``."""
-    known = " AND ".join(f"(pattern & {bit} = 0 OR {field} IS NOT NULL)" for field, bit in _BITS.items())
-    values = ", ".join(f"if(pattern & {bit} = 0, NULL, {field})" for field, bit in _BITS.items())
-    spread = rows.selectExpr("*", f"explode(array({', '.join(map(str, patterns))})) AS pattern")
-    return spread.where(known).selectExpr(*keep, "pattern", f"xxhash64({values}) AS shared")
+    pattern = F.col("pattern")
+    known = all_of(_lacks(pattern, field) | F.isnotnull(field) for field in FIELDS)
+    shared = F.xxhash64(*(F.when(~_lacks(pattern, field), F.col(field)) for field in FIELDS))
+    repeated = rows.withColumn("pattern", F.explode(F.lit(list(patterns))))
+    return repeated.where(known).select(*keep, pattern, shared.alias("shared"))
 
 
-def _odds(examples: Mapping[int, int], patterns: Sequence[int], found: DataFrame, trades: DataFrame) -> str:
-    """The expression for the odds that one candidate is the partner, against the confirmation having none."""
-    met = dict(found.where("own_pattern IS NOT NULL").groupBy("pattern").sum("size").collect())
-    booked = {True: 0, False: 0} | dict(trades.groupBy("confirmed").count().collect())
+def _evidence(examples: Counter, found: DataFrame, trade_count: int) -> Column:
+    """How much likelier a row's pattern is between true partners than between a confirmation and any trade."""
+    met = _totals(found.where("own_pattern IS NOT NULL"), "pattern", weight="size")
 
-    def evidence(pattern: int) -> float:
+    def ratio(pattern: int) -> float:
         partners = sum(count for own, count in examples.items() if own & pattern == pattern)
-        by_chance = (met.get(pattern, 0) - partners + 0.5) / max(sum(booked.values()), 1)
-        return (examples.get(pattern, 0) + 0.5) / by_chance
+        by_chance = (met[pattern] - partners + _SMOOTHING) / max(trade_count, 1)
+        return (examples[pattern] + _SMOOTHING) / by_chance
+
+    return switch(F.col("pattern"), {pattern: ratio(pattern) for pattern in _useful_patterns(examples)})
+
 
-    # A trade that is already confirmed is as likely to be meant as repeated confirmations are common.
-    repeats = (sum(examples.values()) - booked[True] + 0.5) / (sum(examples.values()) + 1)
-    prior = f"if(confirmed, {repeats / max(booked[True], 1)}D, {(1 - repeats) / max(booked[False], 1)}D)"
-    return f"map({', '.join(f'{pattern}, {evidence(pattern)}D' for pattern in patterns)})[pattern] * {prior}"
+def _prior(examples: Counter, trades: Counter) -> Column:
+    """The chance that a given trade is meant. One that is already confirmed is as likely as repeats are common."""
+    confirmed, unconfirmed = trades[True], trades[False]
+    repeats = (examples.total() - confirmed + _SMOOTHING) / (examples.total() + 2 * _SMOOTHING)
+    return F.when(F.col("confirmed"), repeats / max(confirmed, 1)).otherwise((1 - repeats) / max(unconfirmed, 1))
 
 
 def _decide(orphans: DataFrame, min_confidence: float) -> DataFrame:
-    """Take the best of the ``ranked`` groups, of which there are at most two per pattern."""
-    # The best group's trades turn up again under each weaker pattern, where they must not count a second time.
-    counted = "if(rival.confirmed = best.confirmed AND rival.pattern & best.pattern = rival.pattern, best.size, 0)"
-    total = f"aggregate(ranked, 1 + best.odds * best.size, (sum, rival) -> sum + rival.odds * (rival.size - {counted}))"
-    differing = ", ".join(f"if(best.pattern & {bit} = 0, '{field}', NULL)" for field, bit in _BITS.items())
-    weighed = orphans.withColumn("best", F.expr("ranked[0]")).withColumn("confidence", F.expr(f"best.odds / {total}"))
-    return weighed.selectExpr(
-        "file_id",
-        "row_no",
+    """Take the best of each orphan's ``groups``, and weigh it against all others and against having no partner."""
+    best, confidence = F.col("best"), F.col("confidence")
+
+    def add_odds(total: Column, rival: Column) -> Column:
+        # The best group's trades turn up again under each weaker pattern, where they must not count a second time.
+        weaker = rival["pattern"].bitwiseAND(best["pattern"]) == rival["pattern"]
+        counted = F.when(weaker & (rival["confirmed"] == best["confirmed"]), best["size"]).otherwise(0)
+        return total + rival["odds"] * (rival["size"] - counted)
+
+    total_odds = F.aggregate("groups", 1 + best["odds"] * best["size"], add_odds)
+    weighed = orphans.withColumn("best", F.array_max("groups")).withColumn("confidence", best["odds"] / total_odds)
+    status = F.when(best.isNull(), "unmatched").when(confidence >= min_confidence, "matched").otherwise("review")
+    differing = names_where({field: _lacks(best["pattern"], field) for field in FIELDS})
+    return weighed.select(
+        *_CONFIRMATION,
         "stated_trade_id",
-        f"CASE WHEN best IS NULL THEN 'unmatched' WHEN confidence >= {min_confidence} THEN 'matched' ELSE 'review' END"
-        " AS status",
+        status.alias("status"),
         "best.trade_id",
-        "confidence",
-        "best.size AS equal_candidates",
-        f"if(best IS NULL, NULL, concat_ws(',', {differing})) AS differing_fields",
+        confidence,
+        best["size"].alias("equal_candidates"),
+        F.when(best.isNotNull(), differing).alias("differing_fields"),
     )

@@ -1,17 +1,18 @@
 """What the open trades with each counterparty may cost.
 
-A failed trade has to be replaced in the market some days later, which loses money only if the price has moved the wrong
-way. So the expected loss is the chance of failing times the expected adverse move. Moves follow a logistic distribution,
-which has heavier tails than the normal one and gives both figures in closed form.
+A failed trade has to be replaced in the market some days later, which loses money only if the price has moved the
+wrong way. So the expected loss is the chance of failing times the expected adverse move. Moves follow a logistic
+distribution, which has heavier tails than the normal one and gives both figures in closed form.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.columns import switch
 from recordflow.models.fails import INPUTS, train_fail_model, with_fail_probability
-from recordflow.operators.lookups import distinct_trades, with_security
+from recordflow.operators.lookups import TRADE_REF, distinct_trades, with_security
 from recordflow.sources.workspace import materialize
 
 # A security is valued at the median of its latest daily prices, so that one stray price can't set it.
@@ -22,26 +23,10 @@ _FALLBACK_VOLATILITY = 0.02
 _MEDIAN_MOVE_PER_DEVIATION = 0.6745
 # A booked price that is off the mark by more than this factor is taken for a booking error, not a price move.
 _PLAUSIBLE_FACTOR = 2
+_MEDIAN_ACCURACY = 200
 
-
-def _price_histories(trades: DataFrame) -> DataFrame:
-    """Each security's ``mark`` and observed daily ``volatility`` per currency."""
-    priced = trades.where("security IS NOT NULL AND price > 0 AND traded_at IS NOT NULL")
-    daily = priced.groupBy("security", "currency", F.to_date("traded_at").alias("day")).agg(
-        F.expr("percentile_approx(double(price), 0.5, 200) AS price")
-    )
-    # The window sees one row per calendar day, however busy the security.
-    by_day = "OVER (PARTITION BY security, currency ORDER BY day DESC)"
-    moves = daily.selectExpr(
-        "*",
-        f"abs(ln(price / lead(price) {by_day})) / sqrt(datediff(day, lead(day) {by_day})) AS move",
-        f"row_number() {by_day} AS age",
-    )
-    return moves.groupBy("security", "currency").agg(
-        F.expr(f"median(price) FILTER (WHERE age <= {_MARK_DAYS}) AS mark"),
-        F.expr(f"median(move) / {_MEDIAN_MOVE_PER_DEVIATION} AS volatility"),
-        F.expr("count(move) AS moves"),
-    )
+# The sign of the price move that makes a trade dearer to replace.
+_ADVERSE_DIRECTION = {"BUY": 1, "SELL": -1}
 
 
 def settlement_risk(feed: DataFrame, lines: DataFrame, replace_days: int = 5, stress: float = 0.99) -> DataFrame:
@@ -51,29 +36,63 @@ def settlement_risk(feed: DataFrame, lines: DataFrame, replace_days: int = 5, st
     every price moves against us as far as its ``stress`` quantile. Amounts are in the trades' currency. Trades without
     a quantity or any price are counted as ``unvalued_trades``.
     """
-    distinct = distinct_trades(feed, *INPUTS, "id_scheme", "instrument_ref", "currency", "price", "settle_failed")
-    trades = materialize(with_security(distinct, lines))
-    histories = materialize(_price_histories(trades))
-    market = histories.agg(F.percentile_approx("volatility", 0.5)).first()[0] or _FALLBACK_VOLATILITY
-    open_trades = with_fail_probability(trades.where("settle_failed IS NULL"), train_fail_model(feed))
-
-    volatility = f"coalesce((moves * volatility + {_PRIOR_MOVES * market}) / (moves + {_PRIOR_MOVES}), {market})"
-    logistic_scale = math.sqrt(3 * replace_days) / math.pi
-    direction = "CASE side WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 ELSE 0 END"
-    plausible = f"price BETWEEN mark / {_PLAUSIBLE_FACTOR} AND mark * {_PLAUSIBLE_FACTOR}"
-    valued = open_trades.join(histories, ["security", "currency"], "left").selectExpr(
-        "*",
-        "abs(double(quantity) * coalesce(mark, price)) AS exposure",
-        f"if({plausible}, {direction} * (1 - price / mark), 0) AS moved",
-        f"{volatility} * {logistic_scale} AS scale",
+    lines = materialize(lines.select("entity_id", "alt_a", "alt_b"))
+    histories = materialize(_price_histories(feed, lines))
+    unsettled = distinct_trades(feed.where("settle_failed IS NULL"), *INPUTS, *TRADE_REF, "currency", "price")
+    open_trades = with_fail_probability(with_security(unsettled, lines), train_fail_model(feed))
+    valued = open_trades.join(histories, ["security", "currency"], "left").withColumns(
+        {
+            "exposure": F.abs(F.col("quantity").cast("double") * F.coalesce("mark", "price")),
+            "moved": _adverse_move_so_far(),
+            "scale": _daily_volatility(histories) * math.sqrt(3 * replace_days) / math.pi,
+        }
     )
-    expected_move = "greatest(moved, 0) + scale * log1p(exp(-abs(moved) / scale))"
-    stressed_move = f"greatest(moved + scale * {math.log(stress / (1 - stress))}, 0)"
-    return valued.groupBy("counterparty", "currency").agg(
-        F.expr("count(*) AS open_trades"),
-        F.expr("count_if(exposure IS NULL) AS unvalued_trades"),
-        F.expr("sum(fail_probability) AS expected_fails"),
-        F.expr("coalesce(sum(exposure), 0) AS exposure"),
-        F.expr(f"coalesce(sum(fail_probability * exposure * ({expected_move})), 0) AS expected_loss"),
-        F.expr(f"coalesce(sum(exposure * {stressed_move}), 0) AS stress_loss"),
+
+    exposure, moved, scale, zero = F.col("exposure"), F.col("moved"), F.col("scale"), F.lit(0)
+    expected_move = F.greatest(moved, zero) + scale * F.log1p(F.exp(-F.abs(moved) / scale))
+    stressed_move = F.greatest(moved + scale * math.log(stress / (1 - stress)), zero)
+    totals = valued.groupBy("counterparty", "currency").agg(
+        F.count("*").alias("open_trades"),
+        F.count_if(exposure.isNull()).alias("unvalued_trades"),
+        F.sum("fail_probability").alias("expected_fails"),
+        F.sum(exposure).alias("exposure"),
+        F.sum(F.col("fail_probability") * exposure * expected_move).alias("expected_loss"),
+        F.sum(exposure * stressed_move).alias("stress_loss"),
     )
+    return totals.fillna(0, ["exposure", "expected_loss", "stress_loss"])
+
+
+def _price_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per security and currency, its ``mark``, its observed daily ``volatility`` and how many ``moves`` show it."""
+    priced = feed.where("price > 0 AND traded_at IS NOT NULL")
+    trades = distinct_trades(priced, *TRADE_REF, "currency", F.to_date("traded_at").alias("day"), "price")
+    daily = (
+        with_security(trades, lines)
+        .where("security IS NOT NULL")
+        .groupBy("security", "currency", "day")
+        .agg(F.percentile_approx(F.col("price").cast("double"), 0.5, _MEDIAN_ACCURACY).alias("price"))
+    )
+    # The window sees one row per calendar day, however busy the security.
+    latest_first = Window.partitionBy("security", "currency").orderBy(F.desc("day"))
+    change = F.abs(F.ln(F.col("price") / F.lead("price").over(latest_first)))
+    days_between = F.datediff("day", F.lead("day").over(latest_first))
+    moves = daily.withColumns({"move": change / F.sqrt(days_between), "age": F.row_number().over(latest_first)})
+    return moves.groupBy("security", "currency").agg(
+        F.median(F.when(F.col("age") <= _MARK_DAYS, F.col("price"))).alias("mark"),
+        (F.median("move") / _MEDIAN_MOVE_PER_DEVIATION).alias("volatility"),
+        F.count("move").alias("moves"),
+    )
+
+
+def _daily_volatility(histories: DataFrame) -> Column:
+    """A security's own volatility blended with the market's, which alone applies where it has no history."""
+    market = histories.agg(F.percentile_approx("volatility", 0.5)).first()[0] or _FALLBACK_VOLATILITY
+    moves = F.col("moves")
+    return F.coalesce((moves * F.col("volatility") + _PRIOR_MOVES * market) / (moves + _PRIOR_MOVES), F.lit(market))
+
+
+def _adverse_move_so_far() -> Column:
+    """How far the price has already moved against a trade since it was made, as a share of the mark."""
+    price, mark = F.col("price"), F.col("mark")
+    plausible = price.between(mark / _PLAUSIBLE_FACTOR, mark * _PLAUSIBLE_FACTOR)
+    return F.coalesce(F.when(plausible, switch(F.col("side"), _ADVERSE_DIRECTION) * (1 - price / mark)), F.lit(0))

@@ -1,11 +1,12 @@
 """A forecast of daily trade counts per currency: a weekday pattern times a linear trend.
 
-Both parts are weighted sums over the daily counts, so all currencies are fitted at once and nothing iterates.
+Both parts are weighted sums over the daily counts, so all currencies are fitted at once and nothing iterates. Days are
+counted from the last one of history, which is day 0.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.lookups import distinct_trades
@@ -24,55 +25,60 @@ def forecast_volume(feed: DataFrame, last_day: date, horizon_days: int) -> DataF
 
     ``actual_count`` shows the feed's trades on the forecast days, which play no part in the forecast.
     """
-    dated = feed.where("currency IS NOT NULL AND traded_at IS NOT NULL")
-    trades = distinct_trades(dated, "currency", f"datediff(date(traded_at), DATE '{last_day}') AS day")
-    daily = materialize(trades.where(f"day <= {horizon_days}").groupBy("currency", "day").count())
-    first_day = daily.agg(F.min("day")).first()[0] or 0
-    currencies = daily.where("day <= 0").select("currency").distinct()
-    days = currencies.selectExpr("currency", f"explode(sequence({first_day}, {horizon_days})) AS day")
-    calendar = materialize(
-        days.join(daily, ["currency", "day"], "left").selectExpr(
-            "currency", "day", "pmod(day, 7) AS weekday", "coalesce(count, 0) AS trades"
-        )
-    )
-
-    history = calendar.where("day <= 0").withColumn("weight", F.expr(f"pow(2, day / {_HALF_LIFE_DAYS})"))
+    day = F.col("day")
+    calendar = materialize(_daily_counts(feed, last_day, horizon_days))
+    history = calendar.where(day <= 0).withColumn("weight", 2 ** (day / _HALF_LIFE_DAYS))
     pattern = _weekday_pattern(history)
     trend = _trend(history.join(pattern, ["currency", "weekday"]))
-    ahead = calendar.where("day > 0").join(trend, "currency").join(pattern, ["currency", "weekday"], "left")
-    return ahead.selectExpr(
+
+    ahead = calendar.where(day > 0).join(trend, "currency").join(pattern, ["currency", "weekday"], "left")
+    forecast = F.coalesce("factor", F.lit(1)) * (F.col("level") + F.col("slope") * (day - F.col("centre")))
+    return ahead.select(
         "currency",
-        f"date_add(DATE '{last_day}', day) AS trade_date",
-        "trades AS actual_count",
-        "greatest(coalesce(factor, 1) * (level + slope * (day - centre)), 0D) AS forecast_count",
+        F.date_add(F.lit(last_day), day).alias("trade_date"),
+        F.col("trades").alias("actual_count"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_count"),
     )
 
 
+def _daily_counts(feed: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
+    """The ``trades`` in each currency of history on every day from the first trade to the horizon, 0 on quiet ones."""
+    day = F.col("day")
+    dated = feed.withColumn("day", F.datediff(F.to_date("traded_at"), F.lit(last_day)))
+    trades = distinct_trades(dated.where(F.isnotnull("currency") & (day <= horizon_days)), "currency", day)
+    counts = materialize(trades.groupBy("currency", day).agg(F.count("*").alias("trades")))
+
+    first_day = counts.agg(F.min(day)).first()[0] or 0
+    currencies = counts.where(day <= 0).select("currency").distinct()
+    days = currencies.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(horizon_days))))
+    return days.join(counts, ["currency", "day"], "left").fillna({"trades": 0}).withColumn("weekday", F.pmod(day, 7))
+
+
 def _weekday_pattern(history: DataFrame) -> DataFrame:
     """Each weekday's ``factor`` on its currency's average day."""
-    sums = history.groupBy("currency", "weekday").agg(
-        F.expr("sum(weight * trades) AS trades"), F.expr("sum(weight * trades) / sum(weight) AS rate")
-    )
-    shared = sums.groupBy("weekday").agg(F.expr("sum(rate) AS shared_rate"))
-    week = "OVER (PARTITION BY currency)"
-    trust = f"sum(trades) {week} / (sum(trades) {week} + {_SHARED_PATTERN_TRADES})"
-    own, common = (f"try_divide({rate}, avg({rate}) {week})" for rate in ("rate", "shared_rate"))
-    return sums.join(shared, "weekday").selectExpr(
-        "currency", "weekday", f"{trust} * {own} + (1 - {trust}) * {common} AS factor"
+    weighted_trades = F.sum(F.col("weight") * F.col("trades"))
+    rates = history.groupBy("currency", "weekday").agg(
+        weighted_trades.alias("trades"), (weighted_trades / F.sum("weight")).alias("rate")
     )
+    shared_rates = rates.groupBy("weekday").agg(F.sum("rate").alias("shared_rate"))
+
+    week = Window.partitionBy("currency")
+    own, shared = (F.try_divide(rate, F.avg(rate).over(week)) for rate in ("rate", "shared_rate"))
+    evidence = F.sum("trades").over(week)
+    trust = evidence / (evidence + _SHARED_PATTERN_TRADES)
+    factor = trust * own + (1 - trust) * shared
+    return rates.join(shared_rates, "weekday").select("currency", "weekday", factor.alias("factor"))
 
 
 def _trend(history: DataFrame) -> DataFrame:
-    """The weighted least-squares line through the counts divided by their factors; quiet days weigh less."""
+    """The weighted least-squares line through the counts divided by their factors; quiet weekdays weigh less."""
+    day, trades, factor, weight = (F.col(name) for name in ("day", "trades", "factor", "weight"))
 
-    def mean(value: str, name: str):
-        return F.expr(f"try_divide(sum(weight * {value}), sum(weight * factor)) AS {name}")
+    def mean(times_factor: Column) -> Column:
+        return F.try_divide(F.sum(weight * times_factor), F.sum(weight * factor))
 
-    moments = history.groupBy("currency").agg(
-        mean("trades", "level"),
-        mean("factor * day", "centre"),
-        mean("trades * day", "product"),
-        mean("factor * day * day", "square"),
-    )
-    slope = f"(product - level * centre) / (square - centre * centre + {_TREND_DAYS**2})"
-    return moments.selectExpr("currency", "level", "centre", f"{slope} AS slope")
+    level, centre = mean(trades), mean(factor * day)
+    covariance = mean(trades * day) - level * centre
+    variance = mean(factor * day * day) - centre * centre
+    slope = covariance / (variance + _TREND_DAYS**2)
+    return history.groupBy("currency").agg(level.alias("level"), centre.alias("centre"), slope.alias("slope"))

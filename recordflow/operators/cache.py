@@ -1,23 +1,29 @@
-"""Trading lines in a key-value cache, which is held as a table of ``cache_key``, ``field_name``, ``field_value``."""
+"""Trading lines in a key-value cache, which is held as a table of ``cache_key``, ``field_name``, ``field_value``.
+
+A trading line's hash has the key ``entity:<entity_id>:tl:<line_id>``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import is_in, literal, quoted
-
 # The fields of a trading line's hash.
 LINE_FIELDS = ("entity_id", "alt_a", "alt_b", "market", "line_id", "currency")
 
-_LINE_KEY = "concat('entity:', entity_id, ':tl:', line_id)"
-_IS_LINE_KEY = "startswith(cache_key, 'entity:') AND contains(cache_key, ':tl:')"
-
 
 def hashes_as_columns(cache: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per key with a column for each of ``fields``, null where the hash lacks it."""
-    columns = (f"max(field_value) FILTER (WHERE field_name = {literal(name)}) AS {quoted(name)}" for name in fields)
-    return cache.groupBy("cache_key").agg(*map(F.expr, columns))
+    """One row per key with a column for each of ``fields``, null where the hash lacks it.
+
+    Unlike ``pivot``, which would shuffle twice, this is a single aggregation.
+    """
+    name, value = F.col("field_name"), F.col("field_value")
+    return cache.groupBy("cache_key").agg(*(F.max(F.when(name == field, value)).alias(field) for field in fields))
+
+
+def hashes_as_rows(hashes: DataFrame) -> DataFrame:
+    """The reverse of ``hashes_as_columns``: a cache row for each non-null column besides ``cache_key``."""
+    return hashes.unpivot("cache_key", None, "field_name", "field_value").where("field_value IS NOT NULL")
 
 
 def fetch_hashes(cache: DataFrame, keys: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
@@ -27,19 +33,17 @@ def fetch_hashes(cache: DataFrame, keys: DataFrame, fields: Sequence[str] = LINE
 
 def line_keys(lines: DataFrame) -> DataFrame:
     """The ``cache_key`` of each trading line."""
-    return lines.selectExpr(f"{_LINE_KEY} AS cache_key")
+    return lines.select(_line_key())
 
 
 def line_hash_rows(lines: DataFrame) -> DataFrame:
-    """Trading lines laid out as cache rows, without their null fields. ``fetch_hashes`` reads them back."""
-    fields = lines.selectExpr(f"{_LINE_KEY} AS cache_key", *LINE_FIELDS)
-    return fields.unpivot("cache_key", None, "field_name", "field_value").where("field_value IS NOT NULL")
+    """Trading lines laid out as cache rows, without their null fields."""
+    return hashes_as_rows(lines.select(_line_key(), *LINE_FIELDS))
 
 
 def line_index(cache: DataFrame, field: str = "alt_a") -> DataFrame:
     """The reverse index from the cached values of ``field`` to the keys of the trading lines that have them."""
-    entries = cache.where(f"{_IS_LINE_KEY} AND field_name = {literal(field)}")
-    return entries.selectExpr(f"field_value AS {quoted(field)}", "cache_key")
+    return _line_fields(cache, [field]).select(F.col("field_value").alias(field), "cache_key")
 
 
 def line_changes(cache: DataFrame, lines: DataFrame) -> DataFrame:
@@ -47,10 +51,18 @@ def line_changes(cache: DataFrame, lines: DataFrame) -> DataFrame:
 
     Other keys, and other fields of the lines' hashes, are left alone.
     """
-    key = ["cache_key", "field_name"]
-    cached = cache.where(f"{_IS_LINE_KEY} AND {is_in('field_name', LINE_FIELDS)}")
-    old = cached.withColumnRenamed("field_value", "old_value")
-    new = line_hash_rows(lines).withColumnRenamed("field_value", "new_value")
-    action = "CASE WHEN old_value IS NULL THEN 'insert' WHEN new_value IS NULL THEN 'delete' ELSE 'update' END"
-    differing = old.join(new, key, "full").where("old_value IS DISTINCT FROM new_value")
-    return differing.selectExpr(*key, f"{action} AS action", "old_value", "new_value")
+    cached = _line_fields(cache, LINE_FIELDS).withColumnRenamed("field_value", "old_value")
+    wanted = line_hash_rows(lines).withColumnRenamed("field_value", "new_value")
+    old, new = F.col("old_value"), F.col("new_value")
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    differing = cached.join(wanted, ["cache_key", "field_name"], "full").where(~old.eqNullSafe(new))
+    return differing.select("cache_key", "field_name", action.alias("action"), old, new)
+
+
+def _line_key() -> Column:
+    return F.concat(F.lit("entity:"), "entity_id", F.lit(":tl:"), "line_id").alias("cache_key")
+
+
+def _line_fields(cache: DataFrame, fields: Sequence[str]) -> DataFrame:
+    key = F.col("cache_key")
+    return cache.where(key.startswith("entity:") & key.contains(":tl:") & F.col("field_name").isin(*fields))

@@ -1,181 +1,90 @@
 """The field catalog: every dotted path of a search index's mapping, with its type.
 
-The input has a JSON document per ``index_name`` and ``mapping_version``, from field names to definitions. A definition
-may have a ``type``, child definitions under ``properties``, and other views of its own value under ``fields``.
+``mappings`` have a JSON document ``mapping_json`` per ``index_name`` and ``mapping_version``, and may repeat rows.
 """
 
-import json
-from collections.abc import Iterator
-from typing import Any, NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from recordflow.functions.sql import is_in
-from recordflow.operators.keyed import last_per_key, look_up
+from recordflow.functions import index_mappings
+from recordflow.functions.index_mappings import CONTAINER_TYPES, Selection, mapping_entries
+from recordflow.operators.keyed import highest_versions, last_per_key, look_up
 from recordflow.operators.ordered import Running, with_running
 from recordflow.sources.workspace import materialize
 
-# The field types that compare as numbers, and those that only hold other fields.
+# The field types that compare as numbers.
 NUMERIC_TYPES = ("byte", "short", "integer", "long", "float", "half_float", "double", "scaled_float")
-CONTAINER_TYPES = ("object", "nested")
-
-IS_NUMERIC = f"coalesce({is_in('field_type', NUMERIC_TYPES)}, false)"
-
-
-class _Entry(NamedTuple):
-    """A typed path. Only an alternate view has a parent, the field whose value it reads."""
-
-    field_path: str
-    field_type: str
-    depth: int
-    parent_path: str | None = None
-    parent_type: str | None = None
-
-
-_ENTRIES = pa.list_(pa.struct([(name, pa.int32() if name == "depth" else pa.string()) for name in _Entry._fields]))
-
-
-def _definitions(members: Any) -> Iterator[tuple[str, str | None, dict]]:
-    """The name, type and body of each member that is an object."""
-    for name, body in members.items() if isinstance(members, dict) else ():
-        if isinstance(body, dict):
-            declared = body.get("type")
-            yield name, declared if isinstance(declared, str) else None, body
-
-
-def _walk(mapping: dict) -> Iterator[_Entry]:
-    levels = [("", 1, mapping)]
-    while levels:
-        prefix, depth, members = levels.pop()
-        for name, field_type, body in _definitions(members):
-            path = prefix + name
-            if field_type is not None:
-                yield _Entry(path, field_type, depth)
-            if "properties" in body:
-                levels.append((f"{path}.", depth + 1, body["properties"]))
-            for view, view_type, _ in _definitions(body["fields"]) if "fields" in body else ():
-                if view_type is not None:
-                    yield _Entry(f"{path}.{view}", view_type, depth + 1, path, field_type)
-
-
-def _read_mapping(document: str | None) -> dict | None:
-    """The document's top-level object, or None if it is not strictly a JSON object."""
-    try:
-        # int() refuses NaN and Infinity, which Python would otherwise let through.
-        mapping = json.loads(document or "", parse_constant=int, parse_int=float)
-        if "\\ud" in document or "\\uD" in document:
-            # An escaped half of a surrogate pair is legal JSON but can't be stored, so it becomes a question mark.
-            mapping = json.loads(json.dumps(mapping, ensure_ascii=False).encode(errors="replace"))
-    except (ValueError, RecursionError):
-        return None
-    return mapping if isinstance(mapping, dict) else None
-
-
-def _one_per_path(entries: Iterator[_Entry]) -> list[_Entry]:
-    """Names with dots can spell a path twice. A view then wins, then the smallest type, then the smallest depth."""
-    winners: dict[str, _Entry] = {}
-    for entry in entries:
-        rival = winners.setdefault(entry.field_path, entry)
-        if rival is not entry:
-            winners[entry.field_path] = min(
-                rival, entry, key=lambda each: (each.parent_path is None, each.field_type, each.depth)
-            )
-    return list(winners.values())
-
 
-def _values(entries: Iterator[_Entry]) -> list[_Entry]:
-    return _one_per_path(entry for entry in entries if entry.parent_path is not None or entry.field_type not in CONTAINER_TYPES)
+_VERSION = ("index_name", "mapping_version")
 
 
-def _views(entries: Iterator[_Entry]) -> list[_Entry]:
-    return list({entry._replace(depth=0): entry for entry in entries if entry.parent_path is not None}.values())
+def is_numeric() -> Column:
+    """Whether a catalog row's type compares as a number; false for an unknown path."""
+    return F.col("field_type").isin(*NUMERIC_TYPES).eqNullSafe(True)
 
 
-def _entries(choose) -> Column:
-    """The entries that ``choose`` keeps of each row's document, as an array; null for an unreadable document.
-
-    Built-in functions would need a pass over the data per level of nesting. This parses each document once.
-    """
-
-    @F.arrow_udf(from_arrow_type(_ENTRIES))
-    def entries(documents: pa.Array) -> pa.Array:
-        mappings = map(_read_mapping, documents.to_pylist())
-        return pa.array([None if mapping is None else choose(_walk(mapping)) for mapping in mappings], _ENTRIES)
-
-    return entries("mapping_json")
-
-
-def _versions(mappings: DataFrame) -> DataFrame:
-    return mappings.select("index_name", "mapping_version", "mapping_json").distinct()
-
-
-def _flatten(documents: DataFrame, choose) -> DataFrame:
-    return documents.select("index_name", "mapping_version", F.inline(_entries(choose)))
+def value_path() -> Column:
+    """The field that a search on a catalog row's path has to read: for an alternate view, its parent."""
+    return F.coalesce("parent_path", "field_path").alias("value_path")
 
 
 def field_catalog(mappings: DataFrame) -> DataFrame:
     """The searchable paths of every version: ``field_path``, ``field_type``, ``depth``, and a view's parent."""
-    return _flatten(_versions(mappings), _values)
+    return _flatten(_distinct_versions(mappings), index_mappings.searchable_paths)
 
 
 def latest_catalog(mappings: DataFrame) -> DataFrame:
     """The field catalog of each index's highest version. Older versions are never parsed, nor fallen back on."""
-    return _flatten(last_per_key(mappings, ["index_name"], ["mapping_version"]), _values)
+    return _flatten(last_per_key(mappings, ["index_name"], ["mapping_version"]), index_mappings.searchable_paths)
 
 
 def field_tree(mappings: DataFrame) -> DataFrame:
     """Like ``field_catalog``, with the containers too; ``is_container`` tells them apart."""
-    tree = _flatten(_versions(mappings), _one_per_path)
-    return tree.withColumn("is_container", F.expr(is_in("field_type", CONTAINER_TYPES)))
+    tree = _flatten(_distinct_versions(mappings), index_mappings.all_paths)
+    return tree.withColumn("is_container", F.col("field_type").isin(*CONTAINER_TYPES))
 
 
 def alternate_views(mappings: DataFrame) -> DataFrame:
     """Every view listed under ``fields``, such as the keyword view of a text, with the field that it reads."""
-    return _flatten(_versions(mappings), _views).drop("depth")
+    return _flatten(_distinct_versions(mappings), index_mappings.views).drop("depth")
 
 
 def with_field_types(paths: DataFrame, mappings: DataFrame) -> DataFrame:
     """Look up each row's ``index_name`` and ``field_path`` in the index's highest version.
 
-    Adds ``field_type`` (null if unknown), ``is_numeric`` and ``value_path``, the field that a search has to read.
+    Adds ``field_type`` (null if unknown), ``is_numeric`` and ``value_path``.
     """
-    catalog = latest_catalog(mappings).selectExpr(
-        "index_name", "field_path", "field_type", "coalesce(parent_path, field_path) AS value_path"
-    )
-    return look_up(paths, catalog, ["index_name", "field_path"]).withColumn("is_numeric", F.expr(IS_NUMERIC))
+    catalog = latest_catalog(mappings).select("index_name", "field_path", "field_type", value_path())
+    return look_up(paths, catalog, ["index_name", "field_path"]).withColumn("is_numeric", is_numeric())
 
 
 def with_latest_version(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """Add the highest ``mapping_version`` of each row's index, readable or not; null for an unknown index."""
-    versions = mappings.groupBy("index_name").agg(F.max("mapping_version").alias("mapping_version"))
-    return look_up(rows, versions, ["index_name"])
+    return look_up(rows, highest_versions(mappings, ["index_name"], "mapping_version"), ["index_name"])
 
 
 def version_drift(mappings: DataFrame) -> DataFrame:
-    """The paths that each readable version added, removed or retyped since the readable version before it."""
-    parsed = _versions(mappings).withColumn("entries", _entries(_values))
-    readable = materialize(
-        parsed.selectExpr(
-            "index_name", "mapping_version", "map_from_arrays(entries.field_path, entries.field_type) AS types"
-        )
-    ).where("types IS NOT NULL")
-    previous = Running("last", "struct(mapping_version, types)", earlier_only=True)
+    """The paths that each readable version added, removed or retyped since the readable version before it.
+
+    Versions are compared as whole maps, so only the paths that differ ever become rows.
+    """
+    entries = mapping_entries(F.col("mapping_json"), index_mappings.searchable_paths)
+    parsed = _distinct_versions(mappings).withColumn("entries", entries)
+    types = F.map_from_arrays("entries.field_path", "entries.field_type")
+    readable = materialize(parsed.select(*_VERSION, types.alias("types"))).where("types IS NOT NULL")
+    previous = Running("last", F.struct("mapping_version", "types"), earlier_only=True)
     pairs = with_running(readable, "index_name", "mapping_version", {"previous": previous})
-    changes = """map_filter(
-        map_zip_with(previous.types, types, (path, old, new) -> struct(old, new)),
-        (path, change) -> change.old IS DISTINCT FROM change.new)"""
-    return pairs.selectExpr("*", f"explode({changes}) AS (field_path, change)").selectExpr(
-        "index_name",
-        "mapping_version",
+
+    both = F.map_zip_with("previous.types", "types", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
+    old_type, new_type = F.col("change.old"), F.col("change.new")
+    changes = pairs.select("*", F.explode(both).alias("field_path", "change")).where(~old_type.eqNullSafe(new_type))
+    return changes.select(
+        *_VERSION,
         "field_path",
-        "previous.mapping_version AS previous_version",
-        "CASE WHEN change.old IS NULL THEN 'added' WHEN change.new IS NULL THEN 'removed' ELSE 'retyped' END"
-        " AS change_kind",
-        "change.old AS old_type",
-        "change.new AS new_type",
+        F.col("previous.mapping_version").alias("previous_version"),
+        F.when(old_type.isNull(), "added").when(new_type.isNull(), "removed").otherwise("retyped").alias("change_kind"),
+        old_type.alias("old_type"),
+        new_type.alias("new_type"),
     )
 
 
@@ -187,7 +96,7 @@ def type_conflicts(mappings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("index_count"), F.min("index_name").alias("first_index"))
     )
     # However many indexes share a path, only one row per type name is left to reach this window.
-    types, numeric = Window.partitionBy("field_path"), F.expr(IS_NUMERIC)
+    types, numeric = Window.partitionBy("field_path"), is_numeric()
     judged = usage.withColumns(
         {
             "type_count": F.count("*").over(types),
@@ -195,3 +104,11 @@ def type_conflicts(mappings: DataFrame) -> DataFrame:
         }
     )
     return judged.where("type_count > 1").drop("type_count")
+
+
+def _distinct_versions(mappings: DataFrame) -> DataFrame:
+    return mappings.select(*_VERSION, "mapping_json").distinct()
+
+
+def _flatten(documents: DataFrame, select: Selection) -> DataFrame:
+    return documents.select(*_VERSION, F.inline(mapping_entries(F.col("mapping_json"), select)))

@@ -11,24 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import event_ids
-from recordflow.functions.sql import quoted
+from recordflow.functions.columns import quoted
 from recordflow.functions.times import epoch_millis
 from recordflow.operators.keyed import last_per_key, look_up
 from recordflow.operators.ordered import Running, with_position, with_running
 
-_READING = f"{epoch_millis('clock_time')} AS reading"
-
-
-def _run_clocks(readings: DataFrame, **also: Running) -> DataFrame:
-    """Add ``hlc_ms`` and ``counter`` to rows with a ``reading`` and the ``head_start`` that its counter has.
-
-    Both come from one running maximum, which can be split over many tasks: that of the reading and, among equal
-    readings, the earliest position.
-    """
-    ordered = with_position(readings, ["publisher_code", "seq", "event_id"], "_position")
-    peak = Running("max", "struct(reading, head_start - _position AS shift)")
-    clocks = with_running(ordered, "publisher_code", "_position", {"_peak": peak, **also})
-    return clocks.selectExpr("*", "_peak.reading AS hlc_ms", "_position + _peak.shift AS counter")
+CLOCK_COLUMNS = ("publisher_code", "hlc_ms", "counter")
 
 
 def stamp(events: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
@@ -37,30 +25,33 @@ def stamp(events: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
     Pass the ``last_clocks`` of earlier events to carry on from them. A value that overflows its field of the ID, such
     as a counter above 65535, stops the job.
     """
-    readings = events.distinct().selectExpr("*", _READING, "0 AS head_start")
+    readings = _readings(events)
     if clocks is not None:
         # A stored clock joins its publisher's events as a first reading without seq, and is dropped again below.
-        stored = clocks.selectExpr("publisher_code", "hlc_ms AS reading", "counter AS head_start")
+        stored = clocks.select(*CLOCK_COLUMNS).withColumnsRenamed({"hlc_ms": "reading", "counter": "head_start"})
         readings = readings.unionByName(stored, allowMissingColumns=True)
-    hlc_id = event_ids.hlc_id("hlc_ms", "counter", "publisher_code", "event_id")
-    stamped = _run_clocks(readings).where("event_id IS NOT NULL")
-    return stamped.selectExpr(*map(quoted, events.columns), "hlc_ms", "int(counter) AS counter", f"{hlc_id} AS hlc_id")
+    hlc_id = event_ids.hlc_id(F.col("hlc_ms"), F.col("counter"), F.col("publisher_code"), F.col("event_id"))
+    return (
+        _run_clocks(readings)
+        .where("event_id IS NOT NULL")
+        .select(*map(quoted, events.columns), "hlc_ms", F.col("counter").cast("int"), hlc_id.alias("hlc_id"))
+    )
 
 
 def last_clocks(stamped: DataFrame) -> DataFrame:
     """Each publisher's highest ``hlc_ms`` and ``counter``."""
-    clocks = stamped.select("publisher_code", "hlc_ms", "counter")
-    return last_per_key(clocks, ["publisher_code"], ["hlc_ms", "counter"])
+    return last_per_key(stamped.select(*CLOCK_COLUMNS), ["publisher_code"], ["hlc_ms", "counter"])
 
 
 def with_ulids(events: DataFrame) -> DataFrame:
     """Each distinct event with a plain ``ulid``, which sorts by the uncorrected clock time."""
-    return events.distinct().withColumn("ulid", F.expr(event_ids.ulid(epoch_millis("clock_time"), "event_id")))
+    ulid = event_ids.ulid(F.col("reading"), F.col("event_id"))
+    return _readings(events).select(*map(quoted, events.columns), ulid.alias("ulid"))
 
 
 def timestamp_ties(events: DataFrame) -> DataFrame:
     """The milliseconds that several events share, with how they spread over publishers."""
-    readings = events.selectExpr("event_id", "publisher_code", _READING).distinct()
+    readings = _readings(events.select("event_id", "publisher_code", "clock_time"))
     per_publisher = readings.groupBy(F.col("reading").alias("clock_ms"), "publisher_code").count()
     shared = per_publisher.groupBy("clock_ms").agg(
         F.sum("count").alias("event_count"),
@@ -72,14 +63,15 @@ def timestamp_ties(events: DataFrame) -> DataFrame:
 
 def clock_skew(events: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per publisher, how often and how far its clock ran backward and how high its counter climbed."""
-    readings = events.selectExpr("event_id", "publisher_code", "seq", _READING, "0 AS head_start").distinct()
-    clocks = _run_clocks(readings, previous=Running("last", "reading", earlier_only=True))
+    readings = _readings(events.select("event_id", "publisher_code", "seq", "clock_time"))
+    reading, hlc_ms = F.col("reading"), F.col("hlc_ms")
+    clocks = _run_clocks(readings, previous=Running("last", reading, earlier_only=True))
     report = clocks.groupBy("publisher_code").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count_if(reading < previous) AS backward_steps"),
-        F.expr("count_if(reading < hlc_ms) AS corrected_events"),
-        F.expr("max(hlc_ms - reading) AS max_behind_ms"),
-        F.expr("max(counter) AS max_counter"),
+        F.count("*").alias("event_count"),
+        F.count_if(reading < F.col("previous")).alias("backward_steps"),
+        F.count_if(reading < hlc_ms).alias("corrected_events"),
+        F.max(hlc_ms - reading).alias("max_behind_ms"),
+        F.max("counter").alias("max_counter"),
     )
     return hosts.select("publisher_code", "data_center").join(report, "publisher_code", "right")
 
@@ -89,14 +81,31 @@ def derived_publisher_ids(hosts: DataFrame, events: DataFrame) -> DataFrame:
 
     Twelve bits of hash have even odds of a collision at about 75 hosts in a data center, hence this check.
     """
-    derived = hosts.withColumn("derived_id", F.expr(event_ids.derived_publisher_code("dc_number", "host_name")))
-    sharing = derived.groupBy("derived_id").agg(F.expr("count(*) > 1 AS collides"))
-    issued = events.groupBy("publisher_code").agg(F.count_distinct("event_id").alias("events"))
-    return look_up(derived, sharing, ["derived_id"]).join(issued, "publisher_code", "left").selectExpr(
-        "publisher_code",
-        "host_name",
-        "left(derived_id, 1) AS dc_digit",
-        "derived_id",
-        "collides",
-        "coalesce(events, 0) AS event_count",
+    derived = hosts.withColumn("derived_id", event_ids.derived_publisher_code(F.col("dc_number"), F.col("host_name")))
+    sharing = derived.groupBy("derived_id").agg((F.count("*") > 1).alias("collides"))
+    issued = events.groupBy("publisher_code").agg(F.count_distinct("event_id").alias("event_count"))
+    return (
+        look_up(derived, sharing, ["derived_id"])
+        .join(issued, "publisher_code", "left")
+        .withColumn("dc_digit", F.substring("derived_id", 1, 1))
+        .select("publisher_code", "host_name", "dc_digit", "derived_id", "collides", "event_count")
+        .fillna({"event_count": 0})
     )
+
+
+def _readings(events: DataFrame) -> DataFrame:
+    """Each distinct event with its clock's ``reading``, and the ``head_start`` of a counter that begins with it."""
+    return events.distinct().withColumns({"reading": epoch_millis(F.col("clock_time")), "head_start": F.lit(0)})
+
+
+def _run_clocks(readings: DataFrame, **also: Running) -> DataFrame:
+    """Add ``hlc_ms`` and ``counter`` to readings, along with any further running values.
+
+    Both come from one running maximum, which can be split over many tasks: that of the reading and, among equal
+    readings, the earliest position. The counter is the distance from that position.
+    """
+    ordered = with_position(readings, ["publisher_code", "seq", "event_id"], "_position")
+    position, peak = F.col("_position"), F.col("_peak")
+    candidate = F.struct("reading", (F.col("head_start") - position).alias("offset"))
+    clocks = with_running(ordered, "publisher_code", "_position", {"_peak": Running("max", candidate), **also})
+    return clocks.withColumns({"hlc_ms": peak["reading"], "counter": position + peak["offset"]})

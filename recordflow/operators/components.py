@@ -2,14 +2,26 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
 with the logarithm of a chain's length, the number of links never grows, and no step gathers a node's neighbours.
+Between passes every task also shortens the chains among the links that it happens to hold, which saves passes.
 """
 
+import logging
+from collections.abc import Iterable, Iterator
+from itertools import batched, count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from recordflow.operators.keyed import look_up
 from recordflow.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+# How many links a task holds in memory at a time.
+LINKS_IN_MEMORY = 250_000
+
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Given two columns of linked nodes, map each ``node`` to the smallest of its component, its ``root``.
@@ -17,9 +29,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Roots themselves, and nodes linked only to themselves, get no row.
     """
     ends = pairs.toDF("one", "other").where("one != other")
-    links = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    for passes in count():
+        links = materialize(_shortened(links.distinct()))
+        if _only_stars(links):
+            logger.info("The components settled after %d passes", passes)
+            break
+        links = _small_star(_large_star(links))
     return links.toDF("node", "root")
 
 
@@ -30,17 +46,49 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return look_up(links, onward, ["low"]).selectExpr("high", "coalesce(smallest, low) AS low")
+    return look_up(links, onward, ["low"]).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and all of its smaller neighbours, to the smallest of those."""
     attached = look_up(links, _smallest_neighbours(links), ["high"], "inner")
-    return attached.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return attached.select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    ends = links.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    ends = links.unpivot([], None, "side", "node")
+    unsettled = F.bool_or(F.col("side") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """Replace each portion of the links by stars that connect the same nodes."""
+    layout, portion_size = to_arrow_schema(links.schema), LINKS_IN_MEMORY
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch["high"].to_pylist(), batch["low"].to_pylist()))
+        for portion in batched(pairs, portion_size):
+            roots = _roots(portion)
+            yield pa.record_batch([list(roots), list(roots.values())], schema=layout)
+
+    return links.mapInArrow(shorten, links.schema)
+
+
+def _roots(pairs: Iterable[tuple]) -> dict:
+    """Union-find: the smallest node that each other node can reach through ``pairs``."""
+    parents = {}
+
+    def root(node):
+        while node in parents:
+            grandparent = parents.get(parents[node], parents[node])
+            parents[node] = grandparent
+            node = grandparent
+        return node
+
+    for pair in pairs:
+        low, high = sorted(map(root, pair))
+        if low != high:
+            parents[high] = low
+    return {node: root(node) for node in parents}

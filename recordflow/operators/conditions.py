@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.config import ConfigError, one_of
-from recordflow.functions.sql import quoted
-from recordflow.functions.text import WHITE_SPACE, is_blank, matches, trimmed
+from recordflow.functions.columns import quoted
+from recordflow.functions.text import WHITE_SPACE, matches, trimmed
 from recordflow.functions.times import ISO_DATE, iso_date
 
 COMPARISONS = {"eq": operator.eq, "lt": operator.lt, "le": operator.le, "gt": operator.gt, "ge": operator.ge}
@@ -63,6 +63,7 @@ class Terms:
         return cls.listed(field, _text(field, raw).replace(",", "*"))
 
     def holds(self, value: Column, data_type: T.DataType) -> Column:
+        """Whether ``value``, taken as text, meets the condition."""
         return (value if data_type == T.StringType() else value.cast("string")).isin(*self.terms)
 
 
@@ -84,6 +85,7 @@ class Number:
         return cls(comparison, float(text))
 
     def holds(self, value: Column, data_type: T.DataType) -> Column:
+        """Whether ``value`` meets the condition; text that is no number doesn't."""
         compare = COMPARISONS[self.comparison]
         if isinstance(data_type, T.IntegralType | T.DecimalType):
             return compare(value, self.number)
@@ -111,6 +113,7 @@ class DateRange:
             raise _refusal(NOT_A_RANGE, field) from error
 
     def holds(self, value: Column, data_type: T.DataType) -> Column:
+        """Whether ``value`` meets the condition; text that is no date or time doesn't."""
         if not isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType):
             data_type = T.TimestampNTZType()
             value = value.cast("string").try_cast(data_type)
@@ -182,24 +185,25 @@ def decode_values(filters: DataFrame) -> DataFrame:
 
     Adds ``problem``, and where that is null ``terms``, or ``number_value``, or ``start_date`` and ``end_date``.
     """
-    text = trimmed("raw_value")
-    read = filters.selectExpr(
-        "*",
-        f"array_remove(transform(split(raw_value, ','), piece -> {trimmed('piece')}), '') AS _pieces",
-        f"if({matches(text, _NUMBER)}, try_cast({text} AS double), NULL) AS _number",
-    ).selectExpr("*", f"{iso_date('get(_pieces, 0)')} AS _start", f"{iso_date('get(_pieces, 1)')} AS _end")
-    problem = f"""CASE
-        WHEN raw_value IS NULL THEN '{MISSING_VALUE}'
-        WHEN kind = 'range' AND (size(_pieces) != 2 OR _start IS NULL OR _end IS NULL) THEN '{NOT_A_RANGE}'
-        WHEN kind = 'terms' AND size(_pieces) = 0 THEN '{INVALID_VALUE}'
-        WHEN kind = 'number' AND {is_blank("raw_value")} THEN '{INVALID_VALUE}'
-        WHEN kind = 'number' AND (_number IS NULL OR abs(_number) = double('inf')) THEN '{NOT_A_NUMBER}'
-    END"""
-    return read.withColumn("problem", F.expr(problem)).selectExpr(
-        *map(quoted, filters.columns),
-        "problem",
-        "if(problem IS NULL AND kind = 'terms', transform(_pieces, piece -> replace(piece, '*', ',')), NULL) AS terms",
-        "if(problem IS NULL AND kind = 'number', _number, NULL) AS number_value",
-        "if(problem IS NULL AND kind = 'range', _start, NULL) AS start_date",
-        "if(problem IS NULL AND kind = 'range', _end, NULL) AS end_date",
+    raw, pieces = F.col("raw_value"), F.col("_pieces")
+    text, as_number = trimmed(raw), trimmed(raw).try_cast("double")
+    is_terms, is_number, is_range = (F.col("kind") == kind for kind in ("terms", "number", "range"))
+    readings = {
+        "terms": F.when(is_terms, F.transform(pieces, lambda piece: F.translate(piece, "*", ","))),
+        "number_value": F.when(is_number & matches(text, _NUMBER) & (F.abs(as_number) < math.inf), as_number),
+        "start_date": F.when(is_range, iso_date(F.get(pieces, 0))),
+        "end_date": F.when(is_range, iso_date(F.get(pieces, 1))),
+    }
+    problem = (
+        F.when(raw.isNull(), MISSING_VALUE)
+        .when(is_range & ((F.size(pieces) != 2) | F.isnull("start_date") | F.isnull("end_date")), NOT_A_RANGE)
+        .when((is_terms & (F.size(pieces) == 0)) | (is_number & (text == "")), INVALID_VALUE)
+        .when(is_number & F.isnull("number_value"), NOT_A_NUMBER)
+    )
+    return (
+        filters.withColumn("_pieces", F.array_remove(F.transform(F.split(raw, ","), trimmed), ""))
+        .withColumns(readings)
+        .withColumn("problem", problem)
+        .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in readings})
+        .drop("_pieces")
     )

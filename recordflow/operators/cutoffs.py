@@ -5,13 +5,13 @@ Bounds are converted to the field's type, never the other way, so the comparison
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.config import Config, ConfigError, one_of, required
+from recordflow.functions.columns import all_of
 from recordflow.functions.times import from_epoch_millis
 
 RUN_MODES = ("filtered", "unfiltered")
@@ -51,7 +51,7 @@ class Criteria:
         tests = [compare(value, self._bound(bound, data_type)) for compare, bound in comparisons]
         if isinstance(data_type, T.DoubleType | T.FloatType):
             tests.append(~F.isnan(value))
-        return rows.where(reduce(operator.and_, tests))
+        return rows.where(all_of(tests))
 
     def _bound(self, bound: int, data_type: T.DataType) -> Column:
         match data_type:
@@ -60,7 +60,7 @@ class Criteria:
             case T.TimestampType():
                 return F.timestamp_seconds(F.lit(bound))
             case T.TimestampNTZType() | T.DateType():
-                return F.expr(from_epoch_millis(f"{bound * 1000}L"))
+                return from_epoch_millis(F.lit(bound * 1000))
         raise ConfigError(f"The field {self.field} is a {data_type.simpleString()}, not a number, date or time")
 
 

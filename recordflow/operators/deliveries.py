@@ -1,31 +1,34 @@
 """Events as a queue delivers them: out of order, late, more than once, and at times under a malformed ``hlc_id``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import event_ids
+from recordflow.functions.text import matches
 from recordflow.functions.times import epoch_millis
 from recordflow.operators.keyed import first_per_key
 from recordflow.operators.ordered import Running, with_position, with_running
 
 LOWEST_PRIORITY = 15
-LAG_MS = f"{epoch_millis('delivered_at')} - {event_ids.id_millis('hlc_id')}"
-
-_WELL_FORMED = event_ids.is_well_formed("hlc_id")
-_PUBLISHER = f"{event_ids.id_publisher('hlc_id')} AS publisher_code"
 
+_LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
 
 def well_formed(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose ID can be decoded."""
-    return deliveries.where(_WELL_FORMED)
+    return deliveries.where(event_ids.is_well_formed(F.col("hlc_id")))
 
 
 def malformed(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose ID is null or can't be decoded."""
-    return deliveries.where(f"NOT {_WELL_FORMED}")
+    return deliveries.where(~event_ids.is_well_formed(F.col("hlc_id")))
+
+
+def lag_ms() -> Column:
+    """The milliseconds from the time in a well-formed ID to its delivery; negative if the publisher ran ahead."""
+    return epoch_millis(F.col("delivered_at")) - event_ids.id_millis(F.col("hlc_id"))
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -33,6 +36,11 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["hlc_id"], ["delivered_at", "delivery_id"])
 
 
+def latest_per_order(deliveries: DataFrame) -> DataFrame:
+    """For each ``order_ref``, the earliest delivery of its greatest ID."""
+    return first_per_key(deliveries, ["order_ref"], [F.desc("hlc_id"), "delivered_at", "delivery_id"])
+
+
 def in_event_order(events: DataFrame) -> DataFrame:
     """Add ``event_position``, the place from 1 in the order of time, counter, publisher and tie-breaker."""
     return with_position(events, ["hlc_id"], "event_position")
@@ -40,66 +48,72 @@ def in_event_order(events: DataFrame) -> DataFrame:
 
 def decode_ids(deliveries: DataFrame, hosts: DataFrame) -> DataFrame:
     """Add ``well_formed``, the ID's four fields and its publisher's host; all null for a malformed ID."""
-    fields = {
-        "event_time": event_ids.id_time,
-        "counter": event_ids.id_counter,
-        "publisher_code": event_ids.id_publisher,
-        "tie_breaker": event_ids.id_tie_breaker,
-    }
-    decoded = deliveries.withColumn("well_formed", F.expr(_WELL_FORMED)).selectExpr(
-        "*", *(f"if(well_formed, {field('hlc_id')}, NULL) AS {name}" for name, field in fields.items())
+    hlc_id, sound = F.col("hlc_id"), F.col("well_formed")
+    decoded = deliveries.withColumn("well_formed", event_ids.is_well_formed(hlc_id)).withColumns(
+        {
+            "event_time": F.when(sound, event_ids.id_time(hlc_id)),
+            "counter": F.when(sound, event_ids.id_counter(hlc_id)),
+            "publisher_code": F.when(sound, event_ids.id_publisher(hlc_id)),
+            "tie_breaker": F.when(sound, event_ids.id_tie_breaker(hlc_id)),
+        }
     )
-    return decoded.join(hosts.select("publisher_code", "host_name", "data_center"), "publisher_code", "left")
+    return _with_host(decoded, hosts, "host_name", "data_center")
 
 
 def in_priority_order(deliveries: DataFrame, hosts: DataFrame) -> DataFrame:
     """Number the distinct IDs so that preferred data centers come first where time and counter are equal."""
-    ids = well_formed(deliveries).select("hlc_id").distinct().selectExpr("hlc_id", _PUBLISHER)
-    ranked = ids.join(hosts, "publisher_code", "left").selectExpr(
-        "hlc_id", f"coalesce(dc_priority, {LOWEST_PRIORITY}) AS priority"
+    hlc_id = F.col("hlc_id")
+    ids = well_formed(deliveries).select(hlc_id).distinct().withColumn("publisher_code", event_ids.id_publisher(hlc_id))
+    ranked = (
+        _with_host(ids, hosts, "dc_priority")
+        .select(hlc_id, F.coalesce("dc_priority", F.lit(LOWEST_PRIORITY)).alias("priority"))
+        .withColumn("priority_id", event_ids.with_priority(hlc_id, F.col("priority")))
     )
-    keyed = ranked.withColumn("priority_id", F.expr(event_ids.with_priority("hlc_id", "priority")))
-    return with_position(keyed, ["priority_id", "hlc_id"], "event_position")
-
-
-def latest_per_order(deliveries: DataFrame) -> DataFrame:
-    """For each ``order_ref``, the earliest delivery of its greatest ID."""
-    return first_per_key(deliveries, ["order_ref"], ["hlc_id DESC", "delivered_at", "delivery_id"])
+    return with_position(ranked, ["priority_id", "hlc_id"], "event_position")
 
 
 def with_replay_counts(events: DataFrame, replays: DataFrame) -> DataFrame:
     """Add how often each stored event is among ``replays``, and whether any of those has another payload."""
     # Wrapped in a struct, a null payload takes part in min, max and equality like any other value.
+    payload = F.struct("payload")
     summary = replays.groupBy("hlc_id").agg(
-        F.expr("count(*) AS _replays"), F.expr("min(struct(payload)) AS _low"), F.expr("max(struct(payload)) AS _high")
+        F.count("*").alias("replay_count"), F.min(payload).alias("_lowest"), F.max(payload).alias("_highest")
     )
-    return events.join(summary, "hlc_id", "left").selectExpr(
-        *events.columns,
-        "coalesce(_replays, 0) AS replay_count",
-        "coalesce(_low != struct(payload) OR _high != struct(payload), false) AS payload_conflict",
+    return (
+        events.join(summary, "hlc_id", "left")
+        .withColumn("payload_conflict", (F.col("_lowest") != payload) | (F.col("_highest") != payload))
+        .drop("_lowest", "_highest")
+        .fillna({"replay_count": 0, "payload_conflict": False})
     )
 
 
 def arrival_disorder(deliveries: DataFrame) -> DataFrame:
     """Per broker and channel, how many deliveries came after one with a greater ID, and how far behind it."""
-    arrivals = well_formed(deliveries).select("broker", "channel", "delivered_at", "delivery_id", "hlc_id")
+    hlc_id, greatest_id = F.col("hlc_id"), F.col("greatest_id")
+    arrivals = well_formed(deliveries).select("broker", "channel", "delivered_at", "delivery_id", hlc_id)
     ordered = with_position(arrivals, ["broker", "delivered_at", "delivery_id"], "arrival")
-    compared = with_running(ordered, "broker", "arrival", {"greatest_id": Running("max", "hlc_id")})
+    compared = with_running(ordered, "broker", "arrival", {"greatest_id": Running("max", hlc_id)})
+    overtaken = hlc_id < greatest_id
+    behind = F.when(overtaken, event_ids.id_millis(greatest_id) - event_ids.id_millis(hlc_id)).otherwise(0)
     return compared.groupBy("broker", "channel").agg(
-        F.expr("count(*) AS delivery_count"),
-        F.expr("count_if(hlc_id < greatest_id) AS out_of_order_count"),
-        F.expr(f"max({event_ids.id_millis('greatest_id')} - {event_ids.id_millis('hlc_id')}) AS max_behind_ms"),
+        F.count("*").alias("delivery_count"),
+        F.count_if(overtaken).alias("out_of_order_count"),
+        F.max(behind).alias("max_behind_ms"),
     )
 
 
 def lag_quantiles(deliveries: DataFrame) -> DataFrame:
     """Per broker and channel, the estimated median and tail of the delay from an event's time to its delivery."""
-    lags = well_formed(deliveries).selectExpr("broker", "channel", f"{LAG_MS} AS lag_ms")
-    summary = lags.groupBy("broker", "channel").agg(
-        F.expr("count(*) AS delivery_count"),
-        F.expr(f"percentile_approx(lag_ms, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS q"),
-        F.expr("max(lag_ms) AS max_ms"),
-    )
-    return summary.selectExpr(
-        "broker", "channel", "delivery_count", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms", "max_ms"
+    lags = well_formed(deliveries).withColumn("lag_ms", lag_ms())
+    estimates = F.percentile_approx("lag_ms", list(_LAG_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return lags.groupBy("broker", "channel").agg(
+        F.count("*").alias("delivery_count"),
+        *(estimates[index].alias(name) for index, name in enumerate(_LAG_QUANTILES)),
+        F.max("lag_ms").alias("max_ms"),
     )
+
+
+def _with_host(rows: DataFrame, hosts: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of the publisher registry. It is keyed by four hex digits, so at most 65,536 rows can match."""
+    registered = hosts.where(matches(F.col("publisher_code"), event_ids.PUBLISHER_CODE))
+    return rows.join(F.broadcast(registered.select("publisher_code", *columns)), "publisher_code", "left")

@@ -7,125 +7,163 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import literal
-from recordflow.functions.text import captured, is_blank
+from recordflow.functions.columns import any_of
+from recordflow.functions.text import captured, is_filled
 from recordflow.functions.times import ordinal_date
 from recordflow.operators.keyed import look_up
-from recordflow.operators.ordered import Running, with_position, with_running
+from recordflow.operators.ordered import stretch_of, with_position
 from recordflow.sources.feeds import FeedSource, per_source
 
+# The control header and the column names precede the data rows, and the trailer follows them.
+_OPENING_LINES = 2
+_FRAME_LINES = 3
+
 
 def candidates(files: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     """The files whose name ends with one of their source's extensions, case included."""
-
-    def has_extension(source: FeedSource) -> str:
-        return " OR ".join(f"endswith(file_name, {literal(each)})" for each in source.allowed_extensions) or "false"
-
-    return files.where(per_source(sources, has_extension))
+    name = F.col("file_name")
+    return files.where(per_source(sources, lambda source: any_of(map(name.endswith, source.allowed_extensions))))
 
 
 def queued(files: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     """The candidates with their ``queue_position`` in their source: oldest first, ties by name."""
-    ordered = with_position(candidates(files, sources), ["source_name", "modified_at", "file_name", "file_id"], "_place")
+    order = ["source_name", "modified_at", "file_name", "file_id"]
+    ordered = with_position(candidates(files, sources), order, "_place")
     heads = ordered.groupBy("source_name").agg(F.min("_place").alias("_head"))
-    return look_up(ordered, heads, ["source_name"]).selectExpr(*files.columns, "_place - _head + 1 AS queue_position")
+    position = F.col("_place") - F.col("_head") + 1
+    return look_up(ordered, heads, ["source_name"]).select(*files.columns, position.alias("queue_position"))
 
 
-def _content(lines: DataFrame) -> DataFrame:
-    return lines.where(f"NOT {is_blank('line_text')}")
+def line_roles(lines: DataFrame) -> DataFrame:
+    """Label each non-blank line by its position as header, columns, data or trailer, and number the data rows."""
+    place = F.col("place")
+    role = (
+        F.when(place == 1, "header")
+        .when(place == 2, "columns")
+        .when(place == F.col("file_size"), "trailer")
+        .otherwise("data")
+    )
+    row_no = F.when(role == "data", place - _OPENING_LINES)
+    return _placed(lines).select("file_id", "line_no", role.alias("line_role"), row_no.alias("row_no"), "line_text")
 
 
-def _with_places(content: DataFrame) -> DataFrame:
-    return with_running(content, "file_id", "line_no", {"place": Running("sum", "1L")})
+def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
+    """Judge each candidate by its control header, column names, trailer and row count.
 
+    Adds ``business_date``, ``data_rows``, ``accepted``, the failed codes as ``reasons``, and ``failed_checks``, which
+    has the line at fault and a message for each. A missing line fails its check. The data rows lie between the lines
+    ``names_line_no`` and ``trailer_line_no``.
+    """
+    header, trailer = F.col("header.line_text"), F.col("trailer.line_text")
+    day = per_source(sources, lambda source: captured(header, re.escape(source.header_prefix) + " ([0-9]{7})"))
+    count = per_source(sources, lambda source: captured(trailer, re.escape(source.trailer_prefix) + " ([0-9]+)"))
+    stated = {
+        "business_date": ordinal_date(F.col("day")),
+        "stated_count": count,
+        "data_rows": F.greatest(F.col("file_size") - _FRAME_LINES, F.lit(0)),
+    }
+    return (
+        candidates(files, sources)
+        .join(_frames(lines), "file_id", "left")
+        .withColumn("day", day)
+        .withColumns(stated)
+        .withColumn("failed_checks", _failures(sources))
+        .select(
+            *files.columns,
+            "business_date",
+            "data_rows",
+            F.array_join("failed_checks.code", ",").alias("reasons"),
+            (F.size("failed_checks") == 0).alias("accepted"),
+            "failed_checks",
+            F.col("names.line_no").alias("names_line_no"),
+            F.col("trailer.line_no").alias("trailer_line_no"),
+        )
+    )
 
-def line_roles(lines: DataFrame) -> DataFrame:
-    """Label each non-blank line by its position as header, columns, data or trailer, and number the data rows."""
-    content = _content(lines)
-    ends = content.groupBy("file_id").agg(F.max("line_no").alias("last_line_no"))
-    role = """CASE
-        WHEN place = 1 THEN 'header' WHEN place = 2 THEN 'columns' WHEN line_no = last_line_no THEN 'trailer'
-        ELSE 'data'
-    END"""
-    labelled = look_up(_with_places(content), ends, ["file_id"], "inner").withColumn("line_role", F.expr(role))
-    return labelled.selectExpr(
-        "file_id", "line_no", "line_role", "if(line_role = 'data', place - 2, NULL) AS row_no", "line_text"
+
+def failed_checks(verdicts: DataFrame) -> DataFrame:
+    """A row per rejected file and failed check."""
+    return verdicts.select("file_id", F.inline("failed_checks"))
+
+
+def data_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The data lines of the accepted files with their ``source_name``. Not being numbered, they need no sorting."""
+    accepted = verdicts.where("accepted").select("file_id", "source_name", "names_line_no", "trailer_line_no")
+    inner = _non_blank(lines).join(accepted, "file_id").where("names_line_no < line_no AND line_no < trailer_line_no")
+    return inner.drop("names_line_no", "trailer_line_no")
+
+
+def data_rows(verdicts: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``data_lines`` numbered as ``row_no``, with their ``stretch`` and the verdicts' columns named in ``keep``."""
+    placed = _placed(lines, verdicts.where("accepted").select("file_id", "source_name", *keep))
+    place = F.col("place")
+    return placed.where((place > _OPENING_LINES) & (place < F.col("file_size"))).select(
+        "file_id", "stretch", (place - _OPENING_LINES).alias("row_no"), "source_name", *keep, "line_text"
+    )
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(is_filled(F.col("line_text")))
+
+
+def _placed(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The non-blank lines, of ``files`` if given, with their ``place`` among the ``file_size`` of their file.
+
+    A first pass only counts the lines of each stretch. The lines themselves are shuffled once, by stretch.
+    """
+    key = ["file_id", "stretch"]
+    content = _non_blank(lines).withColumn("stretch", stretch_of(F.col("line_no")))
+    whole_file = Window.partitionBy("file_id")
+    stretches = content.groupBy(*key).count().select(
+        *key,
+        (F.sum("count").over(whole_file.orderBy("stretch")) - F.col("count")).alias("lines_before"),
+        F.sum("count").over(whole_file).alias("file_size"),
     )
+    if files is not None:
+        stretches = stretches.join(files, "file_id")
+    place_in_stretch = F.row_number().over(Window.partitionBy(*key).orderBy("line_no"))
+    return content.join(stretches, key).withColumn("place", F.col("lines_before") + place_in_stretch)
 
 
 def _frames(lines: DataFrame) -> DataFrame:
     """Each file's first, second and last non-blank line, and their number. Only those lines are shuffled."""
-    content, line = _content(lines), "struct(line_no, line_text)"
+    content, line = _non_blank(lines), F.struct("line_no", "line_text")
     # Spark applies a limit on a row number inside each task too, before the shuffle.
-    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    place = F.col("place")
     opening = (
-        content.withColumn("place", place)
-        .where("place <= 2")
+        content.withColumn("place", F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")))
+        .where(place <= _OPENING_LINES)
         .groupBy("file_id")
-        .agg(
-            F.expr(f"min_by({line}, line_no) AS header"),
-            F.expr(f"max({line}) FILTER (WHERE place = 2) AS names"),
-        )
+        .agg(F.max(F.when(place == 1, line)).alias("header"), F.max(F.when(place == 2, line)).alias("names"))
     )
-    closing = content.groupBy("file_id").agg(F.expr(f"max_by({line}, line_no) AS trailer"), F.count("*").alias("size"))
+    closing = content.groupBy("file_id").agg(F.max_by(line, "line_no").alias("trailer"), F.count("*").alias("file_size"))
     return opening.join(closing, "file_id")
 
 
-def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
-    """Judge each candidate by its control header, column names, trailer and row count.
-
-    Adds ``business_date``, ``data_rows``, ``accepted``, the failed codes as ``reasons``, and ``failed_checks``, which
-    has the line at fault and a message for each. A missing line fails its check.
-    """
-
-    def after_prefix(line: str, prefix: str, digits: str) -> str:
-        return captured(f"{line}.line_text", f"{re.escape(prefix)} ({digits})")
-
-    def expected(text) -> str:
-        return per_source(sources, lambda source: literal(text(source)))
-
-    def failure(code: str, failed: str, line: str, message: str) -> str:
-        found = f"{line}.line_no AS line_no, {line}.line_text AS found_text"
-        return f"if({failed}, struct('{code}' AS code, {found}, concat('Expected ', {message}) AS message), NULL)"
-
-    framed = candidates(files, sources).join(_frames(lines), "file_id", "left")
-    read = framed.selectExpr(
-        "*",
-        per_source(sources, lambda source: after_prefix("header", source.header_prefix, "[0-9]{7}")) + " AS day",
-        per_source(sources, lambda source: after_prefix("trailer", source.trailer_prefix, "[0-9]+")) + " AS declared",
-        "greatest(size - 3, 0) AS data_rows",
-    ).withColumn("business_date", F.expr(ordinal_date("day")))
-
-    names = expected(lambda source: source.column_delimiter.join(source.expected_columns))
-    miscounted = "declared IS NOT NULL AND try_cast(declared AS bigint) IS DISTINCT FROM data_rows"
-    checks = [
-        failure("BAD_HEADER", "business_date IS NULL", "header", expected(lambda s: f"{s.header_prefix} YYYYDDD")),
-        failure("BAD_COLUMNS", f"names.line_text IS DISTINCT FROM {names}", "names", names),
-        failure("BAD_TRAILER", "declared IS NULL", "trailer", expected(lambda s: f"{s.trailer_prefix} <row count>")),
-        failure("COUNT_MISMATCH", miscounted, "trailer", "concat('a row count of ', data_rows)"),
-    ]
-    return read.withColumn("failed_checks", F.expr(f"array_compact(array({', '.join(checks)}))")).selectExpr(
-        *files.columns,
-        "business_date",
-        "data_rows",
-        "array_join(failed_checks.code, ',') AS reasons",
-        "size(failed_checks) = 0 AS accepted",
-        "failed_checks",
+def _failures(sources: Sequence[FeedSource]) -> Column:
+    """The array of a file's failed checks."""
+    header = per_source(sources, lambda source: f"{source.header_prefix} YYYYDDD")
+    names = per_source(sources, lambda source: source.column_delimiter.join(source.expected_columns))
+    trailer = per_source(sources, lambda source: f"{source.trailer_prefix} <row count>")
+    stated_count, actual_count = F.col("stated_count"), F.col("data_rows")
+    miscounted = (stated_count != "") & ~stated_count.try_cast("bigint").eqNullSafe(actual_count)
+    checks = F.array(
+        _failure("BAD_HEADER", F.isnull("business_date"), "header", header),
+        _failure("BAD_COLUMNS", ~F.col("names.line_text").eqNullSafe(names), "names", names),
+        _failure("BAD_TRAILER", ~(stated_count > "").eqNullSafe(True), "trailer", trailer),
+        _failure("COUNT_MISMATCH", miscounted, "trailer", F.format_string("a row count of %d", actual_count)),
     )
+    return F.array_compact(checks)
 
 
-def failed_checks(verdicts: DataFrame) -> DataFrame:
-    """A row per rejected file and failed check."""
-    return verdicts.selectExpr("file_id", "inline(failed_checks)")
-
-
-def data_rows(verdicts: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
-    """The data lines of the accepted files, numbered as ``row_no``, with the verdicts' columns named in ``keep``."""
-    accepted = verdicts.where("accepted").select("file_id", "source_name", "data_rows", *keep)
-    placed = _with_places(_content(lines).join(accepted, "file_id"))
-    return placed.where("place > 2 AND place <= data_rows + 2").selectExpr(
-        "file_id", "source_name", *keep, "place - 2 AS row_no", "line_text"
+def _failure(code: str, failed: Column, line: str, expected: Column) -> Column:
+    report = F.struct(
+        F.lit(code).alias("code"),
+        f"{line}.line_no",
+        F.col(f"{line}.line_text").alias("found_text"),
+        F.format_string("Expected %s", expected).alias("message"),
     )
+    return F.when(failed, report)

@@ -2,31 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import quoted
+from recordflow.functions.columns import quoted
 from recordflow.sources.workspace import materialize
 
+# A hot key is cut into slices of about this many rows.
 SLICE_ROWS = 50_000
 
 _MAX_SALTED_KEYS = 10_000
 _MAX_SLICES = 10_000
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order``, which lists the terms of a SQL ``ORDER BY``.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Each key's first row by ``order``.
 
     Spark turns a limit on a row number into a group limit that also runs before the shuffle. Every task thus picks its
     own winner, and a hot key sends one row per task.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is highest in the ``order`` columns."""
-    return first_per_key(rows, key, [f"{quoted(column)} DESC" for column in order])
+    return first_per_key(rows, key, [F.desc(quoted(column)) for column in order])
+
+
+def highest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Each key with its highest ``version``."""
+    return rows.groupBy(*key).agg(F.max(version).alias(version))
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,25 +45,29 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(key), how)
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that may have many rows per key, salting the hot keys by ``row_id``.
+def listed_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``rows`` that agree with some row of ``keys`` in all of its columns."""
+    return look_up(rows, keys, keys.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
 
-    Adaptive execution weighs a join by its input, so it overlooks a key whose output is large only through fan-out.
-    The hottest keys are therefore sliced here, which bounds what is broadcast; any others are left to it.
-    """
-    slices = F.expr(f"least(count(*) div {SLICE_ROWS} + 1, {_MAX_SLICES}) AS _slices")
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(slices)
-    hot = materialize(sizes.where("_slices > 1").orderBy(F.desc("_slices"), key).limit(_MAX_SALTED_KEYS))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sliced = side.join(F.broadcast(hot), key, "left").fillna({"_slices": 1})
-        return sliced.withColumn("_salt", F.expr(salt)).drop("_slices")
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most frequent values of ``key``, each with the number of ``slices`` that ``fan_out`` should cut it into.
+
+    There are at most 10,000, so they can be broadcast. Any key left out holds under a 10,000th of the rows.
+    """
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > SLICE_ROWS)
+    slices = F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(_MAX_SLICES))
+    return materialize(sizes.orderBy(F.desc("count"), key).limit(_MAX_SALTED_KEYS).select(key, slices.alias("slices")))
 
-    left = salted(rows, f"pmod(xxhash64({row_id}), _slices)")
-    return left.join(salted(table, "explode(sequence(0, _slices - 1))"), [key, "_salt"], "left").drop("_salt")
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str, hot: DataFrame) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` that may have many rows per key, salting the ``hot_keys`` by ``row_id``.
 
-def newest_version(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """All rows of each key's highest ``version``."""
-    newest = rows.groupBy(*key).agg(F.max(version).alias(version))
-    return look_up(rows, newest, [*key, version], "left_semi").selectExpr(*map(quoted, rows.columns))
+    Adaptive execution weighs a join by its input, so it overlooks a key whose output is large only through fan-out.
+    Here each row of a hot key goes to one of its slices, and the table's rows for that key go to all of them.
+    """
+    sliced = F.broadcast(hot.withColumnRenamed("slices", "_slices"))
+    slices = F.coalesce("_slices", F.lit(1))
+    left = rows.join(sliced, key, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), slices))
+    right = table.join(sliced, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return left.drop("_slices").join(right.drop("_slices"), [key, "_salt"], "left").drop("_salt")

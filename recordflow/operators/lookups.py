@@ -1,38 +1,30 @@
 """Resolve the securities that trades name, by ``id_scheme`` and ``instrument_ref``, against the reference data.
 
-No lookup drops or multiplies trades unless it says so. Reference data grows with the business, so it is never forced
-into a broadcast, and one security may hold a large share of the feed, so every join can be split on a hot key.
+No lookup drops or multiplies trades unless it says so, and each joins the trades only once. Reference data grows with
+the business, so it is never forced into a broadcast. One security may hold a large share of the feed, so every join
+can be split on a hot key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import is_in
-from recordflow.functions.text import is_blank
-from recordflow.operators.keyed import fan_out, look_up
-from recordflow.operators.records import ALT_SCHEMES, identifiers, listings, owners
+from recordflow.operators.keyed import fan_out, hot_keys, look_up
+from recordflow.operators.records import LISTING_DETAILS, alternate_ids, identifiers, listings, owners
 
 # The schemes in which a trade may name its security, each with its column in the trading lines.
 SCHEME_COLUMNS = {"entity": "entity_id", "alt_a": "alt_a", "alt_b": "alt_b"}
 
-_TRADE_REF = ["id_scheme", "instrument_ref"]
-_AS_TRADE_REF = {"scheme": "id_scheme", "alt_id": "instrument_ref"}
-_KNOWN_SCHEME = is_in("id_scheme", SCHEME_COLUMNS)
-_NAMES_A_SECURITY = f"{_KNOWN_SCHEME} AND NOT {is_blank('instrument_ref')}"
+TRADE_REF = ["instrument_ref", "id_scheme"]
 
-# 2^14 registers give a standard error of about 0.8% in 16 KB, and small sets are counted almost exactly.
-_SKETCH_BITS = 14
 
-
-def distinct_trades(feed: DataFrame, *columns: str) -> DataFrame:
+def distinct_trades(feed: DataFrame, *columns: str | Column) -> DataFrame:
     """Each trade once, with ``trade_id`` and ``columns``. Deliveries of one trade are whole copies of each other."""
-    return feed.selectExpr("trade_id", *columns).distinct()
+    return feed.select("trade_id", *columns).distinct()
 
 
-def with_record(trades: DataFrame, records: DataFrame) -> DataFrame:
-    """Attach the canonical record whose entity ID is the trade's ``instrument_ref``; ``found`` says if there is one."""
-    keyed = records.withColumn("instrument_ref", F.col("entity_id"))
-    return look_up(trades, keyed, ["instrument_ref"]).withColumn("found", F.expr("entity_id IS NOT NULL"))
+def keyed_like_trades(reference_data: DataFrame) -> DataFrame:
+    """Give ``alt_id`` and ``scheme`` the names that they have in a trade."""
+    return reference_data.withColumnsRenamed({"alt_id": "instrument_ref", "scheme": "id_scheme"})
 
 
 def security_index(lines: DataFrame) -> DataFrame:
@@ -40,91 +32,60 @@ def security_index(lines: DataFrame) -> DataFrame:
     return owners(identifiers(lines, SCHEME_COLUMNS, "entity_id"))
 
 
-def with_entity(trades: DataFrame, index: DataFrame) -> DataFrame:
-    """Add each trade's ``entity_id`` and its ``status``: resolved, ambiguous, unknown or bad_scheme.
+def with_record(trades: DataFrame, records: DataFrame) -> DataFrame:
+    """Attach the record whose entity ID is the trade's ``instrument_ref``; ``found`` says if there is one."""
+    keyed = records.withColumn("instrument_ref", F.col("entity_id"))
+    return look_up(trades, keyed, ["instrument_ref"]).withColumn("found", F.isnotnull("entity_id"))
+
+
+def with_entity(trades: DataFrame, index: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Add each trade's ``entity_id``, that entity's columns in ``records``, and the lookup's ``status``.
 
-    ``index`` is the ``security_index``, or the reverse pointers if the trades use only alternate IDs.
+    The status is resolved, ambiguous, unknown or bad_scheme. ``index`` is the ``security_index``, or the reverse
+    pointers if the trades use only alternate IDs.
     """
-    pointers = index.select("scheme", "alt_id", "entity_id", "entity_count").withColumnsRenamed(_AS_TRADE_REF)
-    status = f"""CASE
-        WHEN entity_count = 1 THEN 'resolved'
-        WHEN entity_count > 1 THEN 'ambiguous'
-        WHEN {_KNOWN_SCHEME} THEN 'unknown'
-        ELSE 'bad_scheme'
-    END"""
-    return look_up(trades, pointers, _TRADE_REF).withColumn("status", F.expr(status)).drop("entity_count")
+    pointers = keyed_like_trades(index).select(*TRADE_REF, "entity_id", "entity_count")
+    if records is not None:
+        pointers = look_up(pointers, records, ["entity_id"])
+    status = (
+        F.when(F.col("entity_count") == 1, "resolved")
+        .when(F.col("entity_count") > 1, "ambiguous")
+        .when(F.col("id_scheme").isin(*SCHEME_COLUMNS), "unknown")
+        .otherwise("bad_scheme")
+    )
+    return look_up(trades, pointers, TRADE_REF).withColumn("status", status).drop("entity_count")
 
 
 def with_security(trades: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``security``, one name for all IDs of an entity. An ID that doesn't resolve stands for itself."""
-    security = "coalesce(concat('entity:', entity_id), concat(id_scheme, ':', nullif(instrument_ref, ''))) AS security"
-    return with_entity(trades, security_index(lines)).selectExpr(*trades.columns, security)
-
-
-def enrich(trades: DataFrame, index: DataFrame, records: DataFrame) -> DataFrame:
-    """Go from each trade's ID to its entity, and from there to the columns of ``records``."""
-    return look_up(with_entity(trades, index), records, ["entity_id"])
+    resolved = F.concat(F.lit("entity:"), "entity_id")
+    as_named = F.concat("id_scheme", F.lit(":"), F.nullif("instrument_ref", F.lit("")))
+    named = with_entity(trades, security_index(lines)).withColumn("security", F.coalesce(resolved, as_named))
+    return named.drop("entity_id", "status")
 
 
 def with_listing(trades: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the struct ``listing`` for each trade's alternate ID; null if no entity or several hold that ID."""
-    details = "struct(entity_id, other_id, market, market_code, market_id, currency, line_ids)"
-    held = listings(lines).groupBy("scheme", "alt_id").agg(F.expr(f"first({details}) AS listing"), F.count("*").alias("n"))
-    return look_up(trades, held.where("n = 1").drop("n").withColumnsRenamed(_AS_TRADE_REF), _TRADE_REF)
-
-
-def expand_to_lines(trades: DataFrame, lines: DataFrame, scheme: str = "alt_a") -> DataFrame:
-    """A row per trade and trading line that has the trade's ID in ``scheme``. A trade without any keeps one row."""
-    keyed = lines.withColumn("instrument_ref", F.col(SCHEME_COLUMNS[scheme]))
-    return fan_out(trades, keyed, "instrument_ref", row_id="trade_id")
-
-
-def unresolved_identifiers(feed: DataFrame, lines: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The feed's IDs that are ambiguous, retired (only in superseded rows of ``sheets``) or unknown."""
-    trades = distinct_trades(feed.where(_NAMES_A_SECURITY), *_TRADE_REF, "received_at")
-    usage = trades.groupBy(*_TRADE_REF).agg(
-        F.count("*").alias("trade_count"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-    )
-    ever_listed = identifiers(sheets, SCHEME_COLUMNS).distinct().withColumn("listed", F.lit(True))
-    unresolved = (
-        usage.join(security_index(lines).withColumnsRenamed(_AS_TRADE_REF), _TRADE_REF, "left")
-        .where("entity_id IS NULL")
-        .join(ever_listed.withColumnsRenamed(_AS_TRADE_REF), _TRADE_REF, "left")
+    listing = F.struct("entity_id", *LISTING_DETAILS, "line_ids")
+    claims = keyed_like_trades(listings(lines)).groupBy(*TRADE_REF)
+    held = claims.agg(F.first(listing).alias("listing"), F.count("*").alias("holders"))
+    return look_up(trades, held.where("holders = 1").drop("holders"), TRADE_REF)
+
+
+def with_market(trades: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add just the ``entity_id`` and ``market_code`` that ``with_listing`` would find, at much less cost."""
+    claims = keyed_like_trades(alternate_ids(lines, "entity_id", "market_code", "row_no"))
+    held = claims.groupBy(*TRADE_REF).agg(
+        F.min("entity_id").alias("entity_id"),
+        F.max("entity_id").alias("last_holder"),
+        F.min_by("market_code", "row_no").alias("market_code"),
     )
-    cause = "CASE WHEN entity_count > 1 THEN 'ambiguous' WHEN listed THEN 'retired' ELSE 'unknown' END AS cause"
-    return unresolved.selectExpr(*_TRADE_REF, cause, "trade_count", "first_received", "last_received")
-
-
-def market_turnover(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Daily trades, distinct entities and exact signed turnover per market and trade currency.
+    return look_up(trades, held.where("entity_id = last_holder").drop("last_holder"), TRADE_REF)
 
-    Trades are summed per listing and day first, so a busy security reaches the join as a few rows.
-    """
-    dated = feed.where(f"{is_in('id_scheme', ALT_SCHEMES)} AND traded_at IS NOT NULL")
-    trades = distinct_trades(dated, *_TRADE_REF, "currency", "date(traded_at) AS trade_date", "quantity", "price")
-    daily = trades.groupBy(*_TRADE_REF, "trade_date", "currency").agg(
-        F.expr("count(*) AS trades"), F.expr("sum(quantity * price) AS amount")
-    )
-    resolved = with_listing(daily, lines).where("listing IS NOT NULL")
-    return resolved.groupBy("trade_date", "listing.market_code", "currency").agg(
-        F.expr("sum(trades) AS trade_count"),
-        F.expr("count(DISTINCT listing.entity_id) AS entity_count"),
-        F.expr("cast(coalesce(sum(amount), 0) AS decimal(38, 4)) AS turnover"),
-    )
 
-
-def lookup_key_estimates(feed: DataFrame) -> DataFrame:
-    """Lookups and estimated distinct keys per scheme for each day, each month and ``all``.
-
-    The feed is sketched once per day, and the longer periods merge those sketches.
-    """
-    lookups = feed.where(_NAMES_A_SECURITY).withColumn("day", F.to_date("received_at"))
-    daily = lookups.groupBy("day", "id_scheme").agg(
-        F.count("*").alias("lookups"), F.hll_sketch_agg("instrument_ref", _SKETCH_BITS).alias("sketch")
-    )
-    periods = daily.selectExpr("*", "explode(array(string(day), left(string(day), 7), 'all')) AS period")
-    return periods.groupBy("period", "id_scheme").agg(
-        F.sum("lookups").alias("lookup_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_keys")
-    )
+def expand_to_lines(feed: DataFrame, lines: DataFrame, scheme: str = "alt_a") -> DataFrame:
+    """A row per distinct trade in ``scheme`` and trading line with its ID. A trade without any line keeps one row."""
+    feed = feed.where(F.col("id_scheme") == scheme)
+    keyed = lines.withColumn("instrument_ref", F.col(SCHEME_COLUMNS[scheme]))
+    hot = hot_keys(feed, "instrument_ref")
+    return fan_out(distinct_trades(feed, "instrument_ref"), keyed, "instrument_ref", "trade_id", hot)

@@ -3,6 +3,7 @@
 A mapping is only a projection. It shuffles nothing, keeps every input column and works the same on streams.
 """
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Iterable
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from recordflow.config import Config, ConfigError, one_of, required
-from recordflow.functions.sql import literal, quoted
-from recordflow.functions.transforms import CONSTANT_TYPES, Source, Transform, typed_literal, typed_value
+from recordflow.functions.columns import quoted
+from recordflow.functions.constants import CONSTANT_TYPES, typed_literal, typed_value
+from recordflow.functions.transforms import Source, Transform
 from recordflow.operators.nested import NestedWriter
 
 logger = logging.getLogger(__name__)
@@ -47,7 +49,7 @@ class Rule:
         return cls(
             targets=(targets,) if isinstance(targets, str) else tuple(targets),
             source=config.get("from"),
-            value=str(value).lower() if isinstance(value, bool) else None if value is None else str(value),
+            value=value if isinstance(value, str | None) else json.dumps(value),
             value_type=CONSTANT_TYPES[one_of(type_name, CONSTANT_TYPES, "constant type")],
             transform=None if transform is None else Transform.of(transform, config.get("args")),
         )
@@ -79,7 +81,9 @@ class Rule:
         if self.kind == "constant":
             return typed_literal(self.value, self.value_type)
         schema = writer.schema_for([*self.reads, *(path.partition(".")[0] for path in self.reads)])
-        source = Source(F.col(quoted(self.source)), schema[self.source].dataType) if self.source in self.reads else None
+        if self.source not in self.reads:
+            return self.transform(None)
+        source = Source(F.col(quoted(self.source)), schema[self.source].dataType)
         return self.transform(source) if self.transform else source.column
 
 
@@ -129,26 +133,6 @@ class Mapper:
                 available.update(target.partition(".")[0] for target in rule.targets)
         return usable, skipped
 
-    def audit(self, rows: DataFrame) -> DataFrame:
-        """Measure what every rule reads, writes and changes, in one pass over ``rows``.
-
-        Gives a row per rule and target. Each write is measured as it is made, whatever later rules do to its target.
-        ``changed_rows`` compares the result with the source, so it is null unless the rule reads exactly one field.
-        """
-        writes = [(rule, target) for rule in self.sort_rules(rows.columns)[0] for target in rule.targets]
-        writer = NestedWriter(rows)
-        for index, (rule, target) in enumerate(writes):
-            result = rule.result(writer)
-            writer.write([f"_after{index}"], result)
-            if len(rule.reads) == 1:
-                writer.write([f"_before{index}"], F.col(quoted(rule.source) if rule.source in rule.reads else rule.reads[0]))
-            writer.write(target.split("."), result)
-        traced = writer.result()
-        types = dict(traced.dtypes)
-        entries = (_audit_entry(index, rule, target, types) for index, (rule, target) in enumerate(writes))
-        log = traced.selectExpr(f"cast(array({', '.join(entries)}) AS array<struct<{_AUDIT_FIELDS}>>) AS entries")
-        return log.selectExpr(f"{literal(self.name)} AS processor", "inline(entries)")
-
     def _warn_about_collisions(self, targets: list[str]) -> None:
         if repeated := [target for target, writes in Counter(targets).items() if writes > 1]:
             logger.warning("%s writes targets more than once; the last write wins: %s", self.name, ", ".join(repeated))
@@ -157,24 +141,6 @@ class Mapper:
             logger.warning("%s mixes flat and nested writes; the last write wins: %s", self.name, ", ".join(mixed))
 
 
-_AUDIT_FIELDS = (
-    "target_path string, rule_kind string, source_columns string, "
-    "row_count bigint, null_results bigint, changed_rows bigint"
-)
-
-
-def _audit_entry(index: int, rule: Rule, target: str, types: dict[str, str]) -> str:
-    before, after = f"_before{index}", f"_after{index}"
-    if before not in types:
-        changed = "NULL"
-    elif types[before] == types[after] and "map<" not in types[before]:
-        changed = f"count_if({before} IS DISTINCT FROM {after})"
-    else:
-        changed = f"count_if(string({before}) IS DISTINCT FROM string({after}))"
-    labels = ", ".join(map(literal, [target, rule.kind, ",".join(rule.reads)]))
-    return f"struct({labels}, count(*), count_if({after} IS NULL), {changed})"
-
-
 def apply_mappings(rows: DataFrame, rules: Iterable[Config], strict: bool = False) -> DataFrame:
     """Map ``rows`` by a list of rule settings."""
     return Mapper.from_config({"mappings": list(rules), "strict": strict})(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from recordflow.functions.sql import quoted
+from recordflow.functions.columns import quoted
 
 
 @dataclass

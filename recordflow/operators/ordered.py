@@ -1,19 +1,18 @@
 """Row numbers and running values over groups of any size.
 
 A plain window sends a whole group to one task, which fails when one file, sheet, publisher or broker holds a large
-share of the data. These operators cut every group into bounded stretches, work on the stretches in parallel, and pass
-only one summary row from each stretch to the next.
+share of the data. These operators cut every group into *stretches* of a bounded number of rows, work on the stretches
+in parallel, and pass only one summary row from each stretch to the next.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import quoted
+from recordflow.functions.numbers import div
 from recordflow.sources.workspace import materialize
 
 STRETCH_ROWS = 1 << 15
@@ -25,40 +24,52 @@ _ROW_BITS = 33
 
 
 class Running(NamedTuple):
-    """A running ``sum``, ``max`` or ``last`` of a SQL expression. Nulls are passed over.
+    """A running ``sum``, ``max`` or ``last`` of a value. Nulls are passed over.
 
     With ``earlier_only`` the row's own value is left out, so a group's first row gets null.
     """
 
     kind: Literal["sum", "max", "last"]
-    value: str
+    value: Column
     earlier_only: bool = False
 
-    def total(self, column: str, position: str) -> str:
-        """The aggregate of a whole stretch, whose rows come in any order."""
+    def in_order(self, column: str) -> Column:
+        """The aggregate for an ordered window."""
         if self.kind == "last":
-            return f"max_by({column}, if({column} IS NULL, NULL, {position}))"
-        return f"{self.kind}({column})"
+            return F.last(column, ignorenulls=True)
+        return F.sum(column) if self.kind == "sum" else F.max(column)
 
-    def over(self, column: str, window: str, through: str = "CURRENT ROW") -> str:
-        """The aggregate from the start of an ordered window."""
-        function = f"last({column}, true)" if self.kind == "last" else f"{self.kind}({column})"
-        return f"{function} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
+    def in_any_order(self, column: str, position: Column) -> Column:
+        """The same aggregate for rows that come unsorted."""
+        if self.kind == "last":
+            return F.max_by(column, F.when(F.isnotnull(column), position))
+        return self.in_order(column)
+
+
+def stretch_of(position: Column) -> Column:
+    """The number of the stretch that a whole-number position falls into."""
+    return div(position, STRETCH_ROWS)
+
+
+def positions_in(stretch: Column, last: Column) -> Column:
+    """The array of all positions of a stretch, ending early at ``last``."""
+    first = stretch * STRETCH_ROWS
+    return F.sequence(first, F.least(first + (STRETCH_ROWS - 1), last))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add column ``name``, numbering all rows from 1 without gaps by the ``order`` columns, nulls first.
 
-    The sorted ranges are written before they are counted, since Spark would draw other range bounds on a second run.
-    Only the counts are collected, one per shuffle partition.
+    The rows are sorted in ranges, and each range continues from the sizes of those before it. The ranges are written
+    before they are counted, since Spark would draw other bounds on a second run. Only the sizes are collected, one per
+    shuffle partition.
     """
     arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = materialize(arranged.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"int(shiftright({name}, {_ROW_BITS}))"
-    sizes = dict(ranges.groupBy(F.expr(partition)).count().collect())
+    range_no, place_in_range = F.shiftright(name, _ROW_BITS), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(ranges.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    start = f"from_json('{json.dumps(starts)}', 'array<bigint>')[{partition}]"
-    return ranges.withColumn(name, F.expr(f"{start} + ({name} & {(1 << _ROW_BITS) - 1})"))
+    return ranges.withColumn(name, F.get(F.lit(starts), range_no) + place_in_range)
 
 
 def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str, Running]) -> DataFrame:
@@ -67,26 +78,27 @@ def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str
     ``position`` must be a non-null whole number that is unique within its group, which is what bounds a stretch. Use
     ``with_position`` first for any other order. ``rows`` is read more than once, so it should be cheap to compute.
     """
-    kept = [quoted(column) for column in rows.columns if column not in values]
-    stretches = rows.selectExpr(
-        *kept,
-        f"{position} div {STRETCH_ROWS} AS _stretch",
-        *(f"{running.value} AS {name}" for name, running in values.items()),
-    )
+    inputs = {name: running.value for name, running in values.items()}
+    stretches = rows.withColumns({"_stretch": stretch_of(F.col(position)), **inputs})
     if (divided := _divided_groups(stretches, group)) is not None:
-        # A carried row has no position, so it sorts to the head of the stretch that it is passed to.
         stretches = stretches.unionByName(_carried(divided, group, position, values), allowMissingColumns=True)
-    within = f"PARTITION BY {group}, _stretch ORDER BY {position} NULLS FIRST"
-    results = (
-        f"{running.over(name, within, '1 PRECEDING' if running.earlier_only else 'CURRENT ROW')} AS {name}"
+
+    # A carried row has no position, so it sorts to the head of the stretch that it is passed to, and is dropped after.
+    stretch = Window.partitionBy(group, "_stretch").orderBy(F.asc_nulls_first(position))
+    so_far, earlier = (stretch.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    results = {
+        name: running.in_order(name).over(earlier if running.earlier_only else so_far)
         for name, running in values.items()
-    )
-    return stretches.selectExpr(*kept, *results).where(f"{position} IS NOT NULL")
+    }
+    return stretches.withColumns(results).where(F.isnotnull(position)).drop("_stretch")
 
 
 def _divided_groups(stretches: DataFrame, group: str) -> DataFrame | None:
-    """At least the rows of all groups with several stretches, or None if there are no such groups."""
-    spans = stretches.groupBy(group).agg(F.expr("min(_stretch) < max(_stretch) AS divided"))
+    """At least the rows of all groups with several stretches, or None if there are no such groups.
+
+    Usually they are few, and looking for them costs far less than summarising every group would.
+    """
+    spans = stretches.groupBy(group).agg((F.min("_stretch") < F.max("_stretch")).alias("divided"))
     divided = [row[group] for row in spans.where("divided").take(_MAX_LISTED_GROUPS)]
     if len(divided) == _MAX_LISTED_GROUPS or None in divided:
         return stretches
@@ -95,12 +107,10 @@ def _divided_groups(stretches: DataFrame, group: str) -> DataFrame | None:
 
 def _carried(stretches: DataFrame, group: str, position: str, values: Mapping[str, Running]) -> DataFrame:
     """For each stretch but a group's first, one row with the running values of all stretches before it."""
-    totals = stretches.groupBy(group, "_stretch").agg(
-        *(F.expr(f"{running.total(name, position)} AS {name}") for name, running in values.items())
+    place = F.col(position)
+    summaries = stretches.groupBy(group, "_stretch").agg(
+        *(running.in_any_order(name, place).alias(name) for name, running in values.items())
     )
-    across = f"PARTITION BY {group} ORDER BY _stretch"
-    return totals.selectExpr(
-        group,
-        f"lead(_stretch) OVER ({across}) AS _stretch",
-        *(f"{running.over(name, across)} AS {name}" for name, running in values.items()),
-    ).where("_stretch IS NOT NULL")
+    across = Window.partitionBy(group).orderBy("_stretch")
+    totals = {name: running.in_order(name).over(across) for name, running in values.items()}
+    return summaries.withColumns({**totals, "_stretch": F.lead("_stretch").over(across)}).where("_stretch IS NOT NULL")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.numbers import exact_bigint, exact_decimal
 from recordflow.functions.times import iso_date
-from recordflow.operators.lookups import distinct_trades
 
 
 def typed_confirmations(cells: DataFrame) -> DataFrame:
@@ -13,16 +12,13 @@ def typed_confirmations(cells: DataFrame) -> DataFrame:
 
     A number that those types can't hold exactly becomes null, since it can't equal any trade's.
     """
-    return cells.selectExpr(
-        "file_id",
-        "row_no",
-        "modified_at",
-        f"{exact_bigint('trade_id')} AS trade_id",
-        "instrument_ref",
-        "side",
-        f"{exact_bigint('quantity')} AS quantity",
-        f"{exact_decimal('price', 12, 4)} AS price",
-        f"{iso_date('settle_date')} AS settle_date",
+    return cells.withColumns(
+        {
+            "trade_id": exact_bigint(F.col("trade_id")),
+            "quantity": exact_bigint(F.col("quantity")),
+            "price": exact_decimal(F.col("price"), 12, 4),
+            "settle_date": iso_date(F.col("settle_date")),
+        }
     )
 
 
@@ -31,22 +27,22 @@ def reconcile(feed: DataFrame, confirmations: DataFrame) -> DataFrame:
 
     ``status`` is matched, break, unconfirmed (only booked) or unknown_trade (only confirmed).
     """
-    trades = distinct_trades(feed, "quantity", "price", "true AS booked")
-    identified = confirmations.where("trade_id IS NOT NULL").groupBy("trade_id")
-    confirmed = identified.agg(
-        F.expr("count(*) AS confirmations"),
-        F.expr("max(struct(modified_at, file_id, row_no, quantity, price)) AS latest"),
+    # Removing the copies by trade_id alone lets the join below use the same shuffle.
+    trades = feed.select("trade_id", "quantity", "price").dropDuplicates(["trade_id"]).withColumn("booked", F.lit(True))
+    identified = confirmations.where("trade_id IS NOT NULL")
+    confirmed = identified.groupBy("trade_id").agg(
+        F.count("*").alias("confirmation_count"),
+        F.max(F.struct("modified_at", "file_id", "row_no", "quantity", "price")).alias("latest"),
     )
-    status = """CASE
-        WHEN latest IS NULL THEN 'unconfirmed'
-        WHEN booked IS NULL THEN 'unknown_trade'
-        WHEN quantity = latest.quantity AND price = latest.price THEN 'matched'
-        ELSE 'break'
-    END"""
-    return trades.join(confirmed, "trade_id", "full").selectExpr(
-        "trade_id",
-        f"{status} AS status",
-        "coalesce(confirmations, 0) AS confirmation_count",
-        "latest.file_id",
-        "latest.row_no",
+    latest = F.col("latest")
+    status = (
+        F.when(latest.isNull(), "unconfirmed")
+        .when(F.isnull("booked"), "unknown_trade")
+        .when((F.col("quantity") == latest["quantity"]) & (F.col("price") == latest["price"]), "matched")
+        .otherwise("break")
+    )
+    return (
+        trades.join(confirmed, "trade_id", "full")
+        .select("trade_id", status.alias("status"), "confirmation_count", "latest.file_id", "latest.row_no")
+        .fillna({"confirmation_count": 0})
     )

@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.components import connected_components
 from recordflow.operators.keyed import look_up
+from recordflow.sources.workspace import materialize
 
 # The two schemes of alternate IDs that a listing has, each with its counterpart.
 OTHER_SCHEME = {"alt_a": "alt_b", "alt_b": "alt_a"}
 ALT_SCHEMES = tuple(OTHER_SCHEME)
 
+# A record's lists of IDs, each with the column of the lines that it is drawn from.
+ID_LISTS = {"sedols": "sedol", "alt_a_ids": "alt_a", "alt_b_ids": "alt_b"}
+
+# What a listing takes from its first line; ``other_id`` is its ID in the other scheme.
+LISTING_DETAILS = ("other_id", "market", "market_code", "market_id", "currency")
+
 # The columns in which a shared value means that two entities are the same security.
 LINKING_COLUMNS = ("isin", "cusip", "sedol", "alt_a", "alt_b")
 
-_ID_LISTS = {"sedols": "sedol", "alt_a_ids": "alt_a", "alt_b_ids": "alt_b"}
-_LISTING_DETAILS = "other_id, market, market_code, market_id, currency"
-_WITHOUT_NULLS = "map('ignoreNullFields', 'true')"
-
 
 def identifiers(lines: DataFrame, schemes: Mapping[str, str], *keep: str) -> DataFrame:
-    """A ``scheme`` and ``alt_id`` for each non-null ID of each line; ``schemes`` names each scheme's column."""
-    pairs = ", ".join(f"struct('{scheme}' AS scheme, {column} AS alt_id)" for scheme, column in schemes.items())
-    return lines.selectExpr(f"inline(array({pairs}))", *keep).where("alt_id IS NOT NULL")
+    """An ``alt_id`` and its ``scheme`` for each non-null ID of each line; ``schemes`` names each scheme's column."""
+    ids = (F.struct(F.col(column).alias("alt_id"), F.lit(name).alias("scheme")) for name, column in schemes.items())
+    return lines.select(F.inline(F.array(*ids)), *keep).where("alt_id IS NOT NULL")
 
 
 def alternate_ids(lines: DataFrame, *keep: str) -> DataFrame:
@@ -36,91 +39,64 @@ def alternate_ids(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def owners(claims: DataFrame) -> DataFrame:
-    """Per ``scheme`` and ``alt_id``, how many entities claim it, and the ``entity_id`` if only one does."""
-    distinct = claims.select("scheme", "alt_id", "entity_id").distinct()
-    return distinct.groupBy("scheme", "alt_id").agg(
-        F.expr("if(count(*) = 1, min(entity_id), NULL) AS entity_id"), F.expr("count(*) AS entity_count")
+    """Per ``alt_id`` and ``scheme``, how many entities claim it, and the ``entity_id`` if only one does."""
+    distinct = claims.select("alt_id", "scheme", "entity_id").distinct()
+    return distinct.groupBy("alt_id", "scheme").agg(
+        F.when(F.count("*") == 1, F.min("entity_id")).alias("entity_id"), F.count("*").alias("entity_count")
     )
 
 
 def reverse_pointers(lines: DataFrame) -> DataFrame:
     """The index from each alternate ID to its entity. An ID with several entities is flagged and points to none."""
-    return owners(alternate_ids(lines, "entity_id")).selectExpr(
+    return owners(alternate_ids(lines, "entity_id")).select(
         "scheme",
         "alt_id",
-        "concat(scheme, ':', alt_id) AS pointer_key",
+        F.concat_ws(":", "scheme", "alt_id").alias("pointer_key"),
         "entity_id",
         "entity_count",
-        "entity_count > 1 AS ambiguous",
+        (F.col("entity_count") > 1).alias("ambiguous"),
     )
 
 
 def canonical_records(lines: DataFrame) -> DataFrame:
     """One row per entity: its first ISIN and CUSIP, sorted lists of its other IDs, and its number of lines."""
+    row_no = F.col("row_no")
     return lines.groupBy("entity_id").agg(
-        *(F.expr(f"min_by({code}, row_no) FILTER (WHERE {code} IS NOT NULL) AS {code}") for code in ("isin", "cusip")),
-        *(F.expr(f"sort_array(collect_set({column})) AS {name}") for name, column in _ID_LISTS.items()),
-        F.expr("count(*) AS line_count"),
+        *(F.min_by(code, F.when(F.isnotnull(code), row_no)).alias(code) for code in ("isin", "cusip")),
+        *(F.sort_array(F.collect_set(column)).alias(name) for name, column in ID_LISTS.items()),
+        F.count("*").alias("line_count"),
     )
 
 
+def with_joined_ids(records: DataFrame) -> DataFrame:
+    """Turn whichever lists of IDs ``records`` has into comma-separated text."""
+    return records.withColumns({name: F.array_join(name, ",") for name in ID_LISTS if name in records.columns})
+
+
 def listings(lines: DataFrame) -> DataFrame:
     """One row per entity, scheme and alternate ID, with its first line's details and the IDs of all its lines."""
-    named = alternate_ids(lines, "*").withColumn("other_id", F.expr("if(scheme = 'alt_a', alt_b, alt_a)"))
-    grouped = named.groupBy("entity_id", "scheme", "alt_id").agg(
-        F.expr(f"min_by(struct({_LISTING_DETAILS}), row_no) AS details"),
-        F.expr("sort_array(collect_list(line_id)) AS line_ids"),
+    other_id = F.when(F.col("scheme") == "alt_a", F.col("alt_b")).otherwise(F.col("alt_a"))
+    named = alternate_ids(lines, "*").withColumn("other_id", other_id)
+    grouped = named.groupBy("alt_id", "scheme", "entity_id").agg(
+        F.min_by(F.struct(*LISTING_DETAILS), "row_no").alias("details"),
+        F.sort_array(F.collect_list("line_id")).alias("line_ids"),
     )
-    return grouped.selectExpr("entity_id", "scheme", "alt_id", "details.*", "line_ids")
+    return grouped.select("entity_id", "scheme", "alt_id", "details.*", "line_ids")
 
 
 def listing_maps(lines: DataFrame) -> DataFrame:
     """One row per entity with listings: a map ``<scheme>_listings`` for each scheme, in order of alternate ID."""
-    entry = f"struct(alt_id, struct({_LISTING_DETAILS}, line_ids))"
-    maps = (
-        f"map_from_entries(sort_array(collect_list({entry}) FILTER (WHERE scheme = '{scheme}'))) AS {scheme}_listings"
-        for scheme in ALT_SCHEMES
-    )
-    return listings(lines).groupBy("entity_id").agg(*map(F.expr, maps))
+    entry = F.struct("alt_id", F.struct(*LISTING_DETAILS, "line_ids"))
+    entries = {scheme: F.collect_list(F.when(F.col("scheme") == scheme, entry)) for scheme in ALT_SCHEMES}
+    maps = (F.map_from_entries(F.sort_array(found)).alias(f"{scheme}_listings") for scheme, found in entries.items())
+    return listings(lines).groupBy("entity_id").agg(*maps)
 
 
 def full_records(lines: DataFrame) -> DataFrame:
     """The canonical records together with their listing maps, which are empty for an entity without listings."""
     records = canonical_records(lines).join(listing_maps(lines), "entity_id", "left")
-    return records.withColumns(
-        {f"{scheme}_listings": F.expr(f"coalesce({scheme}_listings, map())") for scheme in ALT_SCHEMES}
-    )
-
-
-def _exported_maps() -> dict[str, str]:
-    """The listing maps under the member names that consumers of the exports read."""
-    return {
-        f"{scheme}_market_map": f"""transform_values({scheme}_listings, (alt_id, listing) -> struct(
-            listing.other_id AS {other}, listing.market AS market, listing.market_code AS code,
-            listing.market_id AS id, listing.currency AS currency, listing.line_ids AS trading_line_ids))"""
-        for scheme, other in OTHER_SCHEME.items()
-    }
-
-
-def as_json_documents(records: DataFrame) -> DataFrame:
-    """Each of the ``full_records`` as a compact JSON ``document`` without null members."""
-    maps = ", ".join(f"{value} AS {name}" for name, value in _exported_maps().items())
-    members = f"struct(isin, cusip, sedols AS sedol, alt_a_ids, alt_b_ids, {maps})"
-    return records.selectExpr("entity_id", f"to_json({members}, {_WITHOUT_NULLS}) AS document")
-
-
-def as_hash_rows(records: DataFrame) -> DataFrame:
-    """The ``full_records`` as fields of cache hashes: lists joined by commas, maps as JSON, and no row for a null."""
-    fields = records.selectExpr(
-        "concat('entity:', entity_id) AS cache_key",
-        "isin",
-        "cusip",
-        "array_join(sedols, ',') AS sedol",
-        "array_join(alt_a_ids, ',') AS alt_a_ids",
-        "array_join(alt_b_ids, ',') AS alt_b_ids",
-        *(f"to_json({value}, {_WITHOUT_NULLS}) AS {name}" for name, value in _exported_maps().items()),
-    )
-    return fields.unpivot("cache_key", None, "field_name", "field_value").where("field_value IS NOT NULL")
+    maps = [f"{scheme}_listings" for scheme in ALT_SCHEMES]
+    return records.withColumns({name: F.coalesce(name, F.create_map()) for name in maps})
 
 
 def identifier_groups(lines: DataFrame) -> DataFrame:
@@ -129,13 +105,13 @@ def identifier_groups(lines: DataFrame) -> DataFrame:
     The holders of an identifier are each linked to the smallest of them only, so the links grow with the lines and not
     with the pairs of holders.
     """
-    claims = identifiers(lines, {column: column for column in LINKING_COLUMNS}, "entity_id").distinct()
-    shared = claims.groupBy("scheme", "alt_id").agg(F.min("entity_id").alias("hub"), F.count("*").alias("holders"))
-    links = look_up(claims, shared.where("holders > 1"), ["scheme", "alt_id"], "inner").select("entity_id", "hub")
+    lines = materialize(lines.select("entity_id", *LINKING_COLUMNS))
+    claims = identifiers(lines, {column: column for column in LINKING_COLUMNS}, "entity_id")
+    holders = claims.groupBy("alt_id", "scheme").agg(F.min("entity_id").alias("hub"), F.max("entity_id").alias("last"))
+    links = look_up(claims, holders.where("hub != last"), ["alt_id", "scheme"], "inner").select("entity_id", "hub")
+
     members = connected_components(links).toDF("entity_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     entities = lines.select("entity_id").distinct().join(members, "entity_id", "left")
-    grouped = entities.selectExpr("entity_id", "coalesce(group_id, entity_id) AS group_id")
-    return look_up(grouped, sizes, ["group_id"]).selectExpr(
-        "entity_id", "group_id", "coalesce(group_size, 1) AS group_size"
-    )
+    grouped = entities.withColumn("group_id", F.coalesce("group_id", "entity_id"))
+    return look_up(grouped, sizes, ["group_id"]).select("entity_id", "group_id", "group_size").fillna({"group_size": 1})

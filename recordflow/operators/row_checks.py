@@ -1,121 +1,131 @@
 """Checking the data rows of feed files against their sources' column rules. Nothing here shuffles the rows."""
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.numbers import DECIMAL, INTEGER, is_above, is_below
-from recordflow.functions.sql import is_in, literal, quoted
+from recordflow.functions.columns import first_match, in_small_methods
+from recordflow.functions.numbers import DECIMAL, INTEGER, is_outside
 from recordflow.functions.text import csv_line, is_blank, matches, split_at
 from recordflow.functions.times import iso_date
-from recordflow.sources.feeds import ColumnRule, FeedSource, per_source
+from recordflow.sources.feeds import MAX_SOURCES, ColumnRule, FeedSource, per_source
+
+_NUMBER_PATTERNS = {"integer": INTEGER, "decimal": DECIMAL}
 
 
 class _Check(NamedTuple):
+    """When a cell ``fails`` with ``code``, and what was demanded of it, worded to follow "must"."""
+
     code: str
-    fails: str
+    fails: Column
     demand: str
 
 
-def _checks(rule: ColumnRule, cell: str) -> Iterator[_Check]:
-    """A rule's checks of a non-blank cell, in the order in which they are tried."""
-    if rule.cell_type == "date":
-        yield _Check("TYPE", f"{iso_date(cell)} IS NULL", "be a real date written YYYY-MM-DD")
-    elif rule.cell_type is not None:
-        pattern = INTEGER if rule.cell_type == "integer" else DECIMAL
-        yield _Check("TYPE", f"NOT {matches(cell, pattern)}", f"be of type {rule.cell_type}")
-    if rule.cell_pattern is not None:
-        yield _Check("PATTERN", f"NOT {matches(cell, rule.cell_pattern)}", f"match {rule.cell_pattern}")
-    limits = [(is_below, "at least", rule.min_value), (is_above, "at most", rule.max_value)]
-    if limits := [limit for limit in limits if limit[2] is not None]:
-        outside = " OR ".join(beyond(cell, bound) for beyond, _, bound in limits)
-        if rule.cell_type not in ("integer", "decimal"):
-            outside = f"if({matches(cell, DECIMAL)}, {outside}, false)"
-        yield _Check("RANGE", outside, "be " + " and ".join(f"{words} {bound}" for _, words, bound in limits))
-    if rule.allowed is not None:
-        yield _Check("ALLOWED", f"NOT {is_in(cell, rule.allowed)}", f"be one of {', '.join(rule.allowed)}")
-    if rule.max_length is not None:
-        yield _Check("LENGTH", f"length({cell}) > {rule.max_length}", f"have at most {rule.max_length} characters")
-
-
-def _ruled_columns(source: FeedSource) -> Iterator[tuple[str, ColumnRule]]:
-    rules = {rule.col_index: rule for rule in source.column_rules}
-    for index, name in enumerate(source.expected_columns, 1):
-        yield name, rules.get(index, ColumnRule(index))
-
-
-def _codes(source: FeedSource) -> str:
-    """An array with the row's own error code at index 0 and each cell's at its column; null where all is well."""
-    codes = ["string(NULL)"]
-    for _, rule in _ruled_columns(source):
-        cell = f"cells[{rule.col_index - 1}]"
-        if_blank = "'REQUIRED'" if rule.required else "NULL"
-        failures = " ".join(f"WHEN {check.fails} THEN '{check.code}'" for check in _checks(rule, cell))
-        codes.append(f"CASE WHEN {is_blank(cell)} THEN {if_blank} {failures} END")
-    return f"if(size(cells) = {len(source.expected_columns)}, array({', '.join(codes)}), array('COLUMN_COUNT'))"
-
-
-def _messages(source: FeedSource) -> str:
-    """An array, by column, of maps from error code to a message that fits in one TSV cell."""
-    columns = [{"COLUMN_COUNT": f"The row must have {len(source.expected_columns)} cells"}]
-    for name, rule in _ruled_columns(source):
-        demands = {"REQUIRED": "not be blank"} | {check.code: check.demand for check in _checks(rule, name)}
-        columns.append({code: " ".join(f"{name} must {demand}".split()) for code, demand in demands.items()})
-    maps = (", ".join(f"'{code}', {literal(text)}" for code, text in column.items()) for column in columns)
-    return f"array({', '.join(f'map({entries})' for entries in maps)})"
-
-
 def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
-    """Add each data row's ``cells``, their error ``codes`` and whether it is ``valid``.
+    """Split each row's ``line_text`` into ``cells`` and check them, all in one pass.
+
+    A ``valid`` row is returned once, with its ``csv_line``. Any other is returned once per error, with its ``error_no``
+    from 0, ``col_index``, ``code`` and ``message``.
 
     Rows are split at every delimiter, without quoting or trimming. A row with the wrong number of cells gets only
-    COLUMN_COUNT. Otherwise each cell gets the first of REQUIRED, TYPE, PATTERN, RANGE, ALLOWED and LENGTH that it
-    fails, and a blank cell that isn't required passes.
+    COLUMN_COUNT, for column 0. Otherwise each cell gets the first of REQUIRED, TYPE, PATTERN, RANGE, ALLOWED and LENGTH
+    that it fails, and a blank cell that isn't required passes.
     """
-    cells = per_source(sources, lambda source: split_at("line_text", source.column_delimiter))
-    # Both columns come out of one-element generators, since Spark would copy a plain expression into each filter on it.
-    split = rows.selectExpr("*", f"explode(array({cells})) AS cells")
-    # The lambda keeps the checks out of whole-stage code, where they would make one method too long for the JVM to
-    # compile. On their own they are generated as many short methods and run more than twice as fast.
-    boxed = split.selectExpr("*", f"if(exists(cells, cell -> true), array({per_source(sources, _codes)}), NULL) AS codes")
-    coded = boxed.withColumn("codes", F.explode_outer("codes"))
-    return coded.withColumn("valid", F.expr("array_max(codes) IS NULL"))
-
-
-def row_outcomes(checked: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
-    """A row with ``csv_line`` for each valid row, and one with ``col_index``, ``code`` and ``message`` per error."""
-    outcomes = checked.selectExpr("*", "posexplode_outer(if(valid, NULL, codes)) AS (col_index, code)")
-    return outcomes.where("valid OR code IS NOT NULL").selectExpr(
-        "file_id",
-        "row_no",
-        "valid",
-        f"if(valid, {csv_line('cells')}, NULL) AS csv_line",
-        "col_index",
-        "code",
-        f"({per_source(sources, _messages)})[col_index][code] AS message",
+    line, valid, error = F.col("line_text"), F.isnull("error"), F.split("error", "\t")
+    described = {
+        "valid": valid,
+        "csv_line": F.when(valid, csv_line(F.col("cells"))),
+        "col_index": error[0].cast("int"),
+        "code": error[1],
+        "message": error[2],
+    }
+    return (
+        rows.withColumn("cells", per_source(sources, lambda source: split_at(line, source.column_delimiter)))
+        .withColumn("errors", in_small_methods(per_source(sources, _errors)))
+        .select("*", F.posexplode_outer(F.array_compact("errors")).alias("error_no", "error"))
+        .withColumns(described)
+        .drop("errors", "error")
     )
 
 
 def named_cells(checked: DataFrame, source: FeedSource, *keep: str) -> DataFrame:
     """One source's valid rows, with a text column for each of its expected columns."""
-    cells = (f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(source.expected_columns))
-    own = checked.where(f"valid AND source_name = {literal(source.source_name)}")
-    return own.selectExpr("file_id", "row_no", *keep, *cells)
+    cells = (F.get("cells", index).alias(name) for index, name in enumerate(source.expected_columns))
+    own = checked.where(F.col("valid") & (F.col("source_name") == source.source_name))
+    return own.select("file_id", "row_no", *keep, *cells)
 
 
 def feed_quality(verdicts: DataFrame, checked: DataFrame) -> DataFrame:
     """Per source and day of arrival, how many files were rejected or not uploaded and how many rows were invalid."""
-    flawed = checked.where("NOT valid").groupBy("file_id")
-    errors = flawed.agg(F.expr("count(*) AS invalid"), F.expr("sum(size(array_compact(codes))) AS errors"))
-    files = verdicts.join(errors, "file_id", "left").withColumn("arrival_date", F.to_date("arrived_at"))
-    report = files.groupBy("source_name", "arrival_date").agg(
-        F.expr("count(*) AS file_count"),
-        F.expr("count_if(NOT accepted) AS rejected_files"),
-        F.expr("count_if(accepted AND store_down) AS failed_uploads"),
-        F.expr("sum(if(accepted, data_rows, 0)) AS data_rows"),
-        F.expr("coalesce(sum(invalid), 0) AS invalid_rows"),
-        F.expr("coalesce(sum(errors), 0) AS error_count"),
+    errors = checked.where("NOT valid")
+    per_file = errors.groupBy("file_id").agg(
+        F.count_if(F.col("error_no") == 0).alias("invalid_rows"), F.count("*").alias("error_count")
+    )
+    files = verdicts.join(per_file, "file_id", "left").fillna(0, ["invalid_rows", "error_count"])
+    accepted = F.col("accepted")
+    report = files.groupBy("source_name", F.to_date("arrived_at").alias("arrival_date")).agg(
+        F.count("*").alias("file_count"),
+        F.count_if(~accepted).alias("rejected_files"),
+        F.count_if(accepted & F.col("store_down")).alias("failed_uploads"),
+        F.sum(F.when(accepted, F.col("data_rows")).otherwise(0)).alias("data_rows"),
+        F.sum("invalid_rows").alias("invalid_rows"),
+        F.sum("error_count").alias("error_count"),
     )
     return report.withColumn("invalid_share", F.try_divide("invalid_rows", "data_rows"))
+
+
+@lru_cache(MAX_SOURCES)
+def _errors(source: FeedSource) -> Column:
+    """An array with an error or null per ruled cell. It is large and every batch needs it, so it is built once."""
+    cells, width = F.col("cells"), len(source.expected_columns)
+    rules = {rule.col_index: rule for rule in source.column_rules}
+    per_cell = (
+        _cell_error(cells[index - 1], name, rules[index])
+        for index, name in enumerate(source.expected_columns, 1)
+        if index in rules
+    )
+    miscounted = F.lit([_error(0, "COLUMN_COUNT", f"The row must have {width} cells")])
+    return F.when(F.size(cells) == width, F.array(*per_cell)).otherwise(miscounted)
+
+
+def _error(col_index: int, code: str, message: str) -> str:
+    """An error as one tab-separated constant, its message on a single line."""
+    return f"{col_index}\t{code}\t{' '.join(message.split())}"
+
+
+def _cell_error(cell: Column, name: str, rule: ColumnRule) -> Column:
+    """The first error of a cell, or null."""
+    if_blank = _error(rule.col_index, "REQUIRED", f"{name} must not be blank") if rule.required else None
+    failures = (
+        (check.fails, _error(rule.col_index, check.code, f"{name} must {check.demand}"))
+        for check in _checks(cell, rule)
+    )
+    return first_match([(is_blank(cell), if_blank), *failures])
+
+
+def _checks(cell: Column, rule: ColumnRule) -> Iterator[_Check]:
+    """A rule's checks of a non-blank cell, in the order in which they are tried."""
+    if rule.cell_type == "date":
+        yield _Check("TYPE", iso_date(cell).isNull(), "be a real date written YYYY-MM-DD")
+    if rule.cell_type in _NUMBER_PATTERNS:
+        yield _Check("TYPE", ~matches(cell, _NUMBER_PATTERNS[rule.cell_type]), f"be of type {rule.cell_type}")
+    if rule.cell_pattern is not None:
+        yield _Check("PATTERN", ~matches(cell, rule.cell_pattern), f"match {rule.cell_pattern}")
+    if rule.min_value is not None or rule.max_value is not None:
+        yield _range_check(cell, rule)
+    if rule.allowed is not None:
+        yield _Check("ALLOWED", ~cell.isin(list(rule.allowed)), f"be one of {', '.join(rule.allowed)}")
+    if rule.max_length is not None:
+        yield _Check("LENGTH", F.length(cell) > rule.max_length, f"have at most {rule.max_length} characters")
+
+
+def _range_check(cell: Column, rule: ColumnRule) -> _Check:
+    outside = is_outside(cell, rule.min_value, rule.max_value)
+    if rule.cell_type not in _NUMBER_PATTERNS:
+        outside = matches(cell, DECIMAL) & outside
+    bounds = {"at least": rule.min_value, "at most": rule.max_value}
+    demands = (f"{words} {bound}" for words, bound in bounds.items() if bound is not None)
+    return _Check("RANGE", outside, f"be {' and '.join(demands)}")

@@ -1,7 +1,6 @@
 """Searches over nested records, where the field catalog decides how each typed value is read."""
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -9,17 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import is_in
-from recordflow.operators.catalog import IS_NUMERIC, latest_catalog, with_field_types
+from recordflow.functions.columns import all_of
+from recordflow.operators.catalog import is_numeric, latest_catalog, value_path, with_field_types
 from recordflow.operators.conditions import COMPARISONS, Condition, DateRange, Number, Terms, decode_values, path_meets
-from recordflow.operators.keyed import look_up
-from recordflow.sources.tables import Table
-from recordflow.sources.workspace import materialize, scratch_folder
+from recordflow.operators.keyed import listed_in
+from recordflow.sources.workspace import materialize
 
 SEARCHES_PER_SCAN = 128
 
-_KIND = f"CASE WHEN {IS_NUMERIC} THEN 'number' WHEN field_type = 'date' THEN 'range' ELSE 'terms' END"
-
 
 class SearchFilter(NamedTuple):
     """One condition of a search as typed. The comparison matters only if the path turns out to be numeric."""
@@ -32,15 +28,9 @@ class SearchFilter(NamedTuple):
         """The condition that the raw value spells for a field of this kind."""
         if kind == "number":
             return Number.of(self.path, self.raw_value, self.comparison)
-        return (DateRange.of if kind == "range" else Terms.listed)(self.path, self.raw_value)
-
-
-def _meets_all(records: DataFrame, conditions: Iterable[tuple[str | None, Condition]]) -> Column:
-    """A condition without a path, or on a path that the records lack, matches nothing."""
-    tests = [None if path is None else path_meets(records.schema, path, condition) for path, condition in conditions]
-    if any(test is None for test in tests):
-        return F.lit(False)
-    return reduce(operator.and_, tests) if tests else F.lit(True)
+        if kind == "range":
+            return DateRange.of(self.path, self.raw_value)
+        return Terms.listed(self.path, self.raw_value)
 
 
 def search(records: DataFrame, mappings: DataFrame, index_name: str, filters: Sequence[SearchFilter]) -> DataFrame:
@@ -51,18 +41,18 @@ def search(records: DataFrame, mappings: DataFrame, index_name: str, filters: Se
     entries = (
         latest_catalog(mappings.where(F.col("index_name") == index_name))
         .where(F.col("field_path").isin([each.path for each in filters]))
-        .selectExpr("field_path", "coalesce(parent_path, field_path)", _KIND)
+        .select("field_path", value_path(), _kind().alias("kind"))
         .collect()
     )
-    value_paths = {path: value_path for path, value_path, _ in entries}
-    kinds = {path: kind for path, _, kind in entries}
+    value_paths = {entry.field_path: entry.value_path for entry in entries}
+    kinds = {entry.field_path: entry.kind for entry in entries}
     conditions = [(value_paths.get(each.path), each.read_as(kinds.get(each.path, "terms"))) for each in filters]
     return records.where(_meets_all(records, conditions))
 
 
 def decode_filters(filters: DataFrame, mappings: DataFrame) -> DataFrame:
     """Give each saved filter its field's type, the ``kind`` of value that this calls for, and the decoded value."""
-    return decode_values(with_field_types(filters, mappings).withColumn("kind", F.expr(_KIND)))
+    return decode_values(with_field_types(filters, mappings).withColumn("kind", _kind()))
 
 
 def count_saved_searches(records: DataFrame, filters: DataFrame, mappings: DataFrame, index_name: str) -> DataFrame:
@@ -73,29 +63,43 @@ def count_saved_searches(records: DataFrame, filters: DataFrame, mappings: DataF
     are fetched and run ``SEARCHES_PER_SCAN`` at a time, however many there are.
     """
     on_index = F.col("index_name") == index_name
-    decoded = materialize(decode_filters(filters.where(on_index), mappings.where(on_index)).fillna({"comparison": "eq"}))
-    usable = f"problem IS NULL AND field_type IS NOT NULL AND (kind != 'number' OR {is_in('comparison', COMPARISONS)})"
-    searches = decoded.groupBy("search_id").agg(F.expr(f"bool_and({usable}) AS runnable"))
-    to_run = look_up(decoded, searches.where("runnable"), ["search_id"], "left_semi").orderBy("search_id")
-    tests = (
-        (search_id, _meets_all(records, ((row.value_path, _decoded_condition(row)) for row in rows)))
-        for search_id, rows in groupby(to_run.toLocalIterator(), key=operator.attrgetter("search_id"))
-    )
-    counts = Table(records.sparkSession, scratch_folder(records.sparkSession))
-    for page in batched(tests, SEARCHES_PER_SCAN):
-        counts.append(_count_matches(records, dict(page)))
-    if not counts.exists():
-        return searches.withColumn("match_count", F.lit(None).cast("bigint"))
-    return searches.join(counts.read(), "search_id", "left")
+    decoded = decode_filters(filters.where(on_index), mappings.where(on_index))
+    decoded = materialize(decoded.fillna({"comparison": "eq"}))
+    comparable = (F.col("kind") != "number") | F.col("comparison").isin(*COMPARISONS)
+    usable = F.isnull("problem") & F.isnotnull("field_type") & comparable
+    searches = decoded.groupBy("search_id").agg(F.bool_and(usable).alias("runnable"))
+
+    tests = _tests(records, listed_in(decoded, searches.where("runnable").select("search_id")))
+    counts = (materialize(_count_matches(records, dict(page))) for page in batched(tests, SEARCHES_PER_SCAN))
+    not_run = searches.where("NOT runnable").withColumn("match_count", F.lit(None).cast("bigint"))
+    return reduce(DataFrame.unionByName, counts, not_run)
+
+
+def _kind() -> Column:
+    return F.when(is_numeric(), "number").when(F.col("field_type") == "date", "range").otherwise("terms")
+
+
+def _meets_all(records: DataFrame, conditions: Iterable[tuple[str | None, Condition]]) -> Column:
+    """A condition without a path, or on a path that the records lack, matches nothing."""
+    tests = (None if path is None else path_meets(records.schema, path, condition) for path, condition in conditions)
+    return all_of(F.lit(False) if test is None else test for test in tests)
+
+
+def _tests(records: DataFrame, decoded: DataFrame) -> Iterator[tuple[int, Column]]:
+    """Each search's ID and the test that a record must pass."""
+    for search_id, rows in groupby(decoded.orderBy("search_id").toLocalIterator(), key=lambda row: row.search_id):
+        yield search_id, _meets_all(records, ((row.value_path, _decoded_condition(row)) for row in rows))
 
 
 def _decoded_condition(row: Row) -> Condition:
     if row.kind == "number":
         return Number(row.comparison, row.number_value)
-    return DateRange(row.start_date, row.end_date) if row.kind == "range" else Terms(tuple(row.terms))
+    if row.kind == "range":
+        return DateRange(row.start_date, row.end_date)
+    return Terms(tuple(row.terms))
 
 
 def _count_matches(records: DataFrame, tests: dict[int, Column]) -> DataFrame:
     totals = records.agg(*(F.count_if(test).alias(str(search_id)) for search_id, test in tests.items()))
     counts = totals.unpivot([], None, "search_id", "match_count")
-    return counts.selectExpr("bigint(search_id) AS search_id", "match_count")
+    return counts.select(F.col("search_id").cast("bigint"), F.lit(True).alias("runnable"), "match_count")

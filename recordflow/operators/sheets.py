@@ -5,12 +5,13 @@ lines. A row that names an entity starts a block, and within a block a blank cel
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from recordflow.functions.text import is_blank
-from recordflow.operators.keyed import last_per_key, newest_version
+from recordflow.functions.text import is_filled
+from recordflow.operators.keyed import highest_versions, last_per_key, listed_in
 from recordflow.operators.ordered import Running, with_running
-from recordflow.sources.workspace import materialize
 
+# The text columns of a sheet, from the top of the hierarchy down.
 HIERARCHY = (
     "entity_id",
     "isin",
@@ -28,12 +29,17 @@ HIERARCHY = (
 
 
 def fill_down(sheets: DataFrame) -> DataFrame:
-    """Give every blank cell the nearest value above it in its block, or null if there is none."""
+    """Give every blank cell the nearest value above it in its block, or null if there is none.
+
+    ``sheets`` needs ``sheet_id``, ``row_no`` and ``entity_id``, and may have any of the other ``HIERARCHY`` columns.
+    """
+    cells = {name: F.col(name) for name in HIERARCHY if name in sheets.columns}
     # A blank on a block's first row is carried down as an empty string, which shields the block from the one above.
-    shield = f"if({is_blank('entity_id')}, NULL, '')"
-    cells = {column: Running("last", f"if({is_blank(column)}, {shield}, {column})") for column in HIERARCHY}
-    filled = with_running(sheets, "sheet_id", "row_no", cells)
-    return filled.selectExpr("sheet_id", "row_no", *(f"nullif({column}, '') AS {column}" for column in HIERARCHY))
+    empty = F.lit("")
+    shield = F.when(is_filled(cells["entity_id"]), empty)
+    carried = {name: Running("last", F.when(is_filled(cell), cell).otherwise(shield)) for name, cell in cells.items()}
+    filled = with_running(sheets, "sheet_id", "row_no", carried)
+    return filled.withColumns({name: F.nullif(cell, empty) for name, cell in cells.items()})
 
 
 def stated_lines(sheets: DataFrame) -> DataFrame:
@@ -42,11 +48,11 @@ def stated_lines(sheets: DataFrame) -> DataFrame:
 
 
 def without_superseded(lines: DataFrame) -> DataFrame:
-    """Keep each entity's lines from its newest sheet, which restates it in full. Of a repeated line, the last counts."""
-    latest = last_per_key(lines, ["entity_id", "line_id"], ["sheet_id", "row_no"])
-    return newest_version(latest, ["entity_id"], "sheet_id")
+    """Keep each entity's lines from its newest sheet, which restates it in full. Of a repeated line the last counts."""
+    latest = last_per_key(lines, ["line_id", "entity_id"], ["sheet_id", "row_no"])
+    return listed_in(latest, highest_versions(lines, ["entity_id"], "sheet_id"))
 
 
 def current_lines(sheets: DataFrame) -> DataFrame:
-    """One row per entity and trading line as the sheets now have it, computed once since every use reads it often."""
-    return materialize(without_superseded(stated_lines(sheets)))
+    """One row per entity and trading line as the sheets now have it."""
+    return without_superseded(stated_lines(sheets))

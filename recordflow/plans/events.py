@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.functions import event_ids
 from recordflow.jobs.event_store import EventStore, stamp_events
@@ -38,8 +39,8 @@ def _numbered(events: DataFrame, *columns: str) -> DataFrame:
 
 def id_fields(stamped: DataFrame) -> DataFrame:
     """The clock state and ID of stamped events, without their contents."""
-    prefix = f"{event_ids.id_prefix('hlc_id')} AS id_prefix"
-    return stamped.selectExpr("event_id", "publisher_code", "hlc_ms", "counter", prefix, "hlc_id")
+    prefix = event_ids.id_prefix(F.col("hlc_id")).alias("id_prefix")
+    return stamped.select("event_id", "publisher_code", "hlc_ms", "counter", prefix, "hlc_id")
 
 
 def stamp_publisher_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def stamp_publisher_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ulids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain ULID for every event."""
     events = _events(spark, data_dir).select("event_id", "clock_time")
-    return clock.with_ulids(events).selectExpr("event_id", "left(ulid, 10) AS time_prefix", "ulid")
+    return clock.with_ulids(events).select("event_id", F.substring("ulid", 1, 10).alias("time_prefix"), "ulid")
 
 
 def derive_publisher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +71,9 @@ def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who issued each delivered ID, and when."""
-    return deliveries.decode_ids(_queue(spark, data_dir), _hosts(spark, data_dir)).selectExpr(
-        *("delivery_id", "well_formed", "event_time", "counter"),
-        *("publisher_code", "tie_breaker", "host_name", "data_center"),
-    )
+    decoded = deliveries.decode_ids(_queue(spark, data_dir), _hosts(spark, data_dir))
+    fields = ("event_time", "counter", "publisher_code", "tie_breaker")
+    return decoded.select("delivery_id", "well_formed", *fields, "host_name", "data_center")
 
 
 def priority_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,8 @@ def merge_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = EventStore(spark, new_folder(spark, "event-store"))
     store.load(queue.where("channel = 'live'"))
     store.load(replays)
-    merged = store.read().selectExpr(
-        "hlc_id", "if(channel = 'live', 'history', 'merged') AS origin", "delivery_id", "payload"
-    )
+    origin = F.when(F.col("channel") == "live", "history").otherwise("merged")
+    merged = store.read().select("hlc_id", origin.alias("origin"), "delivery_id", "payload")
     return deliveries.with_replay_counts(merged, replays)
 
 

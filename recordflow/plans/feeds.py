@@ -6,48 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.jobs.feed_outputs import FeedOutputs
 from recordflow.operators import framing
-from recordflow.operators.row_checks import check_rows, feed_quality, named_cells, row_outcomes
+from recordflow.operators.row_checks import check_rows, feed_quality, named_cells
 from recordflow.sources.feeds import FeedSource, source_named, sources_from_table
-from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.inputs import read_input
 from recordflow.sources.workspace import materialize, new_folder
 
 
-def configured_sources(spark: SparkSession, data_dir: str) -> list[FeedSource]:
-    """The settings of all file feeds."""
-    return sources_from_table(read_input(spark, data_dir, "feed_sources"))
-
-
-def _verdicts(spark: SparkSession, data_dir: str, sources: Sequence[FeedSource]) -> DataFrame:
-    files, lines = read_input(spark, data_dir, "inbox_files"), read_input(spark, data_dir, "inbox_lines")
-    return framing.file_verdicts(files, lines, sources)
-
-
-def _checked(spark: SparkSession, data_dir: str, sources: Sequence[FeedSource], *keep: str) -> tuple[DataFrame, DataFrame]:
-    """The verdicts on the sources' files, and the checked rows of those that were accepted."""
-    verdicts = materialize(_verdicts(spark, data_dir, sources))
-    return verdicts, check_rows(framing.data_rows(verdicts, read_input(spark, data_dir, "inbox_lines"), *keep), sources)
-
-
-def _outputs(spark: SparkSession, sources: Sequence[FeedSource]) -> FeedOutputs:
-    return FeedOutputs(sources, HadoopPath(spark, new_folder(spark, "feeds")).qualified())
-
-
-def _written_outcomes(spark: SparkSession, data_dir: str, condition: str, kind: str) -> DataFrame:
-    sources = configured_sources(spark, data_dir)
-    verdicts, checked = _checked(spark, data_dir, sources)
-    outcomes = materialize(row_outcomes(checked.where(condition), sources))
-    _outputs(spark, sources).write(verdicts, outcomes, [kind])
-    return outcomes
-
-
-def clean_cells(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
-    """The valid rows of one source's accepted files, with their cells by name and their file's ``modified_at``."""
-    source = source_named(configured_sources(spark, data_dir), source_name)
-    _, checked = _checked(spark, data_dir, [source], "modified_at")
-    return named_cells(checked, source, "modified_at")
-
-
 def inbox_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each source should process, oldest first."""
     files = read_input(spark, data_dir, "inbox_files").select("file_id", "source_name", "file_name", "modified_at")
@@ -64,21 +28,53 @@ def reject_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report for each rejected file, and list the failed checks with the lines at fault."""
     sources = configured_sources(spark, data_dir)
     verdicts = materialize(_verdicts(spark, data_dir, sources))
-    _outputs(spark, sources).write(verdicts, kinds=["reject"])
+    FeedOutputs(sources, new_folder(spark, "feeds")).write_reject_reports(verdicts)
     return framing.failed_checks(verdicts)
 
 
 def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an errors TSV for each accepted file, and list every error."""
-    errors = _written_outcomes(spark, data_dir, "NOT valid", "errors")
+    errors = _written_rows(spark, data_dir, "errors", "NOT valid")
     return errors.select("file_id", "row_no", "col_index", "code", "message")
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean CSV for each accepted file, and list its rows."""
-    return _written_outcomes(spark, data_dir, "valid", "clean").select("file_id", "row_no", "csv_line")
+    return _written_rows(spark, data_dir, "clean", "valid").select("file_id", "row_no", "csv_line")
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rejected files and invalid rows, day by day."""
-    return feed_quality(*_checked(spark, data_dir, configured_sources(spark, data_dir)))
+    sources = configured_sources(spark, data_dir)
+    verdicts = materialize(_verdicts(spark, data_dir, sources))
+    return feed_quality(verdicts, check_rows(framing.data_lines(verdicts, _lines(spark, data_dir)), sources))
+
+
+def configured_sources(spark: SparkSession, data_dir: str) -> list[FeedSource]:
+    """The settings of all file feeds."""
+    return sources_from_table(read_input(spark, data_dir, "feed_sources"))
+
+
+def clean_cells(spark: SparkSession, data_dir: str, source_name: str, *keep: str) -> DataFrame:
+    """The valid rows of one source's accepted files, with their cells by name and the files' columns in ``keep``."""
+    source = source_named(configured_sources(spark, data_dir), source_name)
+    rows = framing.data_rows(materialize(_verdicts(spark, data_dir, [source])), _lines(spark, data_dir), *keep)
+    return named_cells(check_rows(rows, [source]), source, *keep)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "inbox_lines")
+
+
+def _verdicts(spark: SparkSession, data_dir: str, sources: Sequence[FeedSource]) -> DataFrame:
+    return framing.file_verdicts(read_input(spark, data_dir, "inbox_files"), _lines(spark, data_dir), sources)
+
+
+def _written_rows(spark: SparkSession, data_dir: str, kind: str, condition: str) -> DataFrame:
+    """Write the outputs of one kind from the checked rows that meet ``condition``, and return those rows."""
+    sources = configured_sources(spark, data_dir)
+    verdicts = materialize(_verdicts(spark, data_dir, sources))
+    checked = check_rows(framing.data_rows(verdicts, _lines(spark, data_dir)), sources)
+    rows = materialize(checked.where(condition).drop("source_name", "line_text", "cells"))
+    FeedOutputs(sources, new_folder(spark, "feeds")).write_rows(verdicts, rows, [kind])
+    return rows

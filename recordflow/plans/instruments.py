@@ -8,11 +8,28 @@ from recordflow.jobs.reference_store import ReferenceStore, TradingLines, export
 from recordflow.operators import cache, records
 from recordflow.operators.sheets import current_lines, fill_down
 from recordflow.sources.inputs import read_input
-from recordflow.sources.workspace import new_folder, write_parquet
+from recordflow.sources.workspace import materialize, new_folder, write_parquet
+
+_LINE_COLUMNS = (
+    "entity_id",
+    "line_id",
+    "sheet_id",
+    "row_no",
+    "isin",
+    "cusip",
+    "sedol",
+    "alt_a",
+    "alt_b",
+    "market",
+    "market_code",
+    "market_id",
+    "currency",
+)
 
 
-def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "instrument_sheet")
+def sheet_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet row with its blank cells completed from above."""
+    return fill_down(_sheets(spark, data_dir))
 
 
 def trading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,28 +37,16 @@ def trading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_lines(_sheets(spark, data_dir))
 
 
-def comma_lists(*columns: str) -> list[str]:
-    """Select expressions that show arrays of IDs as comma-separated text."""
-    return [f"array_join({column}, ',') AS {column}" for column in columns]
-
-
-def sheet_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet row with its blank cells completed from above."""
-    return fill_down(_sheets(spark, data_dir))
-
-
 def build_reference_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store lines, records and pointers, and show each record with the number of pointers that lead to it."""
     store = ReferenceStore(spark, new_folder(spark, "reference-data"))
     store.build(_sheets(spark, data_dir))
-    pointers = store.pointers().where("NOT ambiguous").groupBy("entity_id").agg(F.count("*").alias("pointers"))
-    return store.records().join(pointers, "entity_id", "left").selectExpr(
-        "entity_id",
-        "isin",
-        "cusip",
-        *comma_lists("sedols", "alt_a_ids", "alt_b_ids"),
-        "line_count",
-        "coalesce(pointers, 0) AS pointer_count",
+    pointers = store.pointers().where("NOT ambiguous").groupBy("entity_id").agg(F.count("*").alias("pointer_count"))
+    return (
+        records.with_joined_ids(store.records())
+        .join(pointers, "entity_id", "left")
+        .select("entity_id", "isin", "cusip", *records.ID_LISTS, "line_count", "pointer_count")
+        .fillna({"pointer_count": 0})
     )
 
 
@@ -52,20 +57,19 @@ def upsert_trading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TradingLines(spark, new_folder(spark, "trading-lines"))
     table.load(sheets.where(F.col("sheet_id") <= middle))
     table.load(sheets.where(F.col("sheet_id") > middle))
-    return table.read().selectExpr(
-        *("entity_id", "line_id", "sheet_id", "row_no", "isin", "cusip", "sedol"),
-        *("alt_a", "alt_b", "market", "market_code", "market_id", "currency"),
-    )
+    return table.read().select(*_LINE_COLUMNS)
 
 
 def listing_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each entity's two maps from alternate ID to listing."""
-    maps = records.listing_maps(trading_lines(spark, data_dir)).selectExpr(
-        "entity_id", "explode(map('alt_a', alt_a_listings, 'alt_b', alt_b_listings)) AS (scheme, listings)"
+    by_scheme = F.create_map(F.lit("alt_a"), "alt_a_listings", F.lit("alt_b"), "alt_b_listings")
+    return (
+        records.listing_maps(trading_lines(spark, data_dir))
+        .select("entity_id", F.explode(by_scheme).alias("scheme", "listings"))
+        .select("entity_id", "scheme", F.explode("listings").alias("alt_id", "listing"))
+        .select("entity_id", "scheme", "alt_id", "listing.*")
+        .withColumn("line_ids", F.array_join("line_ids", ","))
     )
-    entries = maps.selectExpr("entity_id", "scheme", "explode(listings) AS (alt_id, listing)")
-    flat = entries.select("entity_id", "scheme", "alt_id", "listing.*")
-    return flat.withColumn("line_ids", F.array_join("line_ids", ","))
 
 
 def reverse_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def reverse_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_entity_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the canonical records as rows for a key-value cache."""
-    return export_hashes(records.full_records(trading_lines(spark, data_dir)), new_folder(spark, "entity-hashes"))
+    return export_hashes(_full_records(spark, data_dir), new_folder(spark, "entity-hashes"))
 
 
 def export_line_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def export_line_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one JSON document per entity."""
-    return export_json(records.full_records(trading_lines(spark, data_dir)), new_folder(spark, "entity-documents"))
+    return export_json(_full_records(spark, data_dir), new_folder(spark, "entity-documents"))
 
 
 def fetch_line_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +108,11 @@ def sync_line_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of entities that shared identifiers link together."""
     return records.identifier_groups(trading_lines(spark, data_dir))
+
+
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "instrument_sheet")
+
+
+def _full_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.full_records(materialize(trading_lines(spark, data_dir)))

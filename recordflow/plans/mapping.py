@@ -1,9 +1,10 @@
 """Rule sets for the customer records, and the queries that apply them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import Config
+from recordflow.functions.columns import all_of
 from recordflow.jobs.mapping import LatestRecords, ProcessorChain, log_mapping, map_records, run_chain
 from recordflow.operators.mapping import Mapper, apply_mappings
 from recordflow.sources.inputs import read_input
@@ -62,22 +63,22 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "customer_records")
 
 
-def _flat(*paths: str) -> list[str]:
-    """Select expressions that name nested fields with underscores for dots."""
-    return [f"{path} AS {path.replace('.', '_')}" for path in paths]
+def _flat(*paths: str) -> list[Column]:
+    """Nested fields as columns, named with underscores for dots."""
+    return [F.col(path).alias(path.replace(".", "_")) for path in paths]
 
 
-def _flat_targets(rules: list[Config]) -> list[str]:
+def _flat_targets(rules: list[Config]) -> list[Column]:
     return _flat(*(target for rule in rules for target in rule["to"]))
 
 
 def _mapped_targets(spark: SparkSession, data_dir: str, rules: list[Config]) -> DataFrame:
-    return apply_mappings(_customers(spark, data_dir), rules).selectExpr("record_id", *_flat_targets(rules))
+    return apply_mappings(_customers(spark, data_dir), rules).select("record_id", *_flat_targets(rules))
 
 
 def customer_fields(mapped: DataFrame) -> DataFrame:
     """The fields that ``CUSTOMER_MAPPER`` writes, as flat columns."""
-    return mapped.selectExpr("record_id", *_flat_targets(CUSTOMER_MAPPER["mappings"]))
+    return mapped.select("record_id", *_flat_targets(CUSTOMER_MAPPER["mappings"]))
 
 
 def map_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def map_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_processor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the recently created customers after tidying, deriving and shaping them for billing."""
     stored = run_chain(_customers(spark, data_dir), BILLING_CHAIN, new_folder(spark, "billing"))
-    leaves = stored.selectExpr("record_id", *_flat("contact.email", "person.display", "billing.total"))
+    leaves = stored.select("record_id", *_flat("contact.email", "person.display", "billing.total"))
     return leaves.withColumn("processors", F.lit(",".join(ProcessorChain.from_config(BILLING_CHAIN).names)))
 
 
@@ -102,7 +103,7 @@ def map_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return latest.merge(records, {"mode": "filtered", "criteria": criteria, "processors": [CUSTOMER_MAPPER]})
 
     run("before", 1_700_000_000)
-    return run("after", 1_650_000_000).selectExpr(
+    return run("after", 1_650_000_000).select(
         "customer_id", "record_id", "modified_epoch", "full_name", *_flat("contact.email", "contact.phone"), "outcome"
     )
 
@@ -120,9 +121,9 @@ def map_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         {"from": "balance_change", "to": ["dst.one", "dst.two.three"]},
         {"from": "birth_date", "to": ["dst.two.born"]},
     ]
-    present = " AND ".join(f"{struct} IS NOT NULL" for struct in ("name", "display", "special.student", "dst.two"))
+    present = all_of(map(F.isnotnull, ("name", "display", "special.student", "dst.two")))
     mapped = apply_mappings(_customers(spark, data_dir), rules)
-    return mapped.selectExpr("record_id", "first_name", *_flat_targets(rules), f"{present} AS structs_present")
+    return mapped.select("record_id", "first_name", *_flat_targets(rules), present.alias("structs_present"))
 
 
 def map_typed_constants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def map_typed_constants(spark: SparkSession, data_dir: str) -> DataFrame:
         {"value": "007", "type": "string", "to": ["segment"]},
     ]
     mapped = apply_mappings(_customers(spark, data_dir), rules)
-    return mapped.selectExpr("record_id", "customer_id", *_flat_targets(rules))
+    return mapped.select("record_id", "customer_id", *_flat_targets(rules))
 
 
 def map_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +149,12 @@ def map_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         {"from": "account_code", "to": ["profile.address.code"]},
         {"from": "email", "to": ["profile.contact.email"]},
     ]
-    return apply_mappings(_customers(spark, data_dir), rules).selectExpr(
+    return apply_mappings(_customers(spark, data_dir), rules).select(
         "record_id",
         *_flat("profile.age", "profile.name", "profile.address.city", "profile.address.country"),
         *_flat("profile.address.code", "profile.contact.email"),
-        "profile IS NULL AS profile_is_null",
-        "profile.address IS NULL AS address_is_null",
+        F.isnull("profile").alias("profile_is_null"),
+        F.isnull("profile.address").alias("address_is_null"),
     )
 
 
@@ -170,7 +171,7 @@ def map_conflicting_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         {"from": "balance_change", "to": ["product_details.change"]},
         {"from": "birth_date", "to": ["profile.age.born"]},
     ]
-    return apply_mappings(_customers(spark, data_dir), rules).selectExpr(
+    return apply_mappings(_customers(spark, data_dir), rules).select(
         *_flat("record_id", "full_name", "holder.name", "contact", "segment.code", "product_details.change"),
         *_flat("profile.age.born", "profile.address.city"),
     )
@@ -208,7 +209,7 @@ def map_strict_chained(spark: SparkSession, data_dir: str) -> DataFrame:
         {"from": "name", "to": ["archive.name"]},
         {"from": "preferred_name", "to": ["name.first"]},
     ]
-    return apply_mappings(_customers(spark, data_dir), rules, strict=True).selectExpr(
+    return apply_mappings(_customers(spark, data_dir), rules, strict=True).select(
         "record_id", "given_name", *_flat("name.first", "name.last", "archive.name.first", "archive.name.last")
     )
 

@@ -3,46 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.sql import is_in
 from recordflow.jobs.line_cache import enrich_from_cache
-from recordflow.operators import lookups
+from recordflow.operators import lookups, trade_reports
 from recordflow.operators.reconciliation import reconcile, typed_confirmations
-from recordflow.operators.records import ALT_SCHEMES, canonical_records, reverse_pointers
+from recordflow.operators.records import ALT_SCHEMES, ID_LISTS, canonical_records, reverse_pointers, with_joined_ids
 from recordflow.plans.feeds import clean_cells
-from recordflow.plans.instruments import comma_lists, trading_lines
+from recordflow.plans.instruments import trading_lines
 from recordflow.sources.inputs import read_input
-from recordflow.sources.workspace import new_folder
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "trade_feed")
-
-
-def _trades_in(spark: SparkSession, data_dir: str, *schemes: str) -> DataFrame:
-    feed = _feed(spark, data_dir).where(is_in("id_scheme", schemes))
-    return lookups.distinct_trades(feed, "id_scheme", "instrument_ref")
-
-
-def confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of the accepted confirmation files, typed like trades."""
-    return typed_confirmations(clean_cells(spark, data_dir, "confirmations"))
+from recordflow.sources.workspace import materialize, new_folder
 
 
 def lookup_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical record of each trade that names its security by primary ID."""
-    found = lookups.with_record(_trades_in(spark, data_dir, "entity"), canonical_records(trading_lines(spark, data_dir)))
-    return found.selectExpr(
-        "trade_id", "instrument_ref", "found", "isin", "cusip", *comma_lists("sedols", "alt_a_ids", "alt_b_ids")
-    )
+    records = with_joined_ids(canonical_records(trading_lines(spark, data_dir)))
+    found = lookups.with_record(_trades_in(spark, data_dir, "entity"), records)
+    return found.select("trade_id", "instrument_ref", "found", "isin", "cusip", *ID_LISTS)
 
 
 def lookup_by_alt_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity and canonical record of each trade that uses an alternate ID."""
-    lines = trading_lines(spark, data_dir)
-    found = lookups.enrich(_trades_in(spark, data_dir, *ALT_SCHEMES), reverse_pointers(lines), canonical_records(lines))
-    return found.selectExpr(
-        "trade_id", "id_scheme", "instrument_ref", "status", "entity_id", "isin", "cusip", *comma_lists("sedols")
-    )
+    needed = ("entity_id", "row_no", "isin", "cusip", "sedol", *ALT_SCHEMES)
+    lines = materialize(trading_lines(spark, data_dir).select(*needed))
+    records = with_joined_ids(canonical_records(lines))
+    found = lookups.with_entity(_trades_in(spark, data_dir, *ALT_SCHEMES), reverse_pointers(lines), records)
+    return found.select("trade_id", "id_scheme", "instrument_ref", "status", "entity_id", "isin", "cusip", "sedols")
 
 
 def lookup_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,26 +46,39 @@ def enrich_feed_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``alt_a`` trade once for every current trading line of its listing, without going through the cache."""
-    expanded = lookups.expand_to_lines(_trades_in(spark, data_dir, "alt_a"), trading_lines(spark, data_dir))
+    expanded = lookups.expand_to_lines(_feed(spark, data_dir), trading_lines(spark, data_dir))
     return expanded.select("trade_id", "instrument_ref", "entity_id", "line_id", "alt_b", "market", "currency")
 
 
 def unresolved_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's IDs that lead to no single entity, why, and how many trades they hold up."""
     sheets = read_input(spark, data_dir, "instrument_sheet")
-    return lookups.unresolved_identifiers(_feed(spark, data_dir), trading_lines(spark, data_dir), sheets)
+    return trade_reports.unresolved_identifiers(_feed(spark, data_dir), trading_lines(spark, data_dir), sheets)
 
 
 def market_turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trades and turnover per market and currency."""
-    return lookups.market_turnover(_feed(spark, data_dir), trading_lines(spark, data_dir))
+    return trade_reports.market_turnover(_feed(spark, data_dir), trading_lines(spark, data_dir))
 
 
 def approx_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct keys the feed looks up per day, per month and in all, for sizing the cache."""
-    return lookups.lookup_key_estimates(_feed(spark, data_dir))
+    return trade_reports.lookup_key_estimates(_feed(spark, data_dir))
 
 
 def reconcile_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches, breaks and one-sided items between booked trades and received confirmations."""
     return reconcile(_feed(spark, data_dir), confirmations(spark, data_dir))
+
+
+def confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the accepted confirmation files, typed like trades."""
+    return typed_confirmations(clean_cells(spark, data_dir, "confirmations", "modified_at"))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "trade_feed")
+
+
+def _trades_in(spark: SparkSession, data_dir: str, *schemes: str) -> DataFrame:
+    return lookups.distinct_trades(_feed(spark, data_dir).where(F.col("id_scheme").isin(*schemes)), *lookups.TRADE_REF)

@@ -3,23 +3,22 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from recordflow.config import Config, ConfigError, one_of, required
-from recordflow.functions.sql import literal, switch
+from recordflow.functions.columns import switch
 
 CELL_TYPES = ("integer", "decimal", "date")
+FOLDER_KINDS = ("inbox", "output", "archive")
 
 # Settings become part of the query plan, so their number is checked before they are fetched.
 MAX_SOURCES = 1000
 
 # The placeholders of an object key, and the file's columns that fill them.
-_KEY_PLACEHOLDERS = {"{source}": "source_name", "{date}": "string(business_date)", "{file}": "file_name"}
-
-
-def _present(values: Sequence | None) -> tuple | None:
-    return None if values is None else tuple(value for value in values if value is not None)
+_KEY_PLACEHOLDERS = {"{source}": "source_name", "{date}": "business_date", "{file}": "file_name"}
 
 
 @dataclass(frozen=True)
@@ -42,9 +41,8 @@ class ColumnRule:
     @classmethod
     def from_config(cls, config: Config) -> "ColumnRule":
         """Read a rule. A misspelled setting is refused, since it would silently check nothing."""
-        names = [field.name for field in fields(cls)]
-        settings = {one_of(name, names, "column rule setting"): value for name, value in config.items()}
-        return cls(**settings | {"col_index": config.get("col_index"), "allowed": _present(config.get("allowed"))})
+        _refuse_unknown_settings(config, cls, "column rule setting")
+        return cls(**{**config, "col_index": config.get("col_index"), "allowed": _present(config.get("allowed"))})
 
 
 @dataclass(frozen=True)
@@ -74,7 +72,9 @@ class FeedSource:
 
     @classmethod
     def from_config(cls, config: Config) -> "FeedSource":
-        optional = ("clean_header", "key_template", "tagging", "inbox", "output", "archive")
+        """Read a source from settings that are named like its fields."""
+        _refuse_unknown_settings(config, cls, "source setting")
+        optional = ("clean_header", "key_template", "tagging", *FOLDER_KINDS)
         return cls(
             source_name=required(config, "source_name"),
             allowed_extensions=_present(required(config, "allowed_extensions")),
@@ -90,18 +90,14 @@ class FeedSource:
         """The source's ``inbox``, ``output`` or ``archive`` folder."""
         return getattr(self, kind) or f"{root}/{self.source_name}/{kind}"
 
-    def object_key(self) -> str:
-        """The expression for a file's object key. Placeholders inside a file's name are left as they are."""
-        parts = re.split(r"(\{\w+\})", self.key_template)
-        return f"concat({', '.join(_KEY_PLACEHOLDERS.get(part) or literal(part) for part in parts)})"
-
 
 def sources_from_table(settings: DataFrame) -> list[FeedSource]:
     """Read a table with one row of settings per source."""
     rows = settings.take(MAX_SOURCES + 1)
     if len(rows) > MAX_SOURCES:
         raise ConfigError(f"One job handles at most {MAX_SOURCES} sources; divide them over several jobs")
-    return sorted((FeedSource.from_config(row.asDict(recursive=True)) for row in rows), key=lambda s: s.source_name)
+    sources = (FeedSource.from_config(row.asDict(recursive=True)) for row in rows)
+    return sorted(sources, key=lambda source: source.source_name)
 
 
 def source_named(sources: Sequence[FeedSource], name: str) -> FeedSource:
@@ -110,8 +106,32 @@ def source_named(sources: Sequence[FeedSource], name: str) -> FeedSource:
     return by_name[one_of(name, by_name, "source")]
 
 
-def per_source(sources: Sequence[FeedSource], expression: Callable[[FeedSource], str]) -> str:
-    """Choose by each row's ``source_name``, so that one pass serves all sources with their patterns as constants."""
+def per_source(sources: Sequence[FeedSource], value: Callable[[FeedSource], Any]) -> Column:
+    """The constant or Column that ``value`` gives for each row's ``source_name``; null for any other source.
+
+    One pass thus serves all sources, and their patterns are constants that Spark compiles only once.
+    """
     if not sources:
         raise ConfigError("At least one source must be configured")
-    return switch("source_name", {source.source_name: expression(source) for source in sources})
+    return switch(F.col("source_name"), {source.source_name: value(source) for source in sources})
+
+
+def object_key(sources: Sequence[FeedSource]) -> Column:
+    """The key under which a file is published. Placeholders inside a file's own name are left as they are."""
+    values = {placeholder: F.col(column).cast("string") for placeholder, column in _KEY_PLACEHOLDERS.items()}
+
+    def filled_in(source: FeedSource) -> Column:
+        parts = filter(None, re.split(r"(\{\w+\})", source.key_template))
+        return F.concat(*(values[part] if part in values else F.lit(part) for part in parts))
+
+    return per_source(sources, filled_in)
+
+
+def _refuse_unknown_settings(config: Config, settings: type, what: str) -> None:
+    known = [field.name for field in fields(settings)]
+    for name in config:
+        one_of(name, known, what)
+
+
+def _present(values: Sequence | None) -> tuple | None:
+    return None if values is None else tuple(value for value in values if value is not None)

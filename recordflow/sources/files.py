@@ -8,7 +8,7 @@ import hashlib
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from typing import Any
 
@@ -83,12 +83,16 @@ def whole_file(path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def copy_files(sources: Iterable[str], target: str, compression: str | None = None) -> None:
-    """Write the contents of ``sources``, one after another and optionally unpacked, as the file ``target``."""
-    with whole_file(target) as output:
-        for source in sources:
-            with open_file(source, compression) as contents:
-                shutil.copyfileobj(contents, output, COPY_BUFFER_BYTES)
+def write_file(path: str, contents: bytes) -> None:
+    """Write a small file, complete or not at all."""
+    with whole_file(path) as output:
+        output.write(contents)
+
+
+def copy_file(source: str, target: str, compression: str | None = None) -> None:
+    """Copy a file in constant memory, optionally unpacking it."""
+    with open_file(source, compression) as contents, whole_file(target) as output:
+        shutil.copyfileobj(contents, output, COPY_BUFFER_BYTES)
 
 
 def move_file(source: str, target: str) -> None:
@@ -115,8 +119,17 @@ def measure_file(path: str, compression: str | None = None) -> dict[str, Any]:
     return {"line_count": line_count, "byte_count": byte_count, "content_sha256": digest.hexdigest()}
 
 
-def for_each_file(files: DataFrame, work: Callable[[dict], dict | None], adds: str = "") -> DataFrame:
-    """Spread ``files`` over the cluster, call ``work`` on each row, and add the columns ``adds`` that it returns.
+def spread(files: DataFrame, *key: str) -> DataFrame:
+    """Distribute rows that each stand for much work evenly over the cluster.
+
+    They go by ``key`` and not in turns, so a row reaches the same task again when a lost stage is repeated, even if
+    its other columns have changed.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def for_each_file(files: DataFrame, key: str, work: Callable[[dict], dict | None], adds: str = "") -> DataFrame:
+    """``spread`` the files by ``key``, call ``work`` on each row, and add the columns ``adds`` that it returns.
 
     Like any transformation this runs whenever the result is read, so write or ``run`` the result once.
     """
@@ -128,7 +141,7 @@ def for_each_file(files: DataFrame, work: Callable[[dict], dict | None], adds: s
             results = pa.RecordBatch.from_pylist([work(row) or {} for row in batch.to_pylist()], layout)
             yield pa.RecordBatch.from_arrays(batch.columns + results.columns, schema.names)
 
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism).mapInArrow(visit, schema)
+    return spread(files, key).mapInArrow(visit, schema)
 
 
 def run(rows: DataFrame) -> None:

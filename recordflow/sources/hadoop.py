@@ -1,4 +1,7 @@
-"""Small file and folder operations through Spark's own file systems, so that they work on any path Spark can write."""
+"""Small file and folder operations between Spark jobs, on any path that the session can write.
+
+Tasks have no access to the JVM; they use ``recordflow.sources.files``.
+"""
 
 from contextlib import closing
 
@@ -17,6 +20,7 @@ class HadoopPath:
         return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is such a file or folder."""
         return self._system.exists(self._path)
 
     def children(self) -> list[str]:
@@ -26,10 +30,12 @@ class HadoopPath:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def read_text(self) -> str:
+        """The contents of a small file."""
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        """Write a small file, creating its folder."""
         with closing(self._system.create(self._path)) as stream:
             stream.write(text.encode())
 

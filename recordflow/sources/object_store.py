@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from recordflow.sources.files import copy_files, open_file, size_of, whole_file
+from recordflow.sources.files import copy_file, open_file, size_of, write_file
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,8 @@ class ObjectStore:
     def put(self, path: str, key: str, tags: Mapping[str, str]) -> None:
         """Upload the file at ``path``. The object appears last and whole, so an ``OSError`` leaves none behind."""
         if tags:
-            with whole_file(self.path_of(f"_tags/{key}")) as output:
-                output.write(json.dumps(tags).encode())
-        copy_files([path], self.path_of(key))
+            write_file(self.path_of(f"_tags/{key}"), json.dumps(tags).encode())
+        copy_file(path, self.path_of(key))
 
     def tags_of(self, key: str) -> dict[str, str]:
         """An object's tags, if it has any."""

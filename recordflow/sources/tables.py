@@ -1,8 +1,9 @@
 """Parquet tables that jobs add to over time and can safely write again after an interruption.
 
-Each write goes to a new folder ``commit=<number>-<kind>-<label>`` and counts only once Spark has left its ``_SUCCESS``
-marker there. A ``part`` adds to the table and a ``full`` commit stands for everything before it. Nothing is overwritten
-or deleted, so readers are never disturbed. A table has one writer at a time.
+Each write goes to a new folder ``commit=<number>-from<first>-<label>`` and counts only once Spark has left its
+``_SUCCESS`` marker there. A commit stands for all writes from ``first`` through its own number: an append for itself
+alone, and a replacement for everything. Nothing is overwritten or deleted, so readers are never disturbed. A table has
+one writer at a time.
 """
 
 import json
@@ -11,24 +12,31 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.config import ConfigError
 from recordflow.sources.hadoop import HadoopPath
 
+# Once this many commits of like size have piled up, they are rewritten as one.
+COMPACT_AFTER = 32
+
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(part|full)-(.+)")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-from(\d+)-(.+)")
 _MAX_LISTED_DATES = 1000
 
 
 class _Commit(NamedTuple):
     number: int
-    kind: str
+    first: int
     label: str
     folder: str
 
+    @property
+    def writes(self) -> int:
+        return self.number - self.first + 1
+
 
 class Table:
     """A table that grows by labelled appends or is replaced as a whole."""
@@ -39,108 +47,109 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live())
+        return any(map(self._finished, self._attempts()))
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return any(commit.label == label and self._finished(commit) for commit in self._attempts())
+        return bool(self._labelled(label))
 
     def last_label(self) -> str:
         """The label of the latest finished write."""
-        return self._require_live()[-1].label
+        return self._live()[-1].label
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table's rows now, or just after the write labelled ``as_of``. Later writes don't change the result."""
-        return self._scan(self._require_live(as_of)).drop("commit")
+        return self._rows(self._live(as_of))
 
     def added_by(self, label: str) -> DataFrame:
         """Only the rows that the write with this label stored."""
-        return self._scan(self._require_live(label)[-1:]).drop("commit")
+        return self._rows(self._labelled(label)[:1])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Repeating a finished write's ``label`` does nothing, which makes a replayed batch harmless."""
         if label is None or not self.has(label):
-            self._commit(rows, "part", label)
+            self._commit(rows, None, label)
+            self._compact_recent()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, "full", label)
-
-    def compact(self) -> None:
-        """Rewrite many small commits as one, without changing the rows."""
-        self.replace(self.read(), self.last_label())
+        self._commit(rows, 1, label)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention policy may remove once their readers are done."""
-        live = self._require_live()
+        live = self._live()
         return [commit.folder for commit in self._attempts() if commit not in live and commit.number < live[-1].number]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _compact_recent(self) -> None:
+        """Keep the commits few however long a stream runs, without rewriting the bulk of the table each time."""
+        recent = self._live()[-COMPACT_AFTER:]
+        if len(recent) == COMPACT_AFTER and recent[0].writes <= sum(commit.writes for commit in recent[1:]):
+            self._commit(self._rows(recent), recent[0].first, recent[-1].label)
+
+    def _commit(self, rows: DataFrame, first: int | None, label: str | None) -> None:
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ConfigError(f"A label may hold only letters, digits, dots, dashes and underscores: '{label}'")
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         self._schema_file(number).write_text(rows.schema.json())
-        self._write(rows, f"{self.path}/commit={number:010d}-{kind}-{label}")
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/commit={number:010d}-from{first or number}-{label}")
 
-    def _schema_file(self, number: int) -> HadoopPath:
-        """Where a commit's schema is noted; an empty commit may have no Parquet file to tell it."""
-        return HadoopPath(self.spark, f"{self.path}/_schemas/{number:010d}.json")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].number).read_text()))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.folder for commit in commits))
 
+    def _schema_file(self, number: int) -> HadoopPath:
+        """Where a commit's schema is noted; an empty commit may have no Parquet file to tell it."""
+        return HadoopPath(self.spark, f"{self.path}/_schemas/{number:010d}.json")
+
     def _attempts(self) -> list[_Commit]:
+        """All commits, finished or not, oldest first."""
         names = filter(None, map(_COMMIT_FOLDER.fullmatch, HadoopPath(self.spark, self.path).children()))
-        return [_Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
+        return [_Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
 
     def _finished(self, commit: _Commit) -> bool:
         return HadoopPath(self.spark, f"{commit.folder}/_SUCCESS").exists()
 
+    def _labelled(self, label: str) -> list[_Commit]:
+        return [commit for commit in self._attempts() if commit.label == label and self._finished(commit)]
+
     def _live(self, as_of: str | None = None) -> list[_Commit]:
-        """The finished commits from the latest full one onward, oldest first."""
+        """The finished commits that no later one stands for, oldest first."""
         live: list[_Commit] = []
         for commit in reversed(self._attempts()):
-            if (live or as_of in (None, commit.label)) and self._finished(commit):
+            wanted = commit.number < live[-1].first if live else as_of in (None, commit.label)
+            if wanted and self._finished(commit):
                 live.append(commit)
-                if commit.kind == "full":
-                    break
-        return live[::-1]
-
-    def _require_live(self, as_of: str | None = None) -> list[_Commit]:
-        if not (live := self._live(as_of)):
+        if not live:
             raise FileNotFoundError(f"No finished write in {self.path}")
-        return live
+        return live[::-1]
 
 
 class UpsertTable(Table):
     """A table whose rows are updated by key, at a cost that follows the size of the change.
 
     An upsert stores only the changed rows, and reading settles them against the older ones with ``merge``. That
-    function gets the rows of all commits, with a ``commit`` column that sorts in order of writing. After
-    ``compact_after`` upserts the settled rows are stored, so that reads stay cheap.
+    function gets the rows of successive commits, with a ``commit`` column that sorts in order of writing. Compaction
+    applies it to the recent commits alone, so it must give the same result in one step as in several.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_after: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self._merge = merge
-        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge in ``rows``, which must already be settled among themselves."""
         self.append(rows, label)
-        if len(self._live()) > self._compact_after:
-            self.compact()
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        commits = self._require_live(as_of)
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
         rows = self._scan(commits)
         return (self._merge(rows) if len(commits) > 1 else rows).drop("commit")
 
@@ -161,18 +170,17 @@ class DatedTable(Table):
         """Those of ``rows`` whose key isn't stored yet."""
         if not self.exists():
             return rows
-        spans = rows.groupBy(F.unix_date(self._date)).agg(F.min(self._key), F.max(self._key)).take(_MAX_LISTED_DATES)
+        day = F.unix_date(self._date)
+        spans = rows.groupBy(day).agg(F.min(self._key), F.max(self._key)).take(_MAX_LISTED_DATES)
         if not spans:
             return rows
         stored = self.read()
         if len(spans) < _MAX_LISTED_DATES:
-            days, lowest, highest = zip(*spans)
-            touched = F.expr(f"unix_date({self._date}) IN ({', '.join(map(str, days))})")
-            stored = stored.where(touched & F.col(self._key).between(min(lowest), max(highest)))
+            days, lowest, highest = zip(*spans, strict=True)
+            stored = stored.where(day.isin(*days) & F.col(self._key).between(min(lowest), max(highest)))
         return rows.join(stored.select(self._key), self._key, "left_anti").select(*rows.columns)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Ranges spread a busy date over many tasks, and give each file a narrow span of keys for readers to skip by.
         arranged = rows.repartitionByRange(self._date, self._key).sortWithinPartitions(self._date, self._key)
-        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(self._date).parquet(folder)
+        return arranged.write.partitionBy(self._date)

@@ -1,158 +1,49 @@
-"""Reading, writing and compressing named text files of any size, with their lines in order.
+"""Reading text files of any size and name, with their line numbers."""
 
-A large file is always worked on in pieces by many tasks. Only joining the finished pieces into one file is left to a
-single task, which copies bytes in constant memory.
-"""
-
-import gzip
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyarrow import compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from recordflow.sources.files import copy_files, create_file, for_each_file, make_folder, move_file, open_file, run
-from recordflow.sources.hadoop import HadoopPath
+from recordflow.sources.files import copy_file, for_each_file, make_folder, run
 from recordflow.sources.workspace import materialize, scratch_folder
 
-PIECE_LINES = 1 << 19
-PIECE_BYTES = 1 << 25
-
-_GZIP_LEVEL = 6
 
+def working_copies(files: DataFrame, compression: str | None = None) -> str:
+    """Copy the files at ``path``, optionally unpacked, to a scratch folder where each is named by its ``file_id``.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of files that are named by number as ``file_id``, ``line_no`` from 1, and ``line_text``.
-
-    Spark splits a large file into blocks and reads each in order. A line's number is its place in its block plus the
-    sizes of the blocks before it, so the lines themselves are never sorted.
+    Spark's readers can then take them all, whereas they pass over names that start with an underscore or a dot.
     """
-    lines = materialize(
-        spark.read.text(folder).selectExpr(
-            "bigint(_metadata.file_name) AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    blocks = lines.groupBy("file_id", "block").agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
-    shifts = blocks.selectExpr(
-        "file_id", "block", "sum(size) OVER (PARTITION BY file_id ORDER BY block) - last_serial AS shift"
-    )
-    numbered = lines.join(materialize(shifts), ["file_id", "block"])
-    return numbered.selectExpr("file_id", "serial + shift AS line_no", "line_text")
+    folder = scratch_folder(files.sparkSession)
 
+    def copy(file: dict) -> None:
+        copy_file(file["path"], f"{folder}/{file['file_id']}", compression)
 
-def fetch_lines(files: DataFrame, compression: str | None = None) -> DataFrame:
-    """Read the files that have a ``file_id`` and ``path``, whatever their names, through unpacked working copies."""
-    spark = files.sparkSession
-    folder = HadoopPath(spark, scratch_folder(spark)).qualified()
     make_folder(folder)
-    run(for_each_file(files, lambda file: copy_files([file["path"]], f"{folder}/{file['file_id']}", compression)))
-    return read_lines(spark, folder)
-
-
-def write_lines(lines: DataFrame, targets: DataFrame, key: Sequence[str], work_folder: str) -> DataFrame:
-    """Write one UTF-8 file for each row of ``targets``, at its ``path``, and return them with their ``line_count``.
-
-    A file holds the ``text`` of the ``lines`` with its ``key``, in order of their whole-number ``position``, each
-    followed by a line feed. A target without lines becomes an empty file. ``work_folder`` must be on the targets' file
-    system.
-    """
-    piece_key = [*key, "piece"]
-    arranged = (
-        lines.selectExpr(*key, f"position div {PIECE_LINES} AS piece", "position", "text")
-        .repartition(*piece_key)
-        .sortWithinPartitions(*piece_key, "position")
-        .selectExpr(*piece_key, "binary(text) AS text")
-    )
-    schema = StructType([*arranged.drop("text").schema, *StructType.fromDDL("piece_path string, size bigint")])
-    layout = to_arrow_schema(schema)
-
-    def pieces_in(folder: str) -> DataFrame:
-        def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            written = []
-            for piece, runs in groupby(_runs(batches, piece_key), key=lambda run: run[0]):
-                piece_path, size = f"{folder}/{uuid.uuid4().hex}", 0
-                with create_file(piece_path) as output:
-                    for _, texts in runs:
-                        output.write(_joined(texts))
-                        output.write(b"\n")
-                        size += len(texts)
-                written.append({**piece, "piece_path": piece_path, "size": size})
-            yield pa.RecordBatch.from_pylist(written, layout)
-
-        return arranged.mapInArrow(write_pieces, schema)
+    run(for_each_file(files.select("file_id", "path"), "file_id", copy))
+    return folder
 
-    return _assemble(pieces_in, targets, key, work_folder).withColumnRenamed("size", "line_count")
 
+def numbered_file_id() -> Column:
+    """The ``file_id`` of a row that is being read from a folder whose files are named by number."""
+    return F.col("_metadata.file_name").cast("bigint").alias("file_id")
 
-def _runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[dict, pa.Array]]:
-    """Cut sorted batches wherever the key changes, giving each run's key and texts."""
-    for batch in filter(len, batches):
-        changes = np.any([np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in key], axis=0)
-        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
-            yield {name: batch[name][start].as_py() for name in key}, batch["text"][start:end]
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of files that are named by number as ``file_id``, ``line_no`` from 1, and ``line_text``.
 
-def _joined(texts: pa.Array) -> pa.Buffer:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"\n", texts.type))[0].as_buffer()
-
-
-def gzip_files(files: DataFrame, work_folder: str) -> None:
-    """Write a gzip copy of each file at ``original``, of ``byte_count`` bytes, to its ``path``, byte for byte.
-
-    Each piece is compressed on its own; gzip members in a row unpack as one file.
-    """
-    piece_bytes = PIECE_BYTES
-    spans = files.selectExpr(
-        "original", "path", f"explode(sequence(0, greatest(byte_count - 1, 0) div {piece_bytes})) AS piece"
-    )
-
-    def pieces_in(folder: str) -> DataFrame:
-        def compress(span: dict) -> dict:
-            piece_path = f"{folder}/{uuid.uuid4().hex}"
-            with open_file(span["original"]) as original, create_file(piece_path) as output:
-                start = span["piece"] * piece_bytes
-                contents = original.read_at(min(piece_bytes, original.size() - start), start)
-                output.write(gzip.compress(contents, _GZIP_LEVEL, mtime=0))
-            return {"piece_path": piece_path, "size": len(contents)}
-
-        return for_each_file(spans, compress, "piece_path string, size bigint")
-
-    _assemble(pieces_in, files.select("original", "path"), ["original"], work_folder)
-
-
-def _assemble(
-    pieces_in: Callable[[str], DataFrame], targets: DataFrame, key: Sequence[str], work_folder: str
-) -> DataFrame:
-    """Have the pieces written to a fresh folder, join each target's pieces, and total their ``size``.
-
-    Every attempt at a piece has a name of its own and only the names from successful tasks arrive here, so a lost or
-    repeated task can't garble a file.
+    Spark splits a large file into blocks and reads each in order. A line's number is its place in its block plus the
+    sizes of the blocks before it, so the lines themselves are never sorted. They are stored as they were read, since
+    Spark may cut other blocks on a second reading.
     """
-
-    def join_pieces(target: dict) -> None:
-        pieces = target["piece_paths"] or []
-        if len(pieces) == 1:
-            move_file(pieces[0], target["path"])
-        else:
-            copy_files(pieces, target["path"])
-
-    folder = f"{work_folder}/_pieces-{uuid.uuid4().hex}"
-    per_file = pieces_in(folder).groupBy(*key)
-    pieces = per_file.agg(
-        F.expr("sort_array(collect_list(struct(piece, piece_path))).piece_path AS piece_paths"),
-        F.expr("sum(size) AS size"),
+    lines = materialize(
+        spark.read.text(folder).select(
+            numbered_file_id(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
-    try:
-        joined = for_each_file(targets.join(pieces, list(key), "left"), join_pieces)
-        return materialize(joined.selectExpr(*targets.columns, "coalesce(size, 0) AS size"))
-    finally:
-        HadoopPath(targets.sparkSession, folder).remove()
+    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = materialize(blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift")))
+    line_no = F.col("serial") + F.col("shift")
+    return lines.join(shifts, ["file_id", "block"]).select("file_id", line_no.alias("line_no"), "line_text")

@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/recordflow/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. It has its scheme, so that tasks can open it too."""
+    return HadoopPath(spark, f"{shared_folder(spark)}/recordflow/{purpose}-{uuid.uuid4().hex}").qualified()
 
 
 def scratch_folder(spark: SparkSession) -> str:

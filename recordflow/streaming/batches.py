@@ -1,12 +1,17 @@
 """Running a batch function over a stream so that each batch takes effect exactly once."""
 
+import logging
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, catch_up: bool) -> DataStreamWriter:
     """A writer that resumes from ``checkpoint`` and, with ``catch_up``, stops once it has handled what is there."""
@@ -21,14 +26,19 @@ def start_batches(
 
     Spark runs an unfinished batch again after a restart. It gets the same label then, so tables skip what they have.
     """
+    stream_id = _stream_id(stream.sparkSession, checkpoint)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        # Batch numbers start over under a new checkpoint, and the query's ID changes with it.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query_id is None:
-            query_id = spark.read.json(f"{checkpoint}/metadata").first().id
-        with scratch_scope(spark):
-            handle(rows, f"{query_id}.{batch_id}")
+        with scratch_scope(rows.sparkSession):
+            handle(rows, f"{stream_id}.{batch_id}")
+        logger.info("Finished batch %d of the stream at %s", batch_id, checkpoint)
 
     return stream_writer(stream, checkpoint, catch_up).foreachBatch(on_batch).start()
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """An ID that lasts as long as the checkpoint. Under a new one the batch numbers start over, but not the labels."""
+    note = HadoopPath(spark, f"{checkpoint}/stream-id")
+    if not note.exists():
+        note.write_text(uuid.uuid4().hex)
+    return note.read_text()

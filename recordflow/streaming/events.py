@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.event_ids import id_millis, id_publisher, id_time
+from recordflow.functions.event_ids import id_date, id_millis, id_publisher
+from recordflow.functions.numbers import div
 from recordflow.functions.times import from_epoch_millis
 from recordflow.jobs.event_store import EventStore
-from recordflow.operators.clock import last_clocks, stamp
+from recordflow.operators.clock import CLOCK_COLUMNS, last_clocks, stamp
 from recordflow.operators.deliveries import latest_per_order, well_formed
 from recordflow.sources.tables import DatedTable, Table, UpsertTable
 from recordflow.streaming.batches import start_batches
@@ -38,7 +39,7 @@ class StampedEvents:
             fresh = self._events.unseen(events.withColumn("clock_date", F.to_date("clock_time")))
             self._events.append(stamp(fresh, clocks), label)
         # The clocks follow from what was stored, so they come out the same if a stop fell between the two writes.
-        latest = self._events.added_by(label).select("publisher_code", "hlc_ms", "counter")
+        latest = self._events.added_by(label).select(*CLOCK_COLUMNS)
         self._clocks.replace(last_clocks(latest if clocks is None else latest.union(clocks)), label)
 
     def read(self) -> DataFrame:
@@ -65,27 +66,6 @@ class OrderStates:
         return self._states.read()
 
 
-def _hourly_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("publisher_code", "hour_start").agg(
-        F.expr("sum(event_count) AS event_count"),
-        F.expr("sum(delivery_count) AS delivery_count"),
-        F.expr("min(first_id) AS first_id"),
-        F.expr("max(last_id) AS last_id"),
-    )
-
-
-def _hourly(ids: DataFrame, events: int, deliveries: int) -> DataFrame:
-    hour = f"({id_millis('hlc_id')} div {_HOUR_MS} * {_HOUR_MS})"
-    return ids.selectExpr(
-        f"{id_publisher('hlc_id')} AS publisher_code",
-        f"{from_epoch_millis(hour)} AS hour_start",
-        f"{events}L AS event_count",
-        f"{deliveries}L AS delivery_count",
-        "hlc_id AS first_id",
-        "hlc_id AS last_id",
-    )
-
-
 class PublisherActivity:
     """Hourly counts of each publisher's events and deliveries, by the time in the IDs. Late arrivals correct them."""
 
@@ -99,12 +79,34 @@ class PublisherActivity:
 
     def add(self, deliveries: DataFrame, label: str) -> None:
         """Count every delivery of a batch, and every ID that no earlier batch had."""
-        ids = well_formed(deliveries).selectExpr("hlc_id", f"date({id_time('hlc_id')}) AS event_date")
-        fresh = self._counted.unseen(ids).distinct()
-        # The counts go first. Were the IDs noted first, a batch that is run again would find none of them new.
-        self._hours.upsert(_hourly_totals(_hourly(fresh, 1, 0).union(_hourly(ids, 0, 1))), label)
-        self._counted.append(fresh, label)
+        ids = well_formed(deliveries).select("hlc_id", id_date(F.col("hlc_id")).alias("event_date"))
+        self._counted.append(self._counted.unseen(ids).distinct(), label)
+        # The new IDs are read back under the batch's label, so a batch that is run again finds the same ones.
+        new_events = _hourly(self._counted.added_by(label), events=1, deliveries=0)
+        self._hours.upsert(_hourly_totals(new_events.union(_hourly(ids, events=0, deliveries=1))), label)
 
     def read(self) -> DataFrame:
         """One row per publisher and hour."""
         return self._hours.read()
+
+
+def _hourly(ids: DataFrame, events: int, deliveries: int) -> DataFrame:
+    """What each ID adds to the counts of its publisher and hour."""
+    hlc_id = F.col("hlc_id")
+    return ids.select(
+        id_publisher(hlc_id).alias("publisher_code"),
+        from_epoch_millis(div(id_millis(hlc_id), _HOUR_MS) * _HOUR_MS).alias("hour_start"),
+        F.lit(events).alias("event_count"),
+        F.lit(deliveries).alias("delivery_count"),
+        hlc_id.alias("first_id"),
+        hlc_id.alias("last_id"),
+    )
+
+
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("publisher_code", "hour_start").agg(
+        F.sum("event_count").alias("event_count"),
+        F.sum("delivery_count").alias("delivery_count"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+    )

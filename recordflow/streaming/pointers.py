@@ -3,24 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.jobs.reference_store import TradingLines
-from recordflow.operators.keyed import last_per_key, look_up
-from recordflow.operators.records import alternate_ids, owners
-from recordflow.operators.sheets import stated_lines, without_superseded
-from recordflow.sources.tables import UpsertTable
+from recordflow.operators.keyed import highest_versions, last_per_key, listed_in
+from recordflow.operators.records import ALT_SCHEMES, alternate_ids, owners
+from recordflow.operators.sheets import stated_lines
+from recordflow.sources.tables import Table, UpsertTable
 from recordflow.sources.workspace import materialize
 from recordflow.streaming.batches import start_batches
 
-_POINTER = ["scheme", "alt_id"]
+_POINTER = ["alt_id", "scheme"]
 
 
 class LivePointers:
     """A pointer for every alternate ID ever listed: active, ambiguous, or retired once no current line has it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._lines = TradingLines(spark, f"{path}/lines")
+        self._history = Table(spark, f"{path}/history")
         self._pointers = UpsertTable(spark, f"{path}/pointers", partial(last_per_key, key=_POINTER, order=["commit"]))
 
     def start(self, sheets: DataFrame, checkpoint: str, catch_up: bool = False) -> StreamingQuery:
@@ -28,21 +28,23 @@ class LivePointers:
         return start_batches(sheets, self.add, checkpoint, catch_up)
 
     def add(self, sheets: DataFrame, label: str) -> None:
-        """Merge in whole sheets, and write again the pointers that they name or that their entities had."""
-        stated = materialize(stated_lines(sheets).select("sheet_id", "row_no", "entity_id", "line_id", "alt_a", "alt_b"))
-        touched, lines = stated, without_superseded(stated)
-        if self._lines.exists():
-            stored = self._lines.read()
-            touched = stated.unionByName(look_up(stored, stated.select("entity_id").distinct(), ["entity_id"], "left_semi"))
-            lines = without_superseded(stored.unionByName(stated))
-        ids = alternate_ids(touched).distinct()
-        claims = look_up(alternate_ids(lines, "entity_id"), ids, _POINTER, "left_semi")
-        status = "CASE WHEN entity_count = 1 THEN 'active' WHEN entity_count > 1 THEN 'ambiguous' ELSE 'retired' END"
-        pointers = ids.join(owners(claims), _POINTER, "left").selectExpr(*_POINTER, f"{status} AS status", "entity_id")
-        # The pointers go first, because finding those to retire takes the lines as they were before this batch.
-        self._pointers.upsert(pointers, label)
-        self._lines.upsert(without_superseded(stated), label)
+        """Merge in whole sheets, and write again only the pointers that they name or that their entities have had."""
+        stated = materialize(stated_lines(sheets.select("sheet_id", "row_no", "entity_id", "line_id", *ALT_SCHEMES)))
+        self._history.append(last_per_key(stated, ["line_id", "entity_id"], ["sheet_id", "row_no"]), label)
+        history = self._history.read()
+        restated = listed_in(history, stated.select("entity_id").distinct())
+        affected = alternate_ids(stated.unionByName(restated)).distinct()
+        self._pointers.upsert(_pointers_of(affected, history), label)
 
     def read(self) -> DataFrame:
         """One row per ``scheme`` and ``alt_id``; only an active one has an ``entity_id``."""
         return self._pointers.read()
+
+
+def _pointers_of(ids: DataFrame, history: DataFrame) -> DataFrame:
+    """The state of each of ``ids``. Of an entity's lines in ``history``, only those of its newest sheet count."""
+    claims = listed_in(alternate_ids(history, "entity_id", "sheet_id"), ids)
+    current = listed_in(claims, highest_versions(history, ["entity_id"], "sheet_id"))
+    holders = F.col("entity_count")
+    status = F.when(holders == 1, "active").when(holders > 1, "ambiguous").otherwise("retired")
+    return ids.join(owners(current), _POINTER, "left").select("scheme", "alt_id", status.alias("status"), "entity_id")

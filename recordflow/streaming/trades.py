@@ -22,7 +22,7 @@ class TradeTable(DatedTable):
 
     def add(self, process: Callable[[DataFrame], DataFrame], feed: DataFrame, label: str) -> None:
         """Pass the feed's trades that aren't stored yet through ``process``, and store them."""
-        dated = feed.withColumn("received_month", F.expr("trunc(date(received_at), 'month')"))
+        dated = feed.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
         self.append(process(self.unseen(dated).distinct()), label)
 
 

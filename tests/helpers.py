@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ from recordflow.sources.inputs import SCHEMAS
 
 
 def data_folder(name: str) -> str:
+    """One set of input tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -51,18 +53,21 @@ def table(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """The chosen columns or expressions as tuples, sorted with nulls first."""
-    found = map(tuple, result.selectExpr(*columns or "*").collect())
+def rows_of(result: DataFrame, *columns: str | Column) -> list[tuple]:
+    """The chosen columns or SQL expressions as tuples, sorted with nulls first."""
+    chosen = [F.expr(column) if isinstance(column, str) else column for column in columns or "*"]
+    found = map(tuple, result.select(*chosen).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -84,10 +89,12 @@ def sheets(spark: SparkSession, rows_by_sheet: dict[int, list[tuple]]) -> DataFr
 
 
 def at_millis(millis: float) -> datetime:
+    """The time of an epoch millisecond."""
     return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
 
 def event_id(millis: int, counter: int = 0, publisher: str = "000A") -> str:
+    """A well-formed event ID."""
     return f"{millis:012X}-{counter:04X}-{publisher}-{'0' * 12}"
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from recordflow.cli import main, run_job
+from recordflow.cli.main import main, run_job
 from recordflow.config import ConfigError
 from recordflow.jobs.line_cache import StoredCache
 from recordflow.streaming.events import OrderStates
@@ -14,9 +14,9 @@ def input_table(name):
 def test_jobs_build_on_each_other(spark, tmp_path):
     shared = {"reference_data": str(tmp_path / "reference-data")}
     run_job(spark, "build-reference-data", shared | {"input": input_table("instrument_sheet")})
-    run_job(spark, "enrich", shared | {"input": input_table("trade_feed"), "output": str(tmp_path / "enriched")})
+    run_job(spark, "enrich-trades", shared | {"input": input_table("trade_feed"), "output": str(tmp_path / "enriched")})
     rules = [{"from": "status", "transform": "uppercase", "to": ["lookup.status"]}]
-    run_job(spark, "map", {"input": str(tmp_path / "enriched"), "output": str(tmp_path / "mapped"), "mappings": rules})
+    run_job(spark, "map-records", {"input": str(tmp_path / "enriched"), "output": str(tmp_path / "mapped"), "mappings": rules})
     assert ("RESOLVED",) in rows_of(spark.read.parquet(str(tmp_path / "mapped")), "lookup.status")
     run_job(spark, "sync-cache", shared | {"input": input_table("cache_hashes"), "output": str(tmp_path / "cache")})
     assert not StoredCache(spark, str(tmp_path / "cache")).read().isEmpty()

@@ -3,6 +3,7 @@ from datetime import UTC, timedelta, timezone
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from recordflow.config import ConfigError
 from recordflow.functions.event_ids import MAX_MILLIS, ULID_DIGITS
@@ -62,7 +63,7 @@ def test_the_counter_may_fill_its_field_but_not_overflow_it(spark):
 
 def test_a_ulid_holds_its_time_and_its_whole_key(spark):
     rows = [(key, "000A", 1, ms) for key, ms in [(0, 0), (-1, 31), (2**63 - 1, 2**40), (-(2**63), 2**40), (7, 2**40)]]
-    for key, reading, ulid in rows_of(clock.with_ulids(events(spark, rows)), "event_id", epoch_millis("clock_time"), "ulid"):
+    for key, reading, ulid in rows_of(clock.with_ulids(events(spark, rows)), "event_id", epoch_millis(F.col("clock_time")), "ulid"):
         number = sum(ULID_DIGITS.index(digit) * 32**place for place, digit in enumerate(reversed(ulid)))
         assert (len(ulid), number >> 80, number % 2**64) == (26, reading, key % 2**64)
 
@@ -70,7 +71,7 @@ def test_a_ulid_holds_its_time_and_its_whole_key(spark):
 def test_epoch_millis_go_down_and_ignore_the_session_zone(spark):
     in_skipped_hour = 1_710_037_805_000
     times = table(spark, "time timestamp_ntz", [(at_millis(ms),) for ms in (-0.5, 0.999, in_skipped_hour)])
-    assert rows_of(times, epoch_millis("time")) == [(-1,), (0,), (in_skipped_hour,)]
+    assert rows_of(times, epoch_millis(F.col("time"))) == [(-1,), (0,), (in_skipped_hour,)]
 
 
 def test_the_store_keeps_first_deliveries_and_sets_malformed_ids_aside(spark, tmp_path):

@@ -8,13 +8,13 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordflow.config import ConfigError
-from recordflow.functions.numbers import exact_bigint, exact_decimal, is_above, is_below
-from recordflow.functions.sql import literal
+from recordflow.functions.numbers import exact_bigint, exact_decimal, is_outside
 from recordflow.functions.text import WHITE_SPACE, csv_line, is_blank
 from recordflow.operators import framing
-from recordflow.operators.row_checks import check_rows, row_outcomes
+from recordflow.operators.row_checks import check_rows
 from recordflow.sources.feeds import ColumnRule, FeedSource
 from tests.helpers import plan_of, rows_of, table
 
@@ -35,7 +35,7 @@ def listing(spark, names):
 def codes(spark, source, lines):
     rows = table(spark, "row_no bigint, line_text string", list(enumerate(lines)))
     checked = check_rows(rows.selectExpr("1 AS file_id", "'cash' AS source_name", "*"), [source])
-    outcomes = rows_of(row_outcomes(checked, [source]), "row_no", "col_index", "code", "message")
+    outcomes = rows_of(checked, "row_no", "col_index", "code", "message")
     assert all(bool(message) == bool(code) for _, _, code, message in outcomes)
     return [(lines[row_no], column, code) for row_no, column, code, _ in outcomes]
 
@@ -116,7 +116,7 @@ def test_bounds_are_exact_at_any_length(spark):
     sizes = ["0", "0.0", f"0.{tail}", "0.1", f"0.1{tail}", "0.0" + "9" * 60, "7", "0365", f"365.{tail}", "364." + "9" * 60]
     texts = [sign + size for size in [*sizes, "1" + "0" * 22, "1" + "0" * 21 + "1", "9" * 400] for sign in ("", "-")]
     bounds = [sign * size for size in (0.0, 0.1, 365.0, 1e22, float("inf")) for sign in (1, -1)]
-    tests = [test("text", bound) for bound in bounds for test in (is_below, is_above)]
+    tests = [is_outside(F.col("text"), *limits) for bound in bounds for limits in ((bound, None), (None, bound))]
     for text, *found in rows_of(table(spark, "text string", [(text,) for text in texts]), "text", *tests):
         value = Decimal(text)
         assert found == [each for bound in bounds for each in (value < Decimal(str(bound)), value > Decimal(str(bound)))]
@@ -124,7 +124,7 @@ def test_bounds_are_exact_at_any_length(spark):
 
 def test_exact_numbers_are_never_rounded(spark):
     texts = table(spark, "text string", [("031.57000000",), ("31.570001",), ("7.00",), ("9" * 50,)])
-    assert rows_of(texts, "text", exact_decimal("text", 12, 4), exact_bigint("text")) == [
+    assert rows_of(texts, "text", exact_decimal(F.col("text"), 12, 4), exact_bigint(F.col("text"))) == [
         ("031.57000000", Decimal("31.57"), None),
         ("31.570001", None, None),
         ("7.00", 7, 7),
@@ -135,16 +135,34 @@ def test_exact_numbers_are_never_rounded(spark):
 @few_examples
 @given(st.lists(st.lists(st.text('ab ,"\\é', max_size=4), min_size=2, max_size=4), min_size=20, max_size=40))
 def test_csv_lines_read_back_unchanged(spark, rows):
-    written = table(spark, "cells array<string>", [(cells,) for cells in rows]).selectExpr("cells", csv_line("cells"))
+    cell_lists = table(spark, "cells array<string>", [(cells,) for cells in rows])
+    written = cell_lists.select("cells", csv_line(F.col("cells")))
     assert all(next(csv.reader([line])) == cells for cells, line in written.collect())
 
 
 @few_examples
 @given(st.lists(st.text(WHITE_SPACE + "\x00!'\\u%_🧾", max_size=5), min_size=20, max_size=40))
-def test_any_text_survives_as_a_literal(spark, texts):
-    texts = [*texts, "${spark.app.name}", "\\u0041"]
-    found = spark.range(1).selectExpr(*(f"struct({literal(text)}, {is_blank(literal(text))})" for text in texts)).first()
-    assert list(map(tuple, found)) == [(text, not text.strip(WHITE_SPACE)) for text in texts]
+def test_only_ascii_white_space_is_blank(spark, texts):
+    rows = table(spark, "text string", [(text,) for text in [*texts, None, "\N{NO-BREAK SPACE}"]])
+    for text, blank in rows_of(rows, "text", is_blank(F.col("text"))):
+        assert blank == (not (text or "").strip(WHITE_SPACE))
+
+
+def test_settings_are_taken_literally(spark):
+    allowed = ("${spark.app.name}", "\\u0041", "it's", "100%s")
+    source = replace(SOURCE, expected_columns=("a\tb",), column_rules=(ColumnRule(1, allowed=allowed),))
+    assert [code for _, _, code in codes(spark, source, [*allowed, "A"])] == [None] * len(allowed) + ["ALLOWED"]
+
+
+def test_a_source_without_rules_checks_only_the_number_of_cells(spark):
+    assert codes(spark, SOURCE, ["|", "a"]) == [("|", None, None), ("a", 0, "COLUMN_COUNT")]
+
+
+def test_numbered_and_unnumbered_data_lines_are_the_same(spark, short_stretches):
+    lines = lines_of(spark, ["", HEADER, "", NAMES, "*T 1", "", "", "", "1|a", "1|a", " ", "*T 3", ""], ["rejected"] * 5)
+    verdicts = framing.file_verdicts(listing(spark, ["a.txt", "b.txt"]), lines, [SOURCE])
+    assert rows_of(framing.data_rows(verdicts, lines), "row_no", "line_text") == [(1, "*T 1"), (2, "1|a"), (3, "1|a")]
+    assert rows_of(framing.data_lines(verdicts, lines), "line_no") == [(5,), (9,), (10,)]
 
 
 @pytest.mark.parametrize("rule", [{"col_index": 1, "requierd": True}, {"col_index": 1, "cell_type": "money"}])

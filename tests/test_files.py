@@ -2,10 +2,12 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from recordflow.sources.files import move_file, whole_file
+from recordflow.sources.files import for_each_file, move_file, whole_file
+from recordflow.sources.named_files import gzip_files, write_lines
 from recordflow.sources.object_store import ObjectStore
-from recordflow.sources.text_files import gzip_files, read_lines, write_lines
+from recordflow.sources.text_files import read_lines
 from tests.helpers import rows_of, spark_settings, table
 
 
@@ -19,29 +21,40 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert found == [(1, *line) for line in enumerate(lines, 1)] + [(2, 1, "a"), (2, 2, ""), (2, 3, "b")]
 
 
-def test_a_file_written_in_pieces_is_whole_and_in_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("recordflow.sources.text_files.PIECE_LINES", 16)
-    rows = [(1, position, f" é{position} " * (position % 3)) for position in range(200)] + [(2, 5, "only"), (9, 1, "stray")]
-    lines = table(spark, "file int, position bigint, text string", random.Random(3).sample(rows, len(rows)))
+def test_a_file_written_in_pieces_is_whole_and_in_order(spark, tmp_path):
+    long_file = [(1, position, f" é{position} " * (position % 3)) for position in range(200)]
+    rows = [*long_file, (2, 5, "only"), (9, 1, "stray")]
+    lines = table(spark, "file_id int, position bigint, text string", random.Random(3).sample(rows, len(rows)))
     names = {1: "_long: 100%.csv", 2: "short.csv", 3: "empty.csv"}
-    targets = table(spark, "file int, path string", [(file, f"file:{tmp_path}/{name}") for file, name in names.items()])
+    targets = [(file, "clean", f"file:{tmp_path}/{name}", "names\n" if file == 2 else None) for file, name in names.items()]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        written = write_lines(lines, targets, ["file"], str(tmp_path))
-    assert rows_of(written, "file", "line_count") == [(1, 200), (2, 1), (3, 0)]
+        written = write_lines(
+            lines.selectExpr("*", "'clean' AS kind", "position div 16 AS stretch"),
+            table(spark, "file_id int, kind string, path string, heading string", targets),
+        )
+    assert rows_of(written, "file_id", "line_count") == [(1, 200), (2, 1), (3, 0)]
     assert {path.name: path.read_text(encoding="utf-8") for path in tmp_path.iterdir()} == {
-        names[1]: "".join(f"{text}\n" for _, _, text in rows[:200]),
-        names[2]: "only\n",
+        names[1]: "".join(f"{text}\n" for _, _, text in long_file),
+        names[2]: "names\nonly\n",
         names[3]: "",
     }
 
 
+def test_a_file_goes_to_the_same_task_whatever_else_its_row_holds(spark):
+    def tasks(attempt):
+        files = spark.range(200).withColumn("spool", F.rand(attempt))
+        return rows_of(for_each_file(files, "id", lambda file: None), "id", F.spark_partition_id())
+
+    assert tasks(attempt=1) == tasks(attempt=2)
+
+
 def test_gzip_pieces_unpack_to_the_original_bytes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("recordflow.sources.text_files.PIECE_BYTES", 100)
+    monkeypatch.setattr("recordflow.sources.named_files.GZIP_PIECE_BYTES", 100)
     originals = {size: random.Random(size).randbytes(size) for size in (0, 1, 100, 101, 2500)}
     for size, contents in originals.items():
         (tmp_path / str(size)).write_bytes(contents)
     rows = [(f"{tmp_path}/{size}", size, f"{tmp_path}/packed/{size}.gz") for size in originals]
-    gzip_files(table(spark, "original string, byte_count bigint, path string", rows), str(tmp_path))
+    gzip_files(table(spark, "original string, byte_count bigint, path string", rows))
     assert {size: gzip.decompress((tmp_path / f"packed/{size}.gz").read_bytes()) for size in originals} == originals
 
 

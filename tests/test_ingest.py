@@ -129,14 +129,14 @@ def test_a_burst_is_taken_oldest_first_in_bounded_batches(site):
     assert site.files("store") == dict.fromkeys(["a.txt", "b.txt", "c.txt"], "x,a,1,2\n")
 
 
-@pytest.mark.parametrize("step", ["receive", "file_verdicts", "gzip_files"])
+@pytest.mark.parametrize("step", ["Batch.receive", "file_verdicts", "gzip_files"])
 def test_an_interrupted_batch_is_finished_by_the_next_run(site, monkeypatch, step):
     def crash(*_):
         raise InterruptedError
 
     site.send("a.txt", framed("x|a|1|2"))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ingest, step, crash)
+        patched.setattr(f"recordflow.jobs.ingest.{step}", crash)
         site.ingestion().run_backlog()
     assert site.files("positions/archive") == {}
     assert rows_of(site.ingestion().run_backlog(), "file_name", "upload_attempts") == [("a.txt", 1)]

@@ -7,9 +7,10 @@ import pytest
 from recordflow.jobs import reference_store
 from recordflow.jobs.line_cache import StoredCache
 from recordflow.jobs.reference_store import ReferenceStore, TradingLines
-from recordflow.operators import cache, lookups, records
+from recordflow.operators import cache, exports, lookups, records, trade_reports
 from recordflow.operators.components import connected_components
 from recordflow.operators.sheets import current_lines, fill_down
+from recordflow.sources.workspace import materialize
 from tests.helpers import rows_of, sheets, table
 
 OLD = [("E1", "I1", "a1", "b1", "L1"), (None, None, "a2", "b2", "L2"), ("E2", None, "shared", None, "L3")]
@@ -18,7 +19,8 @@ NEW = [("E1", " ", "a1", "b1", "L1"), ("", "I9", "", "", "L4"), (None, None, "sh
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return current_lines(sheets(spark, {1: OLD, 2: NEW, 3: [("E3", None, None, None, "L6"), ("E2", "I2")]}))
+    newest = [("E3", None, None, None, "L6"), ("E2", "I2")]
+    return materialize(current_lines(sheets(spark, {1: OLD, 2: NEW, 3: newest})))
 
 
 def test_nothing_is_filled_across_blocks_or_sheets(spark, short_stretches):
@@ -47,7 +49,7 @@ def test_an_id_with_two_entities_points_to_neither(lines):
 
 
 def test_documents_leave_out_nulls_and_keep_empty_collections(lines):
-    documents = dict(rows_of(records.as_json_documents(records.full_records(lines))))
+    documents = dict(rows_of(exports.as_json_documents(records.full_records(lines))))
     assert documents["E3"] == '{"sedol":[],"alt_a_ids":[],"alt_b_ids":[],"alt_a_market_map":{},"alt_b_market_map":{}}'
     assert '"b\\"é":{"alt_a":"shared","trading_line_ids":["L5"]}' in documents["E1"]
     first = json.loads(documents["E1"])
@@ -101,7 +103,7 @@ def test_every_trade_gets_one_status(spark, lines):
     feed = table(spark, schema, [(index, *case, datetime(2025, 1, 1)) for index, case in enumerate(cases)] * 2)
     resolved = lookups.with_entity(feed.distinct(), lookups.security_index(lines))
     assert [status for _, status in rows_of(resolved, "trade_id", "status")] == list(cases.values())
-    unresolved = lookups.unresolved_identifiers(feed, lines, sheets(spark, {1: OLD, 2: NEW}))
+    unresolved = trade_reports.unresolved_identifiers(feed, lines, sheets(spark, {1: OLD, 2: NEW}))
     assert rows_of(unresolved, "instrument_ref", "cause", "trade_count") == [
         ("a1", "unknown", 1),
         ("a2", "retired", 1),
@@ -110,7 +112,9 @@ def test_every_trade_gets_one_status(spark, lines):
 
 
 @pytest.mark.parametrize("shape", ["sorted chain", "shuffled chain", "hub and strays", "none"])
-def test_components_equal_those_found_by_merging_sets(spark, shape):
+@pytest.mark.parametrize("links_in_memory", [3, 1000])
+def test_components_equal_those_found_by_merging_sets(spark, monkeypatch, shape, links_in_memory):
+    monkeypatch.setattr("recordflow.operators.components.LINKS_IN_MEMORY", links_in_memory)
     chance = random.Random(4)
     nodes = list(range(300)) if shape == "sorted chain" else chance.sample(range(300), 300)
     pairs = {

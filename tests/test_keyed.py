@@ -1,6 +1,14 @@
 from pyspark.sql import functions as F
 
-from recordflow.operators.keyed import fan_out, first_per_key, last_per_key, look_up, newest_version
+from recordflow.operators.keyed import (
+    fan_out,
+    first_per_key,
+    highest_versions,
+    hot_keys,
+    last_per_key,
+    listed_in,
+    look_up,
+)
 from tests.helpers import plan_of, rows_of, spark_settings, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -23,7 +31,7 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 
 def test_newest_version_keeps_all_of_its_rows(spark):
     rows = table(spark, "key string, version int, item int", [("a", 1, 1), ("a", 2, 2), ("a", 2, 3), ("b", 1, 4)])
-    assert rows_of(newest_version(rows, ["key"], "version"), "item") == [(2,), (3,), (4,)]
+    assert rows_of(listed_in(rows, highest_versions(rows, ["key"], "version")), "item") == [(2,), (3,), (4,)]
 
 
 def test_a_lookup_in_an_aggregate_is_split_on_a_hot_key(spark):
@@ -44,7 +52,7 @@ def test_fan_out_equals_a_plain_join_and_spreads_the_hot_key(spark, monkeypatch)
     rows = skewed(spark, 2000).union(table(spark, "id bigint, key bigint", [(-1, None)]))
     lines = table(spark, "key bigint, line int", [(0, 1), (0, 2), (0, 3), (4, 4), (None, 5)])
     with spark_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = fan_out(rows, lines, "key", row_id="id")
+        result = fan_out(rows, lines, "key", row_id="id", hot=hot_keys(rows, "key"))
         assert rows_of(result) == rows_of(rows.join(lines, "key", "left"))
         sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4

@@ -4,6 +4,7 @@ import pytest
 
 from recordflow.config import ConfigError
 from recordflow.jobs.mapping import LatestRecords, ProcessorChain, log_mapping, run_chain
+from recordflow.operators.audit import audit_mapping
 from recordflow.operators.mapping import Mapper, apply_mappings
 from tests.helpers import plan_of, rows_of, table
 
@@ -141,7 +142,7 @@ def test_the_log_measures_each_write_as_it_is_made(person, tmp_path):
         ("people", "given", "copy", 1, 0),
         ("people", "given", "transform", 0, 1),
     ]
-    assert Mapper(()).audit(person).collect() == []
+    assert audit_mapping(person, Mapper(())).collect() == []
 
 
 def test_a_chain_mixes_mappers_and_functions(person):

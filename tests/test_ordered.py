@@ -2,6 +2,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import Running, with_position, with_running
 from tests.helpers import plan_of, rows_of, spark_settings, table
@@ -38,10 +39,10 @@ def test_running_values_equal_a_plain_loop(spark, short_stretches, monkeypatch,
             expected.append((position, *((sum(seen), max(seen), seen[-1]) if seen else (None,) * 3), before))
 
     values = {
-        "total": Running("sum", "value"),
-        "peak": Running("max", "value"),
-        "latest": Running("last", "value"),
-        "before": Running("last", "value", earlier_only=True),
+        "total": Running("sum", F.col("value")),
+        "peak": Running("max", F.col("value")),
+        "latest": Running("last", F.col("value")),
+        "before": Running("last", F.col("value"), earlier_only=True),
     }
     result = with_running(table(spark, "name string, position int, value bigint", rows), "name", "position", values)
     assert rows_of(result, "position", *values) == sorted(expected)
@@ -50,6 +51,6 @@ def test_running_values_equal_a_plain_loop(spark, short_stretches, monkeypatch,
 def test_a_hot_group_is_spread_over_all_tasks(spark, short_stretches):
     rows = spark.range(3000).selectExpr("'hot' AS name", "id")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = with_running(rows, "name", "id", {"total": Running("sum", "1L")})
-        tasks = rows_of(result.selectExpr("spark_partition_id() AS task", "total").groupBy("task").agg({"total": "count"}))
+        result = with_running(rows, "name", "id", {"total": Running("sum", F.lit(1))})
+        tasks = rows_of(result.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("total")))
     assert max(size for _, size in tasks) < 600

@@ -25,8 +25,8 @@ def feed_stream(spark, tmp_path, monkeypatch):
     """Run ``start`` over waves of rows, crashing once after each commit to a table."""
     crashed, commit = set(), Table._commit
 
-    def commit_and_crash(self, rows, kind, label):
-        commit(self, rows, kind, label)
+    def commit_and_crash(self, rows, first, label):
+        commit(self, rows, first, label)
         if (self.path, label) not in crashed:
             crashed.add((self.path, label))
             raise InterruptedError("simulated crash")

@@ -41,15 +41,28 @@ def test_replacing_leaves_earlier_readers_alone(spark, tmp_path):
     stored.replace(before.selectExpr("id + 10 AS id"))
     assert rows_of(stored.read()) == [(10,), (11,)]
     assert rows_of(before) == rows_of(stored.read(as_of="old")) == [(0,), (1,)]
-    assert [os.path.basename(folder) for folder in stored.unused_folders()] == ["commit=0000000001-full-old"]
+    assert [os.path.basename(folder) for folder in stored.unused_folders()] == ["commit=0000000001-from1-old"]
 
 
-def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path):
-    totals = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.tables.COMPACT_AFTER", 3)
+    totals = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     for label in ("a", "b", "c", "c", "a", "d"):
         totals.upsert(spark.range(1).selectExpr("id", "1L AS n"), label)
     assert rows_of(totals.read()) == [(0, 4)]
     assert len(totals.unused_folders()) == 3
+    assert rows_of(totals.added_by("c")) == [(0, 1)]
+
+
+def test_compaction_keeps_commits_few_and_spares_the_bulk_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.tables.COMPACT_AFTER", 3)
+    stored = DatedTable(spark, str(tmp_path), "id", "day")
+    rows = [(key, date(2025, 1, 1 + key % 2)) for key in range(6)]
+    for row in rows:
+        stored.append(table(spark, DATED, [row]), f"load{row[0]}")
+    assert rows_of(stored.read()) == rows
+    commits = {path.split("/")[-3] for path in stored.read().inputFiles()}
+    assert commits == {"commit=0000000004-from1-load2", "commit=0000000008-from5-load5"}
 
 
 def test_repeats_are_found_by_reading_only_their_dates(spark, tmp_path):
