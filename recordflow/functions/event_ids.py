@@ -93,7 +93,8 @@ def ulid(millis: Column, key: Column) -> Column:
     """A ULID whose last 80 bits are 16 bits of hash and the whole 64-bit ``key``, so distinct keys never collide."""
     key = key.cast("bigint")
     hash_and_top_of_key = F.shiftleft(F.xxhash64(key), 4).bitwiseOR(F.shiftrightunsigned(key, 60))
-    return F.concat(_base32(_checked(millis, MAX_MILLIS, "time"), 10), _base32(hash_and_top_of_key, 4), _base32(key, 12))
+    time = _checked(millis, MAX_MILLIS, "time")
+    return F.concat(_base32(time, 10), _base32(hash_and_top_of_key, 4), _base32(key, 12))
 
 
 def _base32(value: Column, width: int) -> Column:

@@ -16,6 +16,10 @@ from recordflow.sources.named_files import write_lines
 # Each kind of output, which is also its folder's name, and its extension.
 _EXTENSIONS = {"clean": "csv", "errors": "tsv", "reject": "jsonl"}
 
+# File systems allow names of 255 bytes. One that leaves no room for a time and an extension is cut and given a hash.
+_MAX_NAME_BYTES = 220
+_KEPT_CHARACTERS = 40
+
 
 @dataclass(frozen=True)
 class FeedOutputs:
@@ -66,6 +70,8 @@ class FeedOutputs:
     def _stem(self) -> Column:
         """A file's name with its modification time, so that the outputs of an earlier file of that name survive."""
         name = F.regexp_replace("file_name", "/", "%2F")
+        shortened = F.concat_ws("~", name.substr(1, _KEPT_CHARACTERS), F.sha1(name))
+        name = F.when(F.octet_length(name) > _MAX_NAME_BYTES, shortened).otherwise(name)
         return F.concat_ws(".", name, F.translate(F.col("modified_at").cast("string"), " -:", "T"))
 
     def _folder(self, kind: str) -> Column:

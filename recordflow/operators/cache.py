@@ -18,7 +18,8 @@ def hashes_as_columns(cache: DataFrame, fields: Sequence[str]) -> DataFrame:
     Unlike ``pivot``, which would shuffle twice, this is a single aggregation.
     """
     name, value = F.col("field_name"), F.col("field_value")
-    return cache.groupBy("cache_key").agg(*(F.max(F.when(name == field, value)).alias(field) for field in fields))
+    columns = (F.max(F.when(name == field, value)).alias(field) for field in fields)
+    return _with_key_hash(cache).groupBy("key_hash", "cache_key").agg(*columns).drop("key_hash")
 
 
 def hashes_as_rows(hashes: DataFrame) -> DataFrame:
@@ -51,14 +52,19 @@ def line_changes(cache: DataFrame, lines: DataFrame) -> DataFrame:
 
     Other keys, and other fields of the lines' hashes, are left alone.
     """
-    cached = _line_fields(cache, LINE_FIELDS).withColumnRenamed("field_value", "old_value")
-    wanted = line_hash_rows(lines).withColumnRenamed("field_value", "new_value")
+    cached = _with_key_hash(_line_fields(cache, LINE_FIELDS)).withColumnRenamed("field_value", "old_value")
+    wanted = _with_key_hash(line_hash_rows(lines)).withColumnRenamed("field_value", "new_value")
     old, new = F.col("old_value"), F.col("new_value")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    differing = cached.join(wanted, ["cache_key", "field_name"], "full").where(~old.eqNullSafe(new))
+    differing = cached.join(wanted, ["key_hash", "cache_key", "field_name"], "full").where(~old.eqNullSafe(new))
     return differing.select("cache_key", "field_name", action.alias("action"), old, new)
 
 
+def _with_key_hash(cache: DataFrame) -> DataFrame:
+    """Add a number to sort by first. Spark sorts text fast by its first eight bytes, which all cache keys share."""
+    return cache.withColumn("key_hash", F.xxhash64("cache_key"))
+
+
 def _line_key() -> Column:
     return F.concat(F.lit("entity:"), "entity_id", F.lit(":tl:"), "line_id").alias("cache_key")
 

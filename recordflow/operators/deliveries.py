@@ -102,6 +102,27 @@ def arrival_disorder(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def order_timelines(events: DataFrame) -> DataFrame:
+    """Each order's distinct events as numbered steps in true order, with the type of and time since the step before."""
+    concerning = events.where("order_ref IS NOT NULL").select("order_ref", "hlc_id", "event_type")
+    hlc_id = F.col("hlc_id")
+    millis = event_ids.id_millis(hlc_id)
+    running = {
+        "step": Running("sum", F.lit(1)),
+        "previous": Running("last", F.struct("event_type", millis.alias("millis")), earlier_only=True),
+    }
+    steps = with_running(with_position(concerning, ["order_ref", "hlc_id"], "place"), "order_ref", "place", running)
+    return steps.select(
+        "order_ref",
+        "step",
+        hlc_id,
+        event_ids.id_time(hlc_id).alias("event_time"),
+        "event_type",
+        F.col("previous.event_type").alias("previous_type"),
+        (millis - F.col("previous.millis")).alias("elapsed_ms"),
+    )
+
+
 def lag_quantiles(deliveries: DataFrame) -> DataFrame:
     """Per broker and channel, the estimated median and tail of the delay from an event's time to its delivery."""
     lags = well_formed(deliveries).withColumn("lag_ms", lag_ms())

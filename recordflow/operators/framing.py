@@ -16,6 +16,7 @@ from recordflow.functions.times import ordinal_date
 from recordflow.operators.keyed import look_up
 from recordflow.operators.ordered import stretch_of, with_position
 from recordflow.sources.feeds import FeedSource, per_source
+from recordflow.sources.workspace import materialize
 
 # The control header and the column names precede the data rows, and the trailer follows them.
 _OPENING_LINES = 2
@@ -51,7 +52,7 @@ def line_roles(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
-    """Judge each candidate by its control header, column names, trailer and row count.
+    """Accept or reject each candidate by its control header, column names, trailer and row count.
 
     Adds ``business_date``, ``data_rows``, ``accepted``, the failed codes as ``reasons``, and ``failed_checks``, which
     has the line at fault and a message for each. A missing line fails its check. The data rows lie between the lines
@@ -105,6 +106,24 @@ def data_rows(verdicts: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
+    """The candidates whose lines are those of an older file of their source, which ``original_file_id`` names.
+
+    Such a file is ingested like any other, so its rows may be counted twice. Contents are compared by two 64-bit hashes
+    that are combined line by line, in any order and by any number of tasks.
+    """
+    fingerprints = lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (1, 2))).alias("fingerprint"),
+    )
+    known = materialize(candidates(files, sources).join(fingerprints, "file_id"))
+    same_contents = ["fingerprint", "line_count", "source_name"]
+    oldest = F.min(F.struct("modified_at", "file_id"))["file_id"]
+    originals = known.groupBy(*same_contents).agg(oldest.alias("original_file_id"))
+    copies = look_up(known, originals, same_contents, "inner").where("file_id != original_file_id")
+    return copies.select("file_id", "source_name", "file_name", "original_file_id", "line_count")
+
+
 def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(is_filled(F.col("line_text")))
 
@@ -117,7 +136,8 @@ def _placed(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     key = ["file_id", "stretch"]
     content = _non_blank(lines).withColumn("stretch", stretch_of(F.col("line_no")))
     whole_file = Window.partitionBy("file_id")
-    stretches = content.groupBy(*key).count().select(
+    sizes = content.groupBy(*key).count()
+    stretches = sizes.select(
         *key,
         (F.sum("count").over(whole_file.orderBy("stretch")) - F.col("count")).alias("lines_before"),
         F.sum("count").over(whole_file).alias("file_size"),
@@ -125,7 +145,7 @@ def _placed(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     if files is not None:
         stretches = stretches.join(files, "file_id")
     place_in_stretch = F.row_number().over(Window.partitionBy(*key).orderBy("line_no"))
-    return content.join(stretches, key).withColumn("place", F.col("lines_before") + place_in_stretch)
+    return content.join(materialize(stretches), key).withColumn("place", F.col("lines_before") + place_in_stretch)
 
 
 def _frames(lines: DataFrame) -> DataFrame:
@@ -139,7 +159,9 @@ def _frames(lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.max(F.when(place == 1, line)).alias("header"), F.max(F.when(place == 2, line)).alias("names"))
     )
-    closing = content.groupBy("file_id").agg(F.max_by(line, "line_no").alias("trailer"), F.count("*").alias("file_size"))
+    closing = content.groupBy("file_id").agg(
+        F.max_by(line, "line_no").alias("trailer"), F.count("*").alias("file_size")
+    )
     return opening.join(closing, "file_id")
 
 

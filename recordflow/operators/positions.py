@@ -1,8 +1,12 @@
-"""The rows of position files: what each account holds of each listing."""
+"""What each account holds of each listing, and what that is worth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.times import iso_date
+from recordflow.operators.keyed import last_per_key, look_up
+from recordflow.operators.lookups import with_listing
+
 
 def typed_positions(cells: DataFrame) -> DataFrame:
     """Read the numbers among a position's text cells. One that is blank or too large for its type becomes null."""
@@ -17,3 +21,39 @@ def typed_positions(cells: DataFrame) -> DataFrame:
 def as_listing_refs(positions: DataFrame) -> DataFrame:
     """Name each position's listing the way a trade does, so that the same lookups apply."""
     return positions.withColumns({"id_scheme": F.lit("alt_a"), "instrument_ref": F.col("alt_a")})
+
+
+def closing_prices(cells: DataFrame) -> DataFrame:
+    """One usable price per listing and day from the text cells of price files; a later file corrects an earlier one."""
+    typed = cells.withColumns(
+        {"price_date": iso_date(F.col("price_date")), "close_price": F.col("close_price").try_cast("decimal(18, 4)")}
+    )
+    usable = typed.dropna(subset=["price_date", "close_price"])
+    return last_per_key(usable, ["alt_b", "price_date"], ["modified_at", "file_id", "row_no"])
+
+
+def valued_positions(positions: DataFrame, prices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Value each position at its listing's last closing price on or before its ``business_date``.
+
+    Positions name listings by ``alt_a`` and prices by ``alt_b``, so ``lines`` translate between them. Adds
+    ``price_date``, ``close_price``, ``price_currency``, ``value`` and a ``status``: priced, no_price or unresolved.
+    """
+    listed = with_listing(as_listing_refs(positions), lines).withColumn("alt_b", F.col("listing.other_id"))
+    quoted = look_up(listed, _prices_as_of(listed, prices), ["alt_b", "business_date"])
+    status = F.when(F.isnull("alt_b"), "unresolved").when(F.isnull("close"), "no_price").otherwise("priced")
+    value = F.col("quantity") * F.col("close.close_price")
+    return quoted.select(*positions.columns, status.alias("status"), "close.*", value.alias("value"))
+
+
+def _prices_as_of(positions: DataFrame, prices: DataFrame) -> DataFrame:
+    """The latest ``close`` for each listing and business date that occurs among ``positions``.
+
+    Days that want a price and days that have one are put on one timeline instead of being paired. It has at most two
+    rows per calendar day, however many positions a listing has.
+    """
+    close = F.struct("price_date", "close_price", F.col("currency").alias("price_currency"))
+    offered = prices.select("alt_b", F.col("price_date").alias("day"), close.alias("close"))
+    wanted = positions.select("alt_b", "business_date").distinct().withColumn("day", F.col("business_date"))
+    timeline = offered.unionByName(wanted, allowMissingColumns=True)
+    latest = F.max("close").over(Window.partitionBy("alt_b").orderBy("day"))
+    return timeline.withColumn("close", latest).where("business_date IS NOT NULL").drop("day")

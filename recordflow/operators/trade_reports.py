@@ -52,6 +52,25 @@ def market_turnover(feed: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def settlement_fails(feed: DataFrame) -> DataFrame:
+    """Per month of settlement, counterparty and currency, how many trades were due, are open and failed.
+
+    ``fail_rate`` leaves out the open trades, and ``failed_value`` adds up the failed ones without their signs.
+    """
+    month = F.trunc("settle_date", "month").alias("settle_month")
+    columns = (month, "counterparty", "currency", "quantity", "price", "settle_failed")
+    trades = distinct_trades(feed.where("settle_date IS NOT NULL"), *columns)
+    failed = F.col("settle_failed")
+    failed_value = F.sum(F.when(failed, F.abs(F.col("quantity") * F.col("price"))))
+    return trades.groupBy("settle_month", "counterparty", "currency").agg(
+        F.count("*").alias("trade_count"),
+        F.count_if(failed.isNull()).alias("open_count"),
+        F.count_if(failed).alias("fail_count"),
+        F.try_divide(F.count_if(failed), F.count(failed)).alias("fail_rate"),
+        F.coalesce(failed_value, F.lit(0)).cast("decimal(38, 4)").alias("failed_value"),
+    )
+
+
 def lookup_key_estimates(feed: DataFrame) -> DataFrame:
     """Lookups and estimated distinct keys per scheme for each day, each month and ``all``.
 

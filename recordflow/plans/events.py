@@ -124,3 +124,8 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the worst delays of each broker and channel."""
     return deliveries.lag_quantiles(_queue(spark, data_dir))
+
+
+def order_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The life of each order, step by step in the order of event IDs instead of arrival."""
+    return deliveries.order_timelines(deliveries.first_deliveries(deliveries.well_formed(_queue(spark, data_dir))))

@@ -1,7 +1,8 @@
 """The results of ``plans.events``, stated in DuckDB's SQL. Tie-breakers come from Spark's hash and are left out."""
 
 _CLOCKS = """
-readings AS (SELECT DISTINCT event_id, publisher_code, seq, epoch_us(clock_time) // 1000 AS reading FROM publisher_events),
+readings AS (
+    SELECT DISTINCT event_id, publisher_code, seq, epoch_us(clock_time) // 1000 AS reading FROM publisher_events),
 times AS (
     SELECT *, max(reading) OVER so_far AS hlc_ms, lag(reading) OVER so_far AS previous
     FROM readings WINDOW so_far AS (PARTITION BY publisher_code ORDER BY seq, event_id)),
@@ -89,3 +90,8 @@ GROUP BY ALL"""
 
 SORTED_DELIVERY_LAGS = f"""WITH {DELIVERIES}
 SELECT broker, channel, list(lag_ms ORDER BY lag_ms) AS lags FROM deliveries GROUP BY ALL"""
+
+ORDER_TIMELINES = f"""WITH {DELIVERIES}
+SELECT order_ref, row_number() OVER life AS step, hlc_id, event_time, event_type,
+       lag(event_type) OVER life AS previous_type, id_ms - lag(id_ms) OVER life AS elapsed_ms
+FROM stored WHERE order_ref IS NOT NULL WINDOW life AS (PARTITION BY order_ref ORDER BY hlc_id)"""

@@ -50,6 +50,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality(verdicts, check_rows(framing.data_lines(verdicts, _lines(spark, data_dir)), sources))
 
 
+def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an older file of their source under another name."""
+    files = read_input(spark, data_dir, "inbox_files")
+    return framing.resent_files(files, _lines(spark, data_dir), configured_sources(spark, data_dir))
+
+
 def configured_sources(spark: SparkSession, data_dir: str) -> list[FeedSource]:
     """The settings of all file feeds."""
     return sources_from_table(read_input(spark, data_dir, "feed_sources"))

@@ -96,3 +96,12 @@ FROM (SELECT source_name, arrived_at::DATE AS arrival_date, count(*) AS file_cou
              sum(clean_rows + invalid_rows)::BIGINT AS data_rows, sum(invalid_rows)::BIGINT AS invalid_rows,
              sum(error_count)::BIGINT AS error_count
       FROM outcomes GROUP BY ALL)"""
+
+FIND_RESENT_FILES = f"""WITH {FEEDS},
+contents AS (
+    SELECT file_id, count(*) AS line_count, list((line_no, line_text) ORDER BY line_no) AS lines
+    FROM inbox_lines GROUP BY ALL)
+SELECT file_id, source_name, file_name,
+       first(file_id) OVER (PARTITION BY source_name, lines ORDER BY modified_at, file_id) AS original_file_id,
+       line_count
+FROM candidates JOIN contents USING (file_id) QUALIFY file_id != original_file_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recordflow.jobs.line_cache import StoredCache
 from recordflow.jobs.reference_store import ReferenceStore, TradingLines, export_hashes, export_json
 from recordflow.operators import cache, records
+from recordflow.operators.restatements import line_history
 from recordflow.operators.sheets import current_lines, fill_down
 from recordflow.sources.inputs import read_input
 from recordflow.sources.workspace import materialize, new_folder, write_parquet
@@ -110,6 +111,11 @@ def consolidate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.identifier_groups(trading_lines(spark, data_dir))
 
 
+def trading_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading lines that each restatement of an entity added, removed or changed."""
+    return line_history(_sheets(spark, data_dir))
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "instrument_sheet")
 

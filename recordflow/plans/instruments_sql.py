@@ -50,7 +50,8 @@ def _object(members: dict[str, str]) -> str:
 
 def _listing_map(scheme: str, other: str) -> str:
     columns = {other: "other_id", "market": "market", "code": "market_code", "id": "market_id", "currency": "currency"}
-    entry = _object({name: f"to_json({column})" for name, column in (columns | {"trading_line_ids": "line_list"}).items()})
+    members = columns | {"trading_line_ids": "line_list"}
+    entry = _object({name: f"to_json({column})" for name, column in members.items()})
     entries = f"string_agg(to_json(alt_id) || ':' || {entry}, ',' ORDER BY alt_id) FILTER (scheme = '{scheme}')"
     return f"'{{' || coalesce({entries}, '') || '}}' AS {scheme}_market_map"
 
@@ -122,3 +123,19 @@ reach AS (
     SELECT entity_id, entity_id AS reached FROM records
     UNION SELECT entity_id, other FROM reach JOIN links ON one = reached)
 SELECT entity_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
+
+_DIFFERING = ", ".join(f"if(old.{c} IS DISTINCT FROM new.{c}, '{c}', NULL)" for c in _BELOW_ENTITY)
+
+TRADING_LINE_HISTORY = f"""WITH {INSTRUMENTS},
+versions AS (FROM stated QUALIFY row_no = max(row_no) OVER (PARTITION BY entity_id, sheet_id, line_id)),
+steps AS (
+    SELECT *, lag(sheet_id) OVER (PARTITION BY entity_id ORDER BY sheet_id) AS previous_sheet_id
+    FROM (SELECT DISTINCT entity_id, sheet_id FROM versions) QUALIFY previous_sheet_id IS NOT NULL),
+compared AS (
+    SELECT entity_id, line_id, s.sheet_id, previous_sheet_id,
+           first(v) FILTER (v.sheet_id = previous_sheet_id) AS old, first(v) FILTER (v.sheet_id = s.sheet_id) AS new
+    FROM steps s JOIN versions v USING (entity_id) WHERE v.sheet_id IN (s.sheet_id, previous_sheet_id) GROUP BY ALL)
+SELECT entity_id, line_id, sheet_id, previous_sheet_id,
+       CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       if(change_kind = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_columns
+FROM compared WHERE changed_columns IS DISTINCT FROM ''"""

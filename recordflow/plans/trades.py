@@ -1,10 +1,11 @@
-"""Queries that enrich, report on and reconcile the trade feed."""
+"""Queries that enrich, report on and reconcile trades and positions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.jobs.line_cache import enrich_from_cache
 from recordflow.operators import lookups, trade_reports
+from recordflow.operators.positions import closing_prices, typed_positions, valued_positions
 from recordflow.operators.reconciliation import reconcile, typed_confirmations
 from recordflow.operators.records import ALT_SCHEMES, ID_LISTS, canonical_records, reverse_pointers, with_joined_ids
 from recordflow.plans.feeds import clean_cells
@@ -71,6 +72,19 @@ def reconcile_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(_feed(spark, data_dir), confirmations(spark, data_dir))
 
 
+def settlement_fails_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and for how much, each counterparty failed to settle, month by month."""
+    return trade_reports.settlement_fails(_feed(spark, data_dir))
+
+
+def value_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported position valued at the last closing price that the price feed had for its day."""
+    positions = typed_positions(clean_cells(spark, data_dir, "positions", "business_date"))
+    positions = materialize(positions.select("file_id", "row_no", "business_date", "account", "alt_a", "quantity"))
+    prices = closing_prices(clean_cells(spark, data_dir, "prices", "modified_at"))
+    return valued_positions(positions, prices, materialize(trading_lines(spark, data_dir)))
+
+
 def confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the accepted confirmation files, typed like trades."""
     return typed_confirmations(clean_cells(spark, data_dir, "confirmations", "modified_at"))

@@ -72,3 +72,28 @@ SELECT trade_id,
             WHEN c.quantity = t.quantity AND c.price = t.price THEN 'matched' ELSE 'break' END AS status,
        coalesce(received, 0) AS confirmation_count, file_id, row_no
 FROM (SELECT DISTINCT * FROM trade_feed) t FULL JOIN latest c USING (trade_id)"""
+
+SETTLEMENT_FAILS_REPORT = """
+SELECT date_trunc('month', settle_date)::DATE AS settle_month, counterparty, currency, count(*) AS trade_count,
+       count(*) - count(settle_failed) AS open_count, count(*) FILTER (settle_failed) AS fail_count,
+       fail_count / nullif(count(settle_failed), 0) AS fail_rate,
+       coalesce(sum(abs(quantity::DECIMAL(26, 0) * price)) FILTER (settle_failed), 0)::DECIMAL(38, 4) AS failed_value
+FROM (SELECT DISTINCT * FROM trade_feed) WHERE settle_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+VALUE_POSITIONS = f"""WITH {FEEDS}, {INSTRUMENTS},
+dated_rows AS (FROM clean JOIN (SELECT file_id, business_date, modified_at FROM verdicts) USING (file_id)),
+positions AS (
+    SELECT file_id, row_no, business_date, {cell("account")} AS account, {cell("alt_a")} AS alt_a,
+           try_cast({cell("quantity")} AS BIGINT) AS quantity
+    FROM dated_rows WHERE source_name = 'positions'),
+prices AS (
+    SELECT {cell("alt_b")} AS alt_b, {cell("price_date")}::DATE AS price_date,
+           try_cast({cell("close_price")} AS DECIMAL(18, 4)) AS close_price, {cell("currency")} AS price_currency
+    FROM dated_rows WHERE source_name = 'prices' AND close_price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY alt_b, price_date ORDER BY modified_at DESC, file_id DESC, row_no DESC) = 1)
+SELECT p.*, CASE WHEN other_id IS NULL THEN 'unresolved' WHEN price_date IS NULL THEN 'no_price' ELSE 'priced' END
+           AS status,
+       price_date, close_price, price_currency, (quantity::DECIMAL(20, 0) * close_price)::DECIMAL(38, 4) AS value
+FROM positions p
+LEFT JOIN (FROM pointers JOIN listings USING (entity_id, scheme, alt_id)) ON scheme = 'alt_a' AND alt_id = alt_a
+ASOF LEFT JOIN prices ON other_id = alt_b AND business_date >= price_date"""

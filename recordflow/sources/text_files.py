@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import spark_settings
 from recordflow.sources.files import copy_file, for_each_file, make_folder, run
 from recordflow.sources.workspace import materialize, scratch_folder
 
+# Spark counts every file as at least 4 MB when it fills tasks, which would give a burst of small files far too many.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64KB"}
+
 
 def working_copies(files: DataFrame, compression: str | None = None) -> str:
     """Copy the files at ``path``, optionally unpacked, to a scratch folder where each is named by its ``file_id``.
@@ -34,14 +38,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     sizes of the blocks before it, so the lines themselves are never sorted. They are stored as they were read, since
     Spark may cut other blocks on a second reading.
     """
-    lines = materialize(
-        spark.read.text(folder).select(
-            numbered_file_id(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    as_read = spark.read.text(folder).select(
+        numbered_file_id(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
+    with spark_settings(spark, _SMALL_FILES):
+        lines = materialize(as_read)
     blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = materialize(blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift")))

@@ -3,8 +3,6 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -65,22 +63,6 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def sheets(spark: SparkSession, rows_by_sheet: dict[int, list[tuple]]) -> DataFrame:
     """Instrument sheets from rows of entity_id, isin, alt_a, alt_b and line_id, of which the last may be left out."""
     columns = ("sheet_id", "row_no", "entity_id", "isin", "alt_a", "alt_b", "line_id")

@@ -79,7 +79,8 @@ def test_deep_nesting(spark):
 def test_unreadable_documents_give_no_rows(spark):
     # These documents are corrupted on purpose.
     sound = '{"a": {"type": "long"}}'
-    documents = [None, "", "null", f"[{sound}]", sound[:-1], sound + "}", sound.replace('"', "'"), sound[:-1] + ', "b": NaN}']
+    damaged = [sound[:-1], sound + "}", sound.replace('"', "'"), sound[:-1] + ', "b": NaN}']
+    documents = [None, "", "null", f"[{sound}]", *damaged]
     assert catalog.field_catalog(mappings(spark, *documents)).collect() == []
 
 

@@ -1,40 +1,159 @@
+"""The jobs as the command line runs them, starting from the shipped examples. The feed files are made up."""
+
+import json
+import os
+import re
+import signal
+import threading
+from pathlib import Path
+
 import pytest
 
-from recordflow.cli.main import main, run_job
+from recordflow.cli.main import JOBS, main, run_job
 from recordflow.config import ConfigError
 from recordflow.jobs.line_cache import StoredCache
+from recordflow.jobs.positions import Positions
+from recordflow.jobs.reference_store import ReferenceStore, TradingLines
+from recordflow.sources.tables import Table
 from recordflow.streaming.events import OrderStates
 from tests.helpers import data_folder, delivery, event_id, rows_of, table
 
+PROJECT = Path(__file__).parents[1]
+TRADES = "/data/trade_feed.parquet"
+
+
+class Shell:
+    """Runs jobs with ``/data`` standing for the smallest input tables and ``/warehouse`` for a fresh folder."""
+
+    def __init__(self, spark, warehouse: Path):
+        self.spark = spark
+        self.warehouse = warehouse
+
+    def localised(self, text: str) -> str:
+        folders = {"data": data_folder("sf0.001"), "warehouse": self.warehouse}
+        return re.sub('"/(data|warehouse)', lambda found: f'"{folders[found[1]]}', text)
+
+    def run(self, job: str, example: str | None = None, **settings) -> None:
+        config = json.loads((PROJECT / f"examples/{example}.json").read_text()) if example else {}
+        run_job(self.spark, job, json.loads(self.localised(json.dumps(config | settings))))
+
+    def result(self, job: str, example: str | None = None, **settings):
+        self.run(job, example, **settings, output=f"/warehouse/{job}")
+        return self.spark.read.parquet(self.path(job))
+
+    def path(self, name: str) -> str:
+        return str(self.warehouse / name)
+
+
+@pytest.fixture
+def shell(spark, tmp_path):
+    return Shell(spark, tmp_path)
+
+
+def test_the_readme_lists_every_job_and_its_code_runs(shell, monkeypatch):
+    readme = (PROJECT / "README.md").read_text()
+    assert [job for job in JOBS if f"`{job}`" not in readme] == []
+    monkeypatch.setattr("recordflow.session.build_session", lambda _: shell.spark)
+    results = {}
+    exec(shell.localised(re.search("```python(.*?)```", readme, re.DOTALL)[1]), results)
+    assert not any(results[name].isEmpty() for name in ("customers", "trades", "events"))
+
+
+def test_published_feeds_are_loaded_and_reconciled(shell):
+    shell.run("ingest", "ingest")
+    feeds = shell.warehouse / "feeds"
+    (feeds / "positions/inbox/a.txt").write_text(
+        "HDR 2025276\naccount|alt_a|quantity|market_value\nAC0000001|a|5|\nTRL 1"
+    )
+    (feeds / "confirmations/inbox/b.csv").write_text(
+        "HEAD 2025276\ntrade_id,instrument_ref,side,quantity,price,settle_date\nbad\n-7,a,BUY,1,2.5,2025-10-06\nFOOT 2"
+    )
+    shell.run("ingest", "ingest")
+    shell.run("build-reference-data", "build-reference-data")
+
+    shell.run("load-positions", "ingest", reference_data="/warehouse/reference-data", output="/warehouse/positions")
+    assert rows_of(Positions(shell.spark, shell.path("positions")).read(), "account", "quantity") == [("AC0000001", 5)]
+    confirmed = shell.result("reconcile", "ingest", input=TRADES).where("status != 'unconfirmed'")
+    assert rows_of(confirmed, "trade_id", "status", "row_no") == [(-7, "unknown_trade", 2)]
+
+
+def test_records_are_mapped_and_searched(shell):
+    assert "name" in shell.result("map-records", "map-records").columns
+    assert Table(shell.spark, shell.path("mapping-log")).read().count() == 6
+    assert shell.result("run-chain", "run-chain").count() == shell.result("extract", "run-chain").count() > 0
+    segments = set(rows_of(shell.result("search-records", "search-records"), "segment"))
+    assert segments and segments <= {("Retail",), ("Pension, Public",)}
+
+
+def test_jobs_build_on_the_reference_data(shell):
+    shell.run("build-reference-data", "build-reference-data")
+    assert ("resolved",) in rows_of(shell.result("enrich-trades", "build-reference-data", input=TRADES), "status")
+
+    shell.run("sync-cache", "build-reference-data", input="/data/cache_hashes.parquet", output="/warehouse/cache")
+    assert not StoredCache(shell.spark, shell.path("cache")).read().isEmpty()
+
+    shell.run("load-sheets", "build-reference-data", output="/warehouse/lines")
+    built = ReferenceStore(shell.spark, shell.path("reference-data"))
+    assert rows_of(TradingLines(shell.spark, shell.path("lines")).read()) == rows_of(built.lines())
+
+    shell.run("export-reference-data", "build-reference-data", output="/warehouse/export")
+    assert shell.spark.read.json(shell.path("export/documents")).count() == built.records().count()
+
+
+def test_models_are_trained_and_applied(shell):
+    shell.run("train-fail-model", input=TRADES, model="/warehouse/model")
+    scored = shell.result("score-fails", input=TRADES, model="/warehouse/model")
+    assert all(0 < probability < 1 for (probability,) in rows_of(scored, "fail_probability"))
+    forecast = shell.result("forecast-volume", input=TRADES, last_day="2025-03-02", horizon_days=2)
+    assert set(rows_of(forecast, "string(trade_date)")) == {("2025-03-03",), ("2025-03-04",)}
+
+
+def test_landed_events_are_read_back_by_range(shell):
+    deliveries = shell.spark.read.parquet(f"{data_folder('sf0.001')}/queue_deliveries.parquet")
+    deliveries.write.parquet(shell.path("landing/deliveries"))
+    shell.run("stream-events", "stream-events")
+    found = rows_of(shell.result("read-events", "read-events"), "hlc_id", "event_position", "publisher_code")
+    assert found and [row[1:] for row in found] == [(position, "000A") for position in range(1, len(found) + 1)]
+
+
+def test_a_signal_stops_a_running_stream(shell, monkeypatch):
+    table(shell.spark, "queue_deliveries", [delivery(1, event_id(1), order_ref="A")]).write.parquet(shell.path("in"))
+    add, listening = OrderStates.add, threading.Event()
+    handle_signal = signal.signal
 
-def input_table(name):
-    return f"{data_folder('sf0.001')}/{name}.parquet"
+    def note_handler(number, handler):
+        before = handle_signal(number, handler)
+        if number == signal.SIGTERM:
+            listening.set()
+        return before
 
+    def add_and_signal(*arguments):
+        add(*arguments)
+        assert listening.wait(timeout=300)
+        os.kill(os.getpid(), signal.SIGTERM)
 
-def test_jobs_build_on_each_other(spark, tmp_path):
-    shared = {"reference_data": str(tmp_path / "reference-data")}
-    run_job(spark, "build-reference-data", shared | {"input": input_table("instrument_sheet")})
-    run_job(spark, "enrich-trades", shared | {"input": input_table("trade_feed"), "output": str(tmp_path / "enriched")})
-    rules = [{"from": "status", "transform": "uppercase", "to": ["lookup.status"]}]
-    run_job(spark, "map-records", {"input": str(tmp_path / "enriched"), "output": str(tmp_path / "mapped"), "mappings": rules})
-    assert ("RESOLVED",) in rows_of(spark.read.parquet(str(tmp_path / "mapped")), "lookup.status")
-    run_job(spark, "sync-cache", shared | {"input": input_table("cache_hashes"), "output": str(tmp_path / "cache")})
-    assert not StoredCache(spark, str(tmp_path / "cache")).read().isEmpty()
+    monkeypatch.setattr(signal, "signal", note_handler)
+    monkeypatch.setattr(OrderStates, "add", add_and_signal)
+    shell.run("stream-orders", input="/warehouse/in", output="/warehouse/orders", checkpoint="/warehouse/checkpoint")
+    assert shell.spark.streams.active == []
+    assert rows_of(OrderStates(shell.spark, shell.path("orders")).read(), "order_ref") == [("A",)]
 
 
-def test_a_stream_that_catches_up_ends_by_itself(spark, tmp_path):
-    config = {name: str(tmp_path / name) for name in ("input", "output", "checkpoint")}
-    table(spark, "queue_deliveries", [delivery(1, event_id(1), order_ref="A")]).write.parquet(config["input"])
-    run_job(spark, "stream-orders", config | {"catch_up": True})
-    assert rows_of(OrderStates(spark, config["output"]).read(), "order_ref") == [("A",)]
+def test_ready_made_queries_run_by_name(shell):
+    assert "clock_ms" in shell.result("query", data="/data", query="events.timestamp_ties").columns
 
 
-def test_ready_made_queries_run_by_name(spark, tmp_path):
-    config = {"data": data_folder("sf0.001"), "output": str(tmp_path / "ties")}
-    run_job(spark, "query", config | {"query": "events.timestamp_ties"})
-    assert "clock_ms" in spark.read.parquet(config["output"]).columns
-    with pytest.raises(ConfigError, match="Unknown query"):
-        run_job(spark, "query", config | {"query": "nothing"})
+@pytest.mark.parametrize(
+    ("job", "settings", "message"),
+    [
+        ("query", {"query": "nothing"}, "Unknown query"),
+        ("stamp-events", {}, "'input'"),
+        ("read-events", {"start": "last night"}, "'start'"),
+    ],
+)
+def test_unusable_settings_are_named(shell, job, settings, message):
+    with pytest.raises(ConfigError, match=message):
+        shell.run(job, **settings)
 
 
 def test_an_unreadable_configuration_is_reported(tmp_path, capsys):

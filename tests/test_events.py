@@ -10,7 +10,8 @@ from recordflow.functions.event_ids import MAX_MILLIS, ULID_DIGITS
 from recordflow.functions.times import epoch_millis
 from recordflow.jobs.event_store import EventStore
 from recordflow.operators import clock, deliveries
-from tests.helpers import at_millis, delivery, event_id, plan_of, rows_of, spark_settings, table
+from recordflow.session import spark_settings
+from tests.helpers import at_millis, delivery, event_id, plan_of, rows_of, table
 
 DAY = 86_400_000
 
@@ -20,7 +21,13 @@ def events(spark, rows):
 
 
 def test_ids_sort_by_time_then_counter_then_publisher(spark):
-    arrived = [(4, "000A", 3, 101), (3, "000B", 1, 101), (1, "000A", 1, 100), (2, "000A", 2, 101.9), (5, "000B", 2, 102)]
+    arrived = [
+        (4, "000A", 3, 101),
+        (3, "000B", 1, 101),
+        (1, "000A", 1, 100),
+        (2, "000A", 2, 101.9),
+        (5, "000B", 2, 102),
+    ]
     assert [key for _, key in rows_of(clock.stamp(events(spark, arrived)), "hlc_id", "event_id")] == [1, 2, 3, 4, 5]
 
 
@@ -63,7 +70,8 @@ def test_the_counter_may_fill_its_field_but_not_overflow_it(spark):
 
 def test_a_ulid_holds_its_time_and_its_whole_key(spark):
     rows = [(key, "000A", 1, ms) for key, ms in [(0, 0), (-1, 31), (2**63 - 1, 2**40), (-(2**63), 2**40), (7, 2**40)]]
-    for key, reading, ulid in rows_of(clock.with_ulids(events(spark, rows)), "event_id", epoch_millis(F.col("clock_time")), "ulid"):
+    identified = clock.with_ulids(events(spark, rows))
+    for key, reading, ulid in rows_of(identified, "event_id", epoch_millis(F.col("clock_time")), "ulid"):
         number = sum(ULID_DIGITS.index(digit) * 32**place for place, digit in enumerate(reversed(ulid)))
         assert (len(ulid), number >> 80, number % 2**64) == (26, reading, key % 2**64)
 
@@ -78,7 +86,8 @@ def test_the_store_keeps_first_deliveries_and_sets_malformed_ids_aside(spark, tm
     sound = event_id(0xAB)
     # These IDs are damaged on purpose.
     damaged = [None, "", sound.lower(), f"{sound}\n", f" {sound}", sound[:-1]]
-    history = [delivery(1, sound, at=9), delivery(3, sound, at=5), delivery(2, sound, at=5), delivery(4, event_id(MAX_MILLIS))]
+    history = [delivery(1, sound, at=9), delivery(3, sound, at=5), delivery(2, sound, at=5)]
+    history += [delivery(4, event_id(MAX_MILLIS))]
     history += [delivery(10 + index, hlc_id) for index, hlc_id in enumerate(damaged)]
     replay = [delivery(5, sound, at=1), delivery(6, event_id(1), at=30 * DAY), delivery(7, event_id(MAX_MILLIS))]
     for load in (history, replay, history):
@@ -89,7 +98,8 @@ def test_the_store_keeps_first_deliveries_and_sets_malformed_ids_aside(spark, tm
 
 
 def test_a_range_includes_its_end_milliseconds_and_prunes_the_store(spark, tmp_path):
-    ids = [event_id(DAY - 1, 0xFFFF), event_id(DAY), event_id(DAY + 1, 0, "000B"), event_id(DAY + 2, 0xFFFF), event_id(DAY + 3)]
+    fields = [(DAY - 1, 0xFFFF), (DAY,), (DAY + 1, 0, "000B"), (DAY + 2, 0xFFFF), (DAY + 3,)]
+    ids = [event_id(*each) for each in fields]
     store = EventStore(spark, str(tmp_path))
     store.load(table(spark, "queue_deliveries", [delivery(index, hlc_id) for index, hlc_id in enumerate(ids)]))
     start, end = at_millis(DAY).replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9))), at_millis(DAY + 2)
@@ -97,7 +107,8 @@ def test_a_range_includes_its_end_milliseconds_and_prunes_the_store(spark, tmp_p
     assert rows_of(store.read(start, end, "000A"), "delivery_id") == [(1,), (3,)]
     assert rows_of(store.read(end=at_millis(DAY)), "delivery_id") == [(0,), (1,)]
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        folders, _, row_groups = plan_of(store.read(start, end, "000A")).partition("PartitionFilters")[2].partition("Pushed")
+        filters = plan_of(store.read(start, end, "000A")).partition("PartitionFilters")[2]
+    folders, _, row_groups = filters.partition("Pushed")
     assert "event_date" in folders and "LessThanOrEqual(hlc_id" in row_groups and "EqualTo(publisher_code" in row_groups
     with pytest.raises(ConfigError, match="hex digits"):
         store.read(publisher="A")
@@ -107,13 +118,15 @@ def test_priority_settles_only_ties_in_time_and_counter(spark):
     hosts = table(spark, "publisher_hosts", [("000A", "a", "dc1", 1, None), ("000B", "b", "dc2", 2, 0)])
     expected = [event_id(1, 0, "000B"), event_id(1, 0, "000A"), event_id(1, 0, "100A"), event_id(1, 1, "000B")]
     queue = table(spark, "queue_deliveries", [delivery(index, hlc_id) for index, hlc_id in enumerate(expected * 2)])
-    assert rows_of(deliveries.in_priority_order(queue, hosts), "event_position", "hlc_id") == list(enumerate(expected, 1))
+    ordered = deliveries.in_priority_order(queue, hosts)
+    assert rows_of(ordered, "event_position", "hlc_id") == list(enumerate(expected, 1))
 
 
 def test_a_null_payload_conflicts_with_everything_but_null(spark):
     kept = [("a", None), ("b", None), ("c", "x"), ("d", "x"), ("e", "x")]
     replays = [("a", None), ("b", ""), ("c", "x"), ("c", None), ("d", "x")]
-    counted = deliveries.with_replay_counts(*(table(spark, "hlc_id string, payload string", rows) for rows in (kept, replays)))
+    schema = "hlc_id string, payload string"
+    counted = deliveries.with_replay_counts(table(spark, schema, kept), table(spark, schema, replays))
     found = [row[1:] for row in rows_of(counted, "hlc_id", "replay_count", "payload_conflict")]
     assert found == [(1, False), (1, True), (2, True), (1, False), (0, False)]
 
@@ -123,3 +136,19 @@ def test_disorder_is_measured_against_the_whole_broker(spark, short_stretches):
     rows = [delivery(index, hlc_id, channel="replay" if index == 4 else "live") for index, hlc_id in enumerate(arrived)]
     report = deliveries.arrival_disorder(table(spark, "queue_deliveries", rows))
     assert rows_of(report) == [("mq", "live", 6, 3, 40), ("mq", "replay", 1, 1, 0)]
+
+
+def test_an_order_s_steps_follow_its_ids(spark, short_stretches):
+    steps = [("A", 50, "settled"), ("A", 10, "captured"), ("B", 5, "captured"), ("A", 20, None), ("A", 21, "amended")]
+    rows = [
+        delivery(index, event_id(millis), order_ref=order, event_type=kind)
+        for index, (order, millis, kind) in enumerate([*steps, (None, 1, "captured")])
+    ]
+    timelines = deliveries.order_timelines(table(spark, "queue_deliveries", rows))
+    assert rows_of(timelines, "order_ref", "step", "previous_type", "elapsed_ms") == [
+        ("A", 1, None, None),
+        ("A", 2, "captured", 10),
+        ("A", 3, None, 1),
+        ("A", 4, "amended", 29),
+        ("B", 1, None, None),
+    ]

@@ -29,7 +29,8 @@ def lines_of(spark, *files):
 
 
 def listing(spark, names):
-    return table(spark, "inbox_files", [(index, "cash", name, datetime(2025, 1, 1)) for index, name in enumerate(names)])
+    rows = [(index, "cash", name, datetime(2025, 1, 1)) for index, name in enumerate(names)]
+    return table(spark, "inbox_files", rows)
 
 
 def codes(spark, source, lines):
@@ -46,6 +47,12 @@ def test_only_exact_extensions_are_queued(spark):
     assert queue == [(1, "Z z.txt"), (2, "_a.txt"), (3, "b.txt")]
 
 
+def test_a_file_is_resent_only_if_its_lines_come_in_the_same_order(spark):
+    lines = lines_of(spark, ["a", "b"], ["b", "a"], ["a", "b"], ["a", "b", ""], ["a", "b"], ["a", "b"], [], [])
+    files = listing(spark, [*(f"{index}.txt" for index in range(5)), "ignored.dat", "6.txt", "7.txt"])
+    assert rows_of(framing.resent_files(files, lines, [SOURCE]), "file_id", "original_file_id") == [(2, 0), (4, 0)]
+
+
 def test_roles_go_by_position_alone(spark, short_stretches):
     lines = lines_of(spark, ["", HEADER, " \t", NAMES, "*T 1", "", "", "", "1|a", "2|b", ""], ["one", "two"])
     assert rows_of(framing.line_roles(lines), "file_id", "line_no", "line_role", "row_no") == [
@@ -114,13 +121,15 @@ def test_a_wrong_number_of_cells_hides_other_errors(spark):
 def test_bounds_are_exact_at_any_length(spark):
     tail = "0" * 60 + "1"
     sizes = ["0", "0.0", f"0.{tail}", "0.1", f"0.1{tail}", "0.0" + "9" * 60, "7", "0365", f"365.{tail}", "364." + "9" * 60]
-    texts = [sign + size for size in [*sizes, "1" + "0" * 22, "1" + "0" * 21 + "1", "9" * 400] for sign in ("", "-")]
+    nines = "9" * 60
+    sizes = ["0", "0.0", f"0.{tail}", "0.1", f"0.1{tail}", f"0.0{nines}", "7", "0365", f"365.{tail}", f"364.{nines}"]
     bounds = [sign * size for size in (0.0, 0.1, 365.0, 1e22, float("inf")) for sign in (1, -1)]
     tests = [is_outside(F.col("text"), *limits) for bound in bounds for limits in ((bound, None), (None, bound))]
     for text, *found in rows_of(table(spark, "text string", [(text,) for text in texts]), "text", *tests):
         value = Decimal(text)
         assert found == [each for bound in bounds for each in (value < Decimal(str(bound)), value > Decimal(str(bound)))]
-
+        exact_bounds = (Decimal(str(bound)) for bound in bounds)
+        assert found == [each for bound in exact_bounds for each in (value < bound, value > bound)]
 
 def test_exact_numbers_are_never_rounded(spark):
     texts = table(spark, "text string", [("031.57000000",), ("31.570001",), ("7.00",), ("9" * 50,)])
@@ -160,7 +169,8 @@ def test_a_source_without_rules_checks_only_the_number_of_cells(spark):
 
 def test_numbered_and_unnumbered_data_lines_are_the_same(spark, short_stretches):
     lines = lines_of(spark, ["", HEADER, "", NAMES, "*T 1", "", "", "", "1|a", "1|a", " ", "*T 3", ""], ["rejected"] * 5)
-    verdicts = framing.file_verdicts(listing(spark, ["a.txt", "b.txt"]), lines, [SOURCE])
+    sound = ["", HEADER, "", NAMES, "*T 1", "", "", "", "1|a", "1|a", " ", "*T 3", ""]
+    lines = lines_of(spark, sound, ["rejected"] * 5)
     assert rows_of(framing.data_rows(verdicts, lines), "row_no", "line_text") == [(1, "*T 1"), (2, "1|a"), (3, "1|a")]
     assert rows_of(framing.data_lines(verdicts, lines), "line_no") == [(5,), (9,), (10,)]
 

@@ -4,11 +4,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.session import spark_settings
 from recordflow.sources.files import for_each_file, move_file, whole_file
 from recordflow.sources.named_files import gzip_files, write_lines
 from recordflow.sources.object_store import ObjectStore
 from recordflow.sources.text_files import read_lines
-from tests.helpers import rows_of, spark_settings, table
+from tests.helpers import rows_of, table
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -26,7 +27,8 @@ def test_a_file_written_in_pieces_is_whole_and_in_order(spark, tmp_path):
     rows = [*long_file, (2, 5, "only"), (9, 1, "stray")]
     lines = table(spark, "file_id int, position bigint, text string", random.Random(3).sample(rows, len(rows)))
     names = {1: "_long: 100%.csv", 2: "short.csv", 3: "empty.csv"}
-    targets = [(file, "clean", f"file:{tmp_path}/{name}", "names\n" if file == 2 else None) for file, name in names.items()]
+    headings = {2: "names\n"}
+    targets = [(file, "clean", f"file:{tmp_path}/{name}", headings.get(file)) for file, name in names.items()]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         written = write_lines(
             lines.selectExpr("*", "'clean' AS kind", "position div 16 AS stretch"),

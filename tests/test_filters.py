@@ -9,7 +9,8 @@ from recordflow.operators.conditions import DateRange, Number, Terms, decode_val
 from recordflow.operators.cutoffs import Criteria, RunMode
 from recordflow.operators.search import SearchFilter
 from recordflow.plans import filters
-from tests.helpers import data_folder, plan_of, rows_of, spark_settings, table
+from recordflow.session import spark_settings
+from tests.helpers import data_folder, plan_of, rows_of, table
 
 RAW_VALUES = [
     *(None, "", " \t", ",", "a", " one , , *two ,one", " ", "42", " -1.5e3 ", "+7", "1.", ".5", "1e999", "NaN"),
@@ -83,7 +84,11 @@ def test_a_table_of_values_is_read_like_single_values(spark):
             with pytest.raises(ConfigError, match=f"^{row.problem} for field size$"):
                 typed.read_as(row.kind)
         else:
-            decoded = [Terms(tuple(row.terms or ())), Number("eq", row.number_value), DateRange(row.start_date, row.end_date)]
+            decoded = [
+                Terms(tuple(row.terms or ())),
+                Number("eq", row.number_value),
+                DateRange(row.start_date, row.end_date),
+            ]
             assert typed.read_as(row.kind) in decoded
 
 
@@ -94,7 +99,12 @@ def test_nan_meets_no_comparison_and_infinity_lies_beyond_all(spark):
 
 @pytest.mark.parametrize("data_type", ["string", "timestamp_ntz", "timestamp", "date"])
 def test_a_date_range_includes_both_days_whole(spark, data_type):
-    times = ["2023-12-31 23:59:59.999999Z", "2024-01-01 00:00:00Z", "2024-01-02 23:59:59.999999Z", "2024-01-03 00:00:00Z"]
+    times = [
+        "2023-12-31 23:59:59.999999Z",
+        "2024-01-01 00:00:00Z",
+        "2024-01-02 23:59:59.999999Z",
+        "2024-01-03 00:00:00Z",
+    ]
     rows = table(spark, "id int, at string", list(enumerate(times))).selectExpr("id", f"cast(at AS {data_type}) AS at")
     assert ids(conditions.filter_date_range(rows, "at", "2024-01-01,2024-01-02")) == [1, 2]
     assert ids(conditions.filter_date_range(rows, "at", "2024-01-02,2024-01-01")) == []

@@ -12,6 +12,7 @@ import pytest
 
 from recordflow.jobs import ingest
 from recordflow.jobs.ingest import Ingestion
+from recordflow.jobs.inspection import inspect_archives
 from recordflow.jobs.positions import Positions
 from recordflow.operators.sheets import current_lines
 from recordflow.sources.feeds import ColumnRule, FeedSource
@@ -57,7 +58,8 @@ class Site:
     def files(self, folder: str) -> dict[str, str]:
         root = self.path / folder
         found = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-        return {name: (gzip.decompress(data) if name.endswith(".gz") else data).decode() for name, data in found.items()}
+        unpacked = {name: gzip.decompress(data) for name, data in found.items() if name.endswith(".gz")}
+        return {name: data.decode() for name, data in (found | unpacked).items()}
 
     def block(self, name: str) -> Path:
         """Make a file's upload fail by putting a folder where its object belongs."""
@@ -92,7 +94,12 @@ def test_every_file_ends_up_where_it_belongs(site):
 
     good = "_a {date}: 1%.txt"
     clean = NAMES + '" x,""y""\\ ",é,007,\n'
-    outcomes = [(good, "accepted"), ("empty.txt", "rejected"), ("miscounted.txt", "rejected"), ("unlucky.txt", "failed")]
+    outcomes = [
+        (good, "accepted"),
+        ("empty.txt", "rejected"),
+        ("miscounted.txt", "rejected"),
+        ("unlucky.txt", "failed"),
+    ]
     assert rows_of(ledger, "file_name", "disposition") == outcomes
     assert rows_of(ledger.where("upload_error IS NOT NULL"), "file_name") == [("unlucky.txt",)]
     assert site.files("positions/inbox") == {"ignored.TXT": sent["ignored.TXT"]}
@@ -101,7 +108,11 @@ def test_every_file_ends_up_where_it_belongs(site):
     assert site.files("store/positions") == {f"2025-10-03/{good}.csv": clean}
     assert site.store.tags_of(f"positions/2025-10-03/{good}.csv") == {"outType": "clean", "source": "positions"}
     errors = site.files("positions/output/errors")[f"{good}.{STAMP}.tsv"].splitlines()
-    assert [line.split("\t")[:3] for line in errors] == [["2", "1", "REQUIRED"], ["2", "3", "TYPE"], ["3", "0", "COLUMN_COUNT"]]
+    assert [line.split("\t")[:3] for line in errors] == [
+        ["2", "1", "REQUIRED"],
+        ["2", "3", "TYPE"],
+        ["3", "0", "COLUMN_COUNT"],
+    ]
     reports = site.files("positions/output/reject")
     assert len(reports) == 2 and len(reports[f"empty.txt.{STAMP}.jsonl"].splitlines()) == 3
     assert json.loads(reports[f"miscounted.txt.{STAMP}.jsonl"]) == {
@@ -144,9 +155,17 @@ def test_an_interrupted_batch_is_finished_by_the_next_run(site, monkeypatch, ste
     assert site.files("store/positions") == {"2025-10-03/a.txt.csv": NAMES + "x,a,1,2\n"}
 
 
+def test_a_name_of_the_greatest_length_does_not_hold_up_the_batch(site):
+    site.send("é" * 125 + ".txt", "")
+    ingestion = site.ingestion()
+    ingestion.run_backlog()
+    assert rows_of(inspect_archives(ingestion), "disposition", "line_count") == [("rejected", 0)]
+
+
 def test_a_file_withdrawn_after_listing_is_passed_over(site):
     ingestion = site.ingestion()
-    listed = table(site.spark, "source_name string, file_name string, modified_at timestamp_ntz", [("positions", "a.txt", 0)])
+    schema = "source_name string, file_name string, modified_at timestamp_ntz"
+    listed = table(site.spark, schema, [("positions", "a.txt", 0)])
     ingestion.ingest(listed)
     assert ingestion.ledger().collect() == []
 

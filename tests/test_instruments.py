@@ -9,6 +9,7 @@ from recordflow.jobs.line_cache import StoredCache
 from recordflow.jobs.reference_store import ReferenceStore, TradingLines
 from recordflow.operators import cache, exports, lookups, records, trade_reports
 from recordflow.operators.components import connected_components
+from recordflow.operators.restatements import line_history
 from recordflow.operators.sheets import current_lines, fill_down
 from recordflow.sources.workspace import materialize
 from tests.helpers import rows_of, sheets, table
@@ -31,7 +32,8 @@ def test_nothing_is_filled_across_blocks_or_sheets(spark, short_stretches):
 
 
 def test_a_newer_sheet_restates_only_the_entities_it_gives_lines(lines):
-    assert rows_of(lines, "entity_id", "line_id") == [("E1", "L1"), ("E1", "L4"), ("E1", "L5"), ("E2", "L3"), ("E3", "L6")]
+    expected = [("E1", "L1"), ("E1", "L4"), ("E1", "L5"), ("E2", "L3"), ("E3", "L6")]
+    assert rows_of(lines, "entity_id", "line_id") == expected
 
 
 def test_the_order_of_loads_and_repeats_do_not_matter(spark, tmp_path):
@@ -40,6 +42,16 @@ def test_the_order_of_loads_and_repeats_do_not_matter(spark, tmp_path):
     assert rows_of(TradingLines(spark, str(tmp_path)).read()) == rows_of(current_lines(sheets(spark, {1: OLD, 2: NEW})))
 
 
+def test_history_shows_what_each_restatement_changed(spark, short_stretches):
+    history = line_history(sheets(spark, {1: OLD, 20: NEW, 21: NEW}))
+    assert rows_of(history) == [
+        ("E1", "L1", 20, 1, "changed", "isin"),
+        ("E1", "L2", 20, 1, "removed", None),
+        ("E1", "L4", 20, 1, "added", None),
+        ("E1", "L5", 20, 1, "added", None),
+    ]
+
+
 def test_an_id_with_two_entities_points_to_neither(lines):
     pointers = records.reverse_pointers(lines).where("scheme = 'alt_a'")
     assert rows_of(pointers, "pointer_key", "entity_id", "ambiguous") == [
@@ -76,7 +88,8 @@ def test_a_rebuild_replaces_the_store_whole_or_not_at_all(spark, tmp_path, monke
         raise InterruptedError
 
     def entities():
-        return [{row[0] for row in rows_of(part, "entity_id")} for part in (store.lines(), store.records(), store.pointers())]
+        parts = (store.lines(), store.records(), store.pointers())
+        return [{entity for (entity,) in rows_of(part, "entity_id")} for part in parts]
 
     store = ReferenceStore(spark, str(tmp_path))
     store.build(sheets(spark, {1: OLD}))
@@ -118,7 +131,10 @@ def test_components_equal_those_found_by_merging_sets(spark, monkeypatch, shape,
     chance = random.Random(4)
     nodes = list(range(300)) if shape == "sorted chain" else chance.sample(range(300), 300)
     pairs = {
-        "hub and strays": [(299, node) for node in nodes[:100]] + [tuple(chance.choices(nodes, k=2)) for _ in range(120)],
+        "hub and strays": [
+            *((299, node) for node in nodes[:100]),
+            *(tuple(chance.choices(nodes, k=2)) for _ in range(120)),
+        ],
         "none": [(1, 1)],
     }.get(shape, list(zip(nodes, nodes[1:])))
     members = {node: {node} for node in nodes}

@@ -9,7 +9,8 @@ from recordflow.operators.keyed import (
     listed_in,
     look_up,
 )
-from tests.helpers import plan_of, rows_of, spark_settings, table
+from recordflow.session import spark_settings
+from tests.helpers import plan_of, rows_of, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

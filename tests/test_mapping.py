@@ -48,7 +48,8 @@ def test_a_struct_copied_by_one_rule_is_extended_by_the_next(person):
 
 
 def test_the_last_write_wins_with_warnings(person, caplog):
-    row = mapped(person, copy("given", "full", "holder", "contact.name"), copy("family", "full", "holder.name", "contact"))
+    rules = [copy("given", "full", "holder", "contact.name"), copy("family", "full", "holder.name", "contact")]
+    row = mapped(person, *rules)
     assert (row["full"], row["holder"], row["contact"]) == ("Vex", {"name": "Vex"}, "Vex")
     assert [message.rpartition(": ")[2] for message in caplog.messages] == ["full", "contact, holder"]
 
@@ -87,7 +88,8 @@ def test_gathered_writes_equal_writing_rule_by_rule(person, seed):
     chance = random.Random(seed)
 
     def path():
-        return ".".join([chance.choice(["user", "given", "new"]), *chance.choices(["home", "age", "x"], k=chance.randrange(3))])
+        root = chance.choice(["user", "given", "new"])
+        return ".".join([root, *chance.choices(["home", "age", "x"], k=chance.randrange(3))])
 
     rules = [copy(chance.choice(person.columns), path()) for _ in range(8)]
     one_by_one = person
@@ -165,7 +167,8 @@ def test_a_bad_chain_writes_nothing(person, tmp_path):
 def test_an_older_record_never_overwrites_a_newer_one(spark, tmp_path):
     def merge(*rows):
         latest = LatestRecords(spark, str(tmp_path), ["key"], ["version"])
-        return rows_of(latest.merge(table(spark, "key int, version int", rows), {"mode": "unfiltered", "processors": []}))
+        config = {"mode": "unfiltered", "processors": []}
+        return rows_of(latest.merge(table(spark, "key int, version int", rows), config))
 
     assert merge((1, 5), (1, 4), (2, 1)) == [(1, 5, "inserted"), (2, 1, "inserted")]
     assert merge((1, 3), (2, 2), (3, 1)) == [(1, 5, "unchanged"), (2, 2, "updated"), (3, 1, "inserted")]

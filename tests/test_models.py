@@ -59,7 +59,8 @@ def test_fail_probabilities_beat_the_simple_rates_on_later_trades(spark, data_di
     outcomes, overall = known.settle_failed.astype(bool), history.settle_failed.mean()
     by_counterparty = feed.counterparty[known.index].map(history.groupby("counterparty").settle_failed.mean())
     assert log_loss(known.fail_probability, outcomes) < log_loss(overall, outcomes)
-    assert area_under_curve(known.fail_probability, outcomes) > area_under_curve(by_counterparty.fillna(overall), outcomes)
+    simple_scores = by_counterparty.fillna(overall)
+    assert area_under_curve(known.fail_probability, outcomes) > area_under_curve(simple_scores, outcomes)
 
 
 @pytest.mark.parametrize("outcome", [None, False])
@@ -78,7 +79,8 @@ def test_the_forecast_beats_the_mean_of_history(spark, data_dir):
     forecast = models.forecast_trade_volume(spark, data_dir).toPandas()
     assert len(forecast) == 28 * len(means) and (forecast.forecast_count >= 0).all()
     assert list(forecast.actual_count) == [actual.get(key, 0) for key in zip(forecast.currency, forecast.trade_date)]
-    errors = [(guess - forecast.actual_count).abs().sum() for guess in (forecast.forecast_count, forecast.currency.map(means))]
+    guesses = (forecast.forecast_count, forecast.currency.map(means))
+    errors = [(guess - forecast.actual_count).abs().sum() for guess in guesses]
     assert errors[0] < errors[1]
 
 
@@ -111,7 +113,8 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark, lines):
         ({"price": money(0), "quantity": -1}, "PRICE_NOT_POSITIVE,QUANTITY_NOT_POSITIVE"),
     ]
     scored = score_trades(book(spark, [usual | row for row, _ in planted] + rows), lines)
-    assert [reasons for _, reasons in rows_of(scored, "trade_id", "reasons")] == [r for _, r in planted] + [""] * len(rows)
+    expected = [reasons for _, reasons in planted] + [""] * len(rows)
+    assert [reasons for _, reasons in rows_of(scored, "trade_id", "reasons")] == expected
 
 
 def test_hidden_trade_ids_are_recovered(spark):
@@ -150,8 +153,8 @@ def test_expected_loss_equals_a_simulation_of_the_price_move(spark, lines):
     security = {"id_scheme": "entity", "instrument_ref": "E1", "currency": "XKA", "side": "BUY", "quantity": 10}
     history = [
         security
-        | {"counterparty": name, "traded_at": datetime(2025, 1, 1) + timedelta(days=day), "price": money(100 + day % 2 * 2)}
-        | {"settle_failed": day % period == 0}
+        | {"traded_at": datetime(2025, 1, 1) + timedelta(days=day), "price": money(100 + day % 2 * 2)}
+        | {"counterparty": name, "settle_failed": day % period == 0}
         for day in range(61)
         for name, period in (("shaky", 2), ("solid", 30))
     ]

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import Running, with_position, with_running
-from tests.helpers import plan_of, rows_of, spark_settings, table
+from recordflow.session import spark_settings
+from tests.helpers import plan_of, rows_of, table
 
 
 def test_positions_have_no_gaps_across_many_ranges(spark):

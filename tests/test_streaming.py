@@ -89,8 +89,16 @@ def test_no_event_or_repeat_is_too_late_for_the_store(spark, feed_stream, output
 
 def test_late_events_do_not_roll_an_order_back(spark, feed_stream, output):
     waves = [
-        [delivery(1, event_id(9), at=50, order_ref="A"), delivery(2, event_id(1), order_ref="B"), delivery(3, event_id(2))],
-        [delivery(4, event_id(8), order_ref="A"), delivery(5, event_id(3), order_ref="B"), delivery(6, "x", order_ref="B")],
+        [
+            delivery(1, event_id(9), at=50, order_ref="A"),
+            delivery(2, event_id(1), order_ref="B"),
+            delivery(3, event_id(2)),
+        ],
+        [
+            delivery(4, event_id(8), order_ref="A"),
+            delivery(5, event_id(3), order_ref="B"),
+            delivery(6, "x", order_ref="B"),
+        ],
         [delivery(7, event_id(9), at=40, order_ref="A"), delivery(8, event_id(3), order_ref="B")],
     ]
     states = OrderStates(spark, output)

@@ -73,7 +73,8 @@ def test_separate_arguments_may_hold_colons(spark):
 
 
 @pytest.mark.parametrize(
-    "text", ["reverse", "multiply", "multiply:a", "add:1:2", "add:nan", "divide:0", "round:1.5", "substring:1", "concat: "]
+    "text",
+    ["reverse", "multiply", "multiply:a", "add:1:2", "add:nan", "divide:0", "round:1.5", "substring:1", "concat: "],
 )
 def test_bad_transforms_are_refused(text):
     with pytest.raises(ConfigError, match=text.partition(":")[0]):
