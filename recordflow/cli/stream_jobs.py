@@ -35,13 +35,13 @@ def stream_pointers(run: Run) -> None:
 
 
 def stream_enrich(run: Run) -> None:
-    """Resolve the security of arriving trades (output, reference_data)."""
-    _stream(run, "trade_feed", start_enrichment, run.reference_data(), TradeTable(run.spark, run["output"]))
+    """Resolve the security of arriving trades (output, reference_data, [period])."""
+    _stream(run, "trade_feed", start_enrichment, run.reference_data(), _trade_table(run))
 
 
 def stream_score(run: Run) -> None:
-    """Give arriving trades their chance of failing (output, model)."""
-    _stream(run, "trade_feed", start_scoring, run["model"], TradeTable(run.spark, run["output"]))
+    """Give arriving trades their chance of failing (output, model, [period])."""
+    _stream(run, "trade_feed", start_scoring, run["model"], _trade_table(run))
 
 
 def stream_stamp(run: Run) -> None:
@@ -64,6 +64,10 @@ def stream_activity(run: Run) -> None:
     _stream(run, "queue_deliveries", PublisherActivity(run.spark, run["output"]).start)
 
 
+def _trade_table(run: Run) -> TradeTable:
+    return TradeTable(run.spark, run["output"], **run.optional("period"))
+
+
 def _stream(run: Run, table: str, start: Callable[..., StreamingQuery], *arguments) -> None:
     rows = stream_input(run.spark, run["input"], table, **run.optional("max_files"))
     query = start(rows, *arguments, run["checkpoint"], **run.optional("catch_up"))

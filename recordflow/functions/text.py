@@ -25,12 +25,7 @@ def is_blank(text: Column) -> Column:
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``. Unlike with ``$``, a final line break isn't excused."""
-    return text.rlike(_whole(pattern))
-
-
-def captured(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` where it matches the whole of ``text``, else an empty string."""
-    return F.regexp_extract(text, _whole(pattern), 1)
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def split_at(text: Column, delimiter: str) -> Column:
@@ -51,7 +46,3 @@ def csv_line(cells: Column) -> Column:
     # Few rows need any quotes, and testing a row as a whole is much cheaper than going through its cells.
     any_quotes = needs_quotes(F.concat_ws("", cells))
     return F.concat_ws(",", F.when(any_quotes, F.transform(cells, written)).otherwise(cells))
-
-
-def _whole(pattern: str) -> str:
-    return rf"\A(?:{pattern})\z"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import switch
 from recordflow.functions.text import csv_line
-from recordflow.sources.feeds import FeedSource, per_source
+from recordflow.sources.feeds import FeedSource, source_setting
 from recordflow.sources.files import for_each_file, run, write_file
 from recordflow.sources.named_files import write_lines
 
@@ -75,9 +75,10 @@ class FeedOutputs:
         return F.concat_ws(".", name, F.translate(F.col("modified_at").cast("string"), " -:", "T"))
 
     def _folder(self, kind: str) -> Column:
-        return per_source(self.sources, lambda source: source.folder(self.root, kind))
+        return source_setting(self.sources, lambda source: source.folder(self.root, kind))
 
     def _column_names(self) -> Column:
         """The first line of a clean CSV; null where the source wants none."""
-        names = per_source(self.sources, lambda each: F.lit(list(each.expected_columns)) if each.clean_header else None)
-        return F.when(names.isNotNull(), F.concat(csv_line(names.cast("array<string>")), F.lit("\n")))
+        names = source_setting(self.sources, lambda source: source.expected_columns, "array<string>")
+        wanted = source_setting(self.sources, lambda source: source.clean_header, "boolean")
+        return F.when(wanted, F.concat(csv_line(names), F.lit("\n")))

@@ -14,6 +14,7 @@ must put a file into the inbox whole, as by renaming it.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from recordflow.jobs.receiving import FILE_COLUMNS, FILE_SCHEMA, Batch
 from recordflow.operators.framing import candidates, data_rows, file_verdicts
 from recordflow.operators.keyed import last_per_key
 from recordflow.operators.row_checks import check_rows
-from recordflow.sources.feeds import FOLDER_KINDS, FeedSource, object_key, per_source
+from recordflow.sources.feeds import FOLDER_KINDS, FeedSource, object_key, source_setting
 from recordflow.sources.files import for_each_file, make_folder, move_file, run, size_of
 from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.inbox import list_inboxes
@@ -58,15 +59,17 @@ class Ingestion:
         store: ObjectStore,
         max_files: int = DEFAULT_MAX_FILES,
     ):
+        if not sources or len({source.source_name for source in sources}) < len(sources):
+            raise ConfigError("There must be at least one source, and each must have a name of its own")
         if not 0 < max_files < 2**31:
             raise ConfigError("The setting 'max_files' must be a positive number")
         self.spark = spark
-        self.sources = sources
         self.root = HadoopPath(spark, root).qualified()
+        self.sources = [self._with_full_paths(source) for source in sources]
         self.store = store
         self.max_files = max_files
-        self.inboxes = {source.source_name: source.folder(self.root, "inbox") for source in sources}
-        self.outputs = FeedOutputs(sources, self.root)
+        self.inboxes = {source.source_name: source.inbox for source in self.sources}
+        self.outputs = FeedOutputs(self.sources, self.root)
         latest_entries = partial(last_per_key, key=["file_id"], order=["commit"])
         self._ledger = UpsertTable(spark, f"{self.root}/_ledger", latest_entries)
 
@@ -127,6 +130,11 @@ class Ingestion:
         """One row per ingested file. Its ``disposition`` is accepted, rejected, or failed if the upload did."""
         return self._ledger.read() if self._ledger.exists() else self.spark.createDataFrame([], _LEDGER_SCHEMA)
 
+    def _with_full_paths(self, source: FeedSource) -> FeedSource:
+        """Tasks don't know the session's default file system, so every folder is spelled out for them."""
+        folders = {kind: HadoopPath(self.spark, source.folder(self.root, kind)).qualified() for kind in FOLDER_KINDS}
+        return replace(source, **folders)
+
     def _finish_latest_batch(self) -> Batch:
         batch = Batch.latest(self.spark, f"{self.root}/_received")
         if batch.was_interrupted():
@@ -157,9 +165,8 @@ class Ingestion:
 
     def _publish(self, validated: DataFrame) -> DataFrame:
         """The files' ledger rows. Computing the row of an accepted file uploads its clean CSV."""
-        uploads = validated.withColumns(
-            {"object_key": object_key(self.sources), "tagging": per_source(self.sources, lambda source: source.tagging)}
-        )
+        tagging = source_setting(self.sources, lambda source: source.tagging, "boolean")
+        uploads = validated.withColumns({"object_key": object_key(self.sources), "tagging": tagging})
         accepted, uploaded, attempts = F.col("accepted"), F.isnull("upload_error"), F.col("upload_attempts")
         return for_each_file(uploads, "file_id", partial(_upload, self.store), "upload_error string").select(
             *FILE_COLUMNS,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.jobs.ingest import Ingestion
 from recordflow.operators.framing import line_roles
-from recordflow.sources.feeds import per_source
+from recordflow.sources.feeds import source_setting
 from recordflow.sources.files import MEASURES, for_each_file, measure_file
 from recordflow.sources.text_files import read_lines, working_copies
 
@@ -22,7 +22,7 @@ def log_dispositions(ledger: DataFrame) -> None:
 
 def inspect_waiting(ingestion: Ingestion, files: DataFrame) -> DataFrame:
     """The ``line_roles`` of files that are still in the inboxes, each given a ``file_id`` by the caller."""
-    inbox = per_source(ingestion.sources, lambda source: ingestion.inboxes[source.source_name])
+    inbox = source_setting(ingestion.sources, lambda source: ingestion.inboxes[source.source_name])
     copies = working_copies(files.withColumn("path", F.concat_ws("/", inbox, "file_name")))
     return line_roles(read_lines(ingestion.spark, copies))
 

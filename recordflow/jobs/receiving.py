@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.sources.files import for_each_file, make_folder, move_file, size_of
+from recordflow.sources.files import for_each_file, make_folder, modified_at, move_file, size_of
 from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.text_files import read_lines
 from recordflow.sources.workspace import materialize
@@ -18,6 +19,9 @@ FILE_SCHEMA = "file_id bigint, source_name string, file_name string, modified_at
 # A file's ID is its batch's number followed by this many bits for its place in the batch.
 _PLACE_BITS = 32
 
+# Some object stores give a file's time in whole seconds on its own, but more exactly in a listing.
+_TIME_PRECISION = timedelta(seconds=1)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -62,16 +66,18 @@ class Batch:
     def receive(self, inboxes: Mapping[str, str]) -> DataFrame:
         """Move the claimed files out of their inboxes, and return them with their ``byte_count``.
 
-        A file that was withdrawn since it was listed is left out.
+        A file that was withdrawn since it was listed is left out. One that was replaced waits for a later batch.
         """
         folder = self.files_folder
 
         def take(file: dict) -> dict:
-            target = f"{folder}/{file['file_id']}"
+            origin, target = f"{inboxes[file['source_name']]}/{file['file_name']}", f"{folder}/{file['file_id']}"
+            modified = modified_at(origin)
+            as_listed = modified is not None and abs(modified - file["modified_at"]) < _TIME_PRECISION
             # If the target exists, whatever now has that name in the inbox is a new file for a later batch.
-            if size_of(target) is None:
+            if as_listed and size_of(target) is None:
                 with suppress(FileNotFoundError):
-                    move_file(f"{inboxes[file['source_name']]}/{file['file_name']}", target)
+                    move_file(origin, target)
             return {"byte_count": size_of(target)}
 
         make_folder(folder)

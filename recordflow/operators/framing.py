@@ -4,18 +4,16 @@
 ``line_no`` and a ``line_text``. All files are handled in one plan, and no step sends a whole file to one task.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import any_of
-from recordflow.functions.text import captured, is_filled
+from recordflow.functions.text import is_filled, matches
 from recordflow.functions.times import ordinal_date
 from recordflow.operators.keyed import look_up
 from recordflow.operators.ordered import stretch_of, with_position
-from recordflow.sources.feeds import FeedSource, per_source
+from recordflow.sources.feeds import FeedSource, source_setting
 from recordflow.sources.workspace import materialize
 
 # The control header and the column names precede the data rows, and the trailer follows them.
@@ -25,8 +23,8 @@ _FRAME_LINES = 3
 
 def candidates(files: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     """The files whose name ends with one of their source's extensions, case included."""
-    name = F.col("file_name")
-    return files.where(per_source(sources, lambda source: any_of(map(name.endswith, source.allowed_extensions))))
+    extensions = source_setting(sources, lambda source: source.allowed_extensions, "array<string>")
+    return files.where(F.exists(extensions, lambda extension: F.endswith("file_name", extension)))
 
 
 def queued(files: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
@@ -58,19 +56,18 @@ def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSour
     has the line at fault and a message for each. A missing line fails its check. The data rows lie between the lines
     ``names_line_no`` and ``trailer_line_no``.
     """
-    header, trailer = F.col("header.line_text"), F.col("trailer.line_text")
-    day = per_source(sources, lambda source: captured(header, re.escape(source.header_prefix) + " ([0-9]{7})"))
-    count = per_source(sources, lambda source: captured(trailer, re.escape(source.trailer_prefix) + " ([0-9]+)"))
+    header_start = source_setting(sources, lambda source: f"{source.header_prefix} ")
+    trailer_start = source_setting(sources, lambda source: f"{source.trailer_prefix} ")
     stated = {
-        "business_date": ordinal_date(F.col("day")),
-        "stated_count": count,
+        "stated_day": _rest_of(F.col("header.line_text"), header_start, "[0-9]{7}"),
+        "stated_count": _rest_of(F.col("trailer.line_text"), trailer_start, "[0-9]+"),
         "data_rows": F.greatest(F.col("file_size") - _FRAME_LINES, F.lit(0)),
     }
     return (
         candidates(files, sources)
         .join(_frames(lines), "file_id", "left")
-        .withColumn("day", day)
         .withColumns(stated)
+        .withColumn("business_date", ordinal_date(F.col("stated_day")))
         .withColumn("failed_checks", _failures(sources))
         .select(
             *files.columns,
@@ -165,17 +162,23 @@ def _frames(lines: DataFrame) -> DataFrame:
     return opening.join(closing, "file_id")
 
 
+def _rest_of(line: Column, start: Column, pattern: str) -> Column:
+    """What follows ``start`` in a line, if the line starts with it and the rest matches ``pattern``; else null."""
+    rest = F.substr(line, F.length(start) + 1)
+    return F.when(line.startswith(start) & matches(rest, pattern), rest)
+
+
 def _failures(sources: Sequence[FeedSource]) -> Column:
     """The array of a file's failed checks."""
-    header = per_source(sources, lambda source: f"{source.header_prefix} YYYYDDD")
-    names = per_source(sources, lambda source: source.column_delimiter.join(source.expected_columns))
-    trailer = per_source(sources, lambda source: f"{source.trailer_prefix} <row count>")
+    header = source_setting(sources, lambda source: f"{source.header_prefix} YYYYDDD")
+    names = source_setting(sources, lambda source: source.column_delimiter.join(source.expected_columns))
+    trailer = source_setting(sources, lambda source: f"{source.trailer_prefix} <row count>")
     stated_count, actual_count = F.col("stated_count"), F.col("data_rows")
-    miscounted = (stated_count != "") & ~stated_count.try_cast("bigint").eqNullSafe(actual_count)
+    miscounted = stated_count.isNotNull() & ~stated_count.try_cast("bigint").eqNullSafe(actual_count)
     checks = F.array(
         _failure("BAD_HEADER", F.isnull("business_date"), "header", header),
         _failure("BAD_COLUMNS", ~F.col("names.line_text").eqNullSafe(names), "names", names),
-        _failure("BAD_TRAILER", ~(stated_count > "").eqNullSafe(True), "trailer", trailer),
+        _failure("BAD_TRAILER", stated_count.isNull(), "trailer", trailer),
         _failure("COUNT_MISMATCH", miscounted, "trailer", F.format_string("a row count of %d", actual_count)),
     )
     return F.array_compact(checks)

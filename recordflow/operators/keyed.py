@@ -9,7 +9,7 @@ from recordflow.functions.columns import quoted
 from recordflow.sources.workspace import materialize
 
 # A hot key is cut into slices of about this many rows.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 10_000
 
 _MAX_SALTED_KEYS = 10_000
 _MAX_SLICES = 10_000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.numbers import div
 from recordflow.sources.workspace import materialize
 
-STRETCH_ROWS = 1 << 15
+STRETCH_ROWS = 8192
 
 _MAX_LISTED_GROUPS = 1000
 

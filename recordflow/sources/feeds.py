@@ -1,6 +1,6 @@
 """The settings of a file feed: how its files are framed, what its rows must satisfy and where its results go."""
 
-import re
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from typing import Any
@@ -17,7 +17,7 @@ FOLDER_KINDS = ("inbox", "output", "archive")
 # Settings become part of the query plan, so their number is checked before they are fetched.
 MAX_SOURCES = 1000
 
-# The placeholders of an object key, and the file's columns that fill them.
+# The placeholders of an object key and the columns that fill them. The name comes last, as it may hold such text too.
 _KEY_PLACEHOLDERS = {"{source}": "source_name", "{date}": "business_date", "{file}": "file_name"}
 
 
@@ -106,25 +106,28 @@ def source_named(sources: Sequence[FeedSource], name: str) -> FeedSource:
     return by_name[one_of(name, by_name, "source")]
 
 
-def per_source(sources: Sequence[FeedSource], value: Callable[[FeedSource], Any]) -> Column:
-    """The constant or Column that ``value`` gives for each row's ``source_name``; null for any other source.
+def source_setting(sources: Sequence[FeedSource], value: Callable[[FeedSource], Any], kind: str = "string") -> Column:
+    """The ``value``, of Spark type ``kind``, of the source that each row names; null for any other ``source_name``."""
+    by_name = json.dumps({source.source_name: value(source) for source in sources})
+    return F.from_json(F.lit(by_name), f"map<string, {kind}>")[F.col("source_name")]
+
+
+def per_source(sources: Sequence[FeedSource], expression: Callable[[FeedSource], Column]) -> Column:
+    """The ``expression`` of the source that each row names.
 
     One pass thus serves all sources, and their patterns are constants that Spark compiles only once.
     """
     if not sources:
         raise ConfigError("At least one source must be configured")
-    return switch(F.col("source_name"), {source.source_name: value(source) for source in sources})
+    return switch(F.col("source_name"), {source.source_name: expression(source) for source in sources})
 
 
 def object_key(sources: Sequence[FeedSource]) -> Column:
-    """The key under which a file is published. Placeholders inside a file's own name are left as they are."""
-    values = {placeholder: F.col(column).cast("string") for placeholder, column in _KEY_PLACEHOLDERS.items()}
-
-    def filled_in(source: FeedSource) -> Column:
-        parts = filter(None, re.split(r"(\{\w+\})", source.key_template))
-        return F.concat(*(values[part] if part in values else F.lit(part) for part in parts))
-
-    return per_source(sources, filled_in)
+    """The key under which a file is published."""
+    key = source_setting(sources, lambda source: source.key_template)
+    for placeholder, column in _KEY_PLACEHOLDERS.items():
+        key = F.replace(key, F.lit(placeholder), F.col(column).cast("string"))
+    return key
 
 
 def _refuse_unknown_settings(config: Config, settings: type, what: str) -> None:

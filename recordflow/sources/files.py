@@ -10,6 +10,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recordflow.functions.times import as_utc
+
 COPY_BUFFER_BYTES = 1 << 20
 MEASURES = "line_count bigint, byte_count bigint, content_sha256 string"
 
@@ -55,6 +58,13 @@ def size_of(path: str) -> int | None:
     return system.get_file_info(inner).size
 
 
+def modified_at(path: str) -> datetime | None:
+    """When a file was last changed, in UTC without zone, or None if there is no such file."""
+    system, inner = locate(path)
+    time = system.get_file_info(inner).mtime
+    return time and as_utc(time)
+
+
 def open_file(path: str, compression: str | None = None) -> pa.NativeFile:
     """Open a file for reading. Unless it is unpacked on the way, it allows seeking."""
     system, inner = locate(path)

@@ -8,13 +8,14 @@ import heapq
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from recordflow.functions.times import EPOCH
 from recordflow.sources.files import list_files
 
 _SCHEMA = "source_name string, file_name string, modified_at timestamp_ntz"
@@ -58,6 +59,8 @@ def watch_inboxes(
 
 
 class _InboxSource(DataSource):
+    """The streaming source behind ``watch_inboxes``."""
+
     @classmethod
     def name(cls) -> str:
         return "recordflow_inbox"
@@ -75,6 +78,7 @@ class _InboxReader(DataSourceStreamReader):
     def __init__(self, inboxes: list, max_files: int):
         self._inboxes = inboxes
         self._max_files = max_files
+        self._latest = self.initialOffset()
 
     def initialOffset(self) -> dict:
         return {"files": []}
@@ -86,13 +90,14 @@ class _InboxReader(DataSourceStreamReader):
             for modified, file_name in _waiting(folder)
             if file_name.endswith(tuple(extensions))
         )
-        oldest = heapq.nsmallest(self._max_files, waiting)
-        # The same files may come twice in a row, and Spark starts a batch only if the offset differs.
-        return {"files": oldest, "listing": uuid.uuid4().hex} if oldest else self.initialOffset()
+        if oldest := heapq.nsmallest(self._max_files, waiting):
+            # The same files may be sent twice in a row, and Spark starts a batch only if the offset differs.
+            self._latest = {"files": oldest, "listing": uuid.uuid4().hex}
+        return self._latest
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(end["files"])]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for modified, file_name, source_name in partition.value:
-            yield source_name, file_name, datetime(1970, 1, 1) + timedelta(microseconds=modified)
+            yield source_name, file_name, EPOCH + timedelta(microseconds=modified)

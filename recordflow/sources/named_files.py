@@ -10,7 +10,8 @@ task therefore can't garble a file.
 import gzip
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordflow.sources.files import create_file, for_each_file, open_file, run, spread, whole_file
+from recordflow.sources.files import create_file, open_file, run, spread, whole_file
 from recordflow.sources.workspace import scratch_folder, scratch_scope, write_parquet
 
 GZIP_PIECE_BYTES = 1 << 24
 
 _GZIP_LEVEL = 6
+_FILES_PER_BATCH = 1000
 
 # Turns a task's rows into pieces: the values that describe each, and its contents.
 _Cutter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[dict, bytes]]]
@@ -63,7 +65,7 @@ def gzip_files(files: DataFrame) -> None:
     piece_bytes = GZIP_PIECE_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
+        for span in _rows(batches):
             with open_file(span["original"]) as original:
                 contents = original.read_at(min(piece_bytes, original.size() - span["position"]), span["position"])
             yield {**span, "size": len(contents)}, gzip.compress(contents, _GZIP_LEVEL, mtime=0)
@@ -94,20 +96,32 @@ def _spooled(rows: DataFrame, key: Sequence[str], cut: _Cutter) -> DataFrame:
 
 def _assembled(targets: DataFrame, pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     """The targets with their pieces' total ``size``. Computing a target's row writes its file."""
-    per_file = pieces.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("position", "spool", "offset", "length"))).alias("pieces"),
-        F.sum("size").alias("size"),
-    )
-    located = targets.join(per_file, list(key), "left").fillna({"size": 0})
-    return for_each_file(located, "path", _assemble).drop("pieces")
+    schema = StructType([*targets.schema, pieces.schema["size"]])
+    layout = to_arrow_schema(schema)
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (_write_pieces(group) for _, group in groupby(_rows(batches), itemgetter(*key)))
+        for written in batched(files, _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(written, layout)
+
+    located = spread(targets.join(pieces, list(key), "left"), *key)
+    return located.sortWithinPartitions(*key, "position").mapInArrow(join_pieces, schema)
 
 
-def _assemble(target: dict) -> None:
+def _write_pieces(pieces: Iterator[dict]) -> dict:
+    """Write one target's file from its pieces, in order. A target without any comes as one row without a spool."""
+    target, size = next(pieces), 0
     with whole_file(target["path"]) as output:
         output.write((target.get("heading") or "").encode())
-        for piece in target["pieces"] or ():
+        for piece in chain([target], pieces) if target["spool"] else ():
             with open_file(piece["spool"]) as spool:
                 output.write(spool.read_at(piece["length"], piece["offset"]))
+            size += piece["size"]
+    return {**target, "size": size}
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:

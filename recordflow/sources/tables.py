@@ -63,7 +63,9 @@ class Table:
 
     def added_by(self, label: str) -> DataFrame:
         """Only the rows that the write with this label stored."""
-        return self._rows(self._labelled(label)[:1])
+        if not (commits := self._labelled(label)):
+            raise FileNotFoundError(f"No finished write labelled '{label}' in {self.path}")
+        return self._rows(commits[:1])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Repeating a finished write's ``label`` does nothing, which makes a replayed batch harmless."""
@@ -178,7 +180,9 @@ class DatedTable(Table):
         if len(spans) < _MAX_LISTED_DATES:
             days, lowest, highest = zip(*spans, strict=True)
             stored = stored.where(day.isin(*days) & F.col(self._key).between(min(lowest), max(highest)))
-        return rows.join(stored.select(self._key), self._key, "left_anti").select(*rows.columns)
+        # Going through the repeats lets Spark broadcast a small batch's keys instead of shuffling the stored ones.
+        repeats = stored.select(self._key).join(rows.select(self._key).distinct(), self._key, "left_semi")
+        return rows.join(repeats, self._key, "left_anti").select(*rows.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Ranges spread a busy date over many tasks, and give each file a narrow span of keys for readers to skip by.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.numbers import div
 from recordflow.session import spark_settings
 from recordflow.sources.files import copy_file, for_each_file, make_folder, run
 from recordflow.sources.workspace import materialize, scratch_folder
@@ -10,6 +11,8 @@ from recordflow.sources.workspace import materialize, scratch_folder
 # Spark counts every file as at least 4 MB when it fills tasks, which would give a burst of small files far too many.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "64KB"}
 
+_RUN_LINES = 8192
+
 
 def working_copies(files: DataFrame, compression: str | None = None) -> str:
     """Copy the files at ``path``, optionally unpacked, to a scratch folder where each is named by its ``file_id``.
@@ -34,9 +37,9 @@ def numbered_file_id() -> Column:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of files that are named by number as ``file_id``, ``line_no`` from 1, and ``line_text``.
 
-    Spark splits a large file into blocks and reads each in order. A line's number is its place in its block plus the
-    sizes of the blocks before it, so the lines themselves are never sorted. They are stored as they were read, since
-    Spark may cut other blocks on a second reading.
+    Spark splits a large file into blocks and reads each in order, giving its lines consecutive serial numbers. Adding
+    a ``shift`` per run of serials turns those into line numbers, so the lines themselves are never sorted. They are
+    stored as they were read, since Spark may cut other blocks on a second reading.
     """
     as_read = spark.read.text(folder).select(
         numbered_file_id(),
@@ -45,9 +48,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     with spark_settings(spark, _SMALL_FILES):
-        lines = materialize(as_read)
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = materialize(blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift")))
-    line_no = F.col("serial") + F.col("shift")
-    return lines.join(shifts, ["file_id", "block"]).select("file_id", line_no.alias("line_no"), "line_text")
+        lines = materialize(as_read).withColumn("run", div(F.col("serial"), _RUN_LINES))
+
+    key = ["file_id", "block", "run"]
+    runs = lines.groupBy(*key).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("block", "run"))
+    shifts = materialize(runs.select(*key, (last_line_no - F.col("last_serial")).alias("shift")))
+    return lines.join(shifts, key).select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")

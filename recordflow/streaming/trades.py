@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.config import one_of
 from recordflow.jobs.reference_store import ReferenceStore
 from recordflow.models.fails import INPUTS, with_fail_probability
 from recordflow.sources.tables import DatedTable
@@ -15,14 +16,19 @@ from recordflow.streaming.batches import start_batches
 
 
 class TradeTable(DatedTable):
-    """One row per trade, in a folder per month of receipt. Repeats are whole copies, so they fall in the same one."""
+    """One row per trade, in a folder per ``period`` of receipt. Repeats are whole copies, so they fall in the same one.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, key="trade_id", date="received_month")
+    Days suit a busy live feed, and months a thin or scattered one. A table must keep the period that it started with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
+        super().__init__(spark, path, key="trade_id", date=f"received_{one_of(period, ('day', 'month'), 'period')}")
+        self._period = period
 
     def add(self, process: Callable[[DataFrame], DataFrame], feed: DataFrame, label: str) -> None:
         """Pass the feed's trades that aren't stored yet through ``process``, and store them."""
-        dated = feed.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+        day = F.to_date("received_at")
+        dated = feed.withColumn(self._date, day if self._period == "day" else F.trunc(day, "month"))
         self.append(process(self.unseen(dated).distinct()), label)
 
 

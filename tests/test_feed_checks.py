@@ -76,7 +76,7 @@ def test_each_defect_gets_its_reason(spark):
         ([HEADER + " ", NAMES, "*T 0"], "BAD_HEADER"),
         ([HEADER, "id|Name", "*T 1"], "BAD_COLUMNS,COUNT_MISMATCH"),
         ([HEADER, NAMES, "*T ٠"], "BAD_TRAILER"),
-        ([HEADER, NAMES, "*T 0 "], "BAD_TRAILER"),
+        ([HEADER, NAMES, "*T 0\N{LINE SEPARATOR}"], "BAD_TRAILER"),
         ([HEADER, NAMES, f"*T {2**64}"], "COUNT_MISMATCH"),
         ([HEADER, NAMES], "BAD_TRAILER"),
         ([HEADER, "*T 0"], "BAD_COLUMNS"),
@@ -94,7 +94,7 @@ def test_each_defect_gets_its_reason(spark):
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
-        (ColumnRule(1, required=True, max_length=1), {" \t": "REQUIRED", "🧾": None, " ": None, "ab": "LENGTH"}),
+        (ColumnRule(1, required=True, max_length=1), {" \t": "REQUIRED", "🧾": None, "\xa0": None, "ab": "LENGTH"}),
         (ColumnRule(1, cell_type="integer", max_value=5), {" ": None, "+1": "TYPE", "1 ": "TYPE", "9" * 400: "RANGE"}),
         (ColumnRule(1, cell_type="decimal", min_value=0), {"-0.0": None, "1.": "TYPE", "1e3": "TYPE", "-0.1": "RANGE"}),
         (ColumnRule(1, cell_type="date"), {"2024-02-29": None, "2025-02-29": "TYPE", "2025-2-1": "TYPE"}),
@@ -120,17 +120,17 @@ def test_a_wrong_number_of_cells_hides_other_errors(spark):
 
 def test_bounds_are_exact_at_any_length(spark):
     tail = "0" * 60 + "1"
-    sizes = ["0", "0.0", f"0.{tail}", "0.1", f"0.1{tail}", "0.0" + "9" * 60, "7", "0365", f"365.{tail}", "364." + "9" * 60]
     nines = "9" * 60
     sizes = ["0", "0.0", f"0.{tail}", "0.1", f"0.1{tail}", f"0.0{nines}", "7", "0365", f"365.{tail}", f"364.{nines}"]
+    texts = [sign + size for size in [*sizes, "1" + "0" * 22, "1" + "0" * 21 + "1", "9" * 400] for sign in ("", "-")]
     bounds = [sign * size for size in (0.0, 0.1, 365.0, 1e22, float("inf")) for sign in (1, -1)]
     tests = [is_outside(F.col("text"), *limits) for bound in bounds for limits in ((bound, None), (None, bound))]
     for text, *found in rows_of(table(spark, "text string", [(text,) for text in texts]), "text", *tests):
         value = Decimal(text)
-        assert found == [each for bound in bounds for each in (value < Decimal(str(bound)), value > Decimal(str(bound)))]
         exact_bounds = (Decimal(str(bound)) for bound in bounds)
         assert found == [each for bound in exact_bounds for each in (value < bound, value > bound)]
 
+
 def test_exact_numbers_are_never_rounded(spark):
     texts = table(spark, "text string", [("031.57000000",), ("31.570001",), ("7.00",), ("9" * 50,)])
     assert rows_of(texts, "text", exact_decimal(F.col("text"), 12, 4), exact_bigint(F.col("text"))) == [
@@ -168,9 +168,9 @@ def test_a_source_without_rules_checks_only_the_number_of_cells(spark):
 
 
 def test_numbered_and_unnumbered_data_lines_are_the_same(spark, short_stretches):
-    lines = lines_of(spark, ["", HEADER, "", NAMES, "*T 1", "", "", "", "1|a", "1|a", " ", "*T 3", ""], ["rejected"] * 5)
     sound = ["", HEADER, "", NAMES, "*T 1", "", "", "", "1|a", "1|a", " ", "*T 3", ""]
     lines = lines_of(spark, sound, ["rejected"] * 5)
+    verdicts = framing.file_verdicts(listing(spark, ["a.txt", "b.txt"]), lines, [SOURCE])
     assert rows_of(framing.data_rows(verdicts, lines), "row_no", "line_text") == [(1, "*T 1"), (2, "1|a"), (3, "1|a")]
     assert rows_of(framing.data_lines(verdicts, lines), "line_no") == [(5,), (9,), (10,)]
 

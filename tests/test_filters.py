@@ -13,7 +13,8 @@ from recordflow.session import spark_settings
 from tests.helpers import data_folder, plan_of, rows_of, table
 
 RAW_VALUES = [
-    *(None, "", " \t", ",", "a", " one , , *two ,one", " ", "42", " -1.5e3 ", "+7", "1.", ".5", "1e999", "NaN"),
+    *(None, "", " \t", ",", "a", " one , , *two ,one", "\N{NO-BREAK SPACE}"),
+    *("42", " -1.5e3 ", "+7", "1.", ".5", "1e999", "NaN"),
     *("٤٢", "1_0", "1d", "2024-01-01", " 2024-12-31 ,, 2024-01-01,", "2024-01-01,2024-02-30", "2024-1-1,2024-01-02"),
     *("0000-01-01,2024-01-01", "20240101,20240102", "2024-01-01,2024-01-02,2024-01-03"),
 ]

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from recordflow.config import ConfigError
 from recordflow.jobs import ingest
 from recordflow.jobs.ingest import Ingestion
 from recordflow.jobs.inspection import inspect_archives
@@ -162,12 +163,19 @@ def test_a_name_of_the_greatest_length_does_not_hold_up_the_batch(site):
     assert rows_of(inspect_archives(ingestion), "disposition", "line_count") == [("rejected", 0)]
 
 
-def test_a_file_withdrawn_after_listing_is_passed_over(site):
+def test_files_withdrawn_or_replaced_after_listing_are_passed_over(site):
+    site.send("replaced.txt", framed(), modified=60)
     ingestion = site.ingestion()
     schema = "source_name string, file_name string, modified_at timestamp_ntz"
-    listed = table(site.spark, schema, [("positions", "a.txt", 0)])
-    ingestion.ingest(listed)
+    ingestion.ingest(table(site.spark, schema, [("positions", "withdrawn.txt", 0), ("positions", "replaced.txt", 0)]))
     assert ingestion.ledger().collect() == []
+    assert list(site.files("positions/inbox")) == ["replaced.txt"]
+
+
+@pytest.mark.parametrize("sources", [[], [SOURCE, SOURCE]])
+def test_missing_or_clashing_sources_are_refused(site, sources):
+    with pytest.raises(ConfigError, match="source"):
+        Ingestion(site.spark, sources, str(site.path), site.store)
 
 
 def test_a_retry_publishes_failed_files_and_touches_nothing_else(site):

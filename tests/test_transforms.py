@@ -23,8 +23,8 @@ def transformed(spark, data_type, value, transform, **settings):
     [
         ("string", "ÄB", "LOWERCASE", "äb"),
         ("string", "straße", "toUpperCase:ignored", "STRASSE"),
-        ("string", "\t\v a b \r\n", "trim", "a b "),
-        ("string", " 1\f2 3\v", "removeSpaces", "12 3"),
+        ("string", "\t\v a b\N{NO-BREAK SPACE}\r\n", "trim", "a b\N{NO-BREAK SPACE}"),
+        ("string", " 1\f2\N{NO-BREAK SPACE}3\v", "removeSpaces", "12\N{NO-BREAK SPACE}3"),
         ("string", "a", "concat:value:absent:other: ", "a b"),
         ("string", "a", "concat:value:other:", "ab"),
         ("string", None, "concat:value:absent:-", ""),
