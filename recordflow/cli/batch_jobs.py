@@ -4,7 +4,6 @@ import importlib
 from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
 
 from recordflow.cli.run import Run
 from recordflow.config import ConfigError, required
@@ -12,7 +11,7 @@ from recordflow.jobs import event_store, line_cache, mapping
 from recordflow.jobs.catalog import store_catalog
 from recordflow.jobs.inspection import log_dispositions
 from recordflow.jobs.positions import Positions
-from recordflow.jobs.published import published_files, read_published
+from recordflow.jobs.published import published_confirmations
 from recordflow.jobs.reference_store import TradingLines, export_hashes, export_json
 from recordflow.models import anomalies, fails, matching, risk, volume
 from recordflow.operators import reconciliation
@@ -114,12 +113,13 @@ def enrich_from_cache(run: Run) -> None:
 
 def reconcile(run: Run) -> None:
     """Compare trades with the published confirmations (as ingest, and input, output)."""
-    run.write(reconciliation.reconcile(run.table(), _confirmations(run)))
+    run.write(reconciliation.reconcile(run.table(), published_confirmations(run.ingestion())))
 
 
 def match_confirmations(run: Run) -> None:
     """Find the trades of confirmations without a usable ID (as reconcile, and [min_confidence])."""
-    run.write(matching.match_confirmations(run.table(), _confirmations(run), **run.optional("min_confidence")))
+    confirmations = published_confirmations(run.ingestion())
+    run.write(matching.match_confirmations(run.table(), confirmations, **run.optional("min_confidence")))
 
 
 def stamp_events(run: Run) -> None:
@@ -174,13 +174,6 @@ def query(run: Run) -> None:
     run.write(ready_made(run.spark, run["data"]))
 
 
-def _confirmations(run: Run) -> DataFrame:
-    ingestion = run.ingestion()
-    files = published_files(ingestion.ledger(), "confirmations")
-    cells = read_published(ingestion, files, "confirmations")
-    return reconciliation.typed_confirmations(cells.join(files.select("file_id", "modified_at"), "file_id"))
-
-
 JOBS = (
     ingest,
     retry_uploads,

@@ -7,6 +7,7 @@ from recordflow.functions.columns import quoted
 from recordflow.jobs.ingest import Ingestion
 from recordflow.operators.keyed import last_per_key
 from recordflow.operators.ordered import positions_in, stretch_of
+from recordflow.operators.reconciliation import typed_confirmations
 from recordflow.sources.feeds import source_named
 from recordflow.sources.files import spread
 from recordflow.sources.text_files import numbered_file_id, read_lines, working_copies
@@ -32,6 +33,13 @@ def read_published(ingestion: Ingestion, files: DataFrame, source_name: str) ->
     return cells.select("file_id", "row_no", "cells.*").fillna("")
 
 
+def published_confirmations(ingestion: Ingestion, source_name: str = "confirmations") -> DataFrame:
+    """All published confirmations, typed like trades, each with its file's ``modified_at``."""
+    files = published_files(ingestion.ledger(), source_name)
+    cells = read_published(ingestion, files, source_name)
+    return typed_confirmations(cells.join(files.select("file_id", "modified_at"), "file_id"))
+
+
 def _invalid_rows(ingestion: Ingestion, files: DataFrame) -> DataFrame:
     """The ``file_id`` and ``row_no`` of every entry in the files' error TSVs."""
     reports = files.where("invalid_rows > 0").withColumn("path", ingestion.outputs.output_path(F.lit("errors")))

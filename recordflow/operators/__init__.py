@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They choose no output locations; ``recordflow.jobs`` does that."""
+"""Transformations from DataFrames to DataFrames.
+
+They choose no output locations; ``recordflow.jobs`` does that. Those that must read an intermediate result twice
+compute it at once and keep it in the shared scratch folder of ``recordflow.sources.workspace``.
+"""

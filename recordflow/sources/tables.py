@@ -7,6 +7,7 @@ one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from recordflow.config import ConfigError
 from recordflow.sources.hadoop import HadoopPath
 
+logger = logging.getLogger(__name__)
+
 # Once this many commits of like size have piled up, they are rewritten as one.
 COMPACT_AFTER = 32
 
@@ -94,8 +97,9 @@ class Table:
             raise ConfigError(f"A label may hold only letters, digits, dots, dashes and underscores: '{label}'")
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         self._schema_file(number).write_text(rows.schema.json())
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/commit={number:010d}-from{first or number}-{label}")
+        folder = f"{self.path}/commit={number:010d}-from{first or number}-{label}"
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        logger.info("Wrote %s", folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
