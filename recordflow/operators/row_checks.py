@@ -42,9 +42,11 @@ def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
         "code": error[1],
         "message": error[2],
     }
+    cells = per_source(sources, lambda source: split_at(line, source.column_delimiter))
+    errors = per_source(sources, lambda source: _errors(source.expected_columns, source.column_rules))
     return (
-        rows.withColumn("cells", per_source(sources, lambda source: split_at(line, source.column_delimiter)))
-        .withColumn("errors", in_small_methods(per_source(sources, _errors)))
+        rows.withColumn("cells", cells)
+        .withColumn("errors", in_small_methods(errors))
         .select("*", F.posexplode_outer(F.array_compact("errors")).alias("error_no", "error"))
         .withColumns(described)
         .drop("errors", "error")
@@ -78,14 +80,12 @@ def feed_quality(verdicts: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 @lru_cache(MAX_SOURCES)
-def _errors(source: FeedSource) -> Column:
+def _errors(names: tuple[str, ...], rules: tuple[ColumnRule, ...]) -> Column:
     """An array with an error or null per ruled cell. It is large and every batch needs it, so it is built once."""
-    cells, width = F.col("cells"), len(source.expected_columns)
-    rules = {rule.col_index: rule for rule in source.column_rules}
+    cells, width = F.col("cells"), len(names)
+    by_index = {rule.col_index: rule for rule in rules}
     per_cell = (
-        _cell_error(cells[index - 1], name, rules[index])
-        for index, name in enumerate(source.expected_columns, 1)
-        if index in rules
+        _cell_error(cells[index - 1], name, by_index[index]) for index, name in enumerate(names, 1) if index in by_index
     )
     miscounted = F.lit([_error(0, "COLUMN_COUNT", f"The row must have {width} cells")])
     return F.when(F.size(cells) == width, F.array(*per_cell)).otherwise(miscounted)

@@ -1,5 +1,6 @@
 """Searches over nested records, where the field catalog decides how each typed value is read."""
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
@@ -14,6 +15,8 @@ from recordflow.operators.conditions import COMPARISONS, Condition, DateRange, N
 from recordflow.operators.keyed import listed_in
 from recordflow.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 SEARCHES_PER_SCAN = 128
 
 
@@ -46,6 +49,8 @@ def search(records: DataFrame, mappings: DataFrame, index_name: str, filters: Se
     )
     value_paths = {entry.field_path: entry.value_path for entry in entries}
     kinds = {entry.field_path: entry.kind for entry in entries}
+    if unknown := [each.path for each in filters if each.path not in kinds]:
+        logger.warning("The search can match nothing, as the index %s lacks: %s", index_name, ", ".join(unknown))
     conditions = [(value_paths.get(each.path), each.read_as(kinds.get(each.path, "terms"))) for each in filters]
     return records.where(_meets_all(records, conditions))
 

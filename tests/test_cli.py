@@ -8,6 +8,7 @@ import threading
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from recordflow.cli.main import JOBS, main, run_job
 from recordflow.config import ConfigError
@@ -20,6 +21,12 @@ from tests.helpers import data_folder, delivery, event_id, rows_of, table
 
 PROJECT = Path(__file__).parents[1]
 TRADES = "/data/trade_feed.parquet"
+NEWEST_PER_CUSTOMER = {"mode": "unfiltered", "processors": [], "key": ["customer_id"], "version": ["record_id"]}
+SAVED_SEARCHES = {
+    "index_name": "customers",
+    "index_mappings": "/data/index_mappings.parquet",
+    "search_filters": "/data/search_filters.parquet",
+}
 
 
 class Shell:
@@ -50,6 +57,15 @@ def shell(spark, tmp_path):
     return Shell(spark, tmp_path)
 
 
+@pytest.fixture(scope="module")
+def prepared(spark, tmp_path_factory):
+    """The settings that name a built store of reference data and a trained model."""
+    shell = Shell(spark, tmp_path_factory.mktemp("prepared"))
+    shell.run("build-reference-data", "build-reference-data")
+    shell.run("train-fail-model", input=TRADES, model="/warehouse/model")
+    return {"reference_data": shell.path("reference-data"), "model": shell.path("model")}
+
+
 def test_the_readme_lists_every_job_and_its_code_runs(shell, monkeypatch):
     readme = (PROJECT / "README.md").read_text()
     assert [job for job in JOBS if f"`{job}`" not in readme] == []
@@ -75,6 +91,8 @@ def test_published_feeds_are_loaded_and_reconciled(shell):
     assert rows_of(Positions(shell.spark, shell.path("positions")).read(), "account", "quantity") == [("AC0000001", 5)]
     confirmed = shell.result("reconcile", "ingest", input=TRADES).where("status != 'unconfirmed'")
     assert rows_of(confirmed, "trade_id", "status", "row_no") == [(-7, "unknown_trade", 2)]
+    orphans = shell.result("match-confirmations", "ingest", input=TRADES)
+    assert rows_of(orphans, "stated_trade_id", "status") == [(-7, "unmatched")]
 
 
 def test_records_are_mapped_and_searched(shell):
@@ -100,9 +118,8 @@ def test_jobs_build_on_the_reference_data(shell):
     assert shell.spark.read.json(shell.path("export/documents")).count() == built.records().count()
 
 
-def test_models_are_trained_and_applied(shell):
-    shell.run("train-fail-model", input=TRADES, model="/warehouse/model")
-    scored = shell.result("score-fails", input=TRADES, model="/warehouse/model")
+def test_models_are_trained_and_applied(shell, prepared):
+    scored = shell.result("score-fails", input=TRADES, **prepared)
     assert all(0 < probability < 1 for (probability,) in rows_of(scored, "fail_probability"))
     forecast = shell.result("forecast-volume", input=TRADES, last_day="2025-03-02", horizon_days=2)
     assert set(rows_of(forecast, "string(trade_date)")) == {("2025-03-03",), ("2025-03-04",)}
@@ -116,6 +133,32 @@ def test_landed_events_are_read_back_by_range(shell):
     assert found and [row[1:] for row in found] == [(position, "000A") for position in range(1, len(found) + 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "settings"),
+    [
+        ("merge-records", "customer_records", NEWEST_PER_CUSTOMER),
+        ("build-catalog", "index_mappings", {}),
+        ("count-searches", "customer_records", SAVED_SEARCHES),
+        ("enrich-from-cache", "trade_feed", {"cache": "/data/cache_hashes.parquet"}),
+        ("stamp-events", "publisher_events", {}),
+        ("load-events", "queue_deliveries", {"event_store": "/warehouse/out"}),
+        ("detect-anomalies", "trade_feed", {"threshold": 3}),
+        ("settlement-risk", "trade_feed", {"stress": 0.95}),
+        ("stream-records", "customer_records", {"mappings": []}),
+        ("stream-pointers", "instrument_sheet", {}),
+        ("stream-enrich", "trade_feed", {"period": "month"}),
+        ("stream-score", "trade_feed", {"period": "month"}),
+        ("stream-stamp", "publisher_events", {}),
+        ("stream-activity", "queue_deliveries", {}),
+    ],
+)
+def test_a_job_stores_rows_under_its_output(shell, prepared, job, source, settings):
+    shell.spark.read.parquet(f"{data_folder('sf0.001')}/{source}.parquet").write.parquet(shell.path("in"))
+    places = {"input": "/warehouse/in", "output": "/warehouse/out", "checkpoint": "/warehouse/checkpoint"}
+    shell.run(job, **places, **prepared, **settings, catch_up=True)
+    assert sum(parquet.read_metadata(file).num_rows for file in (shell.warehouse / "out").rglob("*.parquet")) > 0
+
+
 def test_a_signal_stops_a_running_stream(shell, monkeypatch):
     table(shell.spark, "queue_deliveries", [delivery(1, event_id(1), order_ref="A")]).write.parquet(shell.path("in"))
     add, listening = OrderStates.add, threading.Event()
