@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.config import ConfigError
+from recordflow.session import spark_settings
 from recordflow.sources.hadoop import HadoopPath
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
@@ -62,5 +63,9 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. The result has no lineage, a known size, and the same values on every read."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession))
+    """Compute ``rows`` once. The result has no lineage, a known size, and the same values on every read.
+
+    Nothing can need the shuffle files behind it again, so they are freed at once instead of at some later collection.
+    """
+    with spark_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_parquet(rows, scratch_folder(rows.sparkSession))
