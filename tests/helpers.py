@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 import duckdb
@@ -20,10 +21,10 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the input tables."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """The result of DuckDB SQL over the input ``tables``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = f"{data_dir}/{table}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
         return pa.table(connection.sql(sql))
@@ -34,9 +35,9 @@ def _bag(table: pa.Table) -> Counter:
     return Counter(zip(*columns))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
     """The result must have exactly the SQL's columns, types and rows, in any row order."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql, data_dir, tables)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     found, wanted = _bag(actual), _bag(expected)
