@@ -1,31 +1,37 @@
 """Counting hashed keys over a whole corpus, and looking the counts up for every key of every document.
 
 The counts lie in shards of bounded size, whose number grows with the corpus. While all shards together measure under a
-bound they are broadcast. Beyond it each block's distinct keys travel to their shards instead, with the same results.
+bound they are broadcast, as files that an executor's workers map into memory and so share. Beyond the bound each
+parcel of documents sends its distinct keys to the shards instead, with the same results.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recordflow.llm import arrays
 from recordflow.llm.blocks import TextBlock, arrow_layout, block_slices, per_block, per_text
 from recordflow.llm.frames import corpus_size, in_lanes, shard_count
-from recordflow.sources.workspace import materialize
+from recordflow.sources.hadoop import HadoopPath
+from recordflow.sources.workspace import materialize, new_folder
 
 MAX_BROADCAST_BYTES = 256 << 20
 
 # A shard takes the keys of this much text, and a task answers this many bytes of keys at a time.
 SHARD_TEXT_BYTES, REQUEST_BYTES = 8 << 20, 32 << 20
-_SHARDS_PER_BROADCAST = 8
 PARCEL_ROWS = 1024
 
+# In a broadcast file a shard follows a header with its number and size. Header and ending keep it aligned to 8 bytes.
+_FILE_BYTES = 64 << 20
+_HEADER, _HEADER_BYTES, _ENDING = "%16d%16d", 32, "\n" * 8
+
 KeysOf = Callable[[TextBlock], np.ndarray]
 
 
@@ -105,15 +111,10 @@ def with_counts(
     """Add or replace the columns of ``schema``, which ``summarise`` makes of a block and the counts of its keys."""
     if table.size > max_broadcast_bytes:
         return _by_shuffle(docs, table, summarise, schema)
-    context, keys_of, form, shards = docs.sparkSession.sparkContext, table.keys_of, table.form, table.shard_count
-    portions = table.shards.repartition(-(-shards // _SHARDS_PER_BROADCAST)).toLocalIterator()
-    shared = [
-        context.broadcast({row.shard: bytes(row.data) for row in rows})
-        for rows in batched(portions, _SHARDS_PER_BROADCAST)
-    ]
+    keys_of, form, shards, files = table.keys_of, table.form, table.shard_count, _broadcast_files(table)
 
     def compute(block: TextBlock) -> Sequence:
-        held = {shard: data for portion in shared for shard, data in portion.value.items()}
+        held = dict(_mapped_shards(files))
         keys, places = np.unique(keys_of(block), return_inverse=True)
         used, offsets = arrays.runs(arrays.reduced(keys, shards))
         counts = np.zeros(len(keys))
@@ -125,7 +126,32 @@ def with_counts(
     return docs.withColumns({name: found[name] for name in arrow_layout(schema).names})
 
 
-def _read(form: ShardFormat, shard: bytes | None, keys: np.ndarray) -> np.ndarray:
+def _broadcast_files(table: CountTable) -> list[str]:
+    """Have Spark send the shards to every executor, present or future, and return the names of their files.
+
+    The files must outlast any scratch scope, since an executor that joins later fetches them too.
+    """
+    spark = table.shards.sparkSession
+    folder = new_folder(spark, "counts")
+    header = F.format_string(_HEADER, "shard", F.length("data"))
+    framed = table.shards.select(F.concat(header, F.col("data").cast("string")))
+    framed.coalesce(table.size // _FILE_BYTES + 1).write.text(folder, compression="none", lineSep=_ENDING)
+    names = [name for name in HadoopPath(spark, folder).children() if name.startswith("part-")]
+    for name in names:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return names
+
+
+def _mapped_shards(files: Sequence[str]) -> Iterator[tuple[int, memoryview]]:
+    for name in files:
+        rest = memoryview(pa.memory_map(SparkFiles.get(name)).read_buffer())
+        while rest:
+            shard, size = map(int, bytes(rest[:_HEADER_BYTES]).split())
+            yield shard, rest[_HEADER_BYTES:][:size]
+            rest = rest[_HEADER_BYTES + size + len(_ENDING) :]
+
+
+def _read(form: ShardFormat, shard: bytes | memoryview | None, keys: np.ndarray) -> np.ndarray:
     return form.read(shard, keys.astype(form.key_type)) if shard else np.zeros(len(keys))
 
 
@@ -163,7 +189,7 @@ def _by_shuffle(
 
     numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
 
-    def parcels():
+    def parcels() -> GroupedData:
         parcel = (F.col("row") - F.col("row") % PARCEL_ROWS).alias("parcel")
         return numbered.select(parcel, "row", "document.text").groupBy("parcel")
 
