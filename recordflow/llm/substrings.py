@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import GOLDEN, scrambled, tally
 from recordflow.llm.blocks import TextBlock, per_block, span_hashes
-from recordflow.llm.frames import join_side, require, text_hash
+from recordflow.llm.frames import require, text_hash
 from recordflow.sources.workspace import materialize
 
 # A cut has the lowest hash within this many bytes on either side, which makes chunks about twice as long on average.
@@ -86,12 +86,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
     require(min_bytes >= 1, "min_bytes must be positive")
     chunks = materialize(chunk_digests(docs, min_bytes))
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = join_side(holders.where("first < last").drop("last"))
+    shared = materialize(holders.where("first < last").drop("last"))
     repeats = chunks.join(shared, "digest", "left").where("again OR doc_id > first")
     spans = repeats.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
-    cuts = join_side(spans.select("doc_id", "text_hash", _merged().alias("spans")), F.size("spans") * 32 + 64)
+    cuts = materialize(spans.select("doc_id", "text_hash", _merged().alias("spans")))
 
     joined = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(cuts, cuts.columns[:2], "left")
     removed = F.coalesce("spans", F.array())
