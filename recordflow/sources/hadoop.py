@@ -3,6 +3,7 @@
 Tasks have no access to the JVM; they use ``recordflow.sources.files``.
 """
 
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -42,3 +43,17 @@ class HadoopPath:
     def remove(self) -> None:
         """Remove a folder. Only for folders that the caller made itself, under a fresh name, in this run."""
         self._system.delete(self._path, True)
+
+
+def last_numbered(path_of: Callable[[int], HadoopPath], known: int = 0) -> int:
+    """The highest of some paths that are numbered from 1 without gaps, or 0. There are at least ``known`` of them.
+
+    Doubling and halving the step finds it in a few probes, where a listing would grow with their number.
+    """
+    step = 1
+    while path_of(known + step).exists():
+        known, step = known + step, step * 2
+    while step := step // 2:
+        if path_of(known + step).exists():
+            known += step
+    return known

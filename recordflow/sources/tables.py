@@ -2,44 +2,55 @@
 
 Each write goes to a new folder ``commit=<number>-from<first>-<label>`` and counts only once Spark has left its
 ``_SUCCESS`` marker there. A commit stands for all writes from ``first`` through its own number: an append for itself
-alone, and a replacement for everything. Nothing is overwritten or deleted, so readers are never disturbed. A table has
-one writer at a time.
+alone, and a replacement for everything. Its manifest names the few commits that make up the table with it, so no read
+or write ever lists the table's history. Nothing is overwritten or deleted, and a table has one writer at a time.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.config import ConfigError
-from recordflow.sources.hadoop import HadoopPath
+from recordflow.sources.hadoop import HadoopPath, last_numbered
 
 logger = logging.getLogger(__name__)
 
 # Once this many commits of like size have piled up, they are rewritten as one.
 COMPACT_AFTER = 32
 
+DEFAULT_BUCKETS = 16
+
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-from(\d+)-(.+)")
-_MAX_LISTED_DATES = 1000
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-from\d+-.+")
 
 
 class _Commit(NamedTuple):
     number: int
     first: int
     label: str
-    folder: str
 
     @property
     def writes(self) -> int:
         return self.number - self.first + 1
 
+    @property
+    def name(self) -> str:
+        return f"commit={self.number:010d}-from{self.first}-{self.label}"
+
+
+class _Manifest(NamedTuple):
+    """The live ``commits``, oldest first, and their ``schema``, which an empty commit has no Parquet file to tell."""
+
+    commits: list[_Commit]
+    schema: dict
+
 
 class Table:
     """A table that grows by labelled appends or is replaced as a whole."""
@@ -47,96 +58,104 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._attempts = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(map(self._finished, self._attempts()))
+        return self._latest() is not None
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return bool(self._labelled(label))
-
-    def last_label(self) -> str:
-        """The label of the latest finished write."""
-        return self._live()[-1].label
+        return self._labelled(label) is not None
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table's rows now, or just after the write labelled ``as_of``. Later writes don't change the result."""
-        return self._rows(self._live(as_of))
+        return self._rows(self._finished(as_of))
 
     def added_by(self, label: str) -> DataFrame:
         """Only the rows that the write with this label stored."""
-        if not (commits := self._labelled(label)):
-            raise FileNotFoundError(f"No finished write labelled '{label}' in {self.path}")
-        return self._rows(commits[:1])
+        commits, schema = self._finished(label)
+        return self._rows(_Manifest(commits[-1:], schema))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Repeating a finished write's ``label`` does nothing, which makes a replayed batch harmless."""
         if label is None or not self.has(label):
-            self._commit(rows, None, label)
+            latest = self._latest()
+            self._commit(rows, latest.commits if latest else [], label)
             self._compact_recent()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, 1, label)
+        self._commit(rows, [], label)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention policy may remove once their readers are done."""
-        live = self._live()
-        return [commit.folder for commit in self._attempts() if commit not in live and commit.number < live[-1].number]
+        live = [commit.number for commit in self._finished().commits]
+        names = filter(None, map(_COMMIT_FOLDER.fullmatch, HadoopPath(self.spark, self.path).children()))
+        return [f"{self.path}/{name[0]}" for name in names if int(name[1]) < live[-1] and int(name[1]) not in live]
 
     def _compact_recent(self) -> None:
         """Keep the commits few however long a stream runs, without rewriting the bulk of the table each time."""
-        recent = self._live()[-COMPACT_AFTER:]
+        commits, schema = self._finished()
+        recent = commits[-COMPACT_AFTER:]
         if len(recent) == COMPACT_AFTER and recent[0].writes <= sum(commit.writes for commit in recent[1:]):
-            self._commit(self._rows(recent), recent[0].first, recent[-1].label)
-
-    def _commit(self, rows: DataFrame, first: int | None, label: str | None) -> None:
-        label = label or uuid.uuid4().hex
-        if not _LABEL.fullmatch(label):
-            raise ConfigError(f"A label may hold only letters, digits, dots, dashes and underscores: '{label}'")
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
-        self._schema_file(number).write_text(rows.schema.json())
-        folder = f"{self.path}/commit={number:010d}-from{first or number}-{label}"
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        logger.info("Wrote %s", folder)
+            self._commit(self._rows(_Manifest(recent, schema)), commits[:-COMPACT_AFTER], recent[-1].label)
+
+    def _commit(self, rows: DataFrame, kept: Sequence[_Commit], label: str | None) -> None:
+        """Make the table the ``kept`` commits followed by ``rows``."""
+        commit = _Commit(self._last_attempt() + 1, kept[-1].number + 1 if kept else 1, label or uuid.uuid4().hex)
+        manifest = json.dumps(_Manifest([*kept, commit], rows.schema.jsonValue()))
+        if label and not self.has(label):
+            self._label_file(label).write_text(manifest)
+        self._manifest_file(commit.number).write_text(manifest)
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{commit.name}")
+        logger.info("Wrote %s in %s", commit.name, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
-        return self._scan(commits).drop("commit")
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        return self._scan(manifest).drop("commit")
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].number).read_text()))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits))
+    def _scan(self, manifest: _Manifest) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema).add("commit", "string"))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{each.name}" for each in manifest.commits))
 
-    def _schema_file(self, number: int) -> HadoopPath:
-        """Where a commit's schema is noted; an empty commit may have no Parquet file to tell it."""
-        return HadoopPath(self.spark, f"{self.path}/_schemas/{number:010d}.json")
+    def _manifest_file(self, number: int) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.path}/_manifests/{number:010d}.json")
 
-    def _attempts(self) -> list[_Commit]:
-        """All commits, finished or not, oldest first."""
-        names = filter(None, map(_COMMIT_FOLDER.fullmatch, HadoopPath(self.spark, self.path).children()))
-        return [_Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names]
+    def _label_file(self, label: str) -> HadoopPath:
+        """Where a copy of the manifest of the first write that finished under this label lies."""
+        if not _LABEL.fullmatch(label):
+            raise ConfigError(f"A label may hold only letters, digits, dots, dashes and underscores: '{label}'")
+        return HadoopPath(self.spark, f"{self.path}/_labels/{label}.json")
+
+    def _last_attempt(self) -> int:
+        self._attempts = last_numbered(self._manifest_file, self._attempts)
+        return self._attempts
 
-    def _finished(self, commit: _Commit) -> bool:
-        return HadoopPath(self.spark, f"{commit.folder}/_SUCCESS").exists()
+    def _if_finished(self, file: HadoopPath) -> _Manifest | None:
+        """The manifest in a file, unless its write broke off, be it in the middle of this very file."""
+        try:
+            commits, schema = json.loads(file.read_text() if file.exists() else "")
+        except ValueError:
+            return None
+        manifest = _Manifest([_Commit(*commit) for commit in commits], schema)
+        marker = HadoopPath(self.spark, f"{self.path}/{manifest.commits[-1].name}/_SUCCESS")
+        return manifest if marker.exists() else None
 
-    def _labelled(self, label: str) -> list[_Commit]:
-        return [commit for commit in self._attempts() if commit.label == label and self._finished(commit)]
+    def _labelled(self, label: str) -> _Manifest | None:
+        return self._if_finished(self._label_file(label))
 
-    def _live(self, as_of: str | None = None) -> list[_Commit]:
-        """The finished commits that no later one stands for, oldest first."""
-        live: list[_Commit] = []
-        for commit in reversed(self._attempts()):
-            wanted = commit.number < live[-1].first if live else as_of in (None, commit.label)
-            if wanted and self._finished(commit):
-                live.append(commit)
-        if not live:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        return live[::-1]
+    def _latest(self) -> _Manifest | None:
+        files = map(self._manifest_file, range(self._last_attempt(), 0, -1))
+        return next(filter(None, map(self._if_finished, files)), None)
+
+    def _finished(self, label: str | None = None) -> _Manifest:
+        if manifest := self._latest() if label is None else self._labelled(label):
+            return manifest
+        raise FileNotFoundError(f"No finished write in {self.path}" + (f" is labelled '{label}'" if label else ""))
 
 
 class UpsertTable(Table):
@@ -155,9 +174,52 @@ class UpsertTable(Table):
         """Merge in ``rows``, which must already be settled among themselves."""
         self.append(rows, label)
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        return (self._merge(rows) if len(commits) > 1 else rows).drop("commit")
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        return self._settled(self._scan(manifest), manifest)
+
+    def _settled(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        return (self._merge(rows) if len(manifest.commits) > 1 else rows).drop("commit")
+
+
+class KeyedTable(UpsertTable):
+    """An upsert table that can be read by ``key``: its rows lie in folders by a hash of it, sorted by it inside.
+
+    ``merge`` must settle the rows of each key on their own. A table must keep the ``buckets`` that it started with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        key: str,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, path, merge)
+        self._key, self._buckets, self._column = key, buckets, f"bucket_of_{buckets}"
+        if (latest := self._latest()) and self._column not in StructType.fromJson(latest.schema).names:
+            raise ConfigError(f"The table {path} wasn't written with {buckets} buckets")
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is among ``keys``. Only their buckets are read."""
+        manifest, wanted = self._finished(), keys.select(self._key)
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        nearby = self._scan(manifest).where(F.col(self._column).isin(buckets))
+        return self._settled(nearby.join(wanted, self._key, "left_semi").select(nearby.columns), manifest)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(self._buckets))
+
+    def _commit(self, rows: DataFrame, kept: Sequence[_Commit], label: str | None) -> None:
+        super()._commit(rows.withColumn(self._column, self._bucket()), kept, label)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing, unlike repartitioning, lets Spark split a large bucket over many tasks.
+        arranged = rows.hint("rebalance", F.col(self._column)).sortWithinPartitions(self._column, self._key)
+        return arranged.write.partitionBy(self._column)
+
+    def _settled(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        return super()._settled(rows.drop(self._column), manifest)
 
 
 class DatedTable(Table):
@@ -177,13 +239,8 @@ class DatedTable(Table):
         if not self.exists():
             return rows
         day = F.unix_date(self._date)
-        spans = rows.groupBy(day).agg(F.min(self._key), F.max(self._key)).take(_MAX_LISTED_DATES)
-        if not spans:
-            return rows
-        stored = self.read()
-        if len(spans) < _MAX_LISTED_DATES:
-            days, lowest, highest = zip(*spans, strict=True)
-            stored = stored.where(day.isin(*days) & F.col(self._key).between(min(lowest), max(highest)))
+        days, lowest, highest = rows.agg(F.collect_set(day), F.min(self._key), F.max(self._key)).first()
+        stored = self.read().where(day.isin(days) & F.col(self._key).between(lowest, highest))
         # Going through the repeats lets Spark broadcast a small batch's keys instead of shuffling the stored ones.
         repeats = stored.select(self._key).join(rows.select(self._key).distinct(), self._key, "left_semi")
         return rows.join(repeats, self._key, "left_anti").select(*rows.columns)

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from recordflow.config import ConfigError
-from recordflow.sources.tables import DatedTable, Table, UpsertTable
+from recordflow.sources.hadoop import HadoopPath, last_numbered
+from recordflow.sources.tables import DatedTable, KeyedTable, Table, UpsertTable
 from recordflow.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.helpers import plan_of, rows_of, table
 
@@ -73,6 +74,40 @@ def test_repeats_are_found_by_reading_only_their_dates(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan_of(fresh)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 5000])
+def test_the_last_of_many_commits_is_found_in_few_probes(count):
+    probes = []
+    assert last_numbered(lambda number: SimpleNamespace(exists=lambda: probes.append(1) or number <= count)) == count
+    assert len(probes) <= 26
+
+
+def test_writing_and_reading_never_list_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(HadoopPath, "children")
+    # Empty manifests stand for 5,000 earlier writes that all broke off.
+    (tmp_path / "_manifests").mkdir()
+    for number in range(1, 5001):
+        (tmp_path / f"_manifests/{number:010d}.json").touch()
+    Table(spark, str(tmp_path)).replace(spark.range(1))
+    probes, exists = [], HadoopPath.exists
+    monkeypatch.setattr(HadoopPath, "exists", lambda path: probes.append(path) or exists(path))
+    Table(spark, str(tmp_path)).append(spark.range(1), "next")
+    assert len(probes) < 50
+    assert Table(spark, str(tmp_path)).read().count() == 2
+
+
+def test_a_fetch_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").count(), "id", buckets=4)
+    for size in (0, 40, 20):
+        stored.upsert(spark.range(size))
+    wanted = spark.range(40).where("pmod(hash(id), 4) = 1")
+    # The files of all other buckets are corrupted on purpose.
+    for path in tmp_path.glob("*/bucket_of_4=[023]/*.parquet"):
+        path.write_text("unreadable")
+    assert rows_of(stored.fetch(wanted)) == rows_of(wanted, "id", "if(id < 20, 2, 1)")
+    with pytest.raises(ConfigError, match="buckets"):
+        KeyedTable(spark, str(tmp_path), lambda rows: rows, "id", buckets=8)
+
+
 def test_a_table_of_only_empty_writes_can_be_opened_again(spark, tmp_path):
     DatedTable(spark, str(tmp_path), "id", "day").append(table(spark, DATED, []))
     reopened = DatedTable(spark, str(tmp_path), "id", "day")
