@@ -30,8 +30,8 @@ def stream_records(run: Run) -> None:
 
 
 def stream_pointers(run: Run) -> None:
-    """Keep reverse pointers current as sheets arrive (output)."""
-    _stream(run, "instrument_sheet", LivePointers(run.spark, run["output"]).start)
+    """Keep reverse pointers current as sheets arrive (output, [buckets])."""
+    _stream(run, "instrument_sheet", LivePointers(run.spark, run["output"], **run.optional("buckets")).start)
 
 
 def stream_enrich(run: Run) -> None:

@@ -6,45 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.keyed import highest_versions, last_per_key, listed_in
-from recordflow.operators.records import ALT_SCHEMES, alternate_ids, owners
+from recordflow.operators.keyed import last_per_key, look_up
+from recordflow.operators.lookups import SCHEME_COLUMNS
+from recordflow.operators.records import ALT_SCHEMES, identifiers
 from recordflow.operators.sheets import stated_lines
-from recordflow.sources.tables import Table, UpsertTable
+from recordflow.sources.tables import DEFAULT_BUCKETS, KeyedTable, UpsertTable
 from recordflow.sources.workspace import materialize
 from recordflow.streaming.batches import start_batches
 
+_ROW = ["sheet_id", "row_no"]
 _POINTER = ["alt_id", "scheme"]
+_HOLDING = [*_POINTER, "entity_id"]
+_CLAIM = [*_HOLDING, "sheet_id"]
 
 
 class LivePointers:
-    """A pointer for every alternate ID ever listed: active, ambiguous, or retired once no current line has it."""
+    """A pointer for every alternate ID ever listed: active, ambiguous, or retired once no current line has it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._history = Table(spark, f"{path}/history")
-        self._pointers = UpsertTable(spark, f"{path}/pointers", partial(last_per_key, key=_POINTER, order=["commit"]))
+    Three tables lead from a batch to the pointers that it changes, and each is read only by key: the rows of its
+    sheets, what any sheet claims for the entities in those, and which entities hold the IDs in those claims.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        def latest(key: list[str]) -> partial:
+            return partial(last_per_key, key=key, order=["commit"])
+
+        self._sheets = KeyedTable(spark, f"{path}/sheets", latest(_ROW), "sheet_id", buckets)
+        self._claims = KeyedTable(spark, f"{path}/claims", latest(_CLAIM), "entity_id", buckets)
+        self._holdings = KeyedTable(spark, f"{path}/holdings", latest(_HOLDING), "alt_id", buckets)
+        self._pointers = UpsertTable(spark, f"{path}/pointers", latest(_POINTER))
 
     def start(self, sheets: DataFrame, checkpoint: str, catch_up: bool = False) -> StreamingQuery:
-        """Keep the pointers up to date. Sheets may come in any order, but each must lie within one batch."""
+        """Keep the pointers up to date. Sheets, and the parts of a sheet, may come in any order."""
         return start_batches(sheets, self.add, checkpoint, catch_up)
 
     def add(self, sheets: DataFrame, label: str) -> None:
-        """Merge in whole sheets, and write again only the pointers that they name or that their entities have had."""
-        stated = materialize(stated_lines(sheets.select("sheet_id", "row_no", "entity_id", "line_id", *ALT_SCHEMES)))
-        self._history.append(last_per_key(stated, ["line_id", "entity_id"], ["sheet_id", "row_no"]), label)
-        history = self._history.read()
-        restated = listed_in(history, stated.select("entity_id").distinct())
-        affected = alternate_ids(stated.unionByName(restated)).distinct()
-        self._pointers.upsert(_pointers_of(affected, history), label)
+        """Merge in sheet rows. A sheet that gets more rows is completed again, which may take back earlier claims."""
+        if self._sheets.has(label):
+            return
+        arrived = materialize(sheets.select(*_ROW, "entity_id", "line_id", *ALT_SCHEMES))
+        earlier = materialize(self._sheets.fetch(arrived)) if self._sheets.exists() else arrived.limit(0)
+        both = _claims(earlier, stated=False).union(_claims(earlier.union(arrived).distinct(), stated=True))
+        self._claims.upsert(both.groupBy(_CLAIM).agg(F.bool_or("stated").alias("stated")), label)
+        self._holdings.upsert(_holdings(materialize(self._claims.fetch(self._claims.added_by(label)))), label)
+        self._pointers.upsert(_pointers(self._holdings.fetch(self._holdings.added_by(label))), label)
+        # The rows are stored last, so that a batch that is run again finds the same earlier ones.
+        self._sheets.upsert(arrived.distinct(), label)
 
     def read(self) -> DataFrame:
         """One row per ``scheme`` and ``alt_id``; only an active one has an ``entity_id``."""
-        return self._pointers.read()
+        return self._pointers.read().where("status IS NOT NULL")
+
+
+def _claims(rows: DataFrame, stated: bool) -> DataFrame:
+    """The IDs that each sheet gives each entity. Its own is one, so that even a sheet without listings restates it."""
+    return identifiers(stated_lines(rows), SCHEME_COLUMNS, "entity_id", "sheet_id").withColumn("stated", F.lit(stated))
+
+
+def _holdings(claims: DataFrame) -> DataFrame:
+    """Whether each entity was ever ``listed`` with an ID, and whether its newest sheet makes that ``current``."""
+    newest = claims.where("stated").groupBy("entity_id").agg(F.max("sheet_id").alias("newest"))
+    current = F.col("stated") & (F.col("sheet_id") == F.col("newest"))
+    held = look_up(claims, newest, ["entity_id"]).where(F.col("scheme").isin(*ALT_SCHEMES)).groupBy(_HOLDING)
+    return held.agg(F.bool_or("stated").alias("listed"), F.bool_or(current).alias("current"))
 
 
-def _pointers_of(ids: DataFrame, history: DataFrame) -> DataFrame:
-    """The state of each of ``ids``. Of an entity's lines in ``history``, only those of its newest sheet count."""
-    claims = listed_in(alternate_ids(history, "entity_id", "sheet_id"), ids)
-    current = listed_in(claims, highest_versions(history, ["entity_id"], "sheet_id"))
-    holders = F.col("entity_count")
-    status = F.when(holders == 1, "active").when(holders > 1, "ambiguous").otherwise("retired")
-    return ids.join(owners(current), _POINTER, "left").select("scheme", "alt_id", status.alias("status"), "entity_id")
+def _pointers(holdings: DataFrame) -> DataFrame:
+    """The state of each ID. It has no status if all claims to it were taken back."""
+    holders, holder = F.count_if("current"), F.max(F.when(F.col("current"), F.col("entity_id")))
+    status = F.when(holders == 1, "active").when(holders > 1, "ambiguous").when(F.bool_or("listed"), "retired")
+    entity_id = F.when(holders == 1, holder)
+    return holdings.groupBy("scheme", "alt_id").agg(status.alias("status"), entity_id.alias("entity_id"))

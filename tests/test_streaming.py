@@ -25,8 +25,8 @@ def feed_stream(spark, tmp_path, monkeypatch):
     """Run ``start`` over waves of rows, crashing once after each commit to a table."""
     crashed, commit = set(), Table._commit
 
-    def commit_and_crash(self, rows, first, label):
-        commit(self, rows, first, label)
+    def commit_and_crash(self, rows, kept, label):
+        commit(self, rows, kept, label)
         if (self.path, label) not in crashed:
             crashed.add((self.path, label))
             raise InterruptedError("simulated crash")
@@ -139,6 +139,17 @@ def test_pointers_move_and_retire_and_an_old_sheet_undoes_nothing(spark, feed_st
     ]
 
 
+def test_a_sheet_may_be_split_over_batches_in_any_order(spark, output, tmp_path):
+    rows = [("E1", None, "first", None, "L1"), ("E2", None, "second"), (None, None, "stray")]
+    sheet = sheets(spark, {1: [*rows, (None, None, "last", None, "L2")]})
+    for part in ("row_no > 2", "row_no = 1", "row_no = 2"):
+        sheet.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    pointers = LivePointers(spark, output, buckets=2)
+    stream = stream_input(spark, str(tmp_path / "landing"), "instrument_sheet", max_files=1)
+    pointers.start(stream, str(tmp_path / "checkpoint"), catch_up=True).awaitTermination()
+    assert rows_of(pointers.read(), "alt_id", "entity_id") == [("first", "E1"), ("last", "E2")]
+
+
 def test_each_trade_is_enriched_once(spark, feed_stream, output, tmp_path):
     store = ReferenceStore(spark, str(tmp_path / "reference-data"))
     store.build(sheets(spark, {1: [("E1", "I1", "a1", "b1", "L1")]}))
