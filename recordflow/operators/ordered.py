@@ -17,8 +17,6 @@ from recordflow.sources.workspace import materialize
 
 STRETCH_ROWS = 8192
 
-_MAX_LISTED_GROUPS = 1000
-
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits and holds the partition above them.
 _ROW_BITS = 33
 
@@ -80,8 +78,7 @@ def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str
     """
     inputs = {name: running.value for name, running in values.items()}
     stretches = rows.withColumns({"_stretch": stretch_of(F.col(position)), **inputs})
-    if (divided := _divided_groups(stretches, group)) is not None:
-        stretches = stretches.unionByName(_carried(divided, group, position, values), allowMissingColumns=True)
+    stretches = stretches.unionByName(_carried(stretches, group, position, values), allowMissingColumns=True)
 
     # A carried row has no position, so it sorts to the head of the stretch that it is passed to, and is dropped after.
     stretch = Window.partitionBy(group, "_stretch").orderBy(F.asc_nulls_first(position))
@@ -93,18 +90,6 @@ def with_running(rows: DataFrame, group: str, position: str, values: Mapping[str
     return stretches.withColumns(results).where(F.isnotnull(position)).drop("_stretch")
 
 
-def _divided_groups(stretches: DataFrame, group: str) -> DataFrame | None:
-    """At least the rows of all groups with several stretches, or None if there are no such groups.
-
-    Usually they are few, and looking for them costs far less than summarising every group would.
-    """
-    spans = stretches.groupBy(group).agg((F.min("_stretch") < F.max("_stretch")).alias("divided"))
-    divided = [row[group] for row in spans.where("divided").take(_MAX_LISTED_GROUPS)]
-    if len(divided) == _MAX_LISTED_GROUPS or None in divided:
-        return stretches
-    return stretches.where(F.col(group).isin(divided)) if divided else None
-
-
 def _carried(stretches: DataFrame, group: str, position: str, values: Mapping[str, Running]) -> DataFrame:
     """For each stretch but a group's first, one row with the running values of all stretches before it."""
     place = F.col(position)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import is_filled
 from recordflow.operators.keyed import highest_versions, last_per_key, listed_in
 from recordflow.operators.ordered import Running, with_running
+from recordflow.sources.workspace import materialize
 
 # The text columns of a sheet, from the top of the hierarchy down.
 HIERARCHY = (
@@ -54,5 +55,5 @@ def without_superseded(lines: DataFrame) -> DataFrame:
 
 
 def current_lines(sheets: DataFrame) -> DataFrame:
-    """One row per entity and trading line as the sheets now have it."""
-    return without_superseded(stated_lines(sheets))
+    """One row per entity and trading line as the sheets now have it. The sheets are completed only once."""
+    return without_superseded(materialize(stated_lines(sheets)))

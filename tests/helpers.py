@@ -2,8 +2,10 @@
 
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -64,6 +66,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the IDs of the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def sheets(spark: SparkSession, rows_by_sheet: dict[int, list[tuple]]) -> DataFrame:
     """Instrument sheets from rows of entity_id, isin, alt_a, alt_b and line_id, of which the last may be left out."""
     columns = ("sheet_id", "row_no", "entity_id", "isin", "alt_a", "alt_b", "line_id")

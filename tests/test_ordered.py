@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import Running, with_position, with_running
 from recordflow.session import spark_settings
-from tests.helpers import plan_of, rows_of, table
+from tests.helpers import counting_jobs, plan_of, rows_of, table
 
 
 def test_positions_have_no_gaps_across_many_ranges(spark):
@@ -22,10 +22,8 @@ def test_no_rows_get_no_positions(spark):
     assert with_position(table(spark, "key bigint", []), ["key"], "position").collect() == []
 
 
-@pytest.mark.parametrize("listed_groups", [2, 1000])
 @pytest.mark.parametrize("groups", [["hot", "hot", "a", "b"], ["hot", None]])
-def test_running_values_equal_a_plain_loop(spark, short_stretches, monkeypatch, groups, listed_groups):
-    monkeypatch.setattr("recordflow.operators.ordered._MAX_LISTED_GROUPS", listed_groups)
+def test_running_values_equal_a_plain_loop(spark, short_stretches, groups):
     chance = random.Random(2)
     rows = [
         (chance.choice(groups), position, chance.choice([None, None, chance.randrange(-50, 50)]))
@@ -49,6 +47,12 @@ def test_running_values_equal_a_plain_loop(spark, short_stretches, monkeypatch,
     assert rows_of(result, "position", *values) == sorted(expected)
 
 
+def test_running_values_are_planned_without_looking_at_the_rows(spark):
+    with counting_jobs(spark) as jobs:
+        with_running(spark.range(9).selectExpr("'a' AS name", "id"), "name", "id", {"total": Running("sum", F.lit(1))})
+    assert jobs == []
+
+
 def test_a_hot_group_is_spread_over_all_tasks(spark, short_stretches):
     rows = spark.range(3000).selectExpr("'hot' AS name", "id")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
