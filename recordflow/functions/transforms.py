@@ -1,7 +1,7 @@
 """The transforms that a mapping rule can ask for, as built-in Spark expressions.
 
-Arguments are checked when a rule is read, and those that depend on a column's type when the plan is built. A bad
-configuration therefore fails before any row is processed.
+Arguments are checked when a rule is read, and patterns and what depends on a column's type when the plan is built. A
+bad configuration therefore fails before any row is processed.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from recordflow.config import ConfigError, one_of
 from recordflow.functions.constants import INTEGER_BITS, finite_number, typed_literal, whole_number
+from recordflow.functions.patterns import check_regex, check_time_pattern
 from recordflow.functions.text import WHITE_SPACE, trimmed
 
 
@@ -45,6 +46,11 @@ def _absolute(source: Source) -> Column:
     return F.abs(source.as_number())
 
 
+def _replace(source: Source, pattern: str, replacement: str) -> Column:
+    check_regex(pattern, replacement)
+    return F.regexp_replace(source.column, pattern, replacement)
+
+
 def _join_fields(_: Source | None, *arguments: str) -> Column:
     *fields, separator = arguments
     return F.concat_ws(separator, *fields)
@@ -67,6 +73,7 @@ def _format_wall_time(time: Column, pattern: str) -> Column:
 
 
 def _format_time(source: Source, pattern: str) -> Column:
+    check_time_pattern(pattern)
     if source.data_type == T.TimestampType():
         return F.date_format(source.column, pattern)
     return _format_wall_time(source.column.try_cast("timestamp_ntz"), pattern)
@@ -74,6 +81,7 @@ def _format_time(source: Source, pattern: str) -> Column:
 
 def _parse_time(source: Source, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Accept only text that the pattern would write for a real time in the years 1 to 9999."""
+    check_time_pattern(pattern, parses=True)
     text, layout = source.column.cast("string"), F.lit(pattern)
     time = F.when(F.year(F.try_to_timestamp(text, layout)).between(1, 9999), F.to_timestamp_ntz(text, layout))
     return F.when(_format_wall_time(time, pattern) == text, time)
@@ -116,7 +124,7 @@ _SIGNATURES = {
     "trim": _Signature(lambda source: trimmed(source.column)),
     "removespaces": _Signature(lambda source: F.regexp_replace(source.column, f"[{WHITE_SPACE}]+", "")),
     "substring": _Signature(lambda source, *span: F.substring(source.column, *span), (whole_number, whole_number)),
-    "replace": _Signature(lambda source, old, new: F.regexp_replace(source.column, old, new), (str, str)),
+    "replace": _Signature(_replace, (str, str)),
     "concat": _Signature(_join_fields, (str,), min_fields=1, reads_source=False),
     "multiply": _Signature(lambda source, factor: source.as_double() * factor, (finite_number,)),
     "divide": _Signature(lambda source, divisor: source.as_double() / divisor, (_divisor,)),

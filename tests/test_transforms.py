@@ -81,6 +81,12 @@ def test_bad_transforms_are_refused(text):
         Transform.of(text)
 
 
+@pytest.mark.parametrize("text", ["replace:(:x", "replace:a:$", "replace:(a):$2", "dateFormat:YYYY-MM-dd", "toDate:E"])
+def test_bad_patterns_are_refused_before_any_row_is_read(spark, text):
+    with pytest.raises(ConfigError, match="pattern"):
+        apply_mappings(table(spark, "value string", []), [{"from": "value", "transform": text, "to": ["out"]}])
+
+
 @pytest.mark.parametrize(
     ("data_type", "default"),
     [("int", "N/A"), ("tinyint", "128"), ("decimal(5,2)", "1.234"), ("decimal(5,2)", "1000"), ("date", "soon")],
