@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,33 +14,53 @@ from recordflow.sources.named_files import write_lines
 
 # Each kind of output, which is also its folder's name, and its extension.
 _EXTENSIONS = {"clean": "csv", "errors": "tsv", "reject": "jsonl"}
+_ROW_KINDS = ("clean", "errors")
 
-# File systems allow names of 255 bytes. One that leaves no room for a time and an extension is cut and given a hash.
-_MAX_NAME_BYTES = 220
-_KEPT_CHARACTERS = 40
+# File systems allow names of 255 bytes, so an output's name shows only so much of the original's.
+_SHOWN_CHARACTERS = 40
+
+
+def stored_name(content_digest: Column) -> Column:
+    """The name ``stored_as`` that all outputs of a file share, before their extensions.
+
+    It is the start of the file's name, its time, and digests of its whole name and its contents. Two files thus get the
+    same name only if their outputs are the same too.
+    """
+    shown = F.translate("file_name", "/", "_").substr(1, _SHOWN_CHARACTERS)
+    time = F.translate(F.col("modified_at").cast("string"), " -:", "T")
+    return F.format_string("%s.%s.%.16s-%.32s", shown, time, F.sha2("file_name", 256), content_digest)
+
+
+def reject_report() -> Column:
+    """A verdict's report, with a JSON line per failed check."""
+    return F.array_join(F.transform("failed_checks", lambda check: F.concat(F.to_json(check), F.lit("\n"))), "")
 
 
 @dataclass(frozen=True)
 class FeedOutputs:
-    """Names and writes the outputs of ``sources``, whose folders lie under ``root`` unless they say otherwise."""
+    """Names and writes the outputs of ``sources``, whose folders lie under ``root`` unless they say otherwise.
+
+    A file's row must have its ``source_name`` and its ``stored_name`` as ``stored_as``.
+    """
 
     sources: Sequence[FeedSource]
     root: str
 
     def output_path(self, kind: Column) -> Column:
         """Where a file's output of this kind lies."""
-        return F.format_string("%s/%s/%s.%s", self._folder("output"), kind, self._stem, switch(kind, _EXTENSIONS))
+        return F.format_string("%s/%s/%s.%s", self._folder("output"), kind, "stored_as", switch(kind, _EXTENSIONS))
 
     def archive_path(self, disposition: Column) -> Column:
         """Where a file's gzip copy lies when it has this disposition."""
-        return F.format_string("%s/%s/%s.gz", self._folder("archive"), disposition, self._stem)
+        return F.format_string("%s/%s/%s.gz", self._folder("archive"), disposition, "stored_as")
 
     def write_rows(
-        self, verdicts: DataFrame, checked: DataFrame, kinds: Sequence[str] = ("clean", "errors")
+        self, verdicts: DataFrame, checked: DataFrame, kinds: Sequence[str] = _ROW_KINDS, gathered: bool = False
     ) -> DataFrame:
         """Write each accepted file's ``checked`` rows to its clean CSV and errors TSV, even if those stay empty.
 
-        Returns each output's ``file_id``, ``kind``, ``path`` and ``line_count``, which leaves out the column names.
+        Returns each output's verdict with its ``kind``, ``path`` and ``line_count``, which leaves out the column names.
+        ``gathered`` says that the rows of a stretch already lie in one partition.
         """
         valid, kind = F.col("valid"), F.col("kind")
         error_line = F.format_string("%d\t%d\t%s\t%s", "row_no", "col_index", "code", "message")
@@ -55,25 +74,15 @@ class FeedOutputs:
         )
         due = verdicts.where("accepted").withColumn("kind", F.explode(F.lit(list(kinds))))
         heading = F.when(kind == "clean", self._column_names())
-        targets = due.select("file_id", kind, self.output_path(kind).alias("path"), heading.alias("heading"))
-        return write_lines(lines, targets)
+        targets = due.withColumns({"path": self.output_path(kind), "heading": heading}).drop("failed_checks")
+        return write_lines(lines, targets, gathered)
 
     def write_reject_reports(self, verdicts: DataFrame) -> None:
         """Write a report for each rejected file, with a JSON line per failed check."""
-        entries = F.transform("failed_checks", lambda check: F.concat(F.to_json(check), F.lit("\n")))
-        reports = verdicts.where("NOT accepted").select(
-            self.output_path(F.lit("reject")).alias("path"), F.array_join(entries, "").alias("report")
-        )
+        path = self.output_path(F.lit("reject"))
+        reports = verdicts.where("NOT accepted").select(path.alias("path"), reject_report().alias("report"))
         run(for_each_file(reports, "path", lambda file: write_file(file["path"], file["report"].encode())))
 
-    @cached_property
-    def _stem(self) -> Column:
-        """A file's name with its modification time, so that the outputs of an earlier file of that name survive."""
-        name = F.regexp_replace("file_name", "/", "%2F")
-        shortened = F.concat_ws("~", name.substr(1, _KEPT_CHARACTERS), F.sha1(name))
-        name = F.when(F.octet_length(name) > _MAX_NAME_BYTES, shortened).otherwise(name)
-        return F.concat_ws(".", name, F.translate(F.col("modified_at").cast("string"), " -:", "T"))
-
     def _folder(self, kind: str) -> Column:
         return source_setting(self.sources, lambda source: source.folder(self.root, kind))
 

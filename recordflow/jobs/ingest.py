@@ -2,7 +2,7 @@
 
 Work goes in numbered batches, each through the same steps:
 
-1. Claim the oldest waiting files, and move them from the inboxes to ``_received/<batch>``.
+1. Claim each source's oldest waiting files, and move them from the inboxes to ``_received/<batch>``.
 2. Check frames and rows, and write clean CSVs, error TSVs and reject reports.
 3. Publish the clean CSVs, and record each file's outcome in the ledger.
 4. Archive each original under that outcome, and mark the batch as done.
@@ -13,7 +13,7 @@ must put a file into the inbox whole, as by renaming it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import Config, ConfigError, required
-from recordflow.jobs.feed_outputs import FeedOutputs
-from recordflow.jobs.receiving import FILE_COLUMNS, FILE_SCHEMA, Batch
-from recordflow.operators.framing import candidates, data_rows, file_verdicts
+from recordflow.functions.patterns import check_regex
+from recordflow.jobs.feed_outputs import FeedOutputs, reject_report, stored_name
+from recordflow.jobs.receiving import FILE_COLUMNS, FILE_SCHEMA, Batch, in_turns
+from recordflow.operators.framing import judge_frames, rows_by_place
 from recordflow.operators.keyed import last_per_key
 from recordflow.operators.row_checks import check_rows
 from recordflow.sources.feeds import FOLDER_KINDS, FeedSource, object_key, source_setting
-from recordflow.sources.files import for_each_file, make_folder, move_file, run, size_of
+from recordflow.sources.files import for_each_file, make_folder, move_file, run, size_of, write_file
 from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.inbox import list_inboxes
 from recordflow.sources.named_files import gzip_files
 from recordflow.sources.object_store import ObjectStore
 from recordflow.sources.tables import UpsertTable
-from recordflow.sources.text_files import read_lines, working_copies
+from recordflow.sources.text_files import filled_lines, stretches_of
 from recordflow.sources.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -41,13 +42,18 @@ logger = logging.getLogger(__name__)
 DEFAULT_MAX_FILES = 100_000
 
 _LEDGER_SCHEMA = f"""
-    {FILE_SCHEMA}, byte_count bigint, business_date date, reasons string, clean_rows bigint, invalid_rows bigint,
-    disposition string, object_key string, upload_attempts int, upload_error string"""
+    {FILE_SCHEMA}, batch bigint, stored_as string, byte_count bigint, business_date date, reasons string,
+    clean_rows bigint, invalid_rows bigint, disposition string, object_key string, upload_attempts int,
+    upload_error string"""
+
+# What checking a file's frame tells the ledger.
+_FINDINGS = (*FILE_COLUMNS, "batch", "stored_as", "byte_count", "business_date", "reasons")
 
 
 class Ingestion:
-    """Ingests the feeds of ``sources`` under ``root``, at most ``max_files`` at a time, and publishes to ``store``.
+    """Ingests the feeds of ``sources`` under ``root`` and publishes to ``store``.
 
+    A batch takes at most ``max_files`` of each source that sets no bound of its own, so no backlog holds up another.
     The root and the sources' inboxes must be on one file system; the other folders and the store may be anywhere.
     """
 
@@ -61,13 +67,12 @@ class Ingestion:
     ):
         if not sources or len({source.source_name for source in sources}) < len(sources):
             raise ConfigError("There must be at least one source, and each must have a name of its own")
-        if not 0 < max_files < 2**31:
-            raise ConfigError("The setting 'max_files' must be a positive number")
+        for pattern in {rule.cell_pattern for source in sources for rule in source.column_rules} - {None}:
+            check_regex(pattern)
         self.spark = spark
         self.root = HadoopPath(spark, root).qualified()
-        self.sources = [self._with_full_paths(source) for source in sources]
+        self.sources = [self._completed(source, max_files) for source in sources]
         self.store = store
-        self.max_files = max_files
         self.inboxes = {source.source_name: source.inbox for source in self.sources}
         self.outputs = FeedOutputs(self.sources, self.root)
         latest_entries = partial(last_per_key, key=["file_id"], order=["commit"])
@@ -83,8 +88,7 @@ class Ingestion:
     def run_backlog(self) -> DataFrame:
         """Ingest every waiting candidate, oldest first, and return the ledger."""
         self.prepare()
-        while self.ingest(self.waiting()) == self.max_files:
-            logger.info("The batch was full; looking for more files")
+        self.drain()
         return self.ledger()
 
     def prepare(self) -> None:
@@ -96,20 +100,24 @@ class Ingestion:
 
     def waiting(self) -> DataFrame:
         """The candidates that are now in the inboxes."""
-        return candidates(list_inboxes(self.spark, self.inboxes), self.sources)
+        return list_inboxes(self.spark, self.sources)
 
-    def ingest(self, waiting: DataFrame) -> int:
-        """Ingest the oldest of the ``waiting`` candidates as one batch, and say how many were claimed."""
-        batch = self._finish_latest_batch().next()
+    def drain(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Ingest the waiting files batch by batch. Once ``until`` says so, no further batch is begun."""
         with scratch_scope(self.spark):
-            claimed = batch.claim(waiting, self.max_files)
-        if claimed:
-            logger.info("Ingesting %d files as %s", claimed, batch.label)
-            self._complete(batch)
-        return claimed
+            turns = in_turns(self.spark, self.sources)
+            while not until() and (waiting := next(turns, None)) is not None:
+                self.ingest(waiting)
+
+    def ingest(self, waiting: DataFrame) -> None:
+        """Ingest some ``waiting`` candidates as one batch."""
+        batch = self._finish_latest_batch().next()
+        logger.info("Ingesting %s", batch.label)
+        batch.claim(waiting)
+        self._complete(batch)
 
     def retry_failed(self) -> DataFrame:
-        """Recover the files archived as failed, publish them and refile them, and return the ledger.
+        """Publish the clean CSVs of the files archived as failed, refile those files, and return the ledger.
 
         Objects that are already published stay untouched, so a failed file that has since been sent again is left out.
         """
@@ -117,12 +125,9 @@ class Ingestion:
         with scratch_scope(self.spark):
             valid = self.ledger().where("disposition != 'rejected'").withColumn("object_key", object_key(self.sources))
             newest = last_per_key(valid, ["source_name", "file_name", "object_key"], ["file_id"])
-            failed = newest.where("disposition = 'failed'").select(*FILE_COLUMNS, "byte_count", "upload_attempts")
-            failed = materialize(failed)
+            failed = materialize(newest.where("disposition = 'failed'").drop("upload_error"))
             if not failed.isEmpty():
-                archives = failed.withColumn("path", self.outputs.archive_path(F.lit("failed")))
-                lines = read_lines(self.spark, working_copies(archives, "gzip"))
-                self._ledger.upsert(self._publish(self._validate(failed, lines)))
+                self._ledger.upsert(self._publish(failed))
         self._refile_retried()
         return self.ledger()
 
@@ -130,10 +135,13 @@ class Ingestion:
         """One row per ingested file. Its ``disposition`` is accepted, rejected, or failed if the upload did."""
         return self._ledger.read() if self._ledger.exists() else self.spark.createDataFrame([], _LEDGER_SCHEMA)
 
-    def _with_full_paths(self, source: FeedSource) -> FeedSource:
-        """Tasks don't know the session's default file system, so every folder is spelled out for them."""
+    def _completed(self, source: FeedSource, max_files: int) -> FeedSource:
+        """The source with its bound, and with its folders spelled out, as tasks don't know the default file system."""
+        bound = max_files if source.max_files is None else source.max_files
+        if not 0 < bound < 2**31:
+            raise ConfigError("The setting 'max_files' must be a positive number")
         folders = {kind: HadoopPath(self.spark, source.folder(self.root, kind)).qualified() for kind in FOLDER_KINDS}
-        return replace(source, **folders)
+        return replace(source, max_files=bound, **folders)
 
     def _finish_latest_batch(self) -> Batch:
         batch = Batch.latest(self.spark, f"{self.root}/_received")
@@ -145,8 +153,7 @@ class Ingestion:
     def _complete(self, batch: Batch) -> None:
         if not self._ledger.has(batch.label):
             with scratch_scope(self.spark):
-                files = batch.receive(self.inboxes).withColumn("upload_attempts", F.lit(0))
-                self._ledger.upsert(self._publish(self._validate(files, batch.lines())), batch.label)
+                self._ledger.upsert(self._publish(self._validate(batch)), batch.label)
         originals = self._ledger.added_by(batch.label).select(
             F.concat(F.lit(f"{batch.files_folder}/"), "file_id").alias("original"),
             "byte_count",
@@ -155,29 +162,39 @@ class Ingestion:
         gzip_files(originals)
         batch.mark_done()
 
-    def _validate(self, files: DataFrame, lines: DataFrame) -> DataFrame:
-        """Check the files and write their outputs. Returns the verdicts with their ``clean_rows`` and CSV ``path``."""
-        verdicts = materialize(file_verdicts(files, lines, self.sources))
-        self.outputs.write_reject_reports(verdicts)
-        written = self.outputs.write_rows(verdicts, check_rows(data_rows(verdicts, lines), self.sources))
-        clean = written.where("kind = 'clean'").select("file_id", "path", F.col("line_count").alias("clean_rows"))
-        return verdicts.drop("failed_checks").join(clean, "file_id", "left").fillna({"clean_rows": 0})
+    def _validate(self, batch: Batch) -> DataFrame:
+        """Receive and check a batch's files, and write their rows. Each file is read twice, and no line is shuffled.
+
+        Returns the findings with the numbers of rows, and for a rejected file its ``report``.
+        """
+        stretches = materialize(judge_frames(stretches_of(batch.receive(self.inboxes)), self.sources))
+        named = {"batch": F.lit(batch.number).cast("bigint"), "stored_as": stored_name(F.col("content_digest"))}
+        verdicts = stretches.where("stretch = 0").withColumns(named)
+        rows = rows_by_place(filled_lines(stretches.where("accepted"), "source_name", "file_size"))
+        due = verdicts.select(*_FINDINGS, "accepted", "data_rows")
+        written = self.outputs.write_rows(due, check_rows(rows, self.sources), gathered=True)
+        counts = ("line_count AS clean_rows", "data_rows - line_count AS invalid_rows")
+        accepted = written.where("kind = 'clean'").selectExpr(*_FINDINGS, *counts)
+        rejected = verdicts.where("NOT accepted").select(*_FINDINGS, reject_report().alias("report"))
+        files = accepted.unionByName(rejected, allowMissingColumns=True).withColumn("upload_attempts", F.lit(0))
+        return files.fillna(0, ["clean_rows", "invalid_rows"])
 
     def _publish(self, validated: DataFrame) -> DataFrame:
-        """The files' ledger rows. Computing the row of an accepted file uploads its clean CSV."""
-        tagging = source_setting(self.sources, lambda source: source.tagging, "boolean")
-        uploads = validated.withColumns({"object_key": object_key(self.sources), "tagging": tagging})
-        accepted, uploaded, attempts = F.col("accepted"), F.isnull("upload_error"), F.col("upload_attempts")
-        return for_each_file(uploads, "file_id", partial(_upload, self.store), "upload_error string").select(
-            *FILE_COLUMNS,
-            "byte_count",
-            "business_date",
-            "reasons",
+        """The files' ledger rows. Computing one uploads an accepted file's clean CSV or writes another's report."""
+        accepted, uploaded, attempts = F.col("reasons") == "", F.isnull("upload_error"), F.col("upload_attempts")
+        outgoing = {
+            "path": self.outputs.output_path(F.when(accepted, "clean").otherwise("reject")),
+            "object_key": object_key(self.sources),
+            "tagging": source_setting(self.sources, lambda source: source.tagging, "boolean"),
+        }
+        send = partial(_send, self.store)
+        return for_each_file(validated.withColumns(outgoing), "file_id", send, "upload_error string").select(
+            *_FINDINGS,
             "clean_rows",
-            F.when(accepted, F.col("data_rows") - F.col("clean_rows")).otherwise(0).alias("invalid_rows"),
+            "invalid_rows",
             F.when(~accepted, "rejected").when(uploaded, "accepted").otherwise("failed").alias("disposition"),
             F.when(accepted & uploaded, F.col("object_key")).alias("object_key"),
-            F.when(accepted | (attempts > 0), attempts + 1).otherwise(0).alias("upload_attempts"),
+            F.when(accepted, attempts + 1).otherwise(0).alias("upload_attempts"),
             "upload_error",
         )
 
@@ -191,9 +208,9 @@ class Ingestion:
         run(for_each_file(moves, "old", _refile))
 
 
-def _upload(store: ObjectStore, file: dict) -> dict | None:
-    if not file["accepted"]:
-        return None
+def _send(store: ObjectStore, file: dict) -> dict | None:
+    if file["reasons"]:
+        return write_file(file["path"], file["report"].encode())
     tags = {"outType": "clean", "source": file["source_name"]} if file["tagging"] else {}
     try:
         store.put(file["path"], file["object_key"], tags)

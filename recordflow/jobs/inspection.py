@@ -2,14 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.jobs.ingest import Ingestion
-from recordflow.operators.framing import line_roles
+from recordflow.operators.framing import roles_by_place
+from recordflow.operators.keyed import look_up
 from recordflow.sources.feeds import source_setting
 from recordflow.sources.files import MEASURES, for_each_file, measure_file
-from recordflow.sources.text_files import read_lines, working_copies
+from recordflow.sources.text_files import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -23,8 +24,14 @@ def log_dispositions(ledger: DataFrame) -> None:
 def inspect_waiting(ingestion: Ingestion, files: DataFrame) -> DataFrame:
     """The ``line_roles`` of files that are still in the inboxes, each given a ``file_id`` by the caller."""
     inbox = source_setting(ingestion.sources, lambda source: ingestion.inboxes[source.source_name])
-    copies = working_copies(files.withColumn("path", F.concat_ws("/", inbox, "file_name")))
-    return line_roles(read_lines(ingestion.spark, copies))
+    return roles_by_place(read_lines(files.withColumn("path", F.concat_ws("/", inbox, "file_name")), "file_size"))
+
+
+def with_source_batches(ledger: DataFrame) -> DataFrame:
+    """Add ``batch_no``, which counts from 1 only the batches that had files of the row's source."""
+    key = ["source_name", "batch"]
+    batch_no = F.row_number().over(Window.partitionBy("source_name").orderBy("batch")).cast("bigint")
+    return look_up(ledger, ledger.select(key).distinct().withColumn("batch_no", batch_no), key)
 
 
 def inspect_archives(ingestion: Ingestion) -> DataFrame:
@@ -34,7 +41,10 @@ def inspect_archives(ingestion: Ingestion) -> DataFrame:
 
 
 def inspect_objects(ingestion: Ingestion) -> DataFrame:
-    """The ledger's published files, with the lines, bytes, SHA-256 and ``tags`` that the store holds for each."""
+    """The ledger's published files, with the lines, bytes, SHA-256 and ``tags`` that the store holds for each.
+
+    ``published_rows`` is the lines without the column names.
+    """
     store = ingestion.store
 
     def inspect(file: dict) -> dict:
@@ -42,4 +52,6 @@ def inspect_objects(ingestion: Ingestion) -> DataFrame:
         return {**measure_file(store.path_of(key)), "tags": store.tags_of(key)}
 
     published = ingestion.ledger().where("disposition = 'accepted'").drop("byte_count")
-    return for_each_file(published, "file_id", inspect, f"{MEASURES}, tags map<string, string>")
+    measured = for_each_file(published, "file_id", inspect, f"{MEASURES}, tags map<string, string>")
+    heading_lines = source_setting(ingestion.sources, lambda source: int(source.clean_header), "int")
+    return measured.withColumn("published_rows", F.col("line_count") - heading_lines)

@@ -10,7 +10,7 @@ from recordflow.operators.ordered import positions_in, stretch_of
 from recordflow.operators.reconciliation import typed_confirmations
 from recordflow.sources.feeds import source_named
 from recordflow.sources.files import spread
-from recordflow.sources.text_files import numbered_file_id, read_lines, working_copies
+from recordflow.sources.text_files import read_lines
 from recordflow.sources.workspace import materialize
 
 
@@ -24,8 +24,7 @@ def read_published(ingestion: Ingestion, files: DataFrame, source_name: str) ->
     """The rows of a source's ``published_files``: ``file_id``, ``row_no`` and a text column per cell."""
     source = source_named(ingestion.sources, source_name)
     objects = files.withColumn("path", F.concat(F.lit(f"{ingestion.store.root}/"), "object_key"))
-    lines = read_lines(ingestion.spark, working_copies(objects))
-    rows = lines.withColumn("clean_no", F.col("line_no") - int(source.clean_header))
+    rows = read_lines(objects).withColumn("clean_no", F.col("line_no") - int(source.clean_header))
     numbered = rows.join(_original_numbers(files, _invalid_rows(ingestion, files)), ["clean_no", "file_id"])
 
     schema = ", ".join(f"{quoted(name)} string" for name in source.expected_columns)
@@ -43,8 +42,8 @@ def published_confirmations(ingestion: Ingestion, source_name: str = "confirmati
 def _invalid_rows(ingestion: Ingestion, files: DataFrame) -> DataFrame:
     """The ``file_id`` and ``row_no`` of every entry in the files' error TSVs."""
     reports = files.where("invalid_rows > 0").withColumn("path", ingestion.outputs.output_path(F.lit("errors")))
-    entries = ingestion.spark.read.text(working_copies(reports))
-    return entries.select(numbered_file_id(), F.substring_index("value", "\t", 1).cast("bigint").alias("row_no"))
+    row_no = F.substring_index("line_text", "\t", 1).cast("bigint")
+    return materialize(read_lines(reports).select("file_id", row_no.alias("row_no")))
 
 
 def _original_numbers(files: DataFrame, invalid: DataFrame) -> DataFrame:

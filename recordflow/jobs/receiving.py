@@ -1,16 +1,20 @@
 """Taking files out of the inboxes exactly once, in numbered batches that survive an interruption."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.numbers import div
+from recordflow.sources.feeds import FeedSource, source_setting
 from recordflow.sources.files import for_each_file, make_folder, modified_at, move_file, size_of
-from recordflow.sources.hadoop import HadoopPath
-from recordflow.sources.text_files import read_lines
+from recordflow.sources.hadoop import HadoopPath, last_numbered
+from recordflow.sources.inbox import list_inboxes
 from recordflow.sources.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "source_name", "file_name", "modified_at")
@@ -23,6 +27,28 @@ _PLACE_BITS = 32
 _TIME_PRECISION = timedelta(seconds=1)
 
 
+def in_turns(spark: SparkSession, sources: Sequence[FeedSource]) -> Iterator[DataFrame]:
+    """The waiting files in turns, each with the oldest ``max_files`` of every source, until no listed file is left.
+
+    A backlog is listed once, into a table. Only the sources that have no turns left are listed again meanwhile, so
+    their new files don't wait for the backlog of another.
+    """
+    listings: list[tuple[DataFrame, int]] = []
+    last_turns: dict[str, int] = {}
+    for turn in count():
+        if idle := [source for source in sources if last_turns.get(source.source_name, -1) < turn]:
+            if turn and len(idle) == len(sources):
+                return
+            due = turn + div(F.col("files_ahead"), source_setting(idle, lambda source: source.max_files, "bigint"))
+            listed = materialize(list_inboxes(spark, idle).withColumn("turn", due))
+            found = dict(listed.groupBy("source_name").max("turn").collect())
+            last_turns |= found
+            listings.append((listed, max(found.values(), default=-1)))
+        if not (listings := [(listed, last) for listed, last in listings if last >= turn]):
+            return
+        yield reduce(DataFrame.union, (listed for listed, _ in listings)).where(F.col("turn") == turn)
+
+
 @dataclass(frozen=True)
 class Batch:
     """A numbered folder under ``root`` that holds a batch's claim, the files it received and a mark once it is done.
@@ -37,7 +63,7 @@ class Batch:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Batch":
         """The batch with the highest number, or an empty batch 0."""
-        return cls(spark, root, max(map(int, filter(str.isdigit, HadoopPath(spark, root).children())), default=0))
+        return cls(spark, root, last_numbered(lambda number: HadoopPath(spark, f"{root}/{number:010d}")))
 
     def next(self) -> "Batch":
         """The batch that follows this one."""
@@ -53,18 +79,14 @@ class Batch:
         """Where the received files lie, each named by its ``file_id``."""
         return self._path("files")
 
-    def claim(self, waiting: DataFrame, max_files: int) -> int:
-        """Record the oldest ``max_files`` of the waiting files as this batch's, and say how many there are."""
-        # The limit leaves one sorted partition, whose rows the increasing ID simply counts.
-        oldest = waiting.orderBy("modified_at", "file_name", "source_name").limit(max_files).coalesce(1)
+    def claim(self, waiting: DataFrame) -> None:
+        """Record a turn's files as this batch's, numbered oldest first."""
+        oldest = waiting.coalesce(1).sortWithinPartitions("modified_at", "file_name", "source_name")
         file_id = F.monotonically_increasing_id() + (self.number << _PLACE_BITS)
-        files = materialize(oldest.withColumn("file_id", file_id).select(*FILE_COLUMNS))
-        if claimed := files.count():
-            files.write.parquet(self._path("claim"))
-        return claimed
+        oldest.withColumn("file_id", file_id).select(*FILE_COLUMNS).write.parquet(self._path("claim"))
 
     def receive(self, inboxes: Mapping[str, str]) -> DataFrame:
-        """Move the claimed files out of their inboxes, and return them with their ``byte_count``.
+        """Move the claimed files out of their inboxes, giving each its new ``path`` and its ``byte_count``.
 
         A file that was withdrawn since it was listed is left out. One that was replaced waits for a later batch.
         """
@@ -78,15 +100,11 @@ class Batch:
             if as_listed and size_of(target) is None:
                 with suppress(FileNotFoundError):
                     move_file(origin, target)
-            return {"byte_count": size_of(target)}
+            return {"path": target, "byte_count": size_of(target)}
 
         make_folder(folder)
         claimed = self.spark.read.schema(FILE_SCHEMA).parquet(self._path("claim"))
-        return materialize(for_each_file(claimed, "file_id", take, "byte_count bigint").where("byte_count IS NOT NULL"))
-
-    def lines(self) -> DataFrame:
-        """The lines of the received files."""
-        return read_lines(self.spark, self.files_folder)
+        return for_each_file(claimed, "file_id", take, "path string, byte_count bigint").where("byte_count IS NOT NULL")
 
     def mark_done(self) -> None:
         """Note that nothing is left to do for this batch."""

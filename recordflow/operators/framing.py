@@ -38,6 +38,11 @@ def queued(files: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
 
 def line_roles(lines: DataFrame) -> DataFrame:
     """Label each non-blank line by its position as header, columns, data or trailer, and number the data rows."""
+    return roles_by_place(_placed(lines))
+
+
+def roles_by_place(placed: DataFrame) -> DataFrame:
+    """``line_roles`` for non-blank lines that already have their ``place`` among the ``file_size`` of their file."""
     place = F.col("place")
     role = (
         F.when(place == 1, "header")
@@ -46,7 +51,7 @@ def line_roles(lines: DataFrame) -> DataFrame:
         .otherwise("data")
     )
     row_no = F.when(role == "data", place - _OPENING_LINES)
-    return _placed(lines).select("file_id", "line_no", role.alias("line_role"), row_no.alias("row_no"), "line_text")
+    return placed.select("file_id", "line_no", role.alias("line_role"), row_no.alias("row_no"), "line_text")
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
@@ -56,6 +61,11 @@ def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSour
     has the line at fault and a message for each. A missing line fails its check. The data rows lie between the lines
     ``names_line_no`` and ``trailer_line_no``.
     """
+    return judge_frames(candidates(files, sources).join(_frames(lines), "file_id", "left"), sources)
+
+
+def judge_frames(frames: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
+    """``file_verdicts`` for rows that have their file's ``header``, ``names``, ``trailer`` and ``file_size``."""
     header_start = source_setting(sources, lambda source: f"{source.header_prefix} ")
     trailer_start = source_setting(sources, lambda source: f"{source.trailer_prefix} ")
     stated = {
@@ -64,13 +74,11 @@ def file_verdicts(files: DataFrame, lines: DataFrame, sources: Sequence[FeedSour
         "data_rows": F.greatest(F.col("file_size") - _FRAME_LINES, F.lit(0)),
     }
     return (
-        candidates(files, sources)
-        .join(_frames(lines), "file_id", "left")
-        .withColumns(stated)
+        frames.withColumns(stated)
         .withColumn("business_date", ordinal_date(F.col("stated_day")))
         .withColumn("failed_checks", _failures(sources))
         .select(
-            *files.columns,
+            *frames.drop("header", "names", "trailer").columns,
             "business_date",
             "data_rows",
             F.array_join("failed_checks.code", ",").alias("reasons"),
@@ -97,6 +105,11 @@ def data_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
 def data_rows(verdicts: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
     """The ``data_lines`` numbered as ``row_no``, with their ``stretch`` and the verdicts' columns named in ``keep``."""
     placed = _placed(lines, verdicts.where("accepted").select("file_id", "source_name", *keep))
+    return rows_by_place(placed, *keep)
+
+
+def rows_by_place(placed: DataFrame, *keep: str) -> DataFrame:
+    """``data_rows`` for non-blank lines that already have their ``place`` among the ``file_size`` of their file."""
     place = F.col("place")
     return placed.where((place > _OPENING_LINES) & (place < F.col("file_size"))).select(
         "file_id", "stretch", (place - _OPENING_LINES).alias("row_no"), "source_name", *keep, "line_text"

@@ -1,21 +1,35 @@
 """Checking the data rows of feed files against their sources' column rules. Nothing here shuffles the rows."""
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache, reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import first_match, in_small_methods
+from recordflow.config import ConfigError
+from recordflow.functions.columns import any_of, first_match, in_small_methods
 from recordflow.functions.numbers import DECIMAL, INTEGER, is_outside
 from recordflow.functions.text import csv_line, is_blank, matches, split_at
 from recordflow.functions.times import iso_date
-from recordflow.sources.feeds import MAX_SOURCES, ColumnRule, FeedSource, per_source
+from recordflow.sources.feeds import ColumnRule, FeedSource
+
+# Rules become part of the plan. So that it stays small, one pass over the rows serves at most this many layouts.
+LAYOUTS_PER_PASS = 64
 
 _NUMBER_PATTERNS = {"integer": INTEGER, "decimal": DECIMAL}
 
 
+class _Layout(NamedTuple):
+    """What a source's rows must look like. Sources with the same layout share its expressions."""
+
+    delimiter: str
+    names: tuple[str, ...]
+    rules: tuple[ColumnRule, ...]
+
+
 class _Check(NamedTuple):
     """When a cell ``fails`` with ``code``, and what was demanded of it, worded to follow "must"."""
 
@@ -30,10 +44,20 @@ def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
     A ``valid`` row is returned once, with its ``csv_line``. Any other is returned once per error, with its ``error_no``
     from 0, ``col_index``, ``code`` and ``message``.
 
-    Rows are split at every delimiter, without quoting or trimming. A row with the wrong number of cells gets only
-    COLUMN_COUNT, for column 0. Otherwise each cell gets the first of REQUIRED, TYPE, PATTERN, RANGE, ALLOWED and LENGTH
-    that it fails, and a blank cell that isn't required passes.
+    Rows are split at every delimiter, without quoting or trimming. A row that isn't valid UTF-8 gets only ENCODING, and
+    one with the wrong number of cells only COLUMN_COUNT, both for column 0. Otherwise each cell gets the first of
+    REQUIRED, TYPE, PATTERN, RANGE, ALLOWED and LENGTH that it fails, and a blank cell that isn't required passes.
     """
+    if not sources:
+        raise ConfigError("At least one source must be configured")
+    users = defaultdict(list)
+    for source in sources:
+        users[_Layout(source.column_delimiter, source.expected_columns, source.column_rules)].append(source.source_name)
+    return reduce(DataFrame.union, (_checked(rows, dict(part)) for part in batched(users.items(), LAYOUTS_PER_PASS)))
+
+
+def _checked(rows: DataFrame, users: Mapping[_Layout, list[str]]) -> DataFrame:
+    applies = {layout: F.col("source_name").isin(names) for layout, names in users.items()}
     line, valid, error = F.col("line_text"), F.isnull("error"), F.split("error", "\t")
     described = {
         "valid": valid,
@@ -42,10 +66,12 @@ def check_rows(rows: DataFrame, sources: Sequence[FeedSource]) -> DataFrame:
         "code": error[1],
         "message": error[2],
     }
-    cells = per_source(sources, lambda source: split_at(line, source.column_delimiter))
-    errors = per_source(sources, lambda source: _errors(source.expected_columns, source.column_rules))
+    cells = first_match((own, split_at(line, layout.delimiter)) for layout, own in applies.items())
+    garbled = ~F.is_valid_utf8(line), F.lit([_error(0, "ENCODING", "The row must be valid UTF-8")])
+    errors = first_match([garbled, *((own, _errors(layout.names, layout.rules)) for layout, own in applies.items())])
     return (
-        rows.withColumn("cells", cells)
+        rows.where(any_of(applies.values()))
+        .withColumn("cells", cells)
         .withColumn("errors", in_small_methods(errors))
         .select("*", F.posexplode_outer(F.array_compact("errors")).alias("error_no", "error"))
         .withColumns(described)
@@ -79,7 +105,7 @@ def feed_quality(verdicts: DataFrame, checked: DataFrame) -> DataFrame:
     return report.withColumn("invalid_share", F.try_divide("invalid_rows", "data_rows"))
 
 
-@lru_cache(MAX_SOURCES)
+@lru_cache(1024)
 def _errors(names: tuple[str, ...], rules: tuple[ColumnRule, ...]) -> Column:
     """An array with an error or null per ruled cell. It is large and every batch needs it, so it is built once."""
     cells, width = F.col("cells"), len(names)

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordflow.jobs.feed_outputs import FeedOutputs
+from recordflow.jobs.feed_outputs import FeedOutputs, stored_name
 from recordflow.operators import framing
 from recordflow.operators.row_checks import check_rows, feed_quality, named_cells
 from recordflow.sources.feeds import FeedSource, source_named, sources_from_table
@@ -73,7 +74,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, data_dir: str, sources: Sequence[FeedSource]) -> DataFrame:
-    return framing.file_verdicts(read_input(spark, data_dir, "inbox_files"), _lines(spark, data_dir), sources)
+    # In a table a file's ID settles its contents, so it can stand in for their digest.
+    files = read_input(spark, data_dir, "inbox_files").withColumn("stored_as", stored_name(F.hex("file_id")))
+    return framing.file_verdicts(files, _lines(spark, data_dir), sources)
 
 
 def _written_rows(spark: SparkSession, data_dir: str, kind: str, condition: str) -> DataFrame:

@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.config import Config, ConfigError, one_of, required
-from recordflow.functions.columns import switch
 
 CELL_TYPES = ("integer", "decimal", "date")
 FOLDER_KINDS = ("inbox", "output", "archive")
 
-# Settings become part of the query plan, so their number is checked before they are fetched.
-MAX_SOURCES = 1000
-
 # The placeholders of an object key and the columns that fill them. The name comes last, as it may hold such text too.
 _KEY_PLACEHOLDERS = {"{source}": "source_name", "{date}": "business_date", "{file}": "file_name"}
 
@@ -49,7 +45,8 @@ class ColumnRule:
 class FeedSource:
     """A feed of framed files: ``<header_prefix> YYYYDDD``, column names, rows, ``<trailer_prefix> <row count>``.
 
-    Its ``inbox``, ``output`` and ``archive`` folders default to ``<root>/<source_name>/inbox`` and so on.
+    Its ``inbox``, ``output`` and ``archive`` folders default to ``<root>/<source_name>/inbox`` and so on. A batch takes
+    at most ``max_files`` of its files, which defaults to the ingestion's bound.
     """
 
     source_name: str
@@ -65,6 +62,7 @@ class FeedSource:
     inbox: str | None = None
     output: str | None = None
     archive: str | None = None
+    max_files: int | None = None
 
     def __post_init__(self):
         if not self.column_delimiter:
@@ -74,7 +72,7 @@ class FeedSource:
     def from_config(cls, config: Config) -> "FeedSource":
         """Read a source from settings that are named like its fields."""
         _refuse_unknown_settings(config, cls, "source setting")
-        optional = ("clean_header", "key_template", "tagging", *FOLDER_KINDS)
+        optional = ("clean_header", "key_template", "tagging", "max_files", *FOLDER_KINDS)
         return cls(
             source_name=required(config, "source_name"),
             allowed_extensions=_present(required(config, "allowed_extensions")),
@@ -93,10 +91,7 @@ class FeedSource:
 
 def sources_from_table(settings: DataFrame) -> list[FeedSource]:
     """Read a table with one row of settings per source."""
-    rows = settings.take(MAX_SOURCES + 1)
-    if len(rows) > MAX_SOURCES:
-        raise ConfigError(f"One job handles at most {MAX_SOURCES} sources; divide them over several jobs")
-    sources = (FeedSource.from_config(row.asDict(recursive=True)) for row in rows)
+    sources = (FeedSource.from_config(row.asDict(recursive=True)) for row in settings.collect())
     return sorted(sources, key=lambda source: source.source_name)
 
 
@@ -112,16 +107,6 @@ def source_setting(sources: Sequence[FeedSource], value: Callable[[FeedSource],
     return F.from_json(F.lit(by_name), f"map<string, {kind}>")[F.col("source_name")]
 
 
-def per_source(sources: Sequence[FeedSource], expression: Callable[[FeedSource], Column]) -> Column:
-    """The ``expression`` of the source that each row names.
-
-    One pass thus serves all sources, and their patterns are constants that Spark compiles only once.
-    """
-    if not sources:
-        raise ConfigError("At least one source must be configured")
-    return switch(F.col("source_name"), {source.source_name: expression(source) for source in sources})
-
-
 def object_key(sources: Sequence[FeedSource]) -> Column:
     """The key under which a file is published."""
     key = source_setting(sources, lambda source: source.key_template)

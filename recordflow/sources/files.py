@@ -99,9 +99,9 @@ def write_file(path: str, contents: bytes) -> None:
         output.write(contents)
 
 
-def copy_file(source: str, target: str, compression: str | None = None) -> None:
-    """Copy a file in constant memory, optionally unpacking it."""
-    with open_file(source, compression) as contents, whole_file(target) as output:
+def copy_file(source: str, target: str) -> None:
+    """Copy a file in constant memory."""
+    with open_file(source) as contents, whole_file(target) as output:
         shutil.copyfileobj(contents, output, COPY_BUFFER_BYTES)
 
 
@@ -138,7 +138,9 @@ def spread(files: DataFrame, *key: str) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *key)
 
 
-def for_each_file(files: DataFrame, key: str, work: Callable[[dict], dict | None], adds: str = "") -> DataFrame:
+def for_each_file(
+    files: DataFrame, key: str | list[str], work: Callable[[dict], dict | None], adds: str = ""
+) -> DataFrame:
     """``spread`` the files by ``key``, call ``work`` on each row, and add the columns ``adds`` that it returns.
 
     Like any transformation this runs whenever the result is read, so write or ``run`` the result once.
@@ -151,7 +153,7 @@ def for_each_file(files: DataFrame, key: str, work: Callable[[dict], dict | None
             results = pa.RecordBatch.from_pylist([work(row) or {} for row in batch.to_pylist()], layout)
             yield pa.RecordBatch.from_arrays(batch.columns + results.columns, schema.names)
 
-    return spread(files, key).mapInArrow(visit, schema)
+    return spread(files, *([key] if isinstance(key, str) else key)).mapInArrow(visit, schema)
 
 
 def run(rows: DataFrame) -> None:

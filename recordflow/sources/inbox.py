@@ -1,103 +1,43 @@
-"""The files that wait in inbox folders, as a DataFrame or as a stream.
+"""The files that wait in inbox folders.
 
 Spark's file sources won't do for this: they pass over empty files and names with a leading underscore, and a feed has
 to answer for those too.
 """
 
-import heapq
-import json
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from recordflow.functions.times import EPOCH
+from recordflow.sources.feeds import FeedSource
 from recordflow.sources.files import list_files
 
-_SCHEMA = "source_name string, file_name string, modified_at timestamp_ntz"
+_SCHEMA = "source_name string, file_name string, modified_at timestamp_ntz, files_ahead bigint"
 _ENTRIES_PER_BATCH = 10_000
 
 
-def _waiting(folder: str) -> Iterator[tuple[int, str]]:
-    """The modification time, in epoch microseconds, and the name of each file."""
-    return ((entry.mtime_ns // 1000, entry.base_name) for entry in list_files(folder))
+def list_inboxes(spark: SparkSession, sources: Sequence[FeedSource]) -> DataFrame:
+    """The files with their source's extensions, listed by tasks, each with the number of ``files_ahead`` of it.
 
-
-def list_inboxes(spark: SparkSession, inboxes: Mapping[str, str]) -> DataFrame:
-    """List each source's folder in a task of its own, as ``source_name``, ``file_name`` and ``modified_at``."""
-    folders = list(inboxes.items())
+    A source's files go oldest first, ties by name.
+    """
+    inboxes = [(source.source_name, source.inbox, tuple(source.allowed_extensions)) for source in sources]
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source_name, folder in (folders[index] for batch in batches for index in batch["id"].to_pylist()):
-            for entries in batched(_waiting(folder), _ENTRIES_PER_BATCH):
-                times, names = zip(*entries)
+        for name, folder, extensions in (inboxes[index] for batch in batches for index in batch["id"].to_pylist()):
+            files = (file for file in list_files(folder) if file.base_name.endswith(extensions))
+            queue = sorted((file.mtime_ns // 1000, file.base_name) for file in files)
+            for places in batched(range(len(queue)), _ENTRIES_PER_BATCH):
+                times, names = zip(*(queue[place] for place in places))
                 yield pa.record_batch(
                     {
-                        "source_name": [source_name] * len(names),
+                        "source_name": [name] * len(names),
                         "file_name": names,
                         "modified_at": pa.array(times, pa.timestamp("us")),
+                        "files_ahead": places,
                     }
                 )
 
-    return spark.range(len(folders), numPartitions=len(folders)).mapInArrow(listing, _SCHEMA)
-
-
-def watch_inboxes(
-    spark: SparkSession, inboxes: Mapping[str, str], extensions: Mapping[str, Sequence[str]], max_files: int
-) -> DataFrame:
-    """A stream whose every batch names the oldest ``max_files`` waiting files that have their source's extensions.
-
-    The inbox is the queue: a file is offered until the consumer takes it away.
-    """
-    spark.dataSource.register(_InboxSource)
-    watched = [(source_name, folder, extensions[source_name]) for source_name, folder in inboxes.items()]
-    return spark.readStream.format(_InboxSource.name()).load(inboxes=json.dumps(watched), max_files=max_files)
-
-
-class _InboxSource(DataSource):
-    """The streaming source behind ``watch_inboxes``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "recordflow_inbox"
-
-    def schema(self) -> str:
-        return _SCHEMA
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _InboxReader(json.loads(self.options["inboxes"]), int(self.options["max_files"]))
-
-
-class _InboxReader(DataSourceStreamReader):
-    """An offset is the batch's own bounded listing, so Spark's offset log can replay it after a restart."""
-
-    def __init__(self, inboxes: list, max_files: int):
-        self._inboxes = inboxes
-        self._max_files = max_files
-        self._latest = self.initialOffset()
-
-    def initialOffset(self) -> dict:
-        return {"files": []}
-
-    def latestOffset(self) -> dict:
-        waiting = (
-            (modified, file_name, source_name)
-            for source_name, folder, extensions in self._inboxes
-            for modified, file_name in _waiting(folder)
-            if file_name.endswith(tuple(extensions))
-        )
-        if oldest := heapq.nsmallest(self._max_files, waiting):
-            # The same files may be sent twice in a row, and Spark starts a batch only if the offset differs.
-            self._latest = {"files": oldest, "listing": uuid.uuid4().hex}
-        return self._latest
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["files"])]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        for modified, file_name, source_name in partition.value:
-            yield source_name, file_name, EPOCH + timedelta(microseconds=modified)
+    tasks = min(len(inboxes), spark.sparkContext.defaultParallelism)
+    return spark.range(len(inboxes), numPartitions=tasks).mapInArrow(listing, _SCHEMA)

@@ -10,7 +10,7 @@ task therefore can't garble a file.
 import gzip
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, chain, groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -33,12 +33,13 @@ _FILES_PER_BATCH = 1000
 _Cutter = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[dict, bytes]]]
 
 
-def write_lines(lines: DataFrame, targets: DataFrame) -> DataFrame:
+def write_lines(lines: DataFrame, targets: DataFrame, gathered: bool = False) -> DataFrame:
     """Write a UTF-8 file at the ``path`` of each of ``targets``, and return the targets with their ``line_count``.
 
     A file starts with its target's ``heading``, if that isn't null. Then comes the ``text`` of the ``lines`` with its
     ``file_id`` and ``kind``, in order of their whole-number ``position``, each followed by a line feed. A line's
-    ``stretch`` must not fall as the position rises; a task takes one stretch of a file at a time.
+    ``stretch`` must not fall as the position rises; a task takes one stretch of a file at a time. If the lines are
+    ``gathered``, with each stretch's in one partition already, they aren't shuffled at all.
     """
     key = ["file_id", "kind"]
     piece_key = [*key, "stretch"]
@@ -49,7 +50,7 @@ def write_lines(lines: DataFrame, targets: DataFrame) -> DataFrame:
             yield {**first_line, "size": len(piece)}, _joined(piece["text"])
 
     # Spark leaves this shuffle out where the lines are already distributed by stretch.
-    arranged = lines.repartition("file_id", "stretch").sortWithinPartitions(*key, "position")
+    arranged = (lines if gathered else lines.repartition("file_id", "stretch")).sortWithinPartitions(*key, "position")
     encoded = arranged.select(*piece_key, "position", F.col("text").cast("binary"))
     result = scratch_folder(lines.sparkSession)
     with scratch_scope(lines.sparkSession):
@@ -101,19 +102,22 @@ def _assembled(targets: DataFrame, pieces: DataFrame, key: Sequence[str]) -> Dat
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (_write_pieces(group) for _, group in groupby(_rows(batches), itemgetter(*key)))
-        for written in batched(files, _FILES_PER_BATCH):
+        for written in batched(filter(None, files), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(written, layout)
 
-    located = spread(targets.join(pieces, list(key), "left"), *key)
+    # A target has no position, so it sorts ahead of its pieces.
+    located = spread(targets.unionByName(pieces, allowMissingColumns=True), *key)
     return located.sortWithinPartitions(*key, "position").mapInArrow(join_pieces, schema)
 
 
-def _write_pieces(pieces: Iterator[dict]) -> dict:
-    """Write one target's file from its pieces, in order. A target without any comes as one row without a spool."""
-    target, size = next(pieces), 0
+def _write_pieces(rows: Iterator[dict]) -> dict | None:
+    """Write a target's file from the pieces that follow it. Pieces without a target are passed over."""
+    target, size = next(rows), 0
+    if target["spool"]:
+        return None
     with whole_file(target["path"]) as output:
         output.write((target.get("heading") or "").encode())
-        for piece in chain([target], pieces) if target["spool"] else ():
+        for piece in rows:
             with open_file(piece["spool"]) as spool:
                 output.write(spool.read_at(piece["length"], piece["offset"]))
             size += piece["size"]

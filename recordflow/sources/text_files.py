@@ -1,57 +1,128 @@
-"""Reading text files of any size and name, with their line numbers."""
+"""Reading text files of any size and name where they lie, with their line numbers and without altering a byte.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+Spark's text source won't do for feeds: it passes over empty files and some names, drops a byte order mark, and gives no
+line numbers. Here a line ends at a line feed, which takes one carriage return before it along, and nowhere else.
 
-from recordflow.functions.numbers import div
-from recordflow.session import spark_settings
-from recordflow.sources.files import copy_file, for_each_file, make_folder, run
-from recordflow.sources.workspace import materialize, scratch_folder
+A file is read in *stretches*, each of the lines that start within a fixed range of its bytes.
+"""
 
-# Spark counts every file as at least 4 MB when it fills tasks, which would give a burst of small files far too many.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64KB"}
+import hashlib
+from collections.abc import Iterator
 
-_RUN_LINES = 8192
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from recordflow.functions.text import WHITE_SPACE
+from recordflow.sources.files import COPY_BUFFER_BYTES, for_each_file, open_file, spread
 
-def working_copies(files: DataFrame, compression: str | None = None) -> str:
-    """Copy the files at ``path``, optionally unpacked, to a scratch folder where each is named by its ``file_id``.
+STRETCH_BYTES = 4 << 20
 
-    Spark's readers can then take them all, whereas they pass over names that start with an underscore or a dot.
-    """
-    folder = scratch_folder(files.sparkSession)
+_LINE = "struct<line_no bigint, line_text binary>"
+_SUMMARY = f"line_count bigint, filled_count bigint, opening array<{_LINE}>, closing {_LINE}, digest string"
 
-    def copy(file: dict) -> None:
-        copy_file(file["path"], f"{folder}/{file['file_id']}", compression)
 
-    make_folder(folder)
-    run(for_each_file(files.select("file_id", "path"), "file_id", copy))
-    return folder
+def with_byte_counts(files: DataFrame) -> DataFrame:
+    """Add or replace the ``byte_count`` of the file at each ``path``."""
 
+    def measure(file: dict) -> dict:
+        with open_file(file["path"]) as contents:
+            return {"byte_count": contents.size()}
 
-def numbered_file_id() -> Column:
-    """The ``file_id`` of a row that is being read from a folder whose files are named by number."""
-    return F.col("_metadata.file_name").cast("bigint").alias("file_id")
+    return for_each_file(files.drop("byte_count"), "file_id", measure, "byte_count bigint")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of files that are named by number as ``file_id``, ``line_no`` from 1, and ``line_text``.
+def stretches_of(files: DataFrame) -> DataFrame:
+    """Look over files with a ``file_id``, ``path`` and ``byte_count`` once, and return each row once per ``stretch``.
 
-    Spark splits a large file into blocks and reads each in order, giving its lines consecutive serial numbers. Adding
-    a ``shift`` per run of serials turns those into line numbers, so the lines themselves are never sorted. They are
-    stored as they were read, since Spark may cut other blocks on a second reading.
+    Every file has a stretch 0. Besides what ``filled_lines`` needs, a row gets these facts about its whole file: the
+    number of non-blank lines ``file_size``, the first two and the last of them as ``header``, ``names`` and
+    ``trailer``, and a ``content_digest`` of all its bytes.
     """
-    as_read = spark.read.text(folder).select(
-        numbered_file_id(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    size = STRETCH_BYTES
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("byte_count") - 1, F.lit(0)), F.lit(size))
+    cut = files.select("*", F.lit(size).alias("length"), F.posexplode(offsets).alias("stretch", "offset"))
+    whole_file = Window.partitionBy("file_id")
+    lines_before, filled_before = (
+        F.sum(name).over(whole_file.orderBy("stretch")) - F.col(name) for name in ("line_count", "filled_count")
+    )
+
+    def last_of(line: Column) -> Column:
+        line_no, text = line.line_no + F.col("lines_before"), F.make_valid_utf8(line.line_text.cast("string"))
+        found = F.struct(line_no.alias("line_no"), text.alias("line_text"))
+        return F.max(F.when(line.isNotNull(), found)).over(whole_file)
+
+    digests = F.sort_array(F.collect_list(F.struct("stretch", "digest")).over(whole_file))["digest"]
+    skipped = F.least("filled_before", F.lit(2)).cast("int")
+    facts = {
+        "file_size": F.sum("filled_count").over(whole_file),
+        "header": last_of(F.get("opening", 0 - skipped)),
+        "names": last_of(F.get("opening", 1 - skipped)),
+        "trailer": last_of(F.col("closing")),
+        "content_digest": F.sha2(F.array_join(digests, ""), 256),
+    }
+    return (
+        for_each_file(cut, ["file_id", "stretch"], _summary, _SUMMARY)
+        .withColumns({"lines_before": lines_before, "filled_before": filled_before})
+        .withColumns(facts)
+        .drop(*StructType.fromDDL(_SUMMARY).names)
     )
-    with spark_settings(spark, _SMALL_FILES):
-        lines = materialize(as_read).withColumn("run", div(F.col("serial"), _RUN_LINES))
-
-    key = ["file_id", "block", "run"]
-    runs = lines.groupBy(*key).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("block", "run"))
-    shifts = materialize(runs.select(*key, (last_line_no - F.col("last_serial")).alias("shift")))
-    return lines.join(shifts, key).select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def filled_lines(stretches: DataFrame, *keep: str) -> DataFrame:
+    """The non-blank lines as ``line_text``, with their ``line_no`` and their ``place`` among those, both from 1.
+
+    They come with their ``file_id``, ``stretch`` and the columns to ``keep``; a stretch's lines lie in one partition.
+    """
+    own = stretches.select("file_id", "stretch", *keep).schema
+    schema = StructType([*own, *StructType.fromDDL("line_no bigint, place bigint, line_text binary")])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, stretch in enumerate(batch.to_pylist()):
+                _, lines, filled = _read(stretch)
+                numbers = stretch["lines_before"] + filled + 1, stretch["filled_before"] + np.arange(len(filled)) + 1
+                repeated = (pa.repeat(batch[name][index], len(filled)) for name in own.names)
+                yield pa.record_batch([*repeated, *numbers, lines.take(filled)], schema.names)
+
+    needed = stretches.select(*own.names, "path", "offset", "length", "lines_before", "filled_before")
+    lines = spread(needed, "file_id", "stretch").mapInArrow(read, schema)
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def read_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """The ``filled_lines`` of files that have a ``file_id`` and a ``path``."""
+    return filled_lines(stretches_of(with_byte_counts(files.select("file_id", "path"))), *keep)
+
+
+def _read(stretch: dict) -> tuple[bytes, pa.Array, np.ndarray]:
+    """The bytes of a stretch's lines, those lines, and the indexes of the ones that aren't blank."""
+    start = stretch["offset"]
+    with open_file(stretch["path"]) as file:
+        file.seek(max(start - 1, 0))
+        data = file.read(min(start + stretch["length"], file.size()) - file.tell())
+        parts = [data.partition(b"\n")[2] if start else data]
+        while parts[-1] and not parts[-1].endswith(b"\n"):
+            parts.append(b"".join(file.read(COPY_BUFFER_BYTES).partition(b"\n")[:2]))
+    data = b"".join(parts)
+    text = pa.array([data.replace(b"\r\n", b"\n").removesuffix(b"\n")] if data else [], pa.binary())
+    lines = pc.split_pattern(text, "\n").flatten()
+    return data, lines, np.flatnonzero(pc.match_substring_regex(lines, f"[^{WHITE_SPACE}]"))
+
+
+def _summary(stretch: dict) -> dict:
+    data, lines, filled = _read(stretch)
+
+    def line(index: int) -> dict:
+        return {"line_no": index + 1, "line_text": lines[index].as_py()}
+
+    return {
+        "line_count": len(lines),
+        "filled_count": len(filled),
+        "opening": [line(index) for index in filled[:2]],
+        "closing": line(filled[-1]) if len(filled) else None,
+        "digest": hashlib.sha256(data).hexdigest(),
+    }

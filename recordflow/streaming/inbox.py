@@ -1,33 +1,40 @@
 """Watch the inboxes and ingest files as they arrive."""
 
 import threading
+import time
 
 from pyspark.sql import DataFrame
 
 from recordflow.jobs.ingest import Ingestion
-from recordflow.sources.inbox import watch_inboxes
 
 
 class InboxWatcher:
     """A running query that works off the backlog, oldest first, and then looks for new files every ``poll_seconds``.
 
-    A burst simply waits in the inboxes and is taken ``max_files`` at a time.
+    The stream's offset only counts the polls. The inboxes are the queues, and tasks list them, so a burst simply waits
+    there and is taken a bounded batch at a time.
     """
 
     def __init__(self, ingestion: Ingestion, checkpoint: str, poll_seconds: float = 5):
         self._ingestion = ingestion
         self._working = threading.Lock()
         self._stopping = threading.Event()
+        self._caught_up_to = -float("inf")
         ingestion.prepare()
-        extensions = {source.source_name: source.allowed_extensions for source in ingestion.sources}
         self.query = (
-            watch_inboxes(ingestion.spark, ingestion.inboxes, extensions, ingestion.max_files)
+            ingestion.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
             .writeStream.option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(self._poll)
             .start()
         )
 
+    def catch_up(self) -> None:
+        """Wait until the files that are in the inboxes now have been ingested, or the query has ended."""
+        now = time.monotonic()
+        while self._caught_up_to < now and not self.query.awaitTermination(0.05):
+            continue
+
     def stop(self) -> None:
         """Finish the files in work, take no more, and stop. What is left stays in the inboxes for the next start."""
         self._stopping.set()
@@ -35,7 +42,8 @@ class InboxWatcher:
             pass
         self.query.stop()
 
-    def _on_batch(self, waiting: DataFrame, _batch_id: int) -> None:
+    def _poll(self, _tick: DataFrame, _number: int) -> None:
         with self._working:
-            if not self._stopping.is_set():
-                self._ingestion.ingest(waiting)
+            began = time.monotonic()
+            self._ingestion.drain(until=self._stopping.is_set)
+            self._caught_up_to = began

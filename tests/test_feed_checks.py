@@ -15,7 +15,7 @@ from recordflow.functions.numbers import exact_bigint, exact_decimal, is_outside
 from recordflow.functions.text import WHITE_SPACE, csv_line, is_blank
 from recordflow.operators import framing
 from recordflow.operators.row_checks import check_rows
-from recordflow.sources.feeds import ColumnRule, FeedSource
+from recordflow.sources.feeds import ColumnRule, FeedSource, sources_from_table
 from tests.helpers import plan_of, rows_of, table
 
 SOURCE = FeedSource("cash", (".txt",), "H+", "*T", "|", ("id", "name"))
@@ -179,3 +179,13 @@ def test_numbered_and_unnumbered_data_lines_are_the_same(spark, short_stretches)
 def test_a_mistyped_rule_is_refused(rule):
     with pytest.raises(ConfigError, match="Unknown"):
         ColumnRule.from_config(rule)
+
+
+def test_over_a_thousand_sources_are_each_checked_by_their_own_rules(spark, monkeypatch):
+    monkeypatch.setattr("recordflow.operators.row_checks.LAYOUTS_PER_PASS", 2)
+    settings = [
+        (f"s{key}", [".txt"], "H", "T", "|", ["id"], [{"col_index": 1, "max_length": key % 5}]) for key in range(1001)
+    ]
+    rows = spark.range(1001).selectExpr("id", "concat('s', id) AS source_name", "'abc' AS line_text")
+    checked = check_rows(rows, sources_from_table(table(spark, "feed_sources", settings)))
+    assert rows_of(checked, "id", "valid") == [(key, key % 5 >= 3) for key in range(1001)]

@@ -12,14 +12,19 @@ from recordflow.sources.text_files import read_lines
 from tests.helpers import rows_of, table
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    lines = ["" if number % 7 == 0 else f"é{number}" * (number % 90) for number in range(400)] + ["no line feed"]
-    (tmp_path / "1").write_text("\n".join(lines), encoding="utf-8")
-    (tmp_path / "2").write_bytes(b"a\r\n\r\nb\r\n")
-    (tmp_path / "3").touch()
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
-        found = rows_of(read_lines(spark, str(tmp_path)))
-    assert found == [(1, *line) for line in enumerate(lines, 1)] + [(2, 1, "a"), (2, 2, ""), (2, 3, "b")]
+@pytest.mark.parametrize("stretch_bytes", [7, 4000])
+def test_lines_keep_their_numbers_and_bytes_when_read_in_stretches(spark, tmp_path, monkeypatch, stretch_bytes):
+    monkeypatch.setattr("recordflow.sources.text_files.STRETCH_BYTES", stretch_bytes)
+    lines = ["" if number % 7 == 0 else f"é{number}" * (number % 20) for number in range(400)] + ["no line feed"]
+    contents = {1: "\n".join(lines), 2: "\ufeffa\r\n \r\nb\rc\r\n", 3: ""}
+    for file_id, text in contents.items():
+        (tmp_path / f"_{file_id}").write_bytes(text.encode())
+    files = table(spark, "file_id bigint, path string", [(file_id, f"{tmp_path}/_{file_id}") for file_id in contents])
+    expected = [(1, *line) for line in enumerate(lines, 1) if line[1]] + [(2, 1, "\ufeffa"), (2, 3, "b\rc")]
+    found = read_lines(files, "header", "names", "trailer").cache()
+    assert rows_of(found, "file_id", "line_no", "line_text") == expected
+    assert [row[2] for row in rows_of(found, "file_id", "line_no", "place")] == [*range(1, len(expected) - 1), 1, 2]
+    assert set(rows_of(found, "header.line_no", "names.line_no", "trailer.line_no")) == {(2, 3, 401), (1, 3, 3)}
 
 
 def test_a_file_written_in_pieces_is_whole_and_in_order(spark, tmp_path):

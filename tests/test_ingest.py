@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import re
 import threading
 from dataclasses import replace
 from decimal import Decimal
@@ -11,15 +12,15 @@ from pathlib import Path
 import pytest
 
 from recordflow.config import ConfigError
-from recordflow.jobs import ingest
+from recordflow.jobs import ingest, receiving
 from recordflow.jobs.ingest import Ingestion
-from recordflow.jobs.inspection import inspect_archives
+from recordflow.jobs.inspection import inspect_archives, inspect_objects, with_source_batches
 from recordflow.jobs.positions import Positions
 from recordflow.operators.sheets import current_lines
 from recordflow.sources.feeds import ColumnRule, FeedSource
 from recordflow.sources.object_store import ObjectStore
 from recordflow.streaming.inbox import InboxWatcher
-from tests.helpers import rows_of, table
+from tests.helpers import counting_jobs, rows_of, table
 
 SOURCE = FeedSource(
     source_name="positions",
@@ -32,6 +33,7 @@ SOURCE = FeedSource(
 )
 NAMES = "account,alt_a,quantity,market_value\n"
 STAMP = "19700101T000100"
+DIGESTS = re.compile(r"\.[0-9a-f]{16}-[0-9a-f]{32}")
 
 
 def framed(*rows: str) -> str:
@@ -49,16 +51,18 @@ class Site:
     def ingestion(self, source=SOURCE, **settings) -> Ingestion:
         return Ingestion(self.spark, [source], str(self.path), self.store, **settings)
 
-    def send(self, name: str, contents: str, modified: int = 60) -> None:
+    def send(self, name: str, contents: str, modified: int = 60, source: str = "positions") -> None:
         draft = self.path / "draft"
-        draft.write_text(contents, encoding="utf-8")
+        draft.write_bytes(contents.encode(errors="surrogateescape"))
         os.utime(draft, (modified, modified))
-        (self.path / "positions/inbox").mkdir(parents=True, exist_ok=True)
-        draft.rename(self.path / "positions/inbox" / name)
+        (self.path / source / "inbox").mkdir(parents=True, exist_ok=True)
+        draft.rename(self.path / source / "inbox" / name)
 
     def files(self, folder: str) -> dict[str, str]:
+        """The contents of a folder's files by their names, without the digests in those."""
         root = self.path / folder
-        found = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+        paths = (path for path in root.rglob("*") if path.is_file())
+        found = {DIGESTS.sub("", str(path.relative_to(root))): path.read_bytes() for path in paths}
         unpacked = {name: gzip.decompress(data) for name, data in found.items() if name.endswith(".gz")}
         return {name: data.decode() for name, data in (found | unpacked).items()}
 
@@ -141,7 +145,7 @@ def test_a_burst_is_taken_oldest_first_in_bounded_batches(site):
     assert site.files("store") == dict.fromkeys(["a.txt", "b.txt", "c.txt"], "x,a,1,2\n")
 
 
-@pytest.mark.parametrize("step", ["Batch.receive", "file_verdicts", "gzip_files"])
+@pytest.mark.parametrize("step", ["Batch.receive", "judge_frames", "check_rows", "gzip_files"])
 def test_an_interrupted_batch_is_finished_by_the_next_run(site, monkeypatch, step):
     def crash(*_):
         raise InterruptedError
@@ -156,6 +160,60 @@ def test_an_interrupted_batch_is_finished_by_the_next_run(site, monkeypatch, ste
     assert site.files("store/positions") == {"2025-10-03/a.txt.csv": NAMES + "x,a,1,2\n"}
 
 
+def test_a_backlog_is_listed_once_and_holds_up_no_other_source(site, monkeypatch):
+    listed, list_inboxes = [], receiving.list_inboxes
+
+    def list_while_a_file_arrives(spark, sources):
+        listed.append([source.source_name for source in sources])
+        if len(listed) == 2:
+            site.send("late.txt", "", source="quiet")
+        return list_inboxes(spark, sources)
+
+    monkeypatch.setattr(receiving, "list_inboxes", list_while_a_file_arrives)
+    for name in ("a.txt", "b.txt", "c.txt"):
+        site.send(name, "")
+    sources = [replace(SOURCE, max_files=2), replace(SOURCE, source_name="quiet")]
+    ledger = with_source_batches(Ingestion(site.spark, sources, str(site.path), site.store).run_backlog())
+    expected = [("a.txt", 1, 1), ("b.txt", 1, 1), ("c.txt", 2, 2), ("late.txt", 2, 1)]
+    assert rows_of(ledger, "file_name", "batch", "batch_no") == expected
+    assert listed == [["positions", "quiet"], ["quiet"]]
+
+
+def test_a_batch_takes_few_jobs(site):
+    site.send("a.txt", framed("x|a|1|2"))
+    with counting_jobs(site.spark) as jobs:
+        site.ingestion().run_backlog()
+    assert 0 < len(jobs) <= 18
+
+
+def test_files_with_the_same_name_and_time_keep_their_own_outputs(site):
+    ingestion, versions = site.ingestion(), [framed("x|a|1|2"), framed("x|a|1|2").replace("\n", "\r\n")]
+    for contents in versions:
+        site.send("a.txt", contents)
+        ingestion.run_backlog()
+    archives = (site.path / "positions/archive/accepted").iterdir()
+    assert {gzip.decompress(path.read_bytes()).decode() for path in archives} == set(versions)
+    assert len(list((site.path / "positions/output/clean").iterdir())) == 2
+
+
+def test_no_byte_is_altered_on_the_way_to_a_verdict_or_the_store(site):
+    site.send("marked.txt", "\ufeff" + framed())
+    site.send("mixed.txt", framed("M\udcfcller|a|1|2", "lone\rreturn|a|1|2"))
+    ingestion = site.ingestion()
+    ledger = ingestion.run_backlog()
+    assert rows_of(ledger, "reasons", "clean_rows", "invalid_rows") == [("", 1, 1), ("BAD_HEADER", 0, 0)]
+    assert site.files("store/positions") == {"2025-10-03/mixed.txt.csv": NAMES + "lone\rreturn,a,1,2\n"}
+    assert site.files("positions/output/errors")[f"mixed.txt.{STAMP}.tsv"].startswith("1\t0\tENCODING")
+
+    (site.path / "store/positions/2025-10-03/mixed.txt.csv").write_text(NAMES)
+    assert rows_of(inspect_objects(ingestion), "clean_rows", "published_rows") == [(1, 0)]
+
+
+def test_a_bad_cell_pattern_is_refused_before_any_file_moves(site):
+    with pytest.raises(ConfigError, match="pattern"):
+        site.ingestion(replace(SOURCE, column_rules=(ColumnRule(1, cell_pattern="a)(b"),)))
+
+
 def test_a_name_of_the_greatest_length_does_not_hold_up_the_batch(site):
     site.send("é" * 125 + ".txt", "")
     ingestion = site.ingestion()
@@ -215,10 +273,11 @@ def test_the_watcher_finishes_its_batch_on_shutdown_and_resumes(site, monkeypatc
 
     site.send("_ancient.txt", "", modified=1)
     watcher = InboxWatcher(site.ingestion(), checkpoint, poll_seconds=0.1)
-    watcher.query.processAllAvailable()
+    watcher.catch_up()
     watcher.stop()
     assert rows_of(site.ingestion().ledger(), "file_name") == [("_ancient.txt",), ("first.txt",), ("second.txt",)]
     assert site.files("positions/inbox") == {}
+    assert not any(b".txt" in path.read_bytes() for path in (site.path / "checkpoint/offsets").iterdir())
 
 
 def test_positions_keep_their_row_numbers_and_are_replaced_by_a_new_load(site, short_stretches):
