@@ -8,6 +8,8 @@ nesting, of which there may be any number, while this parses each document once.
 """
 
 import json
+import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
@@ -33,6 +35,7 @@ class Entry(NamedTuple):
 Selection = Callable[[Iterable[Entry]], list[Entry]]
 
 _ENTRIES = pa.list_(pa.struct([(name, pa.int32() if name == "depth" else pa.string()) for name in Entry._fields]))
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]', re.DOTALL)
 
 
 def mapping_entries(document: Column, select: Selection) -> Column:
@@ -73,16 +76,37 @@ def _precedence(entry: Entry) -> tuple:
 def _read_mapping(document: str | None) -> dict | None:
     """The document's top-level object, or None if it is not strictly a JSON object."""
     try:
-        # int() refuses NaN and Infinity, which Python would otherwise let through; float() takes digits of any length.
-        mapping = json.loads(document or "", parse_constant=int, parse_int=float)
-        if "\\ud" in document or "\\uD" in document:
-            # An escaped half of a surrogate pair is legal JSON but can't be stored, so it becomes a question mark.
-            mapping = json.loads(json.dumps(mapping, ensure_ascii=False).encode(errors="replace"))
-    except (ValueError, RecursionError):
+        try:
+            mapping = _loads(document or "", deque())
+        except RecursionError:
+            mapping = _loads_inside_out(document)
+    except ValueError:
         return None
     return mapping if isinstance(mapping, dict) else None
 
 
+def _loads(text: str, inner: deque) -> Any:
+    """Read JSON in which each NaN stands for the next of the ``inner`` values."""
+    # int() refuses any further NaN or Infinity, which Python would let through; float() takes digits of any length.
+    return json.loads(text, parse_constant=lambda name: inner.popleft() if inner else int(name), parse_int=float)
+
+
+def _loads_inside_out(document: str) -> Any:
+    """Read JSON that is nested too deeply for recursion, one object or array at a time."""
+    levels, done = [([], deque())], 0
+    for token in _STRING_OR_BRACKET.finditer(document):
+        if token[0] in "{[":
+            levels[-1][0].append(f"{document[done : token.start()]}NaN")
+            levels.append(([], deque()))
+            done = token.start()
+        elif token[0] in "]}" and len(levels) > 1:
+            texts, inner = levels.pop()
+            levels[-1][1].append(_loads("".join(texts) + document[done : token.end()], inner))
+            done = token.end()
+    texts, inner = levels.pop()
+    return _loads("".join(texts) + document[done:], inner)
+
+
 def _walk(mapping: dict) -> Iterator[Entry]:
     levels = [("", 1, mapping)]
     while levels:
@@ -104,4 +128,9 @@ def _definitions(members: Any) -> Iterator[tuple[str, str | None, dict]]:
     for name, body in members.items() if isinstance(members, dict) else ():
         if isinstance(body, dict):
             declared = body.get("type")
-            yield name, declared if isinstance(declared, str) else None, body
+            yield _storable(name), _storable(declared) if isinstance(declared, str) else None, body
+
+
+def _storable(text: str) -> str:
+    """An escaped half of a surrogate pair is legal JSON but can't be stored, so it becomes a question mark."""
+    return text if text.isascii() else text.encode(errors="replace").decode()

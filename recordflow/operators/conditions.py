@@ -27,6 +27,7 @@ INVALID_VALUE = "Invalid value"
 NOT_A_NUMBER = "Expected a numeric value"
 NOT_A_RANGE = "Expected two comma-separated date values"
 
+_SECONDS_PER_DAY = 86_400
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
@@ -89,8 +90,7 @@ class Number:
         compare = COMPARISONS[self.comparison]
         if isinstance(data_type, T.IntegralType | T.DecimalType):
             return compare(value, self.number)
-        if not isinstance(data_type, T.NumericType):
-            value = value.cast("string").try_cast("double")
+        value = _as_number(value, data_type)
         return compare(value, self.number) & ~F.isnan(value)
 
 
@@ -134,6 +134,48 @@ def path_meets(schema: T.StructType, path: str, condition: Condition) -> Column
     return _meets(F.col(quoted(names[0])), schema[names[0]].dataType, names[1:], condition)
 
 
+def field_paths(data_type: T.DataType) -> list[str]:
+    """The dotted paths of all fields at any depth."""
+    while isinstance(data_type, T.ArrayType):
+        data_type = data_type.elementType
+    fields = data_type if isinstance(data_type, T.StructType) else ()
+    below = [f"{field.name}.{path}" for field in fields for path in field_paths(field.dataType)]
+    return [*(field.name for field in fields), *below]
+
+
+def path_values(schema: T.StructType, kind: str, path: str) -> Column:
+    """The values at one of the ``field_paths`` that a filter of this ``kind`` could match, as an array.
+
+    Each is a struct with the ``text`` for terms, or else the ``number``, which for a range counts UTC days from 1970.
+    """
+
+    def values(value: Column, data_type: T.DataType, names: list[str]) -> Column:
+        if isinstance(data_type, T.ArrayType):
+            inner = F.transform(value, lambda element: values(element, data_type.elementType, names))
+            return F.coalesce(F.flatten(inner), F.array())
+        if names:
+            return values(value.getField(names[0]), data_type[names[0]].dataType, names[1:])
+        text = (value if kind == "terms" else F.lit(None)).cast("string")
+        number = F.lit(None) if kind == "terms" else (_as_day if kind == "range" else _as_number)(value, data_type)
+        return F.array(F.struct(text.alias("text"), F.nanvl(number.cast("double"), F.lit(None)).alias("number")))
+
+    first, *rest = _field_names(schema, path)
+    found = values(F.col(quoted(first)), schema[first].dataType, rest)
+    return F.filter(found, lambda each: each.text.isNotNull() | each.number.isNotNull())
+
+
+def _as_number(value: Column, data_type: T.DataType) -> Column:
+    return value if isinstance(data_type, T.NumericType) else value.cast("string").try_cast("double")
+
+
+def _as_day(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.TimestampType):
+        return F.floor(F.unix_seconds(value) / _SECONDS_PER_DAY)
+    if not isinstance(data_type, T.DateType | T.TimestampNTZType):
+        value = value.cast("string").try_cast("timestamp_ntz")
+    return F.unix_date(value.cast("date"))
+
+
 def _field_names(data_type: T.DataType, path: str) -> list[str] | None:
     """Split ``path`` into the names of nested fields, which may themselves hold dots."""
     while isinstance(data_type, T.ArrayType):

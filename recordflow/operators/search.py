@@ -1,24 +1,18 @@
 """Searches over nested records, where the field catalog decides how each typed value is read."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import batched, groupby
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import all_of
 from recordflow.operators.catalog import is_numeric, latest_catalog, value_path, with_field_types
-from recordflow.operators.conditions import COMPARISONS, Condition, DateRange, Number, Terms, decode_values, path_meets
-from recordflow.operators.keyed import listed_in
-from recordflow.sources.workspace import materialize
+from recordflow.operators.conditions import Condition, DateRange, Number, Terms, decode_values, path_meets
 
 logger = logging.getLogger(__name__)
 
-SEARCHES_PER_SCAN = 128
-
 
 class SearchFilter(NamedTuple):
     """One condition of a search as typed. The comparison matters only if the path turns out to be numeric."""
@@ -60,26 +54,6 @@ def decode_filters(filters: DataFrame, mappings: DataFrame) -> DataFrame:
     return decode_values(with_field_types(filters, mappings).withColumn("kind", _kind()))
 
 
-def count_saved_searches(records: DataFrame, filters: DataFrame, mappings: DataFrame, index_name: str) -> DataFrame:
-    """Count the records that match each saved search on one index.
-
-    A search with an unusable filter is reported as not ``runnable`` and doesn't hold up the rest. The others become
-    conditional counts that share a scan of the records, so records are neither paired with filters nor shuffled. They
-    are fetched and run ``SEARCHES_PER_SCAN`` at a time, however many there are.
-    """
-    on_index = F.col("index_name") == index_name
-    decoded = decode_filters(filters.where(on_index), mappings.where(on_index))
-    decoded = materialize(decoded.fillna({"comparison": "eq"}))
-    comparable = (F.col("kind") != "number") | F.col("comparison").isin(*COMPARISONS)
-    usable = F.isnull("problem") & F.isnotnull("field_type") & comparable
-    searches = decoded.groupBy("search_id").agg(F.bool_and(usable).alias("runnable"))
-
-    tests = _tests(records, listed_in(decoded, searches.where("runnable").select("search_id")))
-    counts = (materialize(_count_matches(records, dict(page))) for page in batched(tests, SEARCHES_PER_SCAN))
-    not_run = searches.where("NOT runnable").withColumn("match_count", F.lit(None).cast("bigint"))
-    return reduce(DataFrame.unionByName, counts, not_run)
-
-
 def _kind() -> Column:
     return F.when(is_numeric(), "number").when(F.col("field_type") == "date", "range").otherwise("terms")
 
@@ -88,23 +62,3 @@ def _meets_all(records: DataFrame, conditions: Iterable[tuple[str | None, Condit
     """A condition without a path, or on a path that the records lack, matches nothing."""
     tests = (None if path is None else path_meets(records.schema, path, condition) for path, condition in conditions)
     return all_of(F.lit(False) if test is None else test for test in tests)
-
-
-def _tests(records: DataFrame, decoded: DataFrame) -> Iterator[tuple[int, Column]]:
-    """Each search's ID and the test that a record must pass."""
-    for search_id, rows in groupby(decoded.orderBy("search_id").toLocalIterator(), key=lambda row: row.search_id):
-        yield search_id, _meets_all(records, ((row.value_path, _decoded_condition(row)) for row in rows))
-
-
-def _decoded_condition(row: Row) -> Condition:
-    if row.kind == "number":
-        return Number(row.comparison, row.number_value)
-    if row.kind == "range":
-        return DateRange(row.start_date, row.end_date)
-    return Terms(tuple(row.terms))
-
-
-def _count_matches(records: DataFrame, tests: dict[int, Column]) -> DataFrame:
-    totals = records.agg(*(F.count_if(test).alias(str(search_id)) for search_id, test in tests.items()))
-    counts = totals.unpivot([], None, "search_id", "match_count")
-    return counts.select(F.col("search_id").cast("bigint"), F.lit(True).alias("runnable"), "match_count")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.jobs.catalog import store_catalog
 from recordflow.operators import catalog
-from recordflow.operators.search import SearchFilter, count_saved_searches, decode_filters, search
+from recordflow.operators.saved_searches import count_saved_searches
+from recordflow.operators.search import SearchFilter, decode_filters, search
 from recordflow.sources.inputs import read_input
 from recordflow.sources.workspace import new_folder
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.columns import any_of
 from recordflow.jobs.mapping import extract
 from recordflow.operators import conditions
 from recordflow.operators.cutoffs import RUN_MODES, Criteria
@@ -63,11 +64,12 @@ def filter_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records that meet each of five typed comparisons on price, found in one scan."""
     records = read_input(spark, data_dir, "customer_records")
     typed = {"eq": "42", "lt": "-12.34", "le": "-12.34", "gt": " 250.5 ", "ge": "42"}
-    met = [
-        F.when(conditions.path_meets(records.schema, "price", conditions.Number.of("price", raw, name)), name)
+    met = {
+        name: conditions.path_meets(records.schema, "price", conditions.Number.of("price", raw, name))
         for name, raw in typed.items()
-    ]
-    labelled = records.select(F.explode(F.array(*met)).alias("comparison"), "record_id", "price")
+    }
+    names = F.array(*(F.when(test, name) for name, test in met.items()))
+    labelled = records.where(any_of(met.values())).select(F.explode(names).alias("comparison"), "record_id", "price")
     return labelled.where("comparison IS NOT NULL")
 
 

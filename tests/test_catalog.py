@@ -1,11 +1,16 @@
 import json
+import math
+import random
+from datetime import date, datetime
 
 import pytest
 
 from recordflow.config import ConfigError
 from recordflow.operators import catalog
-from recordflow.operators.search import SearchFilter, count_saved_searches, search
-from tests.helpers import rows_of, table
+from recordflow.operators.conditions import COMPARISONS
+from recordflow.operators.saved_searches import count_saved_searches
+from recordflow.operators.search import SearchFilter, search
+from tests.helpers import plan_of, rows_of, table
 
 SHOP = {
     "title": {"type": "text", "fields": {"exact": {"type": "keyword"}}},
@@ -71,9 +76,12 @@ def test_a_path_spelled_twice(spark):
     assert tree == [("a.b", "object", 2), ("a.c", "ip", 1), ("a.view", "z", 2)]
 
 
-def test_deep_nesting(spark):
-    document = '{"a": {"properties": ' * 1500 + '{"leaf": {"type": "long"}}' + "}}" * 1500
-    assert rows_of(catalog.field_tree(mappings(spark, document)), "depth") == [(1501,)]
+@pytest.mark.parametrize("levels", [1500, 20_000])
+def test_deep_nesting(spark, levels):
+    document = '{"a": {"properties": ' * levels + r'{"]\"{": {"type": "long", "x": [[], 1]}}' + "}}" * levels
+    # All documents but the first are corrupted on purpose.
+    documents = [document, document[:-1], document + "}", document.replace("1", "NaN"), document.replace("[]", "[}")]
+    assert rows_of(catalog.field_tree(mappings(spark, *documents)), "depth") == [(levels + 1,)]
 
 
 def test_unreadable_documents_give_no_rows(spark):
@@ -126,8 +134,7 @@ def test_search_refuses_a_value_that_does_not_suit_the_type(spark, products):
         search(products, mappings(spark, SHOP), "shop", [SearchFilter("items.size", "large")])
 
 
-def test_saved_searches_run_in_pages_and_survive_bad_ones(spark, products, monkeypatch):
-    monkeypatch.setattr("recordflow.operators.search.SEARCHES_PER_SCAN", 2)
+def test_saved_searches_survive_bad_ones(spark, products):
     saved = [
         (-1, "shop", "title", "nonsense", "c"),
         (2, "shop", "stock.count", None, "7"),
@@ -144,3 +151,35 @@ def test_saved_searches_run_in_pages_and_survive_bad_ones(spark, products, monke
     counts = rows_of(count_saved_searches(products, filters, mappings(spark, SHOP), "shop"))
     assert counts == [(-1, True, 2), (2, True, 1), (3, True, 1), (4, True, 0), *((n, False, None) for n in (5, 6, 7))]
     assert rows_of(count_saved_searches(products, filters, mappings(spark, SHOP), "other")) == [(8, False, None)]
+
+
+def test_a_thousand_saved_searches_share_one_scan(spark, written_plans):
+    chance, numbers = random.Random(5), [-1e300, -3.0, -0.0, 0.5, 1.0, 3.0, 4.0, 1e6]
+    days = [date(1, 1, 1), date(1969, 12, 31), date(2024, 2, 29), date(2024, 3, 1), date(9999, 12, 31)]
+    records = [
+        (
+            chance.sample("abcd", chance.randrange(3)),
+            chance.sample([*numbers, math.nan, math.inf], chance.randrange(4)),
+            datetime.combine(chance.choice(days), chance.choice([datetime.min, datetime.max]).time()),
+        )
+        for _ in range(60)
+    ]
+
+    def any_filter() -> tuple:
+        terms, comparison = chance.sample("abcde", 2), chance.choice(list(COMPARISONS))
+        number, (first, last), compare = chance.choice(numbers), chance.choices(days, k=2), COMPARISONS[comparison]
+        kinds = [
+            (("tags", None, ",".join(terms)), [bool({*terms} & {*each[0]}) for each in records]),
+            (("sizes", comparison, str(number)), [any(compare(x, number) for x in each[1]) for each in records]),
+            (("at", comparison, f"{first},{last}"), [first <= each[2].date() <= last for each in records]),
+        ]
+        return chance.choice(kinds)
+
+    searches = [[any_filter() for _ in range(1 + key % 3)] for key in range(1000)]
+    saved = [(0, key, "shop", *typed) for key, filters in enumerate(searches) for typed, _ in filters]
+    types = mappings(spark, {"tags": {"type": "keyword"}, "sizes": {"type": "double"}, "at": {"type": "date"}})
+    rows = table(spark, "tags array<string>, sizes array<double>, at timestamp_ntz", records).coalesce(3)
+    counts = count_saved_searches(rows, table(spark, "search_filters", saved), types, "shop")
+    assert "".join([*written_plans, plan_of(counts)]).count("Coalesce 3") == 1
+    expected = [sum(map(all, zip(*(met for _, met in filters)))) for filters in searches]
+    assert rows_of(counts, "search_id", "match_count") == list(enumerate(expected))

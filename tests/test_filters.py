@@ -60,6 +60,7 @@ def test_bad_run_modes_are_refused(config, message):
         (filters.filter_between, "LessThanOrEqual(modified_epoch"),
         (filters.filter_term, "EqualTo(desk,Rates, Long)"),
         (filters.filter_terms, "In(desk"),
+        (filters.filter_numeric, "GreaterThan(price,250.5)"),
         (filters.filter_date_range, "LessThanOrEqual(created_at"),
     ],
 )
