@@ -23,8 +23,6 @@ FIELDS = ("instrument_ref", "side", "quantity", "price", "settle_date")
 
 _BITS = {field: 1 << index for index, field in enumerate(FIELDS)}
 _ALL_FIELDS = sum(_BITS.values())
-# Besides agreement on all fields or all but one, a pattern is used if this share of the true partners shows it.
-_MIN_PATTERN_SHARE = 0.005
 # Added to every count, so that what was never seen is unlikely instead of impossible.
 _SMOOTHING = 0.5
 
@@ -72,8 +70,8 @@ def _with_own_pattern(confirmations: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def _useful_patterns(examples: Counter) -> list[int]:
-    common = {pattern for pattern, count in examples.items() if count >= _MIN_PATTERN_SHARE * examples.total()}
-    return sorted({_ALL_FIELDS, *(_ALL_FIELDS - bit for bit in _BITS.values()), *common} - {0})
+    """Every pattern that true partners have shown, and agreement on all fields or all but one. There are at most 31."""
+    return sorted({_ALL_FIELDS, *(_ALL_FIELDS - bit for bit in _BITS.values()), *examples} - {0})
 
 
 def _lookalikes(confirmations: DataFrame, trades: DataFrame, patterns: Sequence[int]) -> DataFrame:

@@ -6,6 +6,7 @@ distribution, which has heavier tails than the normal one and gives both figures
 """
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.columns import switch
 from recordflow.models.fails import INPUTS, train_fail_model, with_fail_probability
 from recordflow.operators.lookups import TRADE_REF, distinct_trades, with_security
+from recordflow.operators.trade_reports import is_overdue, last_trading_day
 from recordflow.sources.workspace import materialize
 
 # A security is valued at the median of its latest daily prices, so that one stray price can't set it.
@@ -29,16 +31,21 @@ _MEDIAN_ACCURACY = 200
 _ADVERSE_DIRECTION = {"BUY": 1, "SELL": -1}
 
 
-def settlement_risk(feed: DataFrame, lines: DataFrame, replace_days: int = 5, stress: float = 0.99) -> DataFrame:
-    """Sum up the open trades, those whose ``settle_failed`` is null, per counterparty and currency.
+def settlement_risk(
+    feed: DataFrame, lines: DataFrame, replace_days: int = 5, stress: float = 0.99, as_of: date | None = None
+) -> DataFrame:
+    """Sum up the trades that are open on ``as_of``, by default the feed's last day, per counterparty and currency.
 
-    ``expected_loss`` weighs each trade by its chance of failing. ``stress_loss`` is the loss if all of them fail while
-    every price moves against us as far as its ``stress`` quantile. Amounts are in the trades' currency. Trades without
-    a quantity or any price are counted as ``unvalued_trades``.
+    A trade without an outcome is open unless it was due before that day. Those that were are only counted, as
+    ``overdue_trades``. ``expected_loss`` weighs each open trade by its chance of failing. ``stress_loss`` is the loss
+    if all of them fail while every price moves against us as far as its ``stress`` quantile. Amounts are in the trades'
+    currency. Open trades without a quantity or any price are counted as ``unvalued_trades``.
     """
     lines = materialize(lines.select("entity_id", "alt_a", "alt_b"))
     histories = materialize(_price_histories(feed, lines))
-    unsettled = distinct_trades(feed.where("settle_failed IS NULL"), *INPUTS, *TRADE_REF, "currency", "price")
+    overdue, key = is_overdue(as_of or last_trading_day(feed)), ["counterparty", "currency"]
+    pending = feed.where(F.isnull("settle_failed") & ~overdue)
+    unsettled = distinct_trades(pending, *INPUTS, *TRADE_REF, "currency", "price")
     open_trades = with_fail_probability(with_security(unsettled, lines), train_fail_model(feed))
     valued = open_trades.join(histories, ["security", "currency"], "left").withColumns(
         {
@@ -51,15 +58,18 @@ def settlement_risk(feed: DataFrame, lines: DataFrame, replace_days: int = 5, st
     exposure, moved, scale, zero = F.col("exposure"), F.col("moved"), F.col("scale"), F.lit(0)
     expected_move = F.greatest(moved, zero) + scale * F.log1p(F.exp(-F.abs(moved) / scale))
     stressed_move = F.greatest(moved + scale * math.log(stress / (1 - stress)), zero)
-    totals = valued.groupBy("counterparty", "currency").agg(
-        F.count("*").alias("open_trades"),
-        F.count_if(exposure.isNull()).alias("unvalued_trades"),
+    late = distinct_trades(feed.where(overdue), *key).withColumn("overdue", F.lit(True))
+    unknown = valued.unionByName(late, allowMissingColumns=True)
+    totals = unknown.groupBy(key).agg(
+        F.count_if(F.isnull("overdue")).alias("open_trades"),
+        F.count("overdue").alias("overdue_trades"),
+        F.count_if(F.isnull("overdue") & exposure.isNull()).alias("unvalued_trades"),
         F.sum("fail_probability").alias("expected_fails"),
         F.sum(exposure).alias("exposure"),
         F.sum(F.col("fail_probability") * exposure * expected_move).alias("expected_loss"),
         F.sum(exposure * stressed_move).alias("stress_loss"),
     )
-    return totals.fillna(0, ["exposure", "expected_loss", "stress_loss"])
+    return totals.fillna(0, ["expected_fails", "exposure", "expected_loss", "stress_loss"])
 
 
 def _price_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reports on the trade feed. Trades are summed up before any join, so a busy security reaches it as a few rows."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import is_filled
@@ -52,19 +54,32 @@ def market_turnover(feed: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def settlement_fails(feed: DataFrame) -> DataFrame:
-    """Per month of settlement, counterparty and currency, how many trades were due, are open and failed.
+def last_trading_day(feed: DataFrame) -> date | None:
+    """The day of the feed's latest trade. No trade counts as made after it was received."""
+    return feed.where("traded_at IS NOT NULL").agg(F.to_date(F.max(F.least("traded_at", "received_at")))).first()[0]
+
+
+def is_overdue(as_of: date | None) -> Column:
+    """Whether a trade was due before ``as_of`` and its outcome is unknown. Other trades without an outcome are open."""
+    return F.isnull("settle_failed") & (F.col("settle_date") < F.lit(as_of)).eqNullSafe(True)
+
+
+def settlement_fails(feed: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Per month of settlement, counterparty and currency, how many trades were due, are open or overdue, and failed.
 
-    ``fail_rate`` leaves out the open trades, and ``failed_value`` adds up the failed ones without their signs.
+    ``as_of`` defaults to the ``last_trading_day``. ``fail_rate`` counts only known outcomes, and ``failed_value`` adds
+    up the failed trades without their signs.
     """
+    overdue = is_overdue(as_of or last_trading_day(feed))
     month = F.trunc("settle_date", "month").alias("settle_month")
-    columns = (month, "counterparty", "currency", "quantity", "price", "settle_failed")
+    columns = (month, "counterparty", "currency", "quantity", "price", "settle_date", "settle_failed")
     trades = distinct_trades(feed.where("settle_date IS NOT NULL"), *columns)
     failed = F.col("settle_failed")
     failed_value = F.sum(F.when(failed, F.abs(F.col("quantity") * F.col("price"))))
     return trades.groupBy("settle_month", "counterparty", "currency").agg(
         F.count("*").alias("trade_count"),
-        F.count_if(failed.isNull()).alias("open_count"),
+        F.count_if(failed.isNull() & ~overdue).alias("open_count"),
+        F.count_if(overdue).alias("overdue_count"),
         F.count_if(failed).alias("fail_count"),
         F.try_divide(F.count_if(failed), F.count(failed)).alias("fail_rate"),
         F.coalesce(failed_value, F.lit(0)).cast("decimal(38, 4)").alias("failed_value"),

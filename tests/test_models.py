@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.models.anomalies import score_trades
+from recordflow.models.anomalies import anomalous_trades, score_trades
 from recordflow.models.fails import train_fail_model, with_fail_probability
-from recordflow.models.matching import match_confirmations
+from recordflow.models.matching import FIELDS, match_confirmations
 from recordflow.models.risk import settlement_risk
 from recordflow.models.volume import forecast_volume
 from recordflow.operators.sheets import current_lines
@@ -117,6 +117,23 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark, lines):
     assert [reasons for _, reasons in rows_of(scored, "trade_id", "reasons")] == expected
 
 
+def test_small_groups_are_scored_and_lone_trades_do_not_pass_as_usual(spark, lines):
+    prices = [("thin", 50), ("thin", 51), ("thin", 5000), ("lone", 50), (None, 50)]
+    terms = {"id_scheme": "alt_a", "counterparty": "c", "quantity": 100}
+    feed = book(spark, [terms | {"instrument_ref": ref, "price": money(price)} for ref, price in prices])
+    found = rows_of(anomalous_trades(feed, lines), "trade_id", "status")
+    assert found == [(2, "unusual"), (3, "not_comparable"), (4, "not_comparable")]
+
+
+def test_a_partner_with_a_rare_pattern_is_found(spark):
+    terms = [(f"ref{key}", "BUY", 100 + key, money(key), date(2025, 1, 1)) for key in range(401)]
+    feed = book(spark, [dict(zip(FIELDS, each)) for each in terms])
+    rows = [(0, key, key, *terms[key]) for key in range(399)]
+    rows += [(1, key, stated, *terms[key][:2], 1, money(-1), terms[key][4]) for key, stated in ((399, 399), (400, -1))]
+    found = match_confirmations(feed, table(spark, CONFIRMATIONS, rows))
+    assert rows_of(found, "trade_id", "differing_fields") == [(400, "quantity,price")]
+
+
 def test_hidden_trade_ids_are_recovered(spark):
     data_dir = data_folder("sf0.01")
     feed = read_input(spark, data_dir, "trade_feed")
@@ -159,12 +176,13 @@ def test_expected_loss_equals_a_simulation_of_the_price_move(spark, lines):
         for name, period in (("shaky", 2), ("solid", 30))
     ]
     open_trades = [security | {"counterparty": name, "price": money(97)} for name in ("shaky", "solid")]
-    report = settlement_risk(book(spark, [*history, *open_trades, {}]), lines, replace_days=4)
+    long_due = open_trades[0] | {"settle_date": date(2024, 12, 9)}
+    report = settlement_risk(book(spark, [*history, *open_trades, long_due, {}]), lines, replace_days=4)
     nameless, shaky, solid = report.orderBy("counterparty").collect()
 
     deviation = math.log(1.02) / 0.6745 * math.sqrt(4)
     losses = np.maximum(1000 * np.random.default_rng(7).logistic(0.03, deviation * math.sqrt(3) / math.pi, 10**6), 0)
-    assert (shaky.open_trades, shaky.exposure) == (1, 1000)
+    assert (shaky.open_trades, shaky.overdue_trades, shaky.exposure) == (1, 1, 1000)
     assert shaky.expected_loss == pytest.approx(shaky.expected_fails * losses.mean(), rel=0.01)
     assert shaky.stress_loss == solid.stress_loss == pytest.approx(np.quantile(losses, 0.99), rel=0.01)
     assert shaky.expected_loss > 2 * solid.expected_loss
