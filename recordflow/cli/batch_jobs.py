@@ -9,6 +9,7 @@ from recordflow.cli.run import Run
 from recordflow.config import ConfigError, required
 from recordflow.jobs import event_store, line_cache, mapping
 from recordflow.jobs.catalog import store_catalog
+from recordflow.jobs.clearing import clear_trades
 from recordflow.jobs.inspection import log_dispositions
 from recordflow.jobs.positions import Positions
 from recordflow.jobs.published import published_confirmations
@@ -16,7 +17,8 @@ from recordflow.jobs.reference_store import TradingLines, export_hashes, export_
 from recordflow.models import anomalies, fails, matching, risk, volume
 from recordflow.operators import reconciliation
 from recordflow.operators.deliveries import in_event_order
-from recordflow.operators.search import SearchFilter, count_saved_searches, search
+from recordflow.operators.saved_searches import count_saved_searches
+from recordflow.operators.search import SearchFilter, search
 
 
 def ingest(run: Run) -> None:
@@ -94,8 +96,8 @@ def export_reference_data(run: Run) -> None:
 
 
 def sync_cache(run: Run) -> None:
-    """Bring a stored copy of the line cache up to date (reference_data, output, [input: a dump to start from])."""
-    cache = line_cache.StoredCache(run.spark, run["output"])
+    """Bring a stored line cache up to date (reference_data, output, [input: a dump to start from], [buckets])."""
+    cache = line_cache.StoredCache(run.spark, run["output"], **run.optional("buckets"))
     if "input" in run.config:
         cache.load(run.table())
     cache.synchronise(run.reference_data().lines())
@@ -107,8 +109,16 @@ def enrich_trades(run: Run) -> None:
 
 
 def enrich_from_cache(run: Run) -> None:
-    """Expand trades to their cached trading lines (input, output, cache)."""
-    line_cache.enrich_from_cache(run.table(), run.table("cache"), run["output"])
+    """Expand trades to their cached lines (input, output, and cache: a dump, or stored_cache and [buckets])."""
+    if "stored_cache" in run.config:
+        run.write(line_cache.StoredCache(run.spark, run["stored_cache"], **run.optional("buckets")).enrich(run.table()))
+    else:
+        line_cache.enrich_from_cache(run.table(), run.table("cache"), run["output"])
+
+
+def net_trades(run: Run) -> None:
+    """Net trades into settlement obligations, setting unusable ones aside (input, output, reference_data)."""
+    clear_trades(run.table(), run.reference_data().lines(), run["output"])
 
 
 def reconcile(run: Run) -> None:
@@ -160,8 +170,10 @@ def detect_anomalies(run: Run) -> None:
 
 
 def settlement_risk(run: Run) -> None:
-    """Estimate the loss on open trades (input, output, reference_data, [replace_days], [stress])."""
-    run.write(risk.settlement_risk(run.table(), run.reference_data().lines(), **run.optional("replace_days", "stress")))
+    """Estimate the loss on open trades (input, output, reference_data, [replace_days], [stress], [as_of])."""
+    settings = run.optional("replace_days", "stress")
+    as_of = run.parsed("as_of", date.fromisoformat) if "as_of" in run.config else None
+    run.write(risk.settlement_risk(run.table(), run.reference_data().lines(), as_of=as_of, **settings))
 
 
 def query(run: Run) -> None:
@@ -191,6 +203,7 @@ JOBS = (
     sync_cache,
     enrich_trades,
     enrich_from_cache,
+    net_trades,
     reconcile,
     match_confirmations,
     stamp_events,

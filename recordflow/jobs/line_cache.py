@@ -5,43 +5,68 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.cache import fetch_hashes, line_changes, line_index
+from recordflow.operators.cache import LINE_FIELDS, fetch_hashes, hashes_as_columns, line_changes, line_index
 from recordflow.operators.keyed import last_per_key, listed_in
 from recordflow.operators.lookups import expand_to_lines
-from recordflow.sources.tables import Table, UpsertTable
-from recordflow.sources.workspace import write_parquet
+from recordflow.sources.tables import DEFAULT_BUCKETS, KeyedTable, Table
+from recordflow.sources.workspace import materialize, write_parquet
 
 
 class StoredCache:
-    """A stored copy of the cache, with the change set of its latest synchronisation."""
+    """A stored copy of the cache and its reverse index from ``alt_a`` to line keys, both of which are read by key."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        # A deleted field is stored with a null value, which hides its earlier values.
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        # A deleted field is stored with a null value and a removed entry as not present, which hides the earlier rows.
         latest_values = partial(last_per_key, key=["cache_key", "field_name"], order=["commit"])
-        self._fields = UpsertTable(spark, f"{path}/hashes", latest_values)
+        latest_entries = partial(last_per_key, key=["alt_a", "cache_key"], order=["commit"])
+        self._fields = KeyedTable(spark, f"{path}/hashes", latest_values, "cache_key", buckets)
+        self._index = KeyedTable(spark, f"{path}/index", latest_entries, "alt_a", buckets)
         self._changes = Table(spark, f"{path}/changes")
 
     def load(self, dump: DataFrame) -> None:
         """Start over from a dump of the cache."""
+        self._index.replace(line_index(dump).withColumn("present", F.lit(True)))
         self._fields.replace(dump)
 
     def read(self) -> DataFrame:
         """Every cached field."""
         return self._fields.read().where("field_value IS NOT NULL")
 
+    def index(self) -> DataFrame:
+        """The ``alt_a`` and ``cache_key`` of every cached trading line that has such an ID."""
+        return self._index.read().where("present").drop("present")
+
+    def fetch(self, ids: DataFrame) -> DataFrame:
+        """The trading lines with an ``alt_a`` among ``ids``, as columns. Only the buckets that they lie in are read."""
+        keys = materialize(self._index.fetch(ids).where("present").select("cache_key"))
+        return hashes_as_columns(self._fields.fetch(keys), LINE_FIELDS)
+
+    def enrich(self, feed: DataFrame) -> DataFrame:
+        """Each ``alt_a`` trade once per cached trading line of its listing."""
+        return expand_to_lines(feed, self.fetch(materialize(_wanted_ids(feed))))
+
     def synchronise(self, lines: DataFrame) -> DataFrame:
         """Bring the cached trading lines to ``lines``, writing only the fields that differ, and return the changes."""
         self._changes.replace(line_changes(self.read(), lines))
         changes = self._changes.read()
-        self._fields.upsert(changes.select("cache_key", "field_name", F.col("new_value").alias("field_value")))
+        self.apply(changes)
         return changes
 
+    def apply(self, changes: DataFrame) -> None:
+        """Update the index and then the hashes from a change set. Applying it again changes nothing."""
+        moves = changes.where("field_name = 'alt_a'").unpivot("cache_key", ["old_value", "new_value"], "side", "alt_a")
+        self._index.upsert(moves.dropna().select("alt_a", "cache_key", (F.col("side") == "new_value").alias("present")))
+        self._fields.upsert(changes.select("cache_key", "field_name", F.col("new_value").alias("field_value")))
+
 
 def enrich_from_cache(feed: DataFrame, cache: DataFrame, output: str) -> DataFrame:
     """Write each ``alt_a`` trade once per cached trading line of its listing to the new folder ``output``.
 
     The feed's distinct IDs go through the reverse index first, so only the hashes that some trade needs are fetched.
     """
-    wanted = feed.where("id_scheme = 'alt_a'").select(F.col("instrument_ref").alias("alt_a")).distinct()
-    hashes = fetch_hashes(cache, listed_in(line_index(cache), wanted))
+    hashes = fetch_hashes(cache, listed_in(line_index(cache), _wanted_ids(feed)))
     return write_parquet(expand_to_lines(feed, hashes), output)
+
+
+def _wanted_ids(feed: DataFrame) -> DataFrame:
+    return feed.where("id_scheme = 'alt_a'").select(F.col("instrument_ref").alias("alt_a")).distinct()

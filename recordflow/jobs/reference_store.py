@@ -1,7 +1,5 @@
 """Stored reference data: trading lines, canonical records and reverse pointers."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,47 +7,70 @@ from recordflow.operators.exports import as_hash_rows, as_json_documents
 from recordflow.operators.lookups import with_entity
 from recordflow.operators.records import full_records, reverse_pointers
 from recordflow.operators.sheets import current_lines, without_superseded
-from recordflow.sources.tables import Table, UpsertTable
-from recordflow.sources.workspace import write_parquet
+from recordflow.sources.hadoop import HadoopPath
+from recordflow.sources.tables import UpsertTable
+from recordflow.sources.workspace import scratch_scope, write_parquet
 
 
 class ReferenceStore:
-    """Three tables under one folder that are rebuilt together and always read from the same build."""
+    """Tables that are rebuilt together. Each build has a numbered folder, and one mark there commits all of them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._lines = Table(spark, f"{path}/lines")
-        self._records = Table(spark, f"{path}/records")
-        self._pointers = Table(spark, f"{path}/pointers")
+        self._spark = spark
+        self._path = path
 
     def build(self, sheets: DataFrame) -> None:
-        """Replace the store with what ``sheets`` say. Readers see the old build until the last table is written."""
-        build = uuid.uuid4().hex
-        self._lines.replace(current_lines(sheets), build)
-        lines = self._lines.read(as_of=build)
-        self._records.replace(full_records(lines), build)
-        self._pointers.replace(reverse_pointers(lines), build)
+        """Replace the store with what ``sheets`` say. Readers see the old build until the new one is complete."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        with scratch_scope(self._spark):
+            lines = write_parquet(current_lines(sheets), f"{folder}/lines")
+        records = write_parquet(full_records(lines), f"{folder}/records")
+        pointers = write_parquet(reverse_pointers(lines), f"{folder}/pointers")
+        _securities(records, pointers).write.parquet(f"{folder}/securities")
+        HadoopPath(self._spark, f"{folder}/_DONE").write_text("")
 
     def lines(self) -> DataFrame:
         """The current trading lines."""
-        return self._lines.read(as_of=self._pointers.last_label())
+        return self._table("lines")
 
     def records(self) -> DataFrame:
         """One record per entity, with its ID lists and a listing map per scheme."""
-        return self._records.read(as_of=self._pointers.last_label())
+        return self._table("records")
 
     def pointers(self) -> DataFrame:
         """The reverse pointers of both alternate schemes."""
-        return self._pointers.read()
+        return self._table("pointers")
 
     def enrich(self, trades: DataFrame) -> DataFrame:
-        """Add ``status``, ``entity_id``, ``isin`` and ``cusip`` to trades of any ID scheme."""
-        build = self._pointers.last_label()
-        records = self._records.read(as_of=build).select("entity_id", "isin", "cusip")
-        own_ids = records.select("entity_id").withColumns(
-            {"scheme": F.lit("entity"), "alt_id": F.col("entity_id"), "entity_count": F.lit(1)}
-        )
-        index = self._pointers.read(as_of=build).select(*own_ids.columns).union(own_ids)
-        return with_entity(trades, index, records)
+        """Add ``status``, ``entity_id``, ``isin`` and ``cusip`` to trades of any ID scheme, in a single join."""
+        return with_entity(trades, self._table("securities"), details=["isin", "cusip"])
+
+    def unused_folders(self) -> list[str]:
+        """The builds before the current one, which a retention policy may remove once their readers are done."""
+        current = self._current()
+        return [self._folder(number) for number in self._numbers() if number < current]
+
+    def _table(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder(self._current())}/{name}")
+
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/{number:010d}"
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in HadoopPath(self._spark, self._path).children() if name.isdigit()]
+
+    def _current(self) -> int:
+        for number in reversed(self._numbers()):
+            if HadoopPath(self._spark, f"{self._folder(number)}/_DONE").exists():
+                return number
+        raise FileNotFoundError(f"No finished build in {self._path}")
+
+
+def _securities(records: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Every ID of any scheme with what enrichment adds for it, so that no batch of trades has to join the two."""
+    codes = records.select("entity_id", "isin", "cusip")
+    own_ids = codes.withColumns({"scheme": F.lit("entity"), "alt_id": F.col("entity_id"), "entity_count": F.lit(1)})
+    return pointers.join(codes, "entity_id", "left").select(own_ids.columns).union(own_ids)
 
 
 class TradingLines(UpsertTable):

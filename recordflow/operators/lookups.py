@@ -5,6 +5,8 @@ the business, so it is never forced into a broadcast. One security may hold a la
 can be split on a hot key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,15 @@ def with_record(trades: DataFrame, records: DataFrame) -> DataFrame:
     return look_up(trades, keyed, ["instrument_ref"]).withColumn("found", F.isnotnull("entity_id"))
 
 
-def with_entity(trades: DataFrame, index: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def with_entity(
+    trades: DataFrame, index: DataFrame, records: DataFrame | None = None, details: Sequence[str] = ()
+) -> DataFrame:
     """Add each trade's ``entity_id``, that entity's columns in ``records``, and the lookup's ``status``.
 
     The status is resolved, ambiguous, unknown or bad_scheme. ``index`` is the ``security_index``, or the reverse
-    pointers if the trades use only alternate IDs.
+    pointers if the trades use only alternate IDs. ``details`` names further columns of the index to add.
     """
-    pointers = keyed_like_trades(index).select(*TRADE_REF, "entity_id", "entity_count")
+    pointers = keyed_like_trades(index).select(*TRADE_REF, "entity_id", "entity_count", *details)
     if records is not None:
         pointers = look_up(pointers, records, ["entity_id"])
     status = (

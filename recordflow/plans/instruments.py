@@ -106,6 +106,18 @@ def sync_line_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.synchronise(trading_lines(spark, data_dir))
 
 
+def maintain_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a synchronisation changes the cache's stored reverse index, with each line as fetched through it then."""
+    stored = StoredCache(spark, new_folder(spark, "cache"))
+    stored.load(read_input(spark, data_dir, "cache_hashes"))
+    before = stored.index().withColumn("before", F.lit(True))
+    stored.synchronise(trading_lines(spark, data_dir))
+    after = stored.fetch(stored.index()).withColumn("after", F.lit(True))
+    status = F.when(F.isnull("after"), "removed").when(F.isnull("before"), "added").otherwise("kept")
+    entries = before.join(after, ["alt_a", "cache_key"], "full")
+    return entries.select("alt_a", "cache_key", status.alias("status"), "entity_id", "line_id", "currency")
+
+
 def consolidate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of entities that shared identifiers link together."""
     return records.identifier_groups(trading_lines(spark, data_dir))

@@ -115,6 +115,13 @@ FROM (FROM cache_hashes
 FULL JOIN ({EXPORT_LINE_HASHES}) wanted USING (cache_key, field_name)
 WHERE old_value IS DISTINCT FROM new_value"""
 
+MAINTAIN_LINE_INDEX = f"""WITH {INSTRUMENTS}
+SELECT alt_a, cache_key, CASE WHEN line_id IS NULL THEN 'removed' WHEN was THEN 'kept' ELSE 'added' END AS status,
+       entity_id, line_id, currency
+FROM (SELECT alt_a, cache_key, true AS was FROM ({CACHED_LINES}) WHERE alt_a IS NOT NULL)
+FULL JOIN (SELECT 'entity:' || entity_id || ':tl:' || line_id AS cache_key, *
+           FROM current_lines WHERE alt_a IS NOT NULL) USING (alt_a, cache_key)"""
+
 CONSOLIDATE_IDENTIFIERS = f"""WITH RECURSIVE {INSTRUMENTS},
 held AS (
     SELECT DISTINCT entity_id, kind, id FROM current_lines UNPIVOT (id FOR kind IN (isin, cusip, sedol, alt_a, alt_b))),

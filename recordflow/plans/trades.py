@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.jobs.clearing import clear_trades
 from recordflow.jobs.line_cache import enrich_from_cache
 from recordflow.operators import lookups, trade_reports
 from recordflow.operators.positions import closing_prices, typed_positions, valued_positions
@@ -72,6 +73,11 @@ def reconcile_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(_feed(spark, data_dir), confirmations(spark, data_dir))
 
 
+def net_settlement_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is to be delivered and paid per counterparty, security, currency and day, with unusable trades set aside."""
+    return clear_trades(_feed(spark, data_dir), trading_lines(spark, data_dir), new_folder(spark, "clearing"))
+
+
 def settlement_fails_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and for how much, each counterparty failed to settle, month by month."""
     return trade_reports.settlement_fails(_feed(spark, data_dir))

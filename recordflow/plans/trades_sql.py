@@ -73,9 +73,22 @@ SELECT trade_id,
        coalesce(received, 0) AS confirmation_count, file_id, row_no
 FROM (SELECT DISTINCT * FROM trade_feed) t FULL JOIN latest c USING (trade_id)"""
 
+NET_SETTLEMENT_OBLIGATIONS = f"""WITH {RESOLVED_TRADES}
+SELECT counterparty, entity_id, currency, settle_date, count(*) AS trade_count,
+       sum(if(side = 'BUY', quantity, -quantity))::BIGINT AS net_quantity,
+       sum(if(side = 'BUY', -quantity, quantity)::DECIMAL(20, 0) * price)::DECIMAL(38, 4) AS net_cash,
+       sum(quantity::DECIMAL(20, 0) * price)::DECIMAL(38, 4) AS gross_cash
+FROM resolved
+WHERE status = 'resolved' AND counterparty IS NOT NULL AND currency IS NOT NULL AND settle_date IS NOT NULL
+  AND side IN ('BUY', 'SELL') AND quantity > 0 AND price > 0
+GROUP BY ALL"""
+
 SETTLEMENT_FAILS_REPORT = """
+WITH today AS (SELECT max(least(traded_at, received_at))::DATE FROM trade_feed WHERE traded_at IS NOT NULL)
 SELECT date_trunc('month', settle_date)::DATE AS settle_month, counterparty, currency, count(*) AS trade_count,
-       count(*) - count(settle_failed) AS open_count, count(*) FILTER (settle_failed) AS fail_count,
+       count(*) FILTER (settle_failed IS NULL AND (settle_date < (FROM today)) IS NOT TRUE) AS open_count,
+       count(*) FILTER (settle_failed IS NULL AND settle_date < (FROM today)) AS overdue_count,
+       count(*) FILTER (settle_failed) AS fail_count,
        fail_count / nullif(count(settle_failed), 0) AS fail_rate,
        coalesce(sum(abs(quantity::DECIMAL(26, 0) * price)) FILTER (settle_failed), 0)::DECIMAL(38, 4) AS failed_value
 FROM (SELECT DISTINCT * FROM trade_feed) WHERE settle_date IS NOT NULL GROUP BY 1, 2, 3"""

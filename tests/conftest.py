@@ -3,7 +3,7 @@ import os
 import pytest
 
 from recordflow.session import build_session
-from tests.helpers import data_folder
+from tests.helpers import data_folder, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,12 @@ def data_dir(request) -> str:
 def short_stretches(monkeypatch):
     """Make even tiny groups span many stretches, as hot groups do at scale."""
     monkeypatch.setattr("recordflow.operators.ordered.STRETCH_ROWS", 3)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every DataFrame that the test writes, intermediate tables included."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer_of(rows)))
+    return plans

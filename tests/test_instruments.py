@@ -83,6 +83,18 @@ def test_synchronising_twice_finds_nothing_and_spares_foreign_fields(spark, line
     assert stored.synchronise(lines).collect() == []
 
 
+def test_the_stored_index_follows_the_changes_however_often_they_are_applied(spark, lines, tmp_path):
+    stale = [("entity:E1:tl:L1", "alt_a", ""), ("entity:E1:tl:L2", "alt_a", "a1"), ("lock:E1", "alt_a", "a1")]
+    stored, ids = StoredCache(spark, str(tmp_path), buckets=4), table(spark, "alt_a string", [("a1",), ("",), (None,)])
+    stored.load(table(spark, "cache_hashes", stale))
+    assert rows_of(stored.fetch(ids), "alt_a", "cache_key") == [("", stale[0][0]), ("a1", stale[1][0])]
+    stored.apply(stored.synchronise(lines))
+    assert rows_of(stored.index()) == rows_of(cache.line_index(stored.read()))
+    assert rows_of(stored.fetch(ids), "alt_a", "line_id") == [("a1", "L1"), ("a1", "L4")]
+    feed = table(spark, "trade_feed", [(1, "alt_a", "a1"), (2, "alt_a", "")])
+    assert rows_of(stored.enrich(feed), "trade_id", "line_id") == [(1, "L1"), (1, "L4"), (2, None)]
+
+
 def test_a_rebuild_replaces_the_store_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     def crash(_):
         raise InterruptedError
@@ -97,8 +109,10 @@ def test_a_rebuild_replaces_the_store_whole_or_not_at_all(spark, tmp_path, monke
         patched.setattr(reference_store, "reverse_pointers", crash)
         store.build(sheets(spark, {2: NEW}))
     assert entities() == [{"E1", "E2"}] * 3
+    assert store.unused_folders() == []
     store.build(sheets(spark, {2: NEW}))
     assert entities() == [{"E1"}] * 3
+    assert store.unused_folders() == sorted(map(str, tmp_path.iterdir()))[:2]
 
 
 def test_every_trade_gets_one_status(spark, lines):

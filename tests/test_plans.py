@@ -20,6 +20,7 @@ from recordflow.plans import (
     trades,
     trades_sql,
 )
+from recordflow.sources.workspace import materialize
 from tests.helpers import assert_matches_sql, plan_of, run_sql
 
 DEFINITIONS = {
@@ -73,6 +74,7 @@ DEFINITIONS = {
     instruments.export_line_hashes: instruments_sql.EXPORT_LINE_HASHES,
     instruments.fetch_line_hashes: instruments_sql.FETCH_LINE_HASHES,
     instruments.sync_line_cache: instruments_sql.SYNC_LINE_CACHE,
+    instruments.maintain_line_index: instruments_sql.MAINTAIN_LINE_INDEX,
     instruments.consolidate_identifiers: instruments_sql.CONSOLIDATE_IDENTIFIERS,
     instruments.trading_line_history: instruments_sql.TRADING_LINE_HISTORY,
     trades.lookup_by_entity: trades_sql.LOOKUP_BY_ENTITY,
@@ -83,6 +85,7 @@ DEFINITIONS = {
     trades.unresolved_identifiers: trades_sql.UNRESOLVED_IDENTIFIERS,
     trades.market_turnover_report: trades_sql.MARKET_TURNOVER_REPORT,
     trades.reconcile_confirmations: trades_sql.RECONCILE_CONFIRMATIONS,
+    trades.net_settlement_obligations: trades_sql.NET_SETTLEMENT_OBLIGATIONS,
     trades.settlement_fails_report: trades_sql.SETTLEMENT_FAILS_REPORT,
     trades.value_positions: trades_sql.VALUE_POSITIONS,
     events.stamp_publisher_events: events_sql.STAMP_PUBLISHER_EVENTS,
@@ -114,9 +117,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, written_plans, query):
     result = query(spark, data_dir)
-    plan = plan_of(result)
+    plan = "\n".join([*written_plans, plan_of(result)])
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     if query in FREE_COLUMNS:
         column, condition = FREE_COLUMNS[query]
@@ -125,6 +128,11 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(result, DEFINITIONS[query], data_dir)
 
 
+def test_the_plans_of_intermediate_tables_are_inspected_too(spark, written_plans):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert any(step in written_plans[0] for step in UNSCALABLE_STEPS)
+
+
 def test_lookup_key_estimates_are_within_five_percent(spark, data_dir):
     exact = run_sql(trades_sql.EXACT_LOOKUP_KEYS, data_dir).to_pylist()
     estimates = {(row.period, row.id_scheme): row for row in trades.approx_lookup_keys(spark, data_dir).collect()}

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from recordflow.jobs.clearing import clear_trades
 from recordflow.operators import lookups, trade_reports
 from recordflow.operators.positions import closing_prices, valued_positions
 from recordflow.operators.reconciliation import reconcile, typed_confirmations
@@ -97,7 +98,26 @@ def test_open_trades_do_not_lower_the_fail_rate(spark):
     due = {"settle_date": date(2025, 1, 31), "quantity": -2, "price": Decimal(3)}
     feed = [trade(key, **due, settle_failed=failed) for key, failed in enumerate([True, False, None])]
     feed += [trade(3, **due, counterparty="new"), trade(4, settle_failed=True)]
-    assert rows_of(trade_reports.settlement_fails(table(spark, "trade_feed", feed * 2))) == [
-        (date(2025, 1, 1), None, None, 3, 1, 1, 0.5, 6),
-        (date(2025, 1, 1), "new", None, 1, 1, 0, None, 0),
-    ]
+    for as_of, unknown in ((date(2025, 1, 31), (1, 0)), (date(2025, 2, 1), (0, 1))):
+        assert rows_of(trade_reports.settlement_fails(table(spark, "trade_feed", feed * 2), as_of)) == [
+            (date(2025, 1, 1), None, None, 3, *unknown, 1, 0.5, 6),
+            (date(2025, 1, 1), "new", None, 1, *unknown, 0, None, 0),
+        ]
+
+
+def test_every_trade_is_netted_or_set_aside(spark, lines, tmp_path):
+    usual = {"id_scheme": "alt_a", "instrument_ref": "a1", "counterparty": "c", "currency": "XKA", "side": "BUY"}
+    usual |= {"settle_date": date(2025, 1, 3), "quantity": 10, "price": Decimal("0.0001")}
+    faults = {
+        "SECURITY_AMBIGUOUS": {"instrument_ref": "shared"},
+        "SECURITY_BAD_SCHEME": {"id_scheme": None},
+        "NO_SETTLE_DATE": {"settle_date": None},
+        "BAD_SIDE": {"side": "buy"},
+        "QUANTITY_NOT_POSITIVE": {"quantity": 0},
+        "PRICE_NOT_POSITIVE": {"price": None},
+    }
+    sale = {"id_scheme": "entity", "instrument_ref": "E1", "side": "SELL", "price": Decimal(2)}
+    feed = [trade(key, **usual | change) for key, change in enumerate([*faults.values(), {}, sale])]
+    netted = clear_trades(table(spark, "trade_feed", feed * 2), lines, str(tmp_path))
+    assert rows_of(netted) == [("c", "E1", "XKA", date(2025, 1, 3), 2, 0, Decimal("19.999"), Decimal("20.001"))]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside"), "trade_id", "reason") == list(enumerate(faults))
