@@ -16,24 +16,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.numbers import div
 from recordflow.llm import arrays
-from recordflow.llm.blocks import TextBlock, arrow_layout, ngram_hashes, per_block
-from recordflow.llm.frames import corpus_size, in_lanes, join_side, require, shard_count, text_hash
+from recordflow.llm.blocks import TextBlock, arrow_layout, per_block
+from recordflow.llm.frames import in_lanes, require, text_hash
+from recordflow.llm.shingles import mostly_shared, shingle_sets
 from recordflow.operators.components import connected_components
-from recordflow.operators.keyed import first_per_key, look_up
+from recordflow.operators.keyed import look_up
 from recordflow.sources.workspace import materialize
 
 # A group holds about this many shingles or this many sets, and so does a portion of the sets that visit it.
 GROUP_SHINGLES, GROUP_SETS = 1 << 19, 1536
 
-# A shard of the census takes the shingles of this much text.
-_CENSUS_BYTES = 8 << 20
 _COLUMNS_AT_ONCE = 1024
-_NO_ANCHOR = np.iinfo(np.int64).max
 
 
 def similarity_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,7 +46,7 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     require(shingle_words >= 1 and 1 <= percent <= 100, "Shingles need a word, and the percentage must be 1 to 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchored = texts.join(join_side(_anchors(texts, shingle_words, percent)), "doc_id", "left")
+    anchored = texts.join(materialize(mostly_shared(texts, shingle_words, percent)), "doc_id", "left")
     rows = materialize(_shingled(anchored, shingle_words))
     sets = _grouped_sets(rows.where("digest IS NOT NULL"))
     found = materialize(_opened(sets, _visits(sets, percent), percent))
@@ -77,81 +75,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     key = ["doc_id", "text_hash"]
     linked = similarity_components(docs, shingle_words, percent).where("n_links > 0")
-    verdicts = join_side(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
+    verdicts = materialize(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
     judged = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(verdicts, key, "left")
-    return judged.where("first IS NULL").union(first_per_key(judged.where("first"), key, key)).select("document.*")
-
-
-def shingle_sets(block: TextBlock, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles in order, and how many each text has."""
-    words = block.words.sizes
-    places = arrays.places_of(words)
-    complete = places >= np.repeat(np.minimum(words, shingle_words) - 1, words)
-    shingles = ngram_hashes(block.word_hashes, places, shingle_words)[complete]
-    sizes = np.maximum(words - shingle_words + 1, words > 0)
-    offsets = arrays.offsets_of(sizes)
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
-    distinct = arrays.changes(shingles)
-    distinct[offsets[:-1][sizes > 0]] = True
-    return shingles[distinct], arrays.segment_totals(distinct, offsets)
-
-
-def _anchors(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The IDs of the documents that share enough shingles to have a link, each with the lowest of those, ``anchor``.
-
-    A shingle that repeats within a block is credited there and then, and travels once without an owner, so a frequent
-    one doesn't crowd its shard. A shard knows a shingle by 32 bits; a collision can only let a document through.
-    """
-    shards = shard_count(corpus_size(texts)[1], _CENSUS_BYTES)
-    credits = "doc_id long, size long, shared long, anchor long"
-    parcels = f"shard long, single binary, owners binary, repeated binary, {credits}"
-    credit_layout, parcel_layout = arrow_layout(credits), arrow_layout(parcels)
-
-    def anchor(short: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
-        return (short.astype(np.int64) << 30) ^ shard
-
-    def send(rows: pa.RecordBatch, block: TextBlock) -> list:
-        shingles, sizes = shingle_sets(block, shingle_words)
-        ids, order = rows["doc_id"].to_numpy(), np.argsort(shingles)
-        distinct, bounds = arrays.runs(shingles[order])
-        short, homes, once = distinct.astype(np.uint32), arrays.reduced(distinct, shards), np.diff(bounds) == 1
-        used, cuts = arrays.runs(homes)
-        single_cuts = arrays.offsets_of(once)[cuts]
-        sent = {
-            "shard": used,
-            "single": arrays.to_blobs(short[once], single_cuts),
-            "owners": arrays.to_blobs(np.repeat(ids, sizes)[order[bounds[:-1][once]]], single_cuts),
-            "repeated": arrays.to_blobs(short[~once], cuts - single_cuts),
-        }
-        anchors, offsets = np.empty(len(shingles), np.int64), arrays.offsets_of(sizes)
-        anchors[order] = np.repeat(np.where(once, _NO_ANCHOR, anchor(short, homes)), np.diff(bounds))
-        credited = {
-            "shard": (ids + np.arange(len(ids)) ** 2) % shards,
-            "doc_id": ids,
-            "size": sizes,
-            "shared": arrays.segment_totals(anchors != _NO_ANCHOR, offsets),
-            "anchor": arrays.segment_totals(anchors, offsets, np.minimum),
-        }
-        both = pa.concat_tables([pa.table(sent), pa.table(credited).filter(sizes > 0)], promote_options="default")
-        return [both[name].combine_chunks() for name in parcel_layout.names]
-
-    def credit(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        sent = received.select(["single", "owners", "repeated"]).drop_null()
-        single = arrays.from_blobs(sent["single"], np.uint32)
-        seen, counts = arrays.tally(np.concatenate([single, arrays.from_blobs(sent["repeated"], np.uint32)]))
-        shared = arrays.find(single, seen[counts > 1]) >= 0
-        owners = arrays.from_blobs(sent["owners"], np.int64)[shared]
-        order = np.argsort(owners)
-        ids, offsets = arrays.runs(owners[order])
-        anchors = arrays.segment_totals(anchor(single[shared][order], key[0].as_py()), offsets, np.minimum)
-        found = pa.table([ids, pa.nulls(len(ids), pa.int64()), np.diff(offsets), anchors], schema=credit_layout)
-        return pa.concat_tables([found, received.select(credit_layout.names).drop_null().cast(credit_layout)])
-
-    credited = per_block(texts.dropna(), send, parcels).groupBy("shard").applyInArrow(credit, credits)
-    enough = F.sum("shared") * 100 >= F.min("size") * percent
-    totals = credited.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), enough.alias("enough"))
-    return totals.where("enough").drop("enough")
+    numbered = judged.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where("first IS NULL OR first AND repeat = 1").select("document.*")
 
 
 def _shingled(anchored: DataFrame, shingle_words: int) -> DataFrame:
@@ -185,7 +112,7 @@ def _grouped_sets(rows: DataFrame) -> DataFrame:
         F.any_value("shingles").alias("shingles"),
     )
     return materialize(
-        sets.join(join_side(crowds), "anchor").select(
+        sets.join(materialize(crowds), "anchor").select(
             *("digest", "n_shingles", "copies", "first_id", "shingles"),
             F.monotonically_increasing_id().alias("set_no"),
             F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "parts")).alias("group"),
@@ -203,7 +130,7 @@ def _visits(sets: DataFrame, percent: int) -> DataFrame:
     """
     entries = sets.select("set_no", "n_shingles", "group", "group_size", F.explode("shingles").alias("shingle"))
     matrix = materialize(entries.select("shingle", "group").distinct())
-    spread = join_side(matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1"))
+    spread = materialize(matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1"))
     spare = F.count("*") - div(F.col("n_shingles") * percent + 99, 100)
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "shingle")))["shingle"]
     probes = materialize(
