@@ -53,6 +53,14 @@ def join_side(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     return broadcast_within_bound(stored, stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0)
 
 
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """Compute a few narrow ``rows`` per document once, for joining to the documents by hash so that no text is sorted.
+
+    They grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    """
+    return materialize(rows).hint("shuffle_hash")
+
+
 def broadcast_within_bound(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """``rows``, marked for broadcast if their measured size allows it."""
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows

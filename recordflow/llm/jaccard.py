@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.numbers import div
 from recordflow.llm import arrays
 from recordflow.llm.blocks import TextBlock, arrow_layout, per_block
-from recordflow.llm.frames import in_lanes, require, text_hash
+from recordflow.llm.frames import beside_texts, in_lanes, require, text_hash
 from recordflow.llm.shingles import mostly_shared, shingle_sets
 from recordflow.operators.components import connected_components
 from recordflow.operators.keyed import look_up
@@ -46,7 +46,7 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     require(shingle_words >= 1 and 1 <= percent <= 100, "Shingles need a word, and the percentage must be 1 to 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchored = texts.join(materialize(mostly_shared(texts, shingle_words, percent)), "doc_id", "left")
+    anchored = texts.join(beside_texts(mostly_shared(texts, shingle_words, percent)), "doc_id", "left")
     rows = materialize(_shingled(anchored, shingle_words))
     sets = _grouped_sets(rows.where("digest IS NOT NULL"))
     found = materialize(_opened(sets, _visits(sets, percent), percent))
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     key = ["doc_id", "text_hash"]
     linked = similarity_components(docs, shingle_words, percent).where("n_links > 0")
-    verdicts = materialize(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
+    verdicts = beside_texts(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
     judged = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(verdicts, key, "left")
     numbered = judged.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where("first IS NULL OR first AND repeat = 1").select("document.*")

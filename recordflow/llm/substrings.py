@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import GOLDEN, scrambled, tally
 from recordflow.llm.blocks import TextBlock, per_block, span_hashes
-from recordflow.llm.frames import require, text_hash
+from recordflow.llm.frames import beside_texts, require, text_hash
 from recordflow.sources.workspace import materialize
 
 # A cut has the lowest hash within this many bytes on either side, which makes chunks about twice as long on average.
@@ -91,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
     spans = repeats.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
-    cuts = materialize(spans.select("doc_id", "text_hash", _merged().alias("spans")))
+    cuts = beside_texts(spans.select("doc_id", "text_hash", _merged().alias("spans")))
 
     joined = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(cuts, cuts.columns[:2], "left")
     removed = F.coalesce("spans", F.array())
