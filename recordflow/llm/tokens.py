@@ -1,6 +1,7 @@
 """Turning texts into token IDs with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from recordflow.llm.arrays import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the IDs of this many words, none longer than the second figure.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 32
+# A worker remembers the words that it meets first, with their IDs, until they take this much memory.
+REMEMBERED_BYTES = 48 << 20
 
+_TEXTS_AT_ONCE = 1000
 _PROBE = " It's  2\tplain words,\nplain  words \r\n(été) "
 
 
@@ -31,11 +33,11 @@ class Encoder:
         self._tokenizer.no_padding()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all ``texts``, end to end, and the offsets of each text's IDs."""
-        texts = texts.fill_null("")
+        texts = texts.cast(pa.large_string()).fill_null("")
         if not self._by_word:
             return _flattened(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
         words = pc.ascii_split_whitespace(texts)
@@ -44,18 +46,22 @@ class Encoder:
         return ids, offsets[offsets_of(words.value_lengths().to_numpy())]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [
+            np.array(encoding.ids, ID_TYPE).tobytes()
+            for some in batched(texts, _TEXTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encoded([words[place] for place in missing])):
-            found[place] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        words = distinct.take(missing)
+        fresh = pa.table([words, self._encoded(words.to_pylist())], schema=self._known.schema)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), fresh])
+        if len(fresh) and self._known.nbytes < REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, fresh])
+        return found["ids"].combine_chunks().take(np.argsort(np.concatenate([known, missing])))
 
 
 def _flattened(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
