@@ -1,8 +1,13 @@
 """NumPy helpers for tasks, which hold the values of many documents in one flat array cut up by ``offsets``."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# A task takes in about this much of a group's rows before it merges them.
+PORTION_BYTES = 32 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -64,6 +69,13 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, offsets[1:] - offsets[:-1]
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of each one's ``counts``."""
+    order = np.argsort(keys)
+    distinct, offsets = runs(keys[order])
+    return distinct, np.diff(offsets_of(counts[order])[offsets])
+
+
 def find(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted ``table``, or -1."""
     if not len(table):
@@ -91,4 +103,18 @@ def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def from_blobs(blobs: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """The values of all ``blobs``, end to end."""
-    return np.frombuffer(b"".join(blobs.to_pylist()), kind)
+    chunks = blobs.chunks if isinstance(blobs, pa.ChunkedArray) else [blobs]
+    return np.frombuffer(b"".join(b"".join(chunk.to_pylist()) for chunk in chunks), kind)
+
+
+def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """``batches`` gathered into tables of about ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

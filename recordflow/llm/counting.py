@@ -76,9 +76,13 @@ class CountTable:
 
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, form: ShardFormat) -> CountTable:
-    """Count the 64-bit keys of all texts. A key leaves a block once however often it occurs, so none is hot."""
+    """Count the 64-bit keys of all texts.
+
+    A key leaves a block once however often it occurs, and a shard adds up a portion of what it receives at a time, so
+    even a key that every block has takes up no more memory than another.
+    """
     documents, text_bytes = corpus_size(docs)
-    shards = shard_count(text_bytes, SHARD_TEXT_BYTES)
+    shards, portion_bytes = shard_count(text_bytes, SHARD_TEXT_BYTES), arrays.PORTION_BYTES
     schema = "shard long, data binary, size long, distinct long, total long"
     layout = arrow_layout(schema)
 
@@ -87,13 +91,13 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, form: ShardFormat) -> CountTabl
         used, offsets = arrays.runs(arrays.reduced(keys, shards))
         return [used, *(arrays.to_blobs(x, offsets) for x in (keys.astype(form.key_type), counts.astype(np.uint32)))]
 
-    def build(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        keys = arrays.from_blobs(received["keys"], form.key_type)
-        order = np.argsort(keys)
-        keys, offsets = arrays.runs(keys[order])
-        counts = np.diff(arrays.offsets_of(arrays.from_blobs(received["counts"], np.uint32)[order])[offsets])
+    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, form.key_type), np.zeros(0, np.uint32)
+        for received in arrays.portions(batches, portion_bytes):
+            keys = np.append(keys, arrays.from_blobs(received["keys"], form.key_type))
+            keys, counts = arrays.summed(keys, np.append(counts, arrays.from_blobs(received["counts"], np.uint32)))
         data = form.write(keys, counts)
-        return pa.table([[key[0].as_py()], [data], [len(data)], [len(keys)], [counts.sum()]], schema=layout)
+        yield pa.record_batch([[key[0].as_py()], [data], [len(data)], [len(keys)], [counts.sum()]], schema=layout)
 
     sent = per_block(docs.select("text"), send, "shard long, keys binary, counts binary")
     stored = materialize(sent.groupBy("shard").applyInArrow(build, schema))

@@ -1,5 +1,6 @@
 """Sets of word shingles, and a census of how many of each document's shingles also occur elsewhere."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -37,10 +38,11 @@ def mostly_shared(texts: DataFrame, shingle_words: int, percent: int) -> DataFra
     """At least every ``doc_id`` that shares ``percent`` of its shingles with others, with the lowest one as ``anchor``.
 
     Shingles travel to shards by their hash, and credits for the shared ones travel on by their ID, both in packed rows.
-    A shingle that repeats within a block is credited there and then, and travels once without an owner, so a frequent
-    one doesn't crowd its shard. A shard knows a shingle by 32 bits; a collision can only let a document through.
+    A shingle that repeats within a block is credited there and then, and travels once without an owner. A shard takes
+    in a portion at a time and keeps each shingle once, so a frequent one doesn't fill its memory. It knows a shingle by
+    32 bits; a collision can only let a document through.
     """
-    shards = shard_count(corpus_size(texts)[1], _SHARD_TEXT_BYTES)
+    shards, portion_bytes = shard_count(corpus_size(texts)[1], _SHARD_TEXT_BYTES), arrays.PORTION_BYTES
 
     def send(rows: pa.RecordBatch, block: TextBlock) -> list:
         shingles, sizes = shingle_sets(block, shingle_words)
@@ -60,14 +62,17 @@ def mostly_shared(texts: DataFrame, shingle_words: int, percent: int) -> DataFra
             (credits, arrays.reduced(_id_hashes(credits), shards)),
         )
 
-    def credit(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        single, repeated = (arrays.from_blobs(received[name], np.uint32) for name in ("single", "repeated"))
-        seen, counts = arrays.tally(np.concatenate([single, repeated]))
-        shared = arrays.find(single, seen[counts > 1]) >= 0
-        owners = arrays.from_blobs(received["owners"], np.int64)[shared]
-        found = _credits(owners, _UNKNOWN, 1, _anchors(single[shared], key[0].as_py()))
-        credits = _merged(np.concatenate([found, arrays.from_blobs(received["credits"], _CREDIT)]))
-        return pa.table(_parcels((credits, arrays.reduced(_id_hashes(credits), shards))), ["shard", "credits"])
+    def credit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {"single": np.zeros(0, np.uint32), "owners": np.zeros(0, np.int64), "repeated": np.zeros(0, np.uint32)}
+        for received in arrays.portions(batches, portion_bytes):
+            single, owners, repeated = (np.append(x, arrays.from_blobs(received[n], x.dtype)) for n, x in held.items())
+            seen, counts = arrays.tally(np.concatenate([single, repeated, repeated]))
+            shared = arrays.find(single, seen[counts > 1]) >= 0
+            held = {"single": single[~shared], "owners": owners[~shared], "repeated": seen[counts > 1]}
+            found = _credits(owners[shared], _UNKNOWN, 1, _anchors(single[shared], key[0].as_py()))
+            credits = _merged(np.concatenate([found, arrays.from_blobs(received["credits"], _CREDIT)]))
+            onward = _parcels((credits, arrays.reduced(_id_hashes(credits), shards)))
+            yield pa.record_batch(onward, ["shard", "credits"])
 
     def settle(received: pa.Table) -> pa.Table:
         credits = _merged(arrays.from_blobs(received["credits"], _CREDIT))

@@ -14,6 +14,14 @@ def no_automatic_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def small_portions(spark, monkeypatch):
+    """Make every shard take in its rows a few at a time, as it does those of a key that every block has."""
+    monkeypatch.setattr("recordflow.llm.arrays.PORTION_BYTES", 1)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
 @pytest.fixture
 def at_scale(monkeypatch, no_automatic_broadcasts):
     """Shrink every bound, so that a small corpus is split and shuffled as a huge one would be."""

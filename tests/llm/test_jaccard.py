@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from recordflow.llm.jaccard import drop_near_duplicates, similarity_components
+from recordflow.llm.shingles import mostly_shared
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, folded_words, odd_rows, prose
 
@@ -66,6 +67,12 @@ def test_links_between_split_groups_are_all_found(spark, at_scale, size, percent
     assert Counter(rows_of(found, *COLUMNS)) == all_pairs(rows, size, percent)
 
 
+def test_the_census_finds_shingles_that_arrive_in_different_portions(spark, small_portions):
+    texts = [*(prose(i % 30, 50) for i in range(90)), *(f"{prose(i, 50)} {prose(-i, 50)}" for i in range(1, 30))]
+    found = mostly_shared(documents(spark, list(enumerate(texts))).select("doc_id", "text"), 5, 80)
+    assert rows_of(found, "doc_id") == [(i,) for i in range(90)]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose("original", 200)
     docs = documents(spark, [(3, text), (1, edited(text, 1, 0)), (2, text.upper()), *odd_rows()])

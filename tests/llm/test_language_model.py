@@ -64,6 +64,14 @@ def test_scores_equal_the_smoothing_of_rounded_counts(spark):
 
 
 def test_unigram_scores_are_exact(spark):
+    assert_unigram_scores_are_exact(spark)
+
+
+def test_counts_add_up_over_many_portions(spark, small_portions):
+    assert_unigram_scores_are_exact(spark)
+
+
+def assert_unigram_scores_are_exact(spark):
     counts = Counter(gram[2] for row in TRAINING for gram in trigrams(row[1]))
     learned = count_tokens(documents(spark, TRAINING))
     assert (learned.total, learned.distinct) == (counts.total(), len(counts))
