@@ -16,7 +16,7 @@ from recordflow.jobs.published import published_confirmations
 from recordflow.jobs.reference_store import TradingLines, export_hashes, export_json
 from recordflow.models import anomalies, fails, matching, risk, volume
 from recordflow.operators import reconciliation
-from recordflow.operators.deliveries import in_event_order
+from recordflow.operators.deliveries import in_event_order, in_priority_order
 from recordflow.operators.saved_searches import count_saved_searches
 from recordflow.operators.search import SearchFilter, search
 
@@ -149,6 +149,12 @@ def read_events(run: Run) -> None:
     run.write(in_event_order(events))
 
 
+def prioritise_events(run: Run) -> None:
+    """Number stored events with preferred publishers first (event_store, hosts, output, [region_weights])."""
+    events = event_store.EventStore(run.spark, run["event_store"]).read()
+    run.write(in_priority_order(events, run.table("hosts"), **run.optional("region_weights")))
+
+
 def train_fail_model(run: Run) -> None:
     """Learn from settled trades which ones fail (input, model)."""
     fails.train_fail_model(run.table()).save(run["model"])
@@ -209,6 +215,7 @@ JOBS = (
     stamp_events,
     load_events,
     read_events,
+    prioritise_events,
     train_fail_model,
     score_fails,
     forecast_volume,

@@ -72,9 +72,9 @@ def id_tie_breaker(event_id: Column) -> Column:
     return event_id.substr(24, 12)
 
 
-def with_priority(event_id: Column, priority: Column) -> Column:
-    """The ID with a rank from 0 to 15 as its publisher's first digit, where it settles ties in time and counter."""
-    return F.overlay(event_id, _hex_field(priority, 1, "priority"), 19)
+def with_priority(event_id: Column, priority: Column, digits: int = 1) -> Column:
+    """The ID with a rank as its publisher's first hex ``digits``, where it settles ties in time and counter."""
+    return F.overlay(event_id, _hex_field(priority, digits, "priority"), 19)
 
 
 def id_bounds(start_millis: int, end_millis: int) -> tuple[str, str]:

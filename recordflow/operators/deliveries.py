@@ -1,9 +1,13 @@
 """Events as a queue delivers them: out of order, late, more than once, and at times under a malformed ``hlc_id``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.config import ConfigError
 from recordflow.functions import event_ids
+from recordflow.functions.columns import switch
 from recordflow.functions.text import matches
 from recordflow.functions.times import epoch_millis
 from recordflow.operators.keyed import first_per_key
@@ -60,14 +64,22 @@ def decode_ids(deliveries: DataFrame, hosts: DataFrame) -> DataFrame:
     return _with_host(decoded, hosts, "host_name", "data_center")
 
 
-def in_priority_order(deliveries: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Number the distinct IDs so that preferred data centers come first where time and counter are equal."""
-    hlc_id = F.col("hlc_id")
+def in_priority_order(
+    deliveries: DataFrame, hosts: DataFrame, region_weights: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Number the distinct IDs so that preferred data centers come first where time and counter are equal.
+
+    With ``region_weights``, ``hosts`` must have a ``region``, and the priority is a whole byte: heavier regions go
+    first and those without a weight last, and the data centers' own ranks decide among equally heavy ones.
+    """
+    hlc_id, priority, columns = F.col("hlc_id"), F.coalesce("dc_priority", F.lit(LOWEST_PRIORITY)), ["dc_priority"]
+    if region_weights:
+        priority, columns = _region_rank(region_weights) * (LOWEST_PRIORITY + 1) + priority, ["region", *columns]
     ids = well_formed(deliveries).select(hlc_id).distinct().withColumn("publisher_code", event_ids.id_publisher(hlc_id))
     ranked = (
-        _with_host(ids, hosts, "dc_priority")
-        .select(hlc_id, F.coalesce("dc_priority", F.lit(LOWEST_PRIORITY)).alias("priority"))
-        .withColumn("priority_id", event_ids.with_priority(hlc_id, F.col("priority")))
+        _with_host(ids, hosts, *columns)
+        .select(hlc_id, priority.alias("priority"))
+        .withColumn("priority_id", event_ids.with_priority(hlc_id, F.col("priority"), digits=len(columns)))
     )
     return with_position(ranked, ["priority_id", "hlc_id"], "event_position")
 
@@ -134,6 +146,15 @@ def lag_quantiles(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _region_rank(weights: Mapping[str, float]) -> Column:
+    """The place of a ``region``'s weight, from 0 for the heaviest."""
+    levels = sorted(set(weights.values()), reverse=True)
+    if len(levels) > LOWEST_PRIORITY:
+        raise ConfigError(f"An event ID has room for only {LOWEST_PRIORITY} different region weights")
+    ranks = {region: levels.index(weight) for region, weight in weights.items()}
+    return F.coalesce(switch(F.col("region"), ranks), F.lit(LOWEST_PRIORITY))
+
+
 def _with_host(rows: DataFrame, hosts: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of the publisher registry. It is keyed by four hex digits, so at most 65,536 rows can match."""
     registered = hosts.where(matches(F.col("publisher_code"), event_ids.PUBLISHER_CODE))

@@ -131,6 +131,8 @@ def test_landed_events_are_read_back_by_range(shell):
     shell.run("stream-events", "stream-events")
     found = rows_of(shell.result("read-events", "read-events"), "hlc_id", "event_position", "publisher_code")
     assert found and [row[1:] for row in found] == [(position, "000A") for position in range(1, len(found) + 1)]
+    ordered = shell.result("prioritise-events", "read-events", hosts="/data/publisher_hosts.parquet")
+    assert {row[:1] for row in found} < set(rows_of(ordered, "hlc_id"))
 
 
 @pytest.mark.parametrize(

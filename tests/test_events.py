@@ -122,6 +122,18 @@ def test_priority_settles_only_ties_in_time_and_counter(spark):
     assert rows_of(ordered, "event_position", "hlc_id") == list(enumerate(expected, 1))
 
 
+def test_a_heavier_region_goes_before_a_better_data_center(spark):
+    registry = [("000A", "west", 0), ("000B", "east", 9), ("000C", "north", 3), ("000D", None, 0)]
+    hosts = table(spark, "publisher_code string, region string, dc_priority int", registry)
+    ids = [event_id(1, 0, f"000{letter}") for letter in "CBADE"]
+    queue = table(spark, "queue_deliveries", [delivery(index, hlc_id) for index, hlc_id in enumerate(ids)])
+    ordered = deliveries.in_priority_order(queue, hosts, {"east": 2.5, "north": 2.5, "west": 1})
+    expected = list(zip(range(1, 6), ids, [0x03, 0x09, 0x10, 0xF0, 0xFF]))
+    assert rows_of(ordered, "event_position", "hlc_id", "priority") == expected
+    with pytest.raises(ConfigError, match="region weights"):
+        deliveries.in_priority_order(queue, hosts, {f"region{weight}": weight for weight in range(16)})
+
+
 def test_a_null_payload_conflicts_with_everything_but_null(spark):
     kept = [("a", None), ("b", None), ("c", "x"), ("d", "x"), ("e", "x")]
     replays = [("a", None), ("b", ""), ("c", "x"), ("c", None), ("d", "x")]
