@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.config import ConfigError
+from recordflow.session import spark_settings
 from recordflow.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,6 +67,17 @@ def broadcast_within_bound(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
+    """Compute each key's first ``count`` rows by ``order``, with their ``rank`` from 1.
+
+    Every task drops all but its own first rows before the shuffle, so a large key never meets in one task. Spark does
+    that only for counts up to a limit, which is set to ``count`` here.
+    """
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    with spark_settings(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)}):
+        return materialize(ranked.where(F.col("rank") <= count))
+
+
 def in_lanes(
     dealt: DataFrame, copied: DataFrame, key: Sequence[str], lane: str, share: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,13 +10,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import find, owners_of, tally
 from recordflow.llm.blocks import TextBlock, per_block, per_text
-from recordflow.llm.frames import require
-from recordflow.sources.workspace import materialize
+from recordflow.llm.frames import require, top_per_key
 
 UNDETERMINED = "und"
 
@@ -59,8 +58,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
 
     labelled = docs.select("lang", "text").where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
     counts = per_block(labelled, count, "lang string, gram long, n long").groupBy("lang", "gram").sum("n")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
-    profiles = materialize(counts.select("lang", "gram", rank.alias("rank")).where(F.col("rank") <= size))
+    profiles = top_per_key(counts.toDF("lang", "gram", "n"), ["lang"], [F.desc("n"), "gram"], size)
     cells = profiles.agg(F.count_distinct("lang") * F.count_distinct("gram")).first()[0]
     require(2 * cells <= MAX_MODEL_BYTES, "The profiles are too large to broadcast: use fewer languages or n-grams")
 

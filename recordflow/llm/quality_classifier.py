@@ -11,12 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm import arrays
 from recordflow.llm.blocks import GAP, TextBlock, ngram_hashes, per_text
-from recordflow.llm.frames import label_sample, require
+from recordflow.llm.frames import label_sample, require, top_per_key
 from recordflow.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from recordflow.operators.keyed import first_per_key
 from recordflow.sources.workspace import materialize
@@ -186,6 +186,5 @@ def _pseudo_labels(unlabelled: DataFrame, models: list[ViewModel], count: int, c
         .where(F.abs("log_odds") >= float(np.log(confidence / (1 - confidence))))
         .withColumn("label", (F.col("log_odds") > 0).cast("int"))
     )
-    rank = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(F.abs("log_odds").desc(), "doc_id"))
-    named = sure.withColumn("rank", rank).where(F.col("rank") <= count).toArrow()
-    return named.sort_by([("label", "ascending"), ("rank", "ascending")])
+    named = top_per_key(sure, ["teacher", "label"], [F.abs("log_odds").desc(), "doc_id"], count)
+    return named.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])

@@ -46,6 +46,12 @@ def test_a_join_side_is_broadcast_only_within_the_bound(spark, no_automatic_broa
     assert "Broadcast" not in plan_of(rows.join(frames.join_side(rows, frames.BROADCAST_BYTES // 99), "id"))
 
 
+def test_a_long_top_list_is_still_cut_before_the_shuffle(spark, written_plans):
+    top = frames.top_per_key(spark.range(9000).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2000)
+    assert rows_of(top, "id", "rank") == [(i, (9001 - i) // 2) for i in range(5000, 9000)]
+    assert "WindowGroupLimit" in written_plans[0].partition("Exchange")[2]
+
+
 def test_lanes_split_a_hot_key_and_keep_every_pairing(spark):
     dealt = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, -1).otherwise(F.col("id") % 100))
     spread, copied = frames.in_lanes(dealt, dealt.select("key").distinct(), ["key"], "lane", F.lit(0.01), "id")
