@@ -2,7 +2,7 @@
 
 The counts lie in shards of bounded size, whose number grows with the corpus. While all shards together measure under a
 bound they are broadcast, as files that an executor's workers map into memory and so share. Beyond the bound each
-parcel of documents sends its distinct keys to the shards instead, with the same results.
+block of documents sends its distinct keys to the shards instead, with the same results.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +16,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from recordflow.functions.numbers import div
 from recordflow.llm import arrays
 from recordflow.llm.blocks import TextBlock, arrow_layout, block_slices, per_block, per_text
-from recordflow.llm.frames import corpus_size, in_lanes, shard_count
+from recordflow.llm.frames import beside_texts, corpus_size, in_lanes, shard_count
 from recordflow.sources.hadoop import HadoopPath
 from recordflow.sources.workspace import materialize, new_folder
 
@@ -32,6 +33,7 @@ PARCEL_ROWS = 1024
 _FILE_BYTES = 64 << 20
 _HEADER, _HEADER_BYTES, _ENDING = "%16d%16d", 32, "\n" * 8
 
+# Gives the keys of a block, at least one for each of its texts.
 KeysOf = Callable[[TextBlock], np.ndarray]
 
 
@@ -162,46 +164,56 @@ def _read(form: ShardFormat, shard: bytes | memoryview | None, keys: np.ndarray)
 def _by_shuffle(
     docs: DataFrame, table: CountTable, summarise: Callable[[TextBlock, np.ndarray], Sequence], schema: str
 ) -> DataFrame:
-    """``with_counts`` for a table of any size: parcels of documents ask the shards for their keys."""
-    keys_of, form, shards = table.keys_of, table.form, table.shard_count
-    schemas = "parcel long, shard long, keys binary", "parcel long, keys binary, counts binary", f"row long, {schema}"
+    """``with_counts`` for a table of any size.
+
+    Each run of consecutive rows, named by its first ``row``, asks the shards for its distinct keys. Only the counts
+    come back, in the order of the keys, and meet the texts in parcels of rows. The texts cross one shuffle for that.
+    """
+    keys_of, form, shards, parcel_rows = table.keys_of, table.form, table.shard_count, PARCEL_ROWS
+    schemas = "row long, shard long, keys binary", "row long, shard long, counts binary", f"row long, {schema}"
     requests_layout, answers_layout, results_layout = map(arrow_layout, schemas)
 
-    def blocks(parcel: pa.Table) -> Iterator[tuple[slice, TextBlock]]:
-        return ((part, TextBlock(parcel["text"][part])) for part in block_slices(parcel["text"]))
-
-    def ask(key: tuple[pa.Scalar, ...], parcel: pa.Table) -> pa.Table:
-        keys = arrays.tally(np.concatenate([keys_of(block) for _, block in blocks(parcel)]))[0]
-        used, offsets = arrays.runs(arrays.reduced(keys, shards))
-        return pa.table([pa.repeat(key[0], len(used)), used, arrays.to_blobs(keys, offsets)], schema=requests_layout)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (run for batch in batches for run in _consecutive_runs(batch, parcel_rows)):
+            keys = arrays.tally(keys_of(TextBlock(run["text"])))[0]
+            used, offsets = arrays.runs(arrays.reduced(keys, shards))
+            blobs = arrays.to_blobs(keys.astype(form.key_type), offsets)
+            yield pa.record_batch([pa.repeat(run["row"][0], len(used)), used, blobs], schema=requests_layout)
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        data = shard["data"][0].as_py() if len(shard) else None
-        counts = _read(form, data, arrays.from_blobs(asked["keys"], np.uint64))
-        offsets = arrays.offsets_of(asked["size"].to_numpy() // 8)
-        return pa.table([asked["parcel"], asked["keys"], arrays.to_blobs(counts, offsets)], schema=answers_layout)
+        keys = arrays.from_blobs(asked["keys"], form.key_type)
+        counts = _read(form, shard["data"][0].as_py() if len(shard) else None, keys)
+        offsets = arrays.offsets_of(asked["size"].to_numpy() // keys.itemsize)
+        return pa.table([asked["row"], asked["shard"], arrays.to_blobs(counts, offsets)], schema=answers_layout)
 
     def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = arrays.from_blobs(answers["keys"], np.uint64)
-        order = np.argsort(keys)
-        keys, counts = keys[order], arrays.from_blobs(answers["counts"], np.float64)[order]
-        results = [
-            [parcel["row"][part], *summarise(block, counts[np.searchsorted(keys, keys_of(block))])]
-            for part, block in blocks(parcel)
-        ]
+        parcel, answers = parcel.sort_by("row"), answers.sort_by([("row", "ascending"), ("shard", "ascending")])
+        firsts, offsets = arrays.runs(answers["row"].to_numpy())
+        bounds, results = [*np.searchsorted(parcel["row"].to_numpy(), firsts), len(parcel)], []
+        for (first, end), (low, high) in zip(pairwise(bounds), pairwise(offsets)):
+            block, counts = TextBlock(parcel["text"][first:end]), arrays.from_blobs(answers["counts"][low:high], float)
+            places = np.unique(keys_of(block), return_inverse=True)[1]
+            results.append([parcel["row"][first:end], *summarise(block, counts[places])])
         return pa.concat_tables(pa.table(columns, schema=results_layout) for columns in results)
 
-    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    def in_parcels(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("parcel", div(F.col("row"), parcel_rows)).groupBy("parcel")
 
-    def parcels() -> GroupedData:
-        parcel = (F.col("row") - F.col("row") % PARCEL_ROWS).alias("parcel")
-        return numbered.select(parcel, "row", "document.text").groupBy("parcel")
-
-    requests = materialize(parcels().applyInArrow(ask, schemas[0]).withColumn("size", F.length("keys")))
-    requests, held = in_lanes(requests, table.shards, ["shard"], "lane", F.col("size") / REQUEST_BYTES, "parcel")
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    texts = numbered.select("row", "document.text")
+    requests = materialize(texts.mapInArrow(ask, schemas[0]).withColumn("size", F.length("keys")))
+    requests, held = in_lanes(requests, table.shards, ["shard"], "lane", F.col("size") / REQUEST_BYTES, "row")
     answers = requests.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane")).applyInArrow(answer, schemas[1])
-    results = parcels().cogroup(answers.groupBy("parcel")).applyInArrow(finish, schemas[2])
+    results = in_parcels(texts).cogroup(in_parcels(materialize(answers))).applyInArrow(finish, schemas[2])
     document = F.col("document")
     for name in results_layout.names[1:]:
         document = document.withField(name, F.col(name))
-    return numbered.join(results, "row").select(document.alias("document")).select("document.*")
+    return numbered.join(beside_texts(results), "row").select(document.alias("document")).select("document.*")
+
+
+def _consecutive_runs(batch: pa.RecordBatch, parcel_rows: int) -> list[pa.RecordBatch]:
+    """Cut ``batch`` wherever its row numbers skip, a parcel ends or a block is full."""
+    numbers = batch["row"].to_numpy()
+    starts = arrays.changes(numbers - np.arange(len(batch))) | arrays.changes(numbers // parcel_rows)
+    starts[[part.start for part in block_slices(batch["text"])]] = True
+    return [batch[first:end] for first, end in pairwise([*np.flatnonzero(starts), len(batch)])]
