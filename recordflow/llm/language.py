@@ -7,6 +7,7 @@ sum, over its own profile, of how far each n-gram is out of place in the languag
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -70,42 +71,51 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
     return LanguageProfiles(languages.tolist(), grams, ranks, size)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles, document_grams: int = 300) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, profiles: LanguageProfiles, document_grams: int = 300, tolerance: float = 0.1
+) -> DataFrame:
     """Add the nearest language, ``lang_pred``, and a ``score`` from 0 (no n-gram in common) to 1 (the same ranks).
 
+    ``candidates`` are all languages that score within ``tolerance`` of that, as several do for a mixed text.
+
     Only ``text`` is read. Its ``document_grams`` most frequent n-grams are compared, and one that a language's profile
     lacks is as far out of place as that profile is long. Ties go to the language that sorts first. A text that is null
-    or has no letter, and any text if nothing was learned, is ``und`` with score 0. All rows and columns stay; columns
-    with the two names are replaced.
+    or has no letter, and any text if nothing was learned, is ``und`` with score 0 and no candidates. All rows and
+    columns stay, repeated rows too; columns with the three names are replaced. An empty table stays empty.
     """
-    require(document_grams >= 1, "document_grams must be positive")
+    require(document_grams >= 1 and tolerance >= 0, "document_grams must be positive, and the tolerance not negative")
     shared = docs.sparkSession.sparkContext.broadcast((profiles.grams, profiles.ranks, _letters()))
     languages, penalty = profiles.languages, profiles.size
 
-    def nearest(text: bytes) -> tuple[str, float]:
+    def nearest(text: bytes) -> tuple[str, float, list[str]]:
         known, ranks, letters = shared.value
         grams, counts = tally(_grams(text, letters))
         if not len(grams) or not languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, []
         order = grams - (counts << 32)
         if len(order) > document_grams:
             order = np.partition(order, document_grams)[:document_grams]
         theirs = ranks[find(np.sort(order) & 0xFFFFFFFF, known)]
         shifts = np.minimum(np.abs(theirs - np.arange(len(order))[:, None]), penalty)
-        distances = np.where(theirs < 0, penalty, shifts).sum(axis=0)
-        return languages[distances.argmin()], 1 - distances.min() / (penalty * len(order))
+        scores = 1 - np.where(theirs < 0, penalty, shifts).sum(axis=0) / (penalty * len(order))
+        best = scores.argmax()
+        return languages[best], scores[best], list(compress(languages, scores >= scores[best] - tolerance))
 
     def identify(block: TextBlock) -> list:
         return [list(column) for column in zip(*map(nearest, block.texts))]
 
-    found = per_text(F.when(F.col("text").rlike(r"\p{L}"), F.col("text")), identify, "lang string, score double")
-    return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    found = per_text(lettered, identify, "lang_pred string, score double, candidates array<string>")
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "candidates")})
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2) -> DataFrame:
-    """The rows that score at least ``min_score`` for a language that their ``lang``, if any, agrees with."""
+    """The rows that score at least ``min_score`` and whose ``lang``, if they have one, is among their candidates.
+
+    A text that quotes another language at length thus stays, and one that is plainly in another language goes.
+    """
     identified = identify_languages(docs.select("text", "lang", F.struct("*").alias("document")), profiles)
-    agreed = (F.col("lang_pred") != UNDETERMINED) & (F.coalesce("lang", "lang_pred") == F.col("lang_pred"))
+    agreed = F.array_contains("candidates", F.coalesce("lang", "lang_pred"))
     return identified.where(agreed & (F.col("score") >= min_score)).select("document.*")
 
 

@@ -47,6 +47,12 @@ def test_unknown_and_misdeclared_languages_are_rejected(spark, profiles):
     assert rows_of(keep_identified(docs, profiles)) == rows_of(docs.where("doc_id <= 2"))
 
 
+def test_a_text_in_two_languages_may_claim_either(spark, profiles):
+    text = f"{prose('own', 300, 'aa')} {prose('quoted', 300, 'bb')}"
+    docs = documents(spark, [(i, text, lang) for i, lang in enumerate(SYLLABLES)])
+    assert rows_of(keep_identified(docs, profiles), "lang") == [("aa",), ("bb",)]
+
+
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [])
     assert identify_languages(nothing, profiles).collect() == []
