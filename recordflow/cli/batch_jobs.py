@@ -17,6 +17,7 @@ from recordflow.jobs.reference_store import TradingLines, export_hashes, export_
 from recordflow.models import anomalies, fails, matching, risk, volume
 from recordflow.operators import reconciliation
 from recordflow.operators.deliveries import in_event_order, in_priority_order
+from recordflow.operators.rates import funding_needs
 from recordflow.operators.saved_searches import count_saved_searches
 from recordflow.operators.search import SearchFilter, search
 
@@ -121,6 +122,11 @@ def net_trades(run: Run) -> None:
     clear_trades(run.table(), run.reference_data().lines(), run["output"])
 
 
+def plan_funding(run: Run) -> None:
+    """Total the obligations from net-trades in the reporting currency (input, output, rates, [max_age_days])."""
+    run.write(funding_needs(run.table(), run.table("rates"), **run.optional("max_age_days")))
+
+
 def reconcile(run: Run) -> None:
     """Compare trades with the published confirmations (as ingest, and input, output)."""
     run.write(reconciliation.reconcile(run.table(), published_confirmations(run.ingestion())))
@@ -210,6 +216,7 @@ JOBS = (
     enrich_trades,
     enrich_from_cache,
     net_trades,
+    plan_funding,
     reconcile,
     match_confirmations,
     stamp_events,

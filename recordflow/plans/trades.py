@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from recordflow.jobs.clearing import clear_trades
 from recordflow.jobs.line_cache import enrich_from_cache
 from recordflow.operators import lookups, trade_reports
+from recordflow.operators.netting import net_obligations, screened_trades
 from recordflow.operators.positions import closing_prices, typed_positions, valued_positions
+from recordflow.operators.rates import funding_needs
 from recordflow.operators.reconciliation import reconcile, typed_confirmations
 from recordflow.operators.records import ALT_SCHEMES, ID_LISTS, canonical_records, reverse_pointers, with_joined_ids
 from recordflow.plans.feeds import clean_cells
@@ -78,6 +80,12 @@ def net_settlement_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     return clear_trades(_feed(spark, data_dir), trading_lines(spark, data_dir), new_folder(spark, "clearing"))
 
 
+def settlement_funding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is to be paid to and received from each counterparty per day, over all currencies, in the reporting one."""
+    obligations = net_obligations(screened_trades(_feed(spark, data_dir), trading_lines(spark, data_dir)))
+    return funding_needs(obligations, read_input(spark, data_dir, "exchange_rates"))
+
+
 def settlement_fails_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and for how much, each counterparty failed to settle, month by month."""
     return trade_reports.settlement_fails(_feed(spark, data_dir))

@@ -83,6 +83,19 @@ WHERE status = 'resolved' AND counterparty IS NOT NULL AND currency IS NOT NULL
   AND side IN ('BUY', 'SELL') AND quantity > 0 AND price > 0
 GROUP BY ALL"""
 
+SETTLEMENT_FUNDING_REPORT = f"""
+WITH payments AS (
+    SELECT counterparty, currency, settle_date, sum(net_cash)::DECIMAL(25, 4) AS cash
+    FROM ({NET_SETTLEMENT_OBLIGATIONS}) GROUP BY ALL),
+converted AS (
+    SELECT counterparty, settle_date, if(settle_date - rate_date <= 7, cash * rate, NULL) AS worth
+    FROM payments p ASOF LEFT JOIN (SELECT DISTINCT * FROM exchange_rates WHERE rate > 0) r
+        ON p.currency = r.currency AND settle_date >= rate_date)
+SELECT counterparty, settle_date, count(*) AS currencies, count(*) - count(worth) AS unconverted_currencies,
+       coalesce(sum(-worth) FILTER (worth < 0), 0)::DECIMAL(38, 4) AS to_pay,
+       coalesce(sum(worth) FILTER (worth > 0), 0)::DECIMAL(38, 4) AS to_receive
+FROM converted GROUP BY ALL"""
+
 SETTLEMENT_FAILS_REPORT = """
 WITH today AS (SELECT max(least(traded_at, received_at))::DATE FROM trade_feed WHERE traded_at IS NOT NULL)
 SELECT date_trunc('month', settle_date)::DATE AS settle_month, counterparty, currency, count(*) AS trade_count,

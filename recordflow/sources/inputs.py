@@ -42,6 +42,7 @@ SCHEMAS = {
     "queue_deliveries": """
         delivery_id bigint, hlc_id string, broker string, channel string, delivered_at timestamp_ntz,
         order_ref string, event_type string, payload string""",
+    "exchange_rates": "currency string, rate_date date, rate decimal(12,6)",
 }
 
 

@@ -118,6 +118,12 @@ def test_jobs_build_on_the_reference_data(shell):
     assert shell.spark.read.json(shell.path("export/documents")).count() == built.records().count()
 
 
+def test_netted_trades_are_totalled_in_one_currency(shell, prepared):
+    shell.run("net-trades", input=TRADES, output="/warehouse/cleared", **prepared)
+    needs = shell.result("plan-funding", input="/warehouse/cleared/obligations", rates="/data/exchange_rates.parquet")
+    assert not needs.where("to_pay > 0").isEmpty()
+
+
 def test_models_are_trained_and_applied(shell, prepared):
     scored = shell.result("score-fails", input=TRADES, **prepared)
     assert all(0 < probability < 1 for (probability,) in rows_of(scored, "fail_probability"))

@@ -86,6 +86,7 @@ DEFINITIONS = {
     trades.market_turnover_report: trades_sql.MARKET_TURNOVER_REPORT,
     trades.reconcile_confirmations: trades_sql.RECONCILE_CONFIRMATIONS,
     trades.net_settlement_obligations: trades_sql.NET_SETTLEMENT_OBLIGATIONS,
+    trades.settlement_funding_report: trades_sql.SETTLEMENT_FUNDING_REPORT,
     trades.settlement_fails_report: trades_sql.SETTLEMENT_FAILS_REPORT,
     trades.value_positions: trades_sql.VALUE_POSITIONS,
     events.stamp_publisher_events: events_sql.STAMP_PUBLISHER_EVENTS,

@@ -8,6 +8,7 @@ import pytest
 from recordflow.jobs.clearing import clear_trades
 from recordflow.operators import lookups, trade_reports
 from recordflow.operators.positions import closing_prices, valued_positions
+from recordflow.operators.rates import funding_needs
 from recordflow.operators.reconciliation import reconcile, typed_confirmations
 from recordflow.operators.sheets import current_lines
 from recordflow.sources.workspace import materialize
@@ -121,3 +122,14 @@ def test_every_trade_is_netted_or_set_aside(spark, lines, tmp_path):
     netted = clear_trades(table(spark, "trade_feed", feed * 2), lines, str(tmp_path))
     assert rows_of(netted) == [("c", "E1", "XKA", date(2025, 1, 3), 2, 0, Decimal("19.999"), Decimal("20.001"))]
     assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside"), "trade_id", "reason") == list(enumerate(faults))
+
+
+def test_cash_is_converted_at_the_last_usable_rate_unless_that_is_stale(spark):
+    quoted = [("XKA", 1, "1"), ("XKB", 1, "2"), ("XKB", 1, "2"), ("XKB", 2, "0"), ("XKB", 4, "0.5")]
+    due = [("XKA", 3, 7), ("XKB", 3, -10), ("XKB", 3, 4), ("XKB", 6, 8), ("XKB", 7, 8), ("XKC", 6, 1)]
+    quotes = table(spark, "exchange_rates", [(name, date(2025, 1, day), Decimal(rate)) for name, day, rate in quoted])
+    schema = "counterparty string, currency string, settle_date date, net_cash decimal(38,4)"
+    obligations = table(spark, schema, [("c", name, date(2025, 1, day), Decimal(cash)) for name, day, cash in due])
+    columns = ("day(settle_date)", "currencies", "unconverted_currencies", "to_pay", "to_receive")
+    expected = [(3, 2, 0, 12, 7), (6, 2, 1, 0, 4), (7, 1, 1, 0, 0)]
+    assert rows_of(funding_needs(obligations, quotes, max_age_days=2), *columns) == expected
