@@ -11,7 +11,7 @@ from recordflow.config import ConfigError
 from recordflow.functions import event_ids
 from recordflow.functions.times import EPOCH, MILLISECOND, as_utc
 from recordflow.operators.clock import stamp
-from recordflow.operators.deliveries import first_deliveries, malformed, well_formed
+from recordflow.operators.deliveries import DELIVERY_ORDER, malformed, well_formed
 from recordflow.operators.keyed import first_per_key
 from recordflow.sources.tables import DatedTable, UpsertTable
 from recordflow.sources.workspace import write_parquet
@@ -29,7 +29,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.events = DatedTable(spark, f"{path}/events", key="hlc_id", date="event_date")
+        self.events = DatedTable(spark, f"{path}/events", key="hlc_id", date="event_date", first_by=DELIVERY_ORDER)
         once = partial(first_per_key, key=["delivery_id"], order=["commit"])
         self.set_aside = UpsertTable(spark, f"{path}/malformed", once)
 
@@ -41,7 +41,7 @@ class EventStore:
         hlc_id = F.col("hlc_id")
         dated = well_formed(deliveries).withColumn("event_date", event_ids.id_date(hlc_id))
         decoded = {"publisher_code": event_ids.id_publisher(hlc_id), "event_time": event_ids.id_time(hlc_id)}
-        self.events.append(first_deliveries(self.events.unseen(dated)).withColumns(decoded), label)
+        self.events.append(self.events.unseen(dated).withColumns(decoded), label)
         self.set_aside.upsert(malformed(deliveries), label)
 
     def read(

@@ -13,29 +13,29 @@ from pyspark.sql import functions as F
 from recordflow.functions import event_ids
 from recordflow.functions.columns import quoted
 from recordflow.functions.times import epoch_millis
-from recordflow.operators.keyed import last_per_key, look_up
+from recordflow.operators.keyed import first_per_key, last_per_key, look_up
 from recordflow.operators.ordered import Running, with_position, with_running
 
 CLOCK_COLUMNS = ("publisher_code", "hlc_ms", "counter")
 
+_TIMING = ("event_id", "publisher_code", "seq", "clock_time")
+
 
 def stamp(events: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
     """Each distinct event with its ``hlc_ms``, ``counter`` and ``hlc_id``.
 
     Pass the ``last_clocks`` of earlier events to carry on from them. A value that overflows its field of the ID, such
-    as a counter above 65535, stops the job.
+    as a counter above 65535, stops the job. The clocks run on four narrow columns, so the others cross one shuffle.
     """
-    readings = _readings(events)
+    readings = _readings(events.select(*_TIMING))
     if clocks is not None:
-        # A stored clock joins its publisher's events as a first reading without seq, and is dropped again below.
+        # A stored clock joins its publisher's events as a first reading without seq, and matches no event below.
         stored = clocks.select(*CLOCK_COLUMNS).withColumnsRenamed({"hlc_ms": "reading", "counter": "head_start"})
         readings = readings.unionByName(stored, allowMissingColumns=True)
     hlc_id = event_ids.hlc_id(F.col("hlc_ms"), F.col("counter"), F.col("publisher_code"), F.col("event_id"))
-    return (
-        _run_clocks(readings)
-        .where("event_id IS NOT NULL")
-        .select(*map(quoted, events.columns), "hlc_ms", F.col("counter").cast("int"), hlc_id.alias("hlc_id"))
-    )
+    ids = _run_clocks(readings).select("event_id", "hlc_ms", "counter")
+    stamped = first_per_key(events, ["event_id"], ["event_id"]).join(ids, "event_id")
+    return stamped.select(*map(quoted, events.columns), "hlc_ms", F.col("counter").cast("int"), hlc_id.alias("hlc_id"))
 
 
 def last_clocks(stamped: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def timestamp_ties(events: DataFrame) -> DataFrame:
 
 def clock_skew(events: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per publisher, how often and how far its clock ran backward and how high its counter climbed."""
-    readings = _readings(events.select("event_id", "publisher_code", "seq", "clock_time"))
+    readings = _readings(events.select(*_TIMING))
     reading, hlc_ms = F.col("reading"), F.col("hlc_ms")
     clocks = _run_clocks(readings, previous=Running("last", reading, earlier_only=True))
     report = clocks.groupBy("publisher_code").agg(

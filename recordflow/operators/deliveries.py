@@ -15,6 +15,8 @@ from recordflow.operators.ordered import Running, with_position, with_running
 
 LOWEST_PRIORITY = 15
 
+DELIVERY_ORDER = ("delivered_at", "delivery_id")
+
 _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -37,12 +39,12 @@ def lag_ms() -> Column:
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """The earliest delivery of each ID."""
-    return first_per_key(deliveries, ["hlc_id"], ["delivered_at", "delivery_id"])
+    return first_per_key(deliveries, ["hlc_id"], DELIVERY_ORDER)
 
 
 def latest_per_order(deliveries: DataFrame) -> DataFrame:
     """For each ``order_ref``, the earliest delivery of its greatest ID."""
-    return first_per_key(deliveries, ["order_ref"], [F.desc("hlc_id"), "delivered_at", "delivery_id"])
+    return first_per_key(deliveries, ["order_ref"], [F.desc("hlc_id"), *DELIVERY_ORDER])
 
 
 def in_event_order(events: DataFrame) -> DataFrame:

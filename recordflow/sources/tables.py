@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.config import ConfigError
+from recordflow.operators.keyed import first_per_key
 from recordflow.sources.hadoop import HadoopPath, last_numbered
 
 logger = logging.getLogger(__name__)
@@ -226,13 +227,15 @@ class DatedTable(Table):
     """A table that holds each ``key`` once, in a folder per ``date`` and sorted by key inside.
 
     All rows with one key must have the same, non-null date. A repeat is then recognised however late it comes, by
-    reading only the key column of the dates and key range that a batch touches.
+    reading only the key column of the dates and key range that a batch touches. Given columns ``first_by``, a write
+    may repeat a key, and stores its first row by those in the same shuffle that sorts the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, date: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, date: str, first_by: Sequence[str] = ()):
         super().__init__(spark, path)
         self._key = key
         self._date = date
+        self._first_by = first_by
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet."""
@@ -247,5 +250,7 @@ class DatedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Ranges spread a busy date over many tasks, and give each file a narrow span of keys for readers to skip by.
-        arranged = rows.repartitionByRange(self._date, self._key).sortWithinPartitions(self._date, self._key)
-        return arranged.write.partitionBy(self._date)
+        order = [self._date, self._key]
+        ranges = rows.repartitionByRange(*order)
+        chosen = first_per_key(ranges, order, self._first_by) if self._first_by else ranges
+        return chosen.sortWithinPartitions(*order).write.partitionBy(self._date)

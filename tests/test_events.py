@@ -11,6 +11,7 @@ from recordflow.functions.times import epoch_millis
 from recordflow.jobs.event_store import EventStore
 from recordflow.operators import clock, deliveries
 from recordflow.session import spark_settings
+from recordflow.sources.workspace import materialize
 from tests.helpers import at_millis, delivery, event_id, plan_of, rows_of, table
 
 DAY = 86_400_000
@@ -68,6 +69,12 @@ def test_the_counter_may_fill_its_field_but_not_overflow_it(spark):
         highest_id(65537)
 
 
+def test_the_clocks_run_without_the_payloads(spark, written_plans):
+    stamped = clock.stamp(materialize(events(spark, [(1, "000A", 1, 5)] * 2)))
+    assert "payload" not in written_plans[-1]
+    assert rows_of(stamped, "event_id", "payload", "hlc_ms") == [(1, None, 5)]
+
+
 def test_a_ulid_holds_its_time_and_its_whole_key(spark):
     rows = [(key, "000A", 1, ms) for key, ms in [(0, 0), (-1, 31), (2**63 - 1, 2**40), (-(2**63), 2**40), (7, 2**40)]]
     identified = clock.with_ulids(events(spark, rows))
@@ -97,6 +104,12 @@ def test_the_store_keeps_first_deliveries_and_sets_malformed_ids_aside(spark, tm
     assert store.set_aside.read().count() == len(damaged)
 
 
+def test_payloads_cross_one_shuffle_on_their_way_into_the_store(spark, tmp_path, written_plans):
+    queue = table(spark, "queue_deliveries", [delivery(index, event_id(index % 3)) for index in range(9)])
+    EventStore(spark, str(tmp_path)).load(queue)
+    assert written_plans[0].count("Exchange") == 1
+
+
 def test_a_range_includes_its_end_milliseconds_and_prunes_the_store(spark, tmp_path):
     fields = [(DAY - 1, 0xFFFF), (DAY,), (DAY + 1, 0, "000B"), (DAY + 2, 0xFFFF), (DAY + 3,)]
     ids = [event_id(*each) for each in fields]
