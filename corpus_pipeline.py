@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 Parquet to the session's shared folder and read again, so a lost executor never costs more than a part of one stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,12 @@ from recordflow.llm.jaccard import drop_near_duplicates
 from recordflow.llm.language import keep_identified, learn_profiles
 from recordflow.llm.queries import read_corpus, training_mix, training_pieces
 from recordflow.llm.substrings import remove_repeated_passages
-from recordflow.sources.workspace import materialize
+from recordflow.session import build_session
+from recordflow.sources.workspace import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that resemble no language of the corpus, or another one than they claim."""
+    """Drop the documents that resemble no language of the corpus, or plainly another one than they claim."""
     return keep_identified(docs, learn_profiles(docs))
 
 
@@ -60,3 +64,19 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit supplies one")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -111,6 +111,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
+def test_the_command_line_stores_the_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main([data_folder("sf0.001"), str(tmp_path / "pieces")])
+    assert share(spark.read.parquet(str(tmp_path / "pieces")), "length(ids) = 4 * length") == 1
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
