@@ -1,7 +1,8 @@
 """Turning texts into token IDs with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched
+from collections.abc import Sequence
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,20 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the words that it meets first, with their IDs, until they take this much memory.
 REMEMBERED_BYTES = 48 << 20
 
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 1000, 64
 _PROBE = " It's  2\tplain words,\nplain  words \r\n(été) "
+_PROBE_PARTS = ["It's", "2", "plain", "words", ",", "plain", "words", "(été)"]
+
+# Signs that are encoded apart from the letters before them.
+_SIGNS = "!#$%&)*,.:;?"
 
 
 class Encoder:
     """Encodes texts without special tokens.
 
-    A tokenizer that drops white space gives a text the IDs of its words, one after another. Each distinct word then
-    needs encoding only once, which is several times faster. Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space and parts letters from signs gives a text the IDs of those parts, one after
+    another. Each distinct part then needs encoding only once, which is several times faster. Any other tokenizer is
+    given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,8 +37,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(suffix) and self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE_PARTS))]
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,28 +51,56 @@ class Encoder:
             return _flattened(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids, offsets = _flattened(self._remembered(coded.dictionary).take(coded.indices))
+        parts = pa.concat_arrays(_parted(coded.dictionary)).dictionary_encode()
+        found, count = self._remembered(parts.dictionary).take(parts.indices), len(coded.dictionary)
+        whole = pc.binary_join_element_wise(found[:count], found[count:], pa.scalar(b"", found.type))
+        ids, offsets = _flattened(whole.take(coded.indices))
         return ids, offsets[offsets_of(words.value_lengths().to_numpy())]
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+    def _encoded(self, texts: Sequence[str]) -> list[bytes]:
         return [
             np.array(encoding.ids, ID_TYPE).tobytes()
             for some in batched(texts, _TEXTS_AT_ONCE)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
+    def _encoded_letters(self, words: Sequence[str]) -> list[bytes]:
+        """The IDs of words of letters alone. It is faster to encode them as one text and cut it at the word ends."""
+        [joined] = self._encoded([" ".join(words)])
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(joined, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return self._encoded(words)
+        return [joined[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
     def _remembered(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._known["word"], value_set=distinct)
         known = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), known)
+        lettered = pc.utf8_is_alpha(distinct.take(missing)).to_numpy(zero_copy_only=False)
+        missing, count = np.concatenate([missing[lettered], missing[~lettered]]), lettered.sum()
         words = distinct.take(missing)
-        fresh = pa.table([words, self._encoded(words.to_pylist())], schema=self._known.schema)
+        batches = batched(words[:count].to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ids = [*chain.from_iterable(map(self._encoded_letters, batches)), *self._encoded(words[count:].to_pylist())]
+        fresh = pa.table([words, ids], schema=self._known.schema)
         found = pa.concat_tables([self._known.filter(places.is_valid()), fresh])
         if len(fresh) and self._known.nbytes < REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, fresh])
         return found["ids"].combine_chunks().take(np.argsort(np.concatenate([known, missing])))
 
 
+def _parted(words: pa.Array) -> list[pa.Array]:
+    """Each word's letters and the signs after them. A word of any other shape stays whole, with nothing after it.
+
+    The last letter must be ASCII, since others may be normalised to end in an accent, which joins the signs.
+    """
+    trimmed = pc.ascii_rtrim(words, _SIGNS)
+    plain = pc.and_(pc.utf8_is_alpha(trimmed), pc.ascii_is_alpha(pc.utf8_slice_codeunits(trimmed, -1)))
+    heads = pc.if_else(plain, trimmed, words)
+    signed = pc.not_equal(heads, words)
+    signs = pc.replace_substring_regex(words.filter(signed), f"^[^{_SIGNS}]+", "", max_replacements=1)
+    return [heads, pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), signed, signs)]
+
+
 def _flattened(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets_of(pc.binary_length(blobs).to_numpy() // ID_TYPE.itemsize)
     return np.frombuffer(blobs.buffers()[2] or b"", ID_TYPE, offsets[-1]), offsets

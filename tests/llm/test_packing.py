@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from recordflow.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 from recordflow.llm.tokens import Encoder
 from tests.helpers import rows_of
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -50,6 +50,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_that_are_encoded_together_keep_their_own_ids():
+    encoder, tokenizer = encoders(BY_WORD)
+    texts = [f"{prose(i, 300, lang).title()} İstanbul, Aİ. ΟΔΟΣ. a!? a1. ?! b:)" for i, lang in enumerate(SYLLABLES)]
+    expected = [number for text in texts for number in tokenizer.encode(text, add_special_tokens=False).ids]
+    assert encoder.encode(pa.array(texts))[0].tolist() == expected
+
+
 def test_pieces_hold_every_id_once_and_fill_their_sequences(spark):
     rows = [*((i, prose(i, 3 + i * 7 % 150)) for i in range(400)), *odd_rows()]
     docs, tokenizer = documents(spark, rows), encoders(BY_WORD)[1]
