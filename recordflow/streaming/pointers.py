@@ -46,8 +46,7 @@ class LivePointers:
             return
         arrived = materialize(sheets.select(*_ROW, "entity_id", "line_id", *ALT_SCHEMES))
         earlier = materialize(self._sheets.fetch(arrived)) if self._sheets.exists() else arrived.limit(0)
-        both = _claims(earlier, stated=False).union(_claims(earlier.union(arrived).distinct(), stated=True))
-        self._claims.upsert(both.groupBy(_CLAIM).agg(F.bool_or("stated").alias("stated")), label)
+        self._claims.upsert(_claims(earlier, earlier.union(arrived).distinct()), label)
         self._holdings.upsert(_holdings(materialize(self._claims.fetch(self._claims.added_by(label)))), label)
         self._pointers.upsert(_pointers(self._holdings.fetch(self._holdings.added_by(label))), label)
         # The rows are stored last, so that a batch that is run again finds the same earlier ones.
@@ -58,15 +57,32 @@ class LivePointers:
         return self._pointers.read().where("status IS NOT NULL")
 
 
-def _claims(rows: DataFrame, stated: bool) -> DataFrame:
-    """The IDs that each sheet gives each entity. Its own is one, so that even a sheet without listings restates it."""
-    return identifiers(stated_lines(rows), SCHEME_COLUMNS, "entity_id", "sheet_id").withColumn("stated", F.lit(stated))
+def _claims(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The IDs that each sheet gave each entity ``before`` or gives it ``now``.
+
+    A claim is ``stated`` if some row still makes it, and ``stands`` if that is the sheet's last row for its line. The
+    entity's own ID is a claim too, so that even a sheet without listings restates it.
+    """
+
+    def made_by(lines: DataFrame, stated: bool, stands: bool) -> DataFrame:
+        flags = {"stated": F.lit(stated), "stands": F.lit(stands)}
+        return identifiers(lines, SCHEME_COLUMNS, "entity_id", "sheet_id").withColumns(flags)
+
+    lines = materialize(stated_lines(now))
+    last_rows = last_per_key(lines, ["line_id", "entity_id", "sheet_id"], ["row_no"])
+    return (
+        made_by(stated_lines(before), stated=False, stands=False)
+        .union(made_by(lines, stated=True, stands=False))
+        .union(made_by(last_rows, stated=True, stands=True))
+        .groupBy(_CLAIM)
+        .agg(F.bool_or("stated").alias("stated"), F.bool_or("stands").alias("stands"))
+    )
 
 
 def _holdings(claims: DataFrame) -> DataFrame:
     """Whether each entity was ever ``listed`` with an ID, and whether its newest sheet makes that ``current``."""
     newest = claims.where("stated").groupBy("entity_id").agg(F.max("sheet_id").alias("newest"))
-    current = F.col("stated") & (F.col("sheet_id") == F.col("newest"))
+    current = F.col("stands") & (F.col("sheet_id") == F.col("newest"))
     held = look_up(claims, newest, ["entity_id"]).where(F.col("scheme").isin(*ALT_SCHEMES)).groupBy(_HOLDING)
     return held.agg(F.bool_or("stated").alias("listed"), F.bool_or(current).alias("current"))
 

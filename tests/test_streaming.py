@@ -139,6 +139,12 @@ def test_pointers_move_and_retire_and_an_old_sheet_undoes_nothing(spark, feed_st
     ]
 
 
+def test_of_a_line_that_a_sheet_lists_twice_only_the_last_row_is_current(spark, tmp_path):
+    pointers = LivePointers(spark, str(tmp_path), buckets=2)
+    pointers.add(sheets(spark, {1: [("E1", None, "first", None, "L1"), (None, None, "second", None, None)]}), "only")
+    assert rows_of(pointers.read()) == [("alt_a", "first", "retired", None), ("alt_a", "second", "active", "E1")]
+
+
 def test_a_sheet_may_be_split_over_batches_in_any_order(spark, output, tmp_path):
     rows = [("E1", None, "first", None, "L1"), ("E2", None, "second"), (None, None, "stray")]
     sheet = sheets(spark, {1: [*rows, (None, None, "last", None, "L2")]})
