@@ -9,9 +9,13 @@ The matrix is from Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 
 Grouping decides only the cost, never the result. A comparison emits a count and one spanning link for each set, never
 the pairs. Shingles are compared by 64-bit hash.
+
+Counting a set's links takes a comparison with every group of its family. Merely connecting the family doesn't, so
+removing near duplicates skips the comparisons of sets that are already known to be connected.
 """
 
 import hashlib
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +29,7 @@ from recordflow.llm.blocks import TextBlock, arrow_layout, per_block
 from recordflow.llm.frames import beside_texts, in_lanes, require, text_hash
 from recordflow.llm.shingles import mostly_shared, shingle_sets
 from recordflow.operators.components import connected_components
-from recordflow.operators.keyed import look_up
+from recordflow.operators.keyed import listed_in, look_up
 from recordflow.sources.workspace import materialize
 
 # A group holds about this many shingles or this many sets, and so does a portion of the sets that visit it.
@@ -44,23 +48,38 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, percent: int
     A null text or one without words links with nothing. Neither does a row without an ID, whose component is null.
     Rows that share an ID are separate documents. Other columns are ignored, and an empty table gives an empty result.
     """
+    return _components(docs, shingle_words, percent, _all_links)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose ID is the smallest of their component, with all their columns.
+
+    The components, and the treatment of odd rows, are those of ``similarity_components``. Rows that link with nothing
+    all stay. Of linked rows with the same ID and text, one stays.
+    """
+    key = ["doc_id", "text_hash"]
+    linked = _components(docs, shingle_words, percent, _connecting_links).where("n_links > 0")
+    verdicts = beside_texts(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
+    judged = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(verdicts, key, "left")
+    numbered = judged.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where("first IS NULL OR first AND repeat = 1").select("document.*")
+
+
+def _components(
+    docs: DataFrame, shingle_words: int, percent: int, search: Callable[[DataFrame, DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Label every row by the links that ``search`` finds among the grouped sets, given their probes."""
     require(shingle_words >= 1 and 1 <= percent <= 100, "Shingles need a word, and the percentage must be 1 to 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     anchored = texts.join(beside_texts(mostly_shared(texts, shingle_words, percent)), "doc_id", "left")
     rows = materialize(_shingled(anchored, shingle_words))
     sets = _grouped_sets(rows.where("digest IS NOT NULL"))
-    found = materialize(_opened(sets, _visits(sets, percent), percent))
+    found = materialize(search(sets, _probes(sets, percent), percent))
 
-    roots = connected_components(found.select("set_no", "root")).withColumnRenamed("node", "set_no")
     links = found.groupBy("set_no").agg(F.sum("links").alias("links"))
-    rooted = materialize(
-        sets.join(links, "set_no", "left")
-        .join(roots, "set_no", "left")
-        .select(
-            *("digest", "first_id", F.coalesce("root", "set_no").alias("root")),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    counted = sets.join(links, "set_no", "left").select("set_no", "digest", "first_id", n_links)
+    rooted = materialize(_with_root(counted, _roots_of(found)))
     labelled = look_up(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
     linkable = rows.join(labelled, "digest")
     alone = rows.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
@@ -68,17 +87,12 @@ def similarity_components(docs: DataFrame, shingle_words: int = 5, percent: int
     return linkable.select(columns).union(alone.select(columns))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ID is the smallest of their component, with all their columns.
+def _roots_of(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("set_no", "root")).withColumnRenamed("node", "set_no")
 
-    Rows that link with nothing all stay. Of linked rows with the same ID and text, one stays.
-    """
-    key = ["doc_id", "text_hash"]
-    linked = similarity_components(docs, shingle_words, percent).where("n_links > 0")
-    verdicts = beside_texts(linked.select(*key, (F.col("doc_id") == F.col("component_id")).alias("first")).distinct())
-    judged = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).join(verdicts, key, "left")
-    numbered = judged.withColumn("repeat", F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where("first IS NULL OR first AND repeat = 1").select("document.*")
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "set_no", "left").withColumn("root", F.coalesce("root", "set_no"))
 
 
 def _shingled(anchored: DataFrame, shingle_words: int) -> DataFrame:
@@ -121,8 +135,8 @@ def _grouped_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _visits(sets: DataFrame, percent: int) -> DataFrame:
-    """Each ``set_no`` with every other ``group`` that may hold a partner. Of two groups, only the smaller visits.
+def _probes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``set_no`` and its ``home`` group, with every ``shingle`` in which it may meet a partner from another group.
 
     A set's overlap with any other group is at most the number of its shingles that the matrix has in several groups.
     If that is ``spare`` more than a link needs, two partners meet in the ``spare + 1`` rarest of those shingles, so a
@@ -133,24 +147,52 @@ def _visits(sets: DataFrame, percent: int) -> DataFrame:
     spread = materialize(matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1"))
     spare = F.count("*") - div(F.col("n_shingles") * percent + 99, 100)
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "shingle")))["shingle"]
-    probes = materialize(
+    return materialize(
         entries.join(spread, "shingle")
         .groupBy("set_no", "n_shingles", "group", "group_size")
         .agg(F.slice(rarest_first, 1, F.greatest(spare + 1, F.lit(0))).alias("probes"))
         .select("set_no", F.struct("group_size", "group").alias("home"), F.explode("probes").alias("shingle"))
     )
+
+
+def _all_links(sets: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
+    """Every link once. A set visits all groups that share a probe with it; of two groups, only the smaller visits."""
     hosts = probes.select("shingle", F.col("home").alias("host")).distinct()
-    return look_up(probes, hosts, ["shingle"], "inner").where("home < host").select("set_no", "host.group").distinct()
+    visits = look_up(probes, hosts, ["shingle"], "inner").where("home < host").select("set_no", "host.group").distinct()
+    return _opened(sets, sets, materialize(visits), percent)
+
 
+def _connecting_links(sets: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect what ``_all_links`` does, at a cost in proportion to the size of a close family.
 
-def _opened(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """Compare each group's members with each other and with its visitors.
+    First each set visits just one group, the largest that shares a probe with it. Then each shingle is led by the
+    component that probes it most. Its sets needn't meet each other again, so only the others make further visits.
+    """
+    largest = look_up(probes, probes.groupBy("shingle").agg(F.max("home").alias("host")), ["shingle"], "inner")
+    visits = largest.where("home < host").groupBy("set_no").agg(F.max("host")["group"].alias("group"))
+    first = materialize(_opened(sets, sets, materialize(visits), percent))
+    roots = _roots_of(first)
+
+    rooted = _with_root(probes, roots)
+    lead = F.max(F.struct("count", "root"))["root"].alias("lead")
+    leaders = rooted.groupBy("shingle", "root").count().groupBy("shingle").agg(lead)
+    led = materialize(look_up(rooted, leaders, ["shingle"]).selectExpr(*probes.columns, "root = lead AS leading"))
+    hosts = led.groupBy("shingle", F.col("home").alias("host")).agg(F.bool_or("leading").alias("stays"))
+    meetings = look_up(led.where("NOT leading"), hosts, ["shingle"], "inner")
+    wanted = meetings.where("home < host OR home > host AND stays")
+    visits = materialize(wanted.select("set_no", "host.group").distinct())
+    further = _opened(listed_in(sets, visits.select("group").distinct()), sets, visits, percent)
+    return _with_root(first.drop("root"), roots).unionByName(further)
+
+
+def _opened(hosts: DataFrame, sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of each group of ``hosts`` with each other and with those of ``sets`` that visit it.
 
     Each comparison gives a linked ``set_no`` its number of ``links`` there, and a ``root`` that stands for all the sets
     that it reaches there.
     """
-    members = sets.select("group", "set_no", "n_shingles", "copies", "shingles")
-    visitors = materialize(visits).join(members.drop("group"), "set_no").select(members.columns)
+    members = hosts.select("group", "set_no", "n_shingles", "copies", "shingles")
+    visitors = visits.join(sets.drop("group"), "set_no").select(members.columns)
     visitors, members = in_lanes(visitors, members, ["group"], "lane", _load(), "set_no")
     schema = "set_no long, root long, links long"
     layout = arrow_layout(schema)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from recordflow.llm import jaccard
 from recordflow.llm.jaccard import drop_near_duplicates, similarity_components
 from recordflow.llm.shingles import mostly_shared
 from tests.helpers import rows_of
@@ -81,6 +82,26 @@ def test_one_document_of_each_group_stays(spark):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter({(1, edited(text, 1, 0)), *(r[:2] for r in odd_rows())})
 
 
+@pytest.mark.parametrize("size, percent", [(5, 80), (2, 50)])
+def test_skipping_connected_sets_loses_no_component(spark, at_scale, size, percent):
+    rows = awkward_corpus()[: -len(odd_rows())]
+    kept = drop_near_duplicates(documents(spark, rows), size, percent)
+    assert rows_of(kept, "doc_id") == sorted({(row[2],) for row in all_pairs(rows, size, percent)})
+
+
+def test_a_large_family_is_connected_with_one_visit_per_document(spark, at_scale, monkeypatch):
+    visited, opened = [], jaccard._opened
+
+    def counting(hosts, sets, visits, percent):
+        visited.append(visits.count())
+        return opened(hosts, sets, visits, percent)
+
+    monkeypatch.setattr(jaccard, "_opened", counting)
+    family = [(i, f"{prose('template', 100)} number{i}") for i in range(300)]
+    assert rows_of(drop_near_duplicates(documents(spark, family)), "doc_id") == [(0,)]
+    assert 0 < sum(visited) <= len(family)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "")]])
 def test_a_corpus_without_words_has_no_links(spark, rows):
     assert Counter(rows_of(similarity_components(documents(spark, rows)), *COLUMNS)) == all_pairs(rows)
