@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes, and a chunk ends where that hash is lower than anywhere near. Cuts depend only on the
+A gear hash rolls over the bytes, and a chunk ends where that hash is as low as anywhere near. Cuts depend only on the
 bytes around them, so a passage falls into the same chunks wherever it stands and whatever is inserted before it. A
 short chunk is digested together with as many neighbours as it takes to reach a least length, so that a common phrase
 doesn't pass for a copy. Only digests and positions are shuffled.
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import GOLDEN, scrambled, tally
+from recordflow.llm.arrays import GOLDEN, places_of, runs, scrambled, tally
 from recordflow.llm.blocks import TextBlock, per_block, span_hashes
 from recordflow.llm.frames import beside_texts, require, text_hash
 from recordflow.sources.workspace import materialize
@@ -40,19 +40,31 @@ def chunk_bounds(block: TextBlock) -> np.ndarray:
     while step := min(covered, RADIUS - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     around = np.minimum(lowest[: -RADIUS - 1], lowest[RADIUS + 1 :])
-    cuts = np.flatnonzero(hashes[RADIUS:-RADIUS] < around) + RADIUS
+    cuts = np.flatnonzero(hashes[RADIUS:-RADIUS] <= around) + RADIUS
+    cuts = cuts[np.searchsorted(block.starts, cuts, "right") > np.searchsorted(block.ends, cuts)]
     next_words = np.append(block.words.starts, 2 * len(block.data))[np.searchsorted(block.words.starts, cuts)]
+    near = next_words - cuts <= _WORD_REACH
+    inner = _thinned(cuts[~near], hashes)
     for _ in range(3):
-        cuts += block.data[cuts] >> 6 == 0b10
-    moved = np.where(next_words - cuts <= _WORD_REACH, next_words, cuts)
-    within_text = np.searchsorted(block.starts, cuts, "right") > np.searchsorted(block.ends, cuts)
-    return tally(np.concatenate([block.starts, moved[within_text], block.ends]))[0]
+        inner += block.data[inner] >> 6 == 0b10
+    return tally(np.concatenate([block.starts, next_words[near], inner, block.ends]))[0]
+
+
+def _thinned(cuts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Space out runs of tied ``cuts``, as in a row of dashes, to as many whole periods as fit in ``RADIUS`` bytes.
+
+    Counting from a run's end keeps the cuts the same wherever in the run a passage begins.
+    """
+    gaps = np.diff(cuts, append=cuts[-1:] + RADIUS)
+    periods = np.where(hashes[cuts] == hashes[cuts + gaps], np.minimum(gaps, RADIUS), RADIUS)
+    sizes = np.diff(runs(periods)[1])
+    return cuts[(np.repeat(sizes, sizes) - places_of(sizes)) % (RADIUS // periods) == 0]
 
 
 def chunk_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The ``digest`` of bytes ``start`` to ``end`` for each shortest run of chunks that is ``min_bytes`` long.
 
-    ``again`` says that the same digest came earlier in the same text.
+    ``again`` says that the span copies an earlier one of the same text.
     """
 
     def digest(rows: pa.RecordBatch, block: TextBlock) -> list:
@@ -64,8 +76,8 @@ def chunk_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
         whole = (ends - starts >= min_bytes) & (ends <= block.ends[owners])
         starts, ends, owners = starts[whole], ends[whole], owners[whole]
         digests = span_hashes(block.data, starts, ends)
-        again = np.ones(len(digests), bool)
-        again[np.unique(digests + owners.view(np.uint64) * GOLDEN, return_index=True)[1]] = False
+        _, firsts, kinds = np.unique(digests + owners.view(np.uint64) * GOLDEN, return_index=True, return_inverse=True)
+        again = _copies(block, starts, ends, firsts[kinds])
         names, origins = rows.select(["doc_id", "text_hash"]).take(owners), block.starts[owners]
         return [*names.columns, digests.view(np.int64), starts - origins, ends - origins, again]
 
@@ -73,6 +85,20 @@ def chunk_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
     return per_block(texts, digest, "doc_id long, text_hash long, digest long, start int, end int, again boolean")
 
 
+def _copies(block: TextBlock, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether each span is a copy of the equal one that ``firsts`` names.
+
+    It isn't if they overlap, or if both lie in one word and only repeat a few characters, as in a row of dashes.
+    """
+    copies, words = starts >= ends[firsts], np.searchsorted(block.words.starts, starts, "right")
+    unsure = np.flatnonzero(copies & (words == words[firsts]))
+    for period in range(1, RADIUS + 1):
+        unsure = unsure[copies[unsure] & (ends[unsure] - starts[unsure] > period)]
+        start, end = starts[unsure], ends[unsure]
+        copies[unsure] = span_hashes(block.data, start, end - period) != span_hashes(block.data, start + period, end)
+    return copies
+
+
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
     """Cut out of each ``text`` the runs of chunks, ``min_bytes`` or longer, that also stand earlier in the corpus.
 

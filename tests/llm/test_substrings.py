@@ -73,6 +73,26 @@ def test_the_same_holds_without_broadcasts(spark, at_scale):
     assert_later_occurrences_are_cut(spark)
 
 
+def test_a_periodic_passage_is_cut_whatever_its_length(spark):
+    # Made-up junk: a word, a phrase or a few characters over and over.
+    units = ["spam ", "buy it now ", "a ", "=", "xyz", "哈"]
+    first = {i: f"{prose(i, 30)} {unit * 400} {prose(-i - 1, 30)}" for i, unit in enumerate(units)}
+    later = {10 + i: f"Other{i} {unit * (220 // len(unit.encode()))} end{i}" for i, unit in enumerate(units)}
+    left = dict(rows_of(remove_repeated_passages(documents(spark, list((first | later).items()))), "doc_id", "text"))
+    for i, unit in enumerate(units):
+        assert left[i].startswith(f"{prose(i, 30)} {unit * (78 // len(unit.encode()))}")
+        assert left[i].endswith(prose(-i - 1, 30))
+        assert (unit * (300 // len(unit)) not in left[i]) if " " in unit else (left[i] == first[i])
+        assert left[10 + i].startswith(f"Other{i} ") and left[10 + i].endswith(f"end{i}")
+        assert len(left[10 + i].encode()) < 100
+
+
+def test_a_run_without_spaces_has_neither_huge_nor_tiny_chunks():
+    for unit in ("=", "ab", "哈", "abcdefghijklm", " "):
+        sizes = [len(chunk.encode()) for chunk in chunks(unit * 3000)]
+        assert max(sizes) <= 72 and np.mean(sizes) >= 12
+
+
 def test_odd_rows_pass_unchanged(spark):
     rows = [*odd_rows(), (None, prose("one", 60), "aa", "web")]
     found = remove_repeated_passages(documents(spark, rows))
