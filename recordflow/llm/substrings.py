@@ -1,9 +1,9 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes, and a chunk ends where that hash is as low as anywhere near. Cuts depend only on the
-bytes around them, so a passage falls into the same chunks wherever it stands and whatever is inserted before it. A
-short chunk is digested together with as many neighbours as it takes to reach a least length, so that a common phrase
-doesn't pass for a copy. Only digests and positions are shuffled.
+A gear hash rolls over the bytes, and in every window of a few words a chunk starts where that hash is lowest. Cuts
+depend only on the bytes around them, so a passage falls into the same chunks wherever it stands and whatever is
+inserted before it. A chunk is digested together with as many following words as it takes to reach a least length, so
+that a common phrase doesn't pass for a copy. Only digests and positions are shuffled.
 """
 
 import numpy as np
@@ -16,11 +16,8 @@ from recordflow.llm.blocks import TextBlock, per_block, span_hashes
 from recordflow.llm.frames import beside_texts, require, text_hash
 from recordflow.sources.workspace import materialize
 
-# A cut has the lowest hash within this many bytes on either side, which makes chunks about twice as long on average.
-RADIUS = 24
-
-# A cut moves on by up to this many bytes to reach the start of a word.
-_WORD_REACH = 32
+# Every stretch of this many bytes is cut at its lowest hash, so copies of a passage share a cut this near their start.
+WINDOW = 24
 
 _GEAR = scrambled(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
@@ -35,46 +32,75 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(block: TextBlock) -> np.ndarray:
     """The sorted positions at which a block's chunks start or end. None lies within a character."""
-    lowest = hashes = gear_hashes(block.data)
+    hashes, words, inner = gear_hashes(block.data)[15:], block.words.starts, _inner_edges(block)
+    # A place is ranked by the 16 bytes that follow it, so what stands before a passage has no say.
+    ranks = np.full(len(hashes), 1 << 16, np.int32)
+    ranks[words], ranks[inner] = hashes[words], hashes[inner]
+    winning = _per_window(np.maximum, _per_window(np.minimum, ranks))
+    words, inner = (edges[ranks[edges] == winning[edges - WINDOW + 1]] for edges in (words, inner))
+    return tally(np.concatenate([block.starts, words, _thinned(inner, hashes), block.ends]))[0]
+
+
+def _per_window(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or greatest of the ``WINDOW`` values from each one on, as far as that many are left."""
     covered = 1
-    while step := min(covered, RADIUS - covered):
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    around = np.minimum(lowest[: -RADIUS - 1], lowest[RADIUS + 1 :])
-    cuts = np.flatnonzero(hashes[RADIUS:-RADIUS] <= around) + RADIUS
-    cuts = cuts[np.searchsorted(block.starts, cuts, "right") > np.searchsorted(block.ends, cuts)]
-    next_words = np.append(block.words.starts, 2 * len(block.data))[np.searchsorted(block.words.starts, cuts)]
-    near = next_words - cuts <= _WORD_REACH
-    inner = _thinned(cuts[~near], hashes)
-    for _ in range(3):
-        inner += block.data[inner] >> 6 == 0b10
-    return tally(np.concatenate([block.starts, next_words[near], inner, block.ends]))[0]
+    while step := min(covered, WINDOW - covered):
+        values, covered = pick(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _inner_edges(block: TextBlock) -> np.ndarray:
+    """The characters before which a text may be cut because no word starts or ends within the next ``WINDOW`` bytes."""
+    word_edges = np.zeros(len(block.data), bool)
+    word_edges[block.words.starts] = word_edges[block.words.ends] = True
+    far = np.flatnonzero(~_per_window(np.maximum, word_edges))
+    far = far[block.data[far] >> 6 != 0b10]
+    return far[np.searchsorted(block.starts, far, "right") > np.searchsorted(block.ends, far, "right")]
 
 
 def _thinned(cuts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Space out runs of tied ``cuts``, as in a row of dashes, to as many whole periods as fit in ``RADIUS`` bytes.
+    """Space out runs of tied ``cuts``, as in a row of dashes, to as many whole periods as fit in ``WINDOW`` bytes.
 
     Counting from a run's end keeps the cuts the same wherever in the run a passage begins.
     """
-    gaps = np.diff(cuts, append=cuts[-1:] + RADIUS)
-    periods = np.where(hashes[cuts] == hashes[cuts + gaps], np.minimum(gaps, RADIUS), RADIUS)
+    gaps = np.diff(cuts, append=cuts[-1:] + WINDOW)
+    periods = np.where(hashes[cuts] == hashes[cuts + gaps], np.minimum(gaps, WINDOW), WINDOW)
     sizes = np.diff(runs(periods)[1])
-    return cuts[(np.repeat(sizes, sizes) - places_of(sizes)) % (RADIUS // periods) == 0]
+    return cuts[(np.repeat(sizes, sizes) - places_of(sizes)) % (WINDOW // periods) == 0]
+
+
+def chunk_spans(block: TextBlock, min_bytes: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the chunks, each lengthened to ``min_bytes`` or ``min_words``, whichever comes first.
+
+    The chunks too near the end of their text for that make one span, which is lengthened backwards.
+    """
+    bounds, words, beyond = chunk_bounds(block), block.words, len(block.data)
+    edges = np.concatenate([[0], block.starts, words.starts, _inner_edges(block), words.ends, block.ends, [beyond]])
+    edges.sort(kind="stable")
+    starts = bounds[:-1]
+    last_words = np.searchsorted(words.ends, starts, "right") + min_words - 1
+    onward = np.minimum(
+        edges.take(np.searchsorted(edges, starts + min_bytes), mode="clip"),
+        np.append(words.ends, beyond).take(last_words, mode="clip"),
+    ).clip(min=bounds[1:])
+    back = np.maximum(
+        edges.take(np.searchsorted(edges, block.ends - min_bytes, "right") - 1, mode="clip"),
+        np.append(0, words.starts).take(np.cumsum(words.sizes) - min_words + 1, mode="clip"),
+    )
+    spans = ((starts << 32) + onward)[onward <= block.ends[np.searchsorted(block.ends, starts)]]
+    tails = ((back << 32) + block.ends)[back >= block.starts]
+    return np.divmod(tally(np.concatenate([spans, tails]))[0], 1 << 32)
 
 
-def chunk_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``digest`` of bytes ``start`` to ``end`` for each shortest run of chunks that is ``min_bytes`` long.
+def chunk_digests(docs: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """The ``digest`` of bytes ``start`` to ``end`` for each of the ``chunk_spans``.
 
     ``again`` says that the span copies an earlier one of the same text.
     """
 
     def digest(rows: pa.RecordBatch, block: TextBlock) -> list:
-        bounds = chunk_bounds(block)
-        onward = bounds[np.minimum(np.searchsorted(bounds, bounds + min_bytes), len(bounds) - 1)]
-        back = bounds[np.maximum(np.searchsorted(bounds, bounds - min_bytes, "right") - 1, 0)]
-        starts, ends = np.divmod(tally(np.concatenate([(bounds << 32) + onward, (back << 32) + bounds]))[0], 1 << 32)
+        starts, ends = chunk_spans(block, min_bytes, min_words)
         owners = np.searchsorted(block.ends, starts)
-        whole = (ends - starts >= min_bytes) & (ends <= block.ends[owners])
-        starts, ends, owners = starts[whole], ends[whole], owners[whole]
         digests = span_hashes(block.data, starts, ends)
         _, firsts, kinds = np.unique(digests + owners.view(np.uint64) * GOLDEN, return_index=True, return_inverse=True)
         again = _copies(block, starts, ends, firsts[kinds])
@@ -92,15 +118,17 @@ def _copies(block: TextBlock, starts: np.ndarray, ends: np.ndarray, firsts: np.n
     """
     copies, words = starts >= ends[firsts], np.searchsorted(block.words.starts, starts, "right")
     unsure = np.flatnonzero(copies & (words == words[firsts]))
-    for period in range(1, RADIUS + 1):
+    for period in range(1, WINDOW + 1):
         unsure = unsure[copies[unsure] & (ends[unsure] - starts[unsure] > period)]
         start, end = starts[unsure], ends[unsure]
         copies[unsure] = span_hashes(block.data, start, end - period) != span_hashes(block.data, start + period, end)
     return copies
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame:
-    """Cut out of each ``text`` the runs of chunks, ``min_bytes`` or longer, that also stand earlier in the corpus.
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, min_words: int = 40) -> DataFrame:
+    """Cut out of each ``text`` the spans, ``min_bytes`` or ``min_words`` long, that also stand earlier in the corpus.
+
+    At most 11 words lie before a passage's first cut, so one of ``min_words + 11`` words is always found.
 
     Earlier means under a smaller ``doc_id`` or further up in the same text, so the first occurrence stays. The part of
     a chunk at either end of a passage stays too. Every row is returned with all its columns, and with ``removed_bytes``
@@ -110,10 +138,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
     empty table gives an empty result.
     """
     require(min_bytes >= 1, "min_bytes must be positive")
-    chunks = materialize(chunk_digests(docs, min_bytes))
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = materialize(holders.where("first < last").drop("last"))
-    repeats = chunks.join(shared, "digest", "left").where("again OR doc_id > first")
+    require(min_words >= 1, "min_words must be positive")
+    chunks = materialize(chunk_digests(docs, min_bytes, min_words))
+    # Taking the digests half by half keeps only half of their shuffle on disk at a time.
+    repeats = _repeats(chunks.where("digest < 0")).union(_repeats(chunks.where("digest >= 0")))
     spans = repeats.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
@@ -130,6 +158,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128) -> DataFrame
     return joined.select(document.alias("document")).select("document.*")
 
 
+def _repeats(chunks: DataFrame) -> DataFrame:
+    """Compute the places of those ``chunks`` whose digest stands earlier in the corpus."""
+    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = materialize(holders.where("first < last").drop("last"))
+    repeats = chunks.join(shared, "digest", "left").where("again OR doc_id > first")
+    return materialize(repeats.select("doc_id", "text_hash", "start", "end"))
+
+
 def _merged() -> Column:
     """The union of the spans whose sorted ``starts`` and ``ends`` are given.
 

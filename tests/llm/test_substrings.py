@@ -1,7 +1,9 @@
 """Passage removal, against a byte-by-byte hash and a search for what was removed."""
 
+import random
 from collections import Counter
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +84,7 @@ def test_a_periodic_passage_is_cut_whatever_its_length(spark):
     for i, unit in enumerate(units):
         assert left[i].startswith(f"{prose(i, 30)} {unit * (78 // len(unit.encode()))}")
         assert left[i].endswith(prose(-i - 1, 30))
-        assert (unit * (300 // len(unit)) not in left[i]) if " " in unit else (left[i] == first[i])
+        assert (unit * (220 // len(unit)) not in left[i]) if " " in unit else (left[i] == first[i])
         assert left[10 + i].startswith(f"Other{i} ") and left[10 + i].endswith(f"end{i}")
         assert len(left[10 + i].encode()) < 100
 
@@ -93,6 +95,20 @@ def test_a_run_without_spaces_has_neither_huge_nor_tiny_chunks():
         assert max(sizes) <= 72 and np.mean(sizes) >= 12
 
 
+def test_no_passage_of_51_short_words_is_missed(spark):
+    draw, count = random.Random(0), 5000
+
+    def words(number: int, longest: int) -> str:
+        # Made-up words of random letters.
+        return " ".join("".join(draw.choices(ascii_lowercase, k=draw.randint(1, longest))) for _ in range(number))
+
+    passages = [words(51, 1 + i % 8) for i in range(count)]
+    rows = [(i, f"{words(i % 13, 8)} {passages[i % count]} {words(i % 7, 8)}") for i in range(2 * count)]
+    removed = dict(rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed_bytes"))
+    assert not any(removed[i] for i in range(count))
+    assert all(removed[count + i] > 0.7 * len(passage) for i, passage in enumerate(passages))
+
+
 def test_odd_rows_pass_unchanged(spark):
     rows = [*odd_rows(), (None, prose("one", 60), "aa", "web")]
     found = remove_repeated_passages(documents(spark, rows))
