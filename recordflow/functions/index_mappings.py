@@ -10,7 +10,7 @@ nesting, of which there may be any number, while this parses each document once.
 import json
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -32,47 +32,21 @@ class Entry(NamedTuple):
     parent_type: str | None = None
 
 
-Selection = Callable[[Iterable[Entry]], list[Entry]]
-
 _ENTRIES = pa.list_(pa.struct([(name, pa.int32() if name == "depth" else pa.string()) for name in Entry._fields]))
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]', re.DOTALL)
 
 
-def mapping_entries(document: Column, select: Selection) -> Column:
-    """The array of a document's entries that ``select`` keeps; null if the document isn't a JSON object."""
+def mapping_entries(document: Column) -> Column:
+    """The array of all of a document's entries, which may repeat a path; null if the document isn't a JSON object."""
 
     @F.arrow_udf(from_arrow_type(_ENTRIES))
     def entries(documents: pa.Array) -> pa.Array:
         mappings = map(_read_mapping, documents.to_pylist())
-        return pa.array([None if mapping is None else select(_walk(mapping)) for mapping in mappings], _ENTRIES)
+        return pa.array([None if mapping is None else list(_walk(mapping)) for mapping in mappings], _ENTRIES)
 
     return entries(document)
 
 
-def all_paths(entries: Iterable[Entry]) -> list[Entry]:
-    """One entry per path. Where names with dots spell a path twice, a view wins, then the smallest type and depth."""
-    winners: dict[str, Entry] = {}
-    for entry in entries:
-        rival = winners.setdefault(entry.field_path, entry)
-        if rival is not entry:
-            winners[entry.field_path] = min(rival, entry, key=_precedence)
-    return list(winners.values())
-
-
-def searchable_paths(entries: Iterable[Entry]) -> list[Entry]:
-    """Like ``all_paths``, without the containers."""
-    return all_paths(each for each in entries if each.parent_path is not None or each.field_type not in CONTAINER_TYPES)
-
-
-def views(entries: Iterable[Entry]) -> list[Entry]:
-    """The alternate views that differ in more than their depth."""
-    return list({entry._replace(depth=0): entry for entry in entries if entry.parent_path is not None}.values())
-
-
-def _precedence(entry: Entry) -> tuple:
-    return entry.parent_path is None, entry.field_type, entry.depth
-
-
 def _read_mapping(document: str | None) -> dict | None:
     """The document's top-level object, or None if it is not strictly a JSON object."""
     try:

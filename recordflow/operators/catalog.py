@@ -6,8 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions import index_mappings
-from recordflow.functions.index_mappings import CONTAINER_TYPES, Selection, mapping_entries
+from recordflow.functions.index_mappings import CONTAINER_TYPES, mapping_entries
 from recordflow.operators.keyed import highest_versions, last_per_key, look_up
 from recordflow.operators.ordered import Running, with_running
 from recordflow.sources.workspace import materialize
@@ -16,6 +15,7 @@ from recordflow.sources.workspace import materialize
 NUMERIC_TYPES = ("byte", "short", "integer", "long", "float", "half_float", "double", "scaled_float")
 
 _VERSION = ("index_name", "mapping_version")
+_DOCUMENT = (*_VERSION, "digest", "readable")
 
 
 def is_numeric() -> Column:
@@ -30,23 +30,24 @@ def value_path() -> Column:
 
 def field_catalog(mappings: DataFrame) -> DataFrame:
     """The searchable paths of every version: ``field_path``, ``field_type``, ``depth``, and a view's parent."""
-    return _flatten(_distinct_versions(mappings), index_mappings.searchable_paths)
+    return _flatten(_distinct_versions(mappings), _searchable())
 
 
 def latest_catalog(mappings: DataFrame) -> DataFrame:
     """The field catalog of each index's highest version. Older versions are never parsed, nor fallen back on."""
-    return _flatten(last_per_key(mappings, ["index_name"], ["mapping_version"]), index_mappings.searchable_paths)
+    return _flatten(last_per_key(mappings, ["index_name"], ["mapping_version"]), _searchable())
 
 
 def field_tree(mappings: DataFrame) -> DataFrame:
     """Like ``field_catalog``, with the containers too; ``is_container`` tells them apart."""
-    tree = _flatten(_distinct_versions(mappings), index_mappings.all_paths)
+    tree = _flatten(_distinct_versions(mappings), F.col("entries"))
     return tree.withColumn("is_container", F.col("field_type").isin(*CONTAINER_TYPES))
 
 
 def alternate_views(mappings: DataFrame) -> DataFrame:
     """Every view listed under ``fields``, such as the keyword view of a text, with the field that it reads."""
-    return _flatten(_distinct_versions(mappings), index_mappings.views).drop("depth")
+    views = _exploded(_distinct_versions(mappings), F.col("entries")).where("entry.parent_path IS NOT NULL")
+    return views.select(*_VERSION, "digest", "entry.*").drop("depth").distinct().drop("digest")
 
 
 def with_field_types(paths: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -66,12 +67,12 @@ def with_latest_version(rows: DataFrame, mappings: DataFrame) -> DataFrame:
 def version_drift(mappings: DataFrame) -> DataFrame:
     """The paths that each readable version added, removed or retyped since the readable version before it.
 
-    Versions are compared as whole maps, so only the paths that differ ever become rows.
+    Versions are compared as whole maps, so only the paths that differ come out of the comparison.
     """
-    entries = mapping_entries(F.col("mapping_json"), index_mappings.searchable_paths)
-    parsed = _distinct_versions(mappings).withColumn("entries", entries)
-    types = F.map_from_arrays("entries.field_path", "entries.field_type")
-    readable = materialize(parsed.select(*_VERSION, types.alias("types"))).where("types IS NOT NULL")
+    winners = _winners(_exploded(_distinct_versions(mappings), _searchable()))
+    typed = F.when(F.col("entry").isNotNull(), F.struct("entry.field_path", "entry.field_type"))
+    parsed = winners.groupBy(*_DOCUMENT).agg(F.map_from_entries(F.collect_list(typed)).alias("types"))
+    readable = materialize(parsed).where("readable").select(*_VERSION, "types")
     previous = Running("last", F.struct("mapping_version", "types"), earlier_only=True)
     pairs = with_running(readable, "index_name", "mapping_version", {"previous": previous})
 
@@ -110,5 +111,27 @@ def _distinct_versions(mappings: DataFrame) -> DataFrame:
     return mappings.select(*_VERSION, "mapping_json").distinct()
 
 
-def _flatten(documents: DataFrame, select: Selection) -> DataFrame:
-    return documents.select(*_VERSION, F.inline(mapping_entries(F.col("mapping_json"), select)))
+def _searchable() -> Column:
+    """The ``entries`` without the containers."""
+    return F.filter("entries", lambda each: each.parent_path.isNotNull() | ~each.field_type.isin(*CONTAINER_TYPES))
+
+
+def _exploded(documents: DataFrame, kept: Column) -> DataFrame:
+    """Each ``entry`` that is ``kept`` of a document's ``entries``, with its ``place``; one null if there is none.
+
+    The ``digest`` tells apart different documents that claim the same version.
+    """
+    text = F.col("mapping_json")
+    parsed = documents.select(*_VERSION, F.xxhash64(text).alias("digest"), mapping_entries(text).alias("entries"))
+    judged = parsed.withColumn("readable", F.col("entries").isNotNull())
+    return judged.select(*_DOCUMENT, F.posexplode_outer(kept).alias("place", "entry"))
+
+
+def _winners(entries: DataFrame) -> DataFrame:
+    """One entry per path. Where names with dots spell a path twice, a view wins, then the smallest type and depth."""
+    precedence = F.struct(F.col("entry.parent_path").isNull(), "entry.field_type", "entry.depth", "place")
+    return entries.groupBy(*_DOCUMENT, "entry.field_path").agg(F.min_by("entry", precedence).alias("entry"))
+
+
+def _flatten(documents: DataFrame, kept: Column) -> DataFrame:
+    return _winners(_exploded(documents, kept).where("entry IS NOT NULL")).select(*_VERSION, "entry.*")

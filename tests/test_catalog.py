@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from recordflow.config import ConfigError
+from recordflow.functions.index_mappings import mapping_entries
 from recordflow.operators import catalog
 from recordflow.operators.conditions import COMPARISONS
 from recordflow.operators.saved_searches import count_saved_searches
@@ -76,6 +77,18 @@ def test_a_path_spelled_twice(spark):
     assert tree == [("a.b", "object", 2), ("a.c", "ip", 1), ("a.view", "z", 2)]
 
 
+def test_the_parser_leaves_the_choice_of_entries_to_spark(spark):
+    rows = mappings(spark, {"a": {"type": "object", "properties": {"b": {"type": "long"}}}, "a.b": {"type": "ip"}})
+    assert "min_by" in plan_of(catalog.field_catalog(rows))
+    entries = rows.select(mapping_entries(rows.mapping_json)).first()[0]
+    assert sorted(entry[:2] for entry in entries) == [("a", "object"), ("a.b", "ip"), ("a.b", "long")]
+
+
+def test_documents_that_share_a_version_keep_their_own_paths(spark):
+    rows = table(spark, "index_mappings", [("shop", 1, json.dumps({"a": {"type": each}})) for each in ("ip", "long")])
+    assert rows_of(catalog.field_catalog(rows), "field_path", "field_type") == [("a", "ip"), ("a", "long")]
+
+
 @pytest.mark.parametrize("levels", [1500, 20_000])
 def test_deep_nesting(spark, levels):
     document = '{"a": {"properties": ' * levels + r'{"]\"{": {"type": "long", "x": [[], 1]}}' + "}}" * levels
