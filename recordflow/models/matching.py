@@ -9,13 +9,14 @@ every candidate is weighed even where thousands of trades look alike.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import all_of, names_where, switch
-from recordflow.operators.keyed import look_up
+from recordflow.operators.keyed import SLICE_ROWS, hot_keys, look_up
 from recordflow.operators.lookups import distinct_trades
 from recordflow.sources.workspace import materialize
 
@@ -28,6 +29,11 @@ _SMOOTHING = 0.5
 
 _CONFIRMATION = ["file_id", "row_no"]
 
+# The fields whose values set most trades apart. The choice affects only how much is shuffled, never the counts.
+_VARIED_FIELDS = ("price", "instrument_ref")
+# A task counts the patterns of about this many slices of rows, few enough for the counts to stay in memory.
+_TASK_SLICES = 5
+
 
 def match_confirmations(feed: DataFrame, confirmations: DataFrame, min_confidence: float = 0.9) -> DataFrame:
     """The likeliest trade for each confirmation whose ``trade_id`` names none.
@@ -41,13 +47,16 @@ def match_confirmations(feed: DataFrame, confirmations: DataFrame, min_confidenc
     compared = materialize(_with_own_pattern(confirmations, trades))
 
     examples = _totals(compared.where("own_pattern IS NOT NULL"), "own_pattern")
-    found = materialize(_lookalikes(compared, trades, _useful_patterns(examples)))
-    odds = _evidence(examples, found, trade_count=trades.count()) * _prior(examples, _totals(trades, "confirmed"))
+    patterns = _useful_patterns(examples)
+    groups = materialize(_lookalikes(compared, trades, patterns))
+    odds = _evidence(examples, groups, trade_count=trades.count()) * _prior(examples, _totals(trades, "confirmed"))
 
+    orphans = compared.where("own_pattern IS NULL").withColumnRenamed("trade_id", "stated_trade_id")
+    # Spark's size estimate overlooks the row per pattern, so an inner join might broadcast the orphans.
+    found = look_up(_by_pattern(orphans, patterns), groups, ["shared", "pattern"], "left")
     # A confirmation finds at most two groups of lookalikes per pattern, so these lists are short.
-    group = F.struct(odds.alias("odds"), "pattern", "confirmed", "size", "trade_id")
-    candidates = found.where("own_pattern IS NULL").groupBy(*_CONFIRMATION).agg(F.collect_list(group).alias("groups"))
-    orphans = compared.where("own_pattern IS NULL").select(*_CONFIRMATION, F.col("trade_id").alias("stated_trade_id"))
+    group = F.when(F.isnotnull("size"), F.struct(odds.alias("odds"), "pattern", "confirmed", "size", "trade_id"))
+    candidates = found.groupBy(*_CONFIRMATION).agg(F.collect_list(group).alias("groups"))
     return _decide(orphans.join(candidates, _CONFIRMATION, "left"), min_confidence)
 
 
@@ -63,7 +72,7 @@ def _totals(rows: DataFrame, key: str, weight: str | None = None) -> Counter:
 
 def _with_own_pattern(confirmations: DataFrame, trades: DataFrame) -> DataFrame:
     """Add the pattern between each confirmation and the trade that it names; null if it names none."""
-    booked = trades.select("trade_id", F.struct(*FIELDS).alias("booked"))
+    booked = trades.where("confirmed").select("trade_id", F.struct(*FIELDS).alias("booked"))
     agreement = sum(F.when(F.col(field) == F.col("booked")[field], bit).otherwise(0) for field, bit in _BITS.items())
     paired = confirmations.join(booked, "trade_id", "left")
     return paired.withColumn("own_pattern", F.when(F.isnotnull("booked"), agreement)).drop("booked")
@@ -75,25 +84,71 @@ def _useful_patterns(examples: Counter) -> list[int]:
 
 
 def _lookalikes(confirmations: DataFrame, trades: DataFrame, patterns: Sequence[int]) -> DataFrame:
-    """Per confirmation and pattern, the ``size`` and lowest ID of the confirmed and unconfirmed trades that fit."""
-    alike = _by_pattern(trades, patterns, "trade_id", "confirmed").groupBy("shared", "pattern", "confirmed")
-    groups = alike.agg(F.count("*").alias("size"), F.min("trade_id").alias("trade_id"))
-    probes = _by_pattern(confirmations, patterns, *_CONFIRMATION, "own_pattern")
-    return look_up(probes, groups, ["shared", "pattern"], "inner").drop("shared")
+    """The ``size`` and lowest ID of the confirmed and unconfirmed trades that fit a confirmation under a pattern.
+
+    ``met`` counts a group's pairs with confirmations that have a good ID. That is all that is needed of the groups
+    that no orphan will look up, so those are merged under a null ``shared``.
+    """
+    seekers = confirmations.select(*FIELDS, F.isnull("own_pattern").alias("orphan"))
+    tallies = reduce(DataFrame.union, _tallies(trades.unionByName(seekers, allowMissingColumns=True), patterns))
+    shared = F.when(F.col("orphans") > 0, F.col("shared")).alias("shared")
+    sought = tallies.where("examples + orphans > 0").select(shared, "pattern", "examples", F.inline("groups"))
+    alike = sought.where("size > 0").groupBy("shared", "pattern", "confirmed")
+    met = F.sum(F.col("size") * F.col("examples"))
+    return alike.agg(F.sum("size").alias("size"), F.min("trade_id").alias("trade_id"), met.alias("met"))
+
+
+def _tallies(rows: DataFrame, patterns: Sequence[int]) -> Iterator[DataFrame]:
+    """The ``_tally`` of all rows under all patterns, in parts that have no group in common.
+
+    Rows that agree on a pattern agree on each of its fields. They are therefore shuffled once per varied field, and
+    all patterns with that field are counted where the rows land. A value too common for one task is left to the next
+    field. What remains at the end repeats often, so every task sums it up before it is shuffled.
+    """
+    tasks = rows.count() // (_TASK_SLICES * SLICE_ROWS) + 1
+    marked, uncounted = rows, F.lit(True)
+    for field in _VARIED_FIELDS:
+        common = hot_keys(rows, field).where(F.col("slices") > _TASK_SLICES)
+        marked = marked.join(F.broadcast(common.withColumnRenamed("slices", f"{field}_slices")), field, "left")
+        rare = F.isnotnull(field) & F.isnull(f"{field}_slices")
+        gathered = marked.where(rare).repartition(tasks, field)
+        with_field = [pattern for pattern in patterns if pattern & _BITS[field]]
+        yield _tally(_by_pattern(gathered, with_field).where(uncounted), field)
+        uncounted &= _lacks(F.col("pattern"), field) | ~rare
+    yield _tally(_by_pattern(marked, patterns).where(uncounted))
+
+
+def _tally(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Per pattern and values, the two ``groups`` of trades and the numbers of ``examples`` and ``orphans``.
+
+    Grouping also by the field that the rows are ``partitioned_by`` shows Spark that they need no further shuffle.
+    """
+
+    def group(confirmed: bool) -> Column:
+        member = F.col("confirmed") == confirmed
+        size, lowest = F.count_if(member), F.min(F.when(member, F.col("trade_id")))
+        return F.struct(F.lit(confirmed).alias("confirmed"), size.alias("size"), lowest.alias("trade_id"))
+
+    counted = rows.groupBy(*partitioned_by, "shared", "pattern").agg(
+        F.array(group(True), group(False)).alias("groups"),
+        F.count_if(~F.col("orphan")).alias("examples"),
+        F.count_if("orphan").alias("orphans"),
+    )
+    return counted.drop(*partitioned_by)
 
 
-def _by_pattern(rows: DataFrame, patterns: Sequence[int], *keep: str) -> DataFrame:
+def _by_pattern(rows: DataFrame, patterns: Sequence[int]) -> DataFrame:
     """A row per pattern whose fields are all known, with a 64-bit hash of just those fields' values as ``shared``."""
     pattern = F.col("pattern")
     known = all_of(_lacks(pattern, field) | F.isnotnull(field) for field in FIELDS)
     shared = F.xxhash64(*(F.when(~_lacks(pattern, field), F.col(field)) for field in FIELDS))
     repeated = rows.withColumn("pattern", F.explode(F.lit(list(patterns))))
-    return repeated.where(known).select(*keep, pattern, shared.alias("shared"))
+    return repeated.where(known).withColumn("shared", shared)
 
 
-def _evidence(examples: Counter, found: DataFrame, trade_count: int) -> Column:
+def _evidence(examples: Counter, groups: DataFrame, trade_count: int) -> Column:
     """How much likelier a row's pattern is between true partners than between a confirmation and any trade."""
-    met = _totals(found.where("own_pattern IS NOT NULL"), "pattern", weight="size")
+    met = _totals(groups, "pattern", weight="met")
 
     def ratio(pattern: int) -> float:
         partners = sum(count for own, count in examples.items() if own & pattern == pattern)

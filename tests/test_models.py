@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -16,6 +18,7 @@ from recordflow.models.risk import settlement_risk
 from recordflow.models.volume import forecast_volume
 from recordflow.operators.sheets import current_lines
 from recordflow.plans import models, trades
+from recordflow.session import spark_settings
 from recordflow.sources.inputs import read_input
 from recordflow.sources.workspace import materialize
 from tests.helpers import data_folder, rows_of, run_sql, sheets, table
@@ -166,6 +169,76 @@ def test_lookalikes_go_to_review_and_strangers_stay_unmatched(spark):
     assert found.where("row_no = 3").first().confidence == pytest.approx(1 / 300, rel=0.01)
 
 
+def test_trades_are_not_shuffled_once_per_pattern(spark, monkeypatch, capsys):
+    def terms(key):
+        return f"ref{key}", ("BUY", "SELL")[key % 2], 100 + key % 3, money(key), date(2025, 1, 1 + key % 5)
+
+    def agreeing(pattern):
+        return (terms(pattern if pattern >> index & 1 else pattern + 1)[index] for index in range(len(FIELDS)))
+
+    def explaining_writer(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    size = 3000
+    feed = book(spark, [dict(zip(FIELDS, terms(key))) for key in range(size)])
+    rows = [(0, pattern, pattern, *agreeing(pattern)) for pattern in range(32)] + [(1, 1, None, *terms(99))]
+    writer_of = type(feed).write.fget
+    monkeypatch.setattr(type(feed), "write", property(explaining_writer))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = materialize(match_confirmations(feed, table(spark, CONFIRMATIONS, rows)))
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+    assert rows_of(found, "trade_id", "differing_fields") == [(99, "")]
+    assert size < sum(map(float, shuffled)) < 10 * size
+
+
+@pytest.mark.parametrize("slice_rows", [4, 10_000])
+def test_matches_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_rows):
+    for module in ("operators.keyed", "models.matching"):
+        monkeypatch.setattr(f"recordflow.{module}.SLICE_ROWS", slice_rows)
+    chance = random.Random(8)
+
+    def terms():
+        ref = chance.choice(["common", f"ref{chance.randrange(30)}"])
+        price = money(chance.choice([100, chance.randrange(30)]))
+        values = ref, chance.choice(["BUY", "SELL"]), chance.randrange(4), price, date(2025, 1, chance.randint(1, 3))
+        return [value if chance.random() < 0.9 else None for value in values]
+
+    def garbled(values):
+        return [value if chance.random() < 0.7 else other for value, other in zip(values, terms())]
+
+    def agreement(one, other):
+        return sum(1 << index for index, value in enumerate(one) if value is not None and value == other[index])
+
+    booked = [terms() for _ in range(200)]
+    named = [(key, garbled(booked[key])) for key in chance.choices(range(200), k=120)]
+    orphans = [garbled(chance.choice(booked)) for _ in range(60)]
+    rows = [(0, row_no, key, *values) for row_no, (key, values) in enumerate(named)]
+    rows += [(1, row_no, None, *values) for row_no, values in enumerate(orphans)]
+    feed = book(spark, [dict(zip(FIELDS, values)) for values in booked])
+    found = match_confirmations(feed, table(spark, CONFIRMATIONS, rows)).orderBy("row_no").collect()
+
+    confirmed = {key for key, _ in named}
+    examples = Counter(agreement(values, booked[key]) for key, values in named)
+    strangers = Counter(agreement(values, trade) for _, values in named for trade in booked) - examples
+    repeats = (len(named) - len(confirmed) + 0.5) / (len(named) + 1)
+    priors = {True: repeats / len(confirmed), False: (1 - repeats) / (len(booked) - len(confirmed))}
+    for row, values in zip(found, orphans, strict=True):
+        agreements, groups = [agreement(values, trade) for trade in booked], []
+        for pattern in {15, 23, 27, 29, 30, 31, *examples} - {0}:
+            met = sum(count for shown, count in strangers.items() if shown & pattern == pattern)
+            evidence = (examples[pattern] + 0.5) / ((met + 0.5) / len(booked))
+            fitting = {key for key, shown in enumerate(agreements) if shown & pattern == pattern}
+            for kind, keys in ((True, fitting & confirmed), (False, fitting - confirmed)):
+                if keys:
+                    groups.append((evidence * priors[kind], pattern, kind, keys))
+        best_odds, best_pattern, _, best = max(groups)
+        rivals = (odds * len(keys - best if own & best_pattern == own else keys) for odds, own, _, keys in groups)
+        assert (row.trade_id, row.equal_candidates) == (min(best), len(best))
+        assert row.confidence == pytest.approx(best_odds / (1 + best_odds * len(best) + sum(rivals)), rel=1e-9)
+
+
 def test_expected_loss_equals_a_simulation_of_the_price_move(spark, lines):
     security = {"id_scheme": "entity", "instrument_ref": "E1", "currency": "XKA", "side": "BUY", "quantity": 10}
     history = [
