@@ -102,37 +102,44 @@ def _tallies(rows: DataFrame, patterns: Sequence[int]) -> Iterator[DataFrame]:
     """The ``_tally`` of all rows under all patterns, in parts that have no group in common.
 
     Rows that agree on a pattern agree on each of its fields. They are therefore shuffled once per varied field, and
-    all patterns with that field are counted where the rows land. A value too common for one task is left to the next
-    field. What remains at the end repeats often, so every task sums it up before it is shuffled.
+    all patterns with that field are counted where the rows land. The value is then blanked, so that no later part
+    carries or counts it again. One that is too common for one task stays, and is left to the next field. What remains
+    at the end repeats often, so equal rows are merged before they are taken apart by pattern.
     """
     tasks = rows.count() // (_TASK_SLICES * SLICE_ROWS) + 1
-    marked, uncounted = rows, F.lit(True)
+    rest = rows
     for field in _VARIED_FIELDS:
         common = hot_keys(rows, field).where(F.col("slices") > _TASK_SLICES)
-        marked = marked.join(F.broadcast(common.withColumnRenamed("slices", f"{field}_slices")), field, "left")
-        rare = F.isnotnull(field) & F.isnull(f"{field}_slices")
-        gathered = marked.where(rare).repartition(tasks, field)
+        marked = rest.join(F.broadcast(common), field, "left")
+        gathered = marked.where(F.isnotnull(field) & F.isnull("slices")).repartition(tasks, field)
         with_field = [pattern for pattern in patterns if pattern & _BITS[field]]
-        yield _tally(_by_pattern(gathered, with_field).where(uncounted), field)
-        uncounted &= _lacks(F.col("pattern"), field) | ~rare
-    yield _tally(_by_pattern(marked, patterns).where(uncounted))
+        yield _tally(_by_pattern(gathered, with_field), F.lit(1), field)
+        rest = marked.withColumn(field, F.when(F.isnotnull("slices"), F.col(field))).drop("slices")
+    merged = rest.groupBy(*FIELDS, "confirmed", "orphan").agg(
+        F.count("*").alias("copies"), F.min("trade_id").alias("trade_id")
+    )
+    yield _tally(_by_pattern(merged, patterns), F.col("copies"))
 
 
-def _tally(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+def _tally(rows: DataFrame, copies: Column, *partitioned_by: str) -> DataFrame:
     """Per pattern and values, the two ``groups`` of trades and the numbers of ``examples`` and ``orphans``.
 
-    Grouping also by the field that the rows are ``partitioned_by`` shows Spark that they need no further shuffle.
+    Each row counts ``copies`` times. Grouping also by the field that the rows are ``partitioned_by`` shows Spark that
+    they need no further shuffle.
     """
 
+    def total(member: Column) -> Column:
+        return F.sum(F.when(member, copies).otherwise(0))
+
     def group(confirmed: bool) -> Column:
         member = F.col("confirmed") == confirmed
-        size, lowest = F.count_if(member), F.min(F.when(member, F.col("trade_id")))
+        size, lowest = total(member), F.min(F.when(member, F.col("trade_id")))
         return F.struct(F.lit(confirmed).alias("confirmed"), size.alias("size"), lowest.alias("trade_id"))
 
     counted = rows.groupBy(*partitioned_by, "shared", "pattern").agg(
         F.array(group(True), group(False)).alias("groups"),
-        F.count_if(~F.col("orphan")).alias("examples"),
-        F.count_if("orphan").alias("orphans"),
+        total(~F.col("orphan")).alias("examples"),
+        total(F.col("orphan")).alias("orphans"),
     )
     return counted.drop(*partitioned_by)
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.models import matching
 from recordflow.models.anomalies import anomalous_trades, score_trades
 from recordflow.models.fails import train_fail_model, with_fail_probability
 from recordflow.models.matching import FIELDS, match_confirmations
@@ -193,6 +194,19 @@ def test_trades_are_not_shuffled_once_per_pattern(spark, monkeypatch, capsys):
     assert size < sum(map(float, shuffled)) < 10 * size
 
 
+def test_trades_on_common_terms_are_merged_before_patterns_are_counted(spark, monkeypatch):
+    for module in ("operators.keyed", "models.matching"):
+        monkeypatch.setattr(f"recordflow.{module}.SLICE_ROWS", 100)
+    expanded, by_pattern = [], matching._by_pattern
+    monkeypatch.setattr(matching, "_by_pattern", lambda *given: expanded.append(by_pattern(*given)) or expanded[-1])
+
+    size, terms = 1000, ("ref", "BUY", 100, money(50), date(2025, 1, 1))
+    feed = book(spark, [dict(zip(FIELDS, terms))] * size)
+    found = match_confirmations(feed, table(spark, CONFIRMATIONS, [(0, 1, 0, *terms), (1, 1, None, *terms)]))
+    assert rows_of(found, "status", "trade_id") == [("review", 0)]
+    assert 0 < sum(rows.count() for rows in expanded) < size / 10
+
+
 @pytest.mark.parametrize("slice_rows", [4, 10_000])
 def test_matches_equal_a_comparison_of_all_pairs(spark, monkeypatch, slice_rows):
     for module in ("operators.keyed", "models.matching"):
